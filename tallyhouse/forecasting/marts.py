@@ -74,6 +74,12 @@ def forecast_chart(registry: State, actuals: DataFrame) -> DataFrame:
     )
 
 
+def chart_totals(chart: DataFrame) -> DataFrame:
+    """The four lines of the chart summed over all series. Summed bounds are wider than an interval of the total."""
+    lines = {"actual_sales": "actual", "forecast_sales": "predicted"} | {b: b for b in ("lower_bound", "upper_bound")}
+    return summarize(chart, ["week_start"], **{name: f"sum({column})" for name, column in lines.items()})
+
+
 def decision_cards(registry: State, series_ids: DataFrame) -> DataFrame:
     """One row per series, with or without a forecast: status, champion, horizon total, holdout quality and advice."""
     holdouts = latest_evaluations(registry).where("evaluation_set = 'holdout'")

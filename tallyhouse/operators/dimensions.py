@@ -72,11 +72,13 @@ class Dimension:
 
     def observations(self, source: Source) -> DataFrame:
         """Each member's attributes at every time at which it or a parent was seen. Deletions are ignored."""
+        images = undeleted(source.images(self.table))
         if not self.links:
-            return self.describe(undeleted(source.images(self.table))).distinct()
-        rows = _spans(source, self.table)
+            return self.describe(images).distinct()
+        values = [column for column in images.columns if column not in (self.business_key, "seen_at")]
+        rows = unchanged_spans(images.distinct(), self.business_key, values)
         for link in self.links:
-            parents = _spans(source, link.table).withColumnRenamed(*link.table.key, link.column)
+            parents = source.images(link.table).withColumnRenamed(*link.table.key, link.column)
             rows = overlay(rows, parents, link.column, link.required)
         return self.describe(rows)
 
@@ -161,9 +163,3 @@ def staged_members(payloads: DataFrame, dimension: Dimension) -> DataFrame:
         payloads.where(f"entity = '{dimension.entity}'"), member=f"from_json(payload, '{dimension.attribute_ddl}')"
     )
     return parsed.selectExpr(f"business_key AS {dimension.business_key}", "member.*", "hash_diff")
-
-
-def _spans(source: Source, table: Table) -> DataFrame:
-    (key,) = table.key
-    attributes = [column for column in table.columns if column not in (key, "seen_at")]
-    return unchanged_spans(undeleted(source.images(table)).distinct(), key, attributes)

@@ -41,13 +41,16 @@ def unchanged_spans(observations: DataFrame, key: str, attributes: Sequence[str]
 
 
 def overlay(spans: DataFrame, parents: DataFrame, key: str, required: bool) -> DataFrame:
-    """Cut spans wherever the parent that ``key`` points to changes, and add the parent's attributes.
+    """Cut spans at every image of the parent that ``key`` points to, and add the parent's attributes.
 
     While the parent has not been seen, a span is left out if the parent is ``required`` and has nulls otherwise.
+    Parents are lists such as the categories, which do not grow with sales; a plain window orders their images.
     """
-    attributes = [column for column in parents.columns if column not in (key, "seen_at", "until", "is_first")]
+    attributes = [column for column in parents.columns if column not in (key, "seen_at")]
+    in_order = f"OVER (PARTITION BY {key} ORDER BY seen_at)"
+    ordered = derive(parents, until=f"lead(seen_at, 1, {NEVER}) {in_order}", is_first=f"rank() {in_order} = 1")
     stages = "array(true)" if required else "IF(is_first, array(true, false), array(true))"
-    parent_spans = parents.selectExpr("*", f"explode({stages}) AS known").selectExpr(
+    parent_spans = ordered.where("seen_at < until").selectExpr("*", f"explode({stages}) AS known").selectExpr(
         key,
         *(f"IF(known, {attribute}, NULL) AS {attribute}" for attribute in attributes),
         f"IF(known, seen_at, {EARLIEST}) AS parent_from",

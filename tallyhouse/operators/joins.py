@@ -1,7 +1,7 @@
 """Many-to-one and point-in-time joins that stay parallel when one key holds much of the data."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +24,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
 
     Spark broadcasts the table if it measures as small. Otherwise adaptive execution splits a hot key's partition, but
     only if both inputs are shuffled for this very join and no later step relies on its partitioning. A table that was
-    just deduplicated by the key, or a following distinct count, would rule that out. Adding zero to the key keeps the
-    values and makes Spark forget how they are partitioned.
+    just deduplicated by the key, or a following distinct count, would rule that out. ``key | 0`` keeps the values and
+    makes Spark forget how they are partitioned.
     """
     leading, *others = key
-    renamed = {f"_{leading}": f"{leading} + 0"} | {f"_{column}": column for column in others}
+    renamed = {f"_{leading}": f"{leading} | 0"} | {f"_{column}": column for column in others}
     table = table.selectExpr(*named(renamed), *(column for column in table.columns if column not in key))
     condition = " AND ".join([*(f"{column} = _{column}" for column in key), f"({where})"])
     joined = rows.join(table, F.expr(condition), how).drop(*renamed)
-    return derive(joined, **{leading: f"{leading} + 0"})
+    return derive(joined, **{leading: f"{leading} | 0"})
 
 
 @dataclass(frozen=True)
@@ -83,6 +83,10 @@ class Timeline:
         slots = f"explode(sequence({_slot('valid_from')}, {_slot('valid_to')})) AS slot"
         return cls(lookup(spans, grid, key).selectExpr("*", slots), tuple(key), grid)
 
+    def materialized(self) -> "Timeline":
+        """The same timeline with its spans written out, for use in many joins."""
+        return replace(self, spans=materialize(self.spans, "timeline"))
+
     def attach(self, rows: DataFrame, at: str, /, **columns: str) -> DataFrame:
         """Add expressions of the span in force at each row's time ``at``; they are null where there is none."""
         key = self.key

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.calendar import orders_with_lines
 from tallyhouse.operators.dimensions import CUSTOMER, PRODUCT, SALESPERSON, TERRITORY, member_payloads
-from tallyhouse.plans.defaults import HALF_YEARLY, YEAR_END, empty_store, store_of
+from tallyhouse.plans.defaults import HALF_YEARLY, MID_YEAR, YEAR_END, empty_store, store_of
+from tallyhouse.sources.capture import new_images
 from tallyhouse.sources.extracts import Source
-from tallyhouse.sources.schemas import SPECIAL_OFFERS
+from tallyhouse.sources.schemas import ORDER_DETAILS, SPECIAL_OFFERS
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.warehouse import steps
 from tallyhouse.warehouse.snapshot import snapshot_census, stage_snapshot
@@ -22,6 +23,15 @@ def source_snapshot_extract(spark: SparkSession, source_dir: str, load_time: dat
     return snapshot_census(source, stage_snapshot(source, scratch_folder(spark, "snapshot")))
 
 
+def source_change_capture(
+    spark: SparkSession, source_dir: str, last_poll: datetime = MID_YEAR, poll_time: datetime = YEAR_END
+) -> DataFrame:
+    """The images of order lines that one poll lands after a pause: new, rewritten and deleted rows."""
+    source = Source(spark, source_dir)
+    landed, live = (source.at(time).rows(ORDER_DETAILS) for time in (last_poll, poll_time))
+    return new_images(ORDER_DETAILS, live, landed, poll_time)
+
+
 def dim_product_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current products with their subcategory and category."""
     return PRODUCT.members(Source(spark, source_dir))

@@ -2,56 +2,54 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.costs import cost_timeline
 from tallyhouse.plans.facts import FACT_COLUMNS
 from tallyhouse.sources.extracts import Source
-from tallyhouse.sources.schemas import ORDER_HEADERS, PRODUCT_COSTS
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import State
-from tallyhouse.streaming import customers, facts, forecasts, lines, weekly_sales
+from tallyhouse.streaming.customers import CUSTOMER_HISTORY
+from tallyhouse.streaming.forecasts import BASELINE_FORECASTS
+from tallyhouse.streaming.jobs import STREAM_JOBS
+from tallyhouse.streaming.lines import LIVE_QUARANTINE, WEEKLY_LATENESS, current_lines
 from tallyhouse.streaming.replay import replay
-from tallyhouse.streaming.runner import StreamJob
+from tallyhouse.streaming.weekly_sales import WEEKLY_TOTALS
 from tallyhouse.warehouse.tables import FACT_LINES
 
 
 def warehouse_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The facts that the continuous load builds from streams of headers and lines."""
-    source = Source(spark, source_dir)
-    job = facts.fact_load(cost_timeline(source.rows(PRODUCT_COSTS)))
-    return _replayed(source, job).read(FACT_LINES).selectExpr(*FACT_COLUMNS)
+    return _replayed(spark, source_dir, "facts").read(FACT_LINES).selectExpr(*FACT_COLUMNS)
 
 
 def stream_line_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current order lines, kept from a stream with repeated, late and deleted rows."""
-    return lines.current_lines(_replayed(Source(spark, source_dir), lines.line_copy()))
+    return current_lines(_replayed(spark, source_dir, "lines"))
 
 
 def stream_late_change_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per week, the line changes and how many of them fall behind the incremental load's lookback."""
-    return _replayed(Source(spark, source_dir), lines.late_change_monitor()).read(lines.WEEKLY_LATENESS)
+    return _replayed(spark, source_dir, "late-changes").read(WEEKLY_LATENESS)
 
 
 def stream_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """The live quarantine after validating every line as it arrived."""
-    source = Source(spark, source_dir)
-    job = lines.live_quarantine(materialize(source.rows(ORDER_HEADERS), "headers"))
-    return _replayed(source, job).read(lines.LIVE_QUARANTINE).drop("payload")
+    return _replayed(spark, source_dir, "quarantine").read(LIVE_QUARANTINE).drop("payload")
 
 
 def stream_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The type-2 customer dimension, with late changes fitted into their place in history."""
-    return _replayed(Source(spark, source_dir), customers.customer_history()).read(customers.CUSTOMER_HISTORY)
+    return _replayed(spark, source_dir, "customers").read(CUSTOMER_HISTORY)
 
 
 def stream_weekly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly sales totals kept from streams of headers and lines, with cancelled and corrected amounts taken back."""
-    return _replayed(Source(spark, source_dir), weekly_sales.weekly_totals()).read(weekly_sales.WEEKLY_TOTALS)
+    return _replayed(spark, source_dir, "weekly-sales").read(WEEKLY_TOTALS)
 
 
 def stream_forecast_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each series' baseline forecasts, refreshed as its weeks arrived."""
-    return _replayed(Source(spark, source_dir), forecasts.baseline_scoring()).read(forecasts.BASELINE_FORECASTS)
+    return _replayed(spark, source_dir, "baselines").read(BASELINE_FORECASTS)
 
 
-def _replayed(source: Source, job: StreamJob) -> State:
-    return replay(source, job, scratch_folder(source.spark, "stream"))
+def _replayed(spark: SparkSession, source_dir: str, job: str) -> State:
+    source = Source(spark, source_dir)
+    return replay(source, STREAM_JOBS[job](source), scratch_folder(spark, job))

@@ -8,12 +8,16 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns as DDL text and the key by which newer rows replace older ones."""
+    """A table's name, its columns as DDL text and the key by which newer rows replace older ones.
+
+    A key has one row unless the table is ``grouped``; then its rows are replaced together.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    grouped: bool = False
 
     @cached_property
     def schema(self) -> StructType:

@@ -5,22 +5,43 @@ from which Spark decides whether a join may broadcast it.
 """
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import Folder, OwnFolder
+
+_short_lived: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """A new, empty folder under ``spark.checkpoint.dir``. It lasts until the application or the scratch scope ends."""
     folder = Folder(spark, _shared_folder(spark)).new_folder(label)
-    folder.remove_on_exit()
+    scope = _short_lived.get()
+    if scope is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block made when it ends, so that a long-running application piles up none."""
+    made: list[OwnFolder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def write_parquet(
     rows: DataFrame, path: str, columns: Sequence[str], metrics: dict[str, str], partition_by: Sequence[str] = ()
 ) -> dict[str, Any]:
@@ -45,7 +66,10 @@ def materialize_measured(rows: DataFrame, label: str, **metrics: str) -> tuple[D
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to a scratch folder and return them as read back."""
-    return materialize_measured(rows, label)[0]
+    spark = rows.sparkSession
+    path = scratch_folder(spark, label)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

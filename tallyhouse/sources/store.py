@@ -98,10 +98,12 @@ class State:
         only = only or (lambda rows: rows)
         if not table.key or len(layers) == 1:
             return only(stacked(*layers))
-        rewritten = summarize(stacked(*layers[1:]), table.key, _layer="max(_layer)").alias("newer")
+        newer = stacked(*layers[1:])
+        if table.grouped:
+            newer = summarize(newer, table.key, _layer="max(_layer)")
         overridden = " AND ".join([*(f"older.{c} = newer.{c}" for c in table.key), "older._layer < newer._layer"])
         older = only(stacked(*layers[:-1])).alias("older")
-        return older.join(rewritten, F.expr(overridden), "left_anti").unionByName(only(layers[-1]))
+        return older.join(newer.alias("newer"), F.expr(overridden), "left_anti").unionByName(only(layers[-1]))
 
 
 class Draft(State):
@@ -121,7 +123,7 @@ class Draft(State):
         return self.add(table, rows, **metrics)
 
     def add(self, table: Table, rows: DataFrame, /, removed: DataFrame | None = None, **metrics: str) -> dict[str, Any]:
-        """Append to a table without a key; upsert into one with a key, deleting the keys of ``removed``."""
+        """Append to a table without a key; upsert into one with a key, after deleting the keys of ``removed``."""
         changes = rows.selectExpr("*", "false AS _removed")
         if removed is not None:
             changes = changes.unionByName(removed.selectExpr(*table.key, "true AS _removed"), allowMissingColumns=True)

@@ -16,6 +16,7 @@ CUSTOMER_HISTORY = Table(
     f"""customer_id bigint, {CUSTOMER.attribute_ddl}, valid_from timestamp_ntz, valid_to timestamp_ntz,
     is_current boolean, history_basis string""",
     key=("customer_id",),
+    grouped=True,
 )
 
 

@@ -5,13 +5,13 @@ from tallyhouse.forecasting.series import valid_series
 from tallyhouse.forecasting.settings import Settings
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.schemas import WEEKLY_SERIES, Table
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.streaming.runner import MicroBatch, StreamJob
 
 BASELINE_FORECASTS = Table(
     "baseline_forecasts",
     "series_id bigint, horizon int, origin_date date, week_start date, seasonal_naive double, moving_average_4 double",
     key=("series_id",),
+    grouped=True,
 )
 
 
@@ -26,7 +26,6 @@ def baseline_scoring(settings: Settings = Settings()) -> StreamJob:
         touched = batch.draft.added(WEEKLY_SERIES).select("series_id").distinct()
         weeks = lookup(batch.stored(WEEKLY_SERIES, touched), touched, ["series_id"], "left_semi")
         forecasts = baseline_forecasts(valid_series(weeks, settings.season_length), settings)
-        forecasts = materialize(forecasts.select(*BASELINE_FORECASTS.columns), "baselines")
-        batch.draft.add(BASELINE_FORECASTS, forecasts, removed=touched.join(forecasts, "series_id", "left_anti"))
+        batch.draft.add(BASELINE_FORECASTS, forecasts, removed=touched)
 
     return StreamJob((WEEKLY_SERIES,), apply)

@@ -10,7 +10,6 @@ from tallyhouse.operators.changes import LOOKBACK_DAYS
 from tallyhouse.operators.images import undeleted
 from tallyhouse.operators.lines import checked, order_lines
 from tallyhouse.sources.schemas import ORDER_DETAILS, Table
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import State
 from tallyhouse.streaming.runner import MicroBatch, StreamJob
 
@@ -47,11 +46,9 @@ def live_quarantine(headers: DataFrame) -> StreamJob:
 
     def apply(batch: MicroBatch) -> None:
         changed = batch.keep_latest(ORDER_DETAILS, batch.arrived[ORDER_DETAILS])
-        lines = checked(order_lines(undeleted(changed), headers))
-        rejected = materialize(lines.where("reason != ''").select(*LIVE_QUARANTINE.columns), "rejected-lines")
-        held = batch.stored(LIVE_QUARANTINE, changed.select("line_id")).select("line_id")
-        released = held.join(changed.select("line_id"), "line_id").join(rejected, "line_id", "left_anti")
-        batch.draft.add(LIVE_QUARANTINE, rejected, removed=released)
+        rejected = checked(order_lines(undeleted(changed), headers)).where("reason != ''")
+        rechecked = batch.stored(LIVE_QUARANTINE, changed.select("line_id")).join(changed.select("line_id"), "line_id")
+        batch.draft.add(LIVE_QUARANTINE, rejected, removed=rechecked)
 
     return StreamJob((ORDER_DETAILS,), apply)
 

@@ -1,4 +1,4 @@
-"""Backfilling a streaming job from extracts that have already landed."""
+"""Running a streaming job over extracts that have already landed, in the order in which they arrived."""
 
 from functools import partial
 
@@ -6,13 +6,16 @@ from tallyhouse.session import in_parallel
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import Table
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import scratch_folder, scratch_scope
 from tallyhouse.sources.store import State, open_store
 from tallyhouse.streaming.runner import StreamJob
 
 DELIVERIES = 3
+# A delivery is only a few files; small row groups let every core read a share of them.
+ROW_GROUP_BYTES = 4 * 2**20
 
 
+@scratch_scope()
 def replay(source: Source, job: StreamJob, store_dir: str, deliveries: int = DELIVERIES) -> State:
     """Feed every row of the job's tables to it in arrival order, and return its store afterwards.
 
@@ -38,4 +41,4 @@ def _cut(source: Source, table: Table, folder: str, deliveries: int) -> None:
     rows = source.read(table)
     longest_file = rows.selectExpr("coalesce(max(_metadata.row_index), 0) + 1").first()[0]
     numbered = rows.selectExpr("*", f"_metadata.row_index * {deliveries} DIV {longest_file} AS delivery")
-    numbered.write.partitionBy("delivery").parquet(folder)
+    numbered.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy("delivery").parquet(folder)

@@ -11,6 +11,7 @@ from tallyhouse.operators.images import latest_images
 from tallyhouse.operators.joins import MAX_BROADCAST_IDS, IdFilter
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.schemas import Table
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.store import Draft, open_store
 
 # A stored table with fewer rows is cheaper to join whole than to filter first.
@@ -81,6 +82,6 @@ class StreamJob:
         if batch_id != published + 1:
             raise RuntimeError(f"{store_dir} is at micro-batch {published} but its checkpoint is at {batch_id}")
         arrived = {table: rows.where(f"{table.name} IS NOT NULL").select(f"{table.name}.*") for table in self.tables}
-        with state.publishing() as draft:
+        with scratch_scope(), state.publishing() as draft:
             self.apply(MicroBatch(batch_id, arrived, draft))
             draft.notes["last_batch_id"] = batch_id
