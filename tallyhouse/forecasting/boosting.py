@@ -110,12 +110,14 @@ def features(past: np.ndarray, mondays: np.ndarray) -> np.ndarray:
 def _prepare(history: np.ndarray, first_week: int) -> tuple:
     """A series' scale, mean target, residuals, binned features and bin edges.
 
-    The edges are quantiles from the highest down, and a value's bin is the first edge that it lies above.
+    The edges run from the highest down, and a value's bin is the first edge that it lies above. Each is halfway from a
+    quantile to the next greater value, so that a prediction that is fed back need not be exact to land in its bin.
     """
     scale = history.max() or 1.0
     windows = np.lib.stride_tricks.sliding_window_view(history / scale, MEMORY + 1)
     x, targets = features(windows[:, :-1], first_week + 7 * np.arange(MEMORY, len(history))), windows[:, -1]
-    edges = np.sort(x, axis=0)[np.arange(CUTS, 0, -1) * len(x) // (CUTS + 1)]
+    quantiles = np.sort(x, axis=0)[np.arange(CUTS, 0, -1) * len(x) // (CUTS + 1)].astype(float)
+    edges = (quantiles + np.where(x > quantiles[:, None], x, np.inf).min(axis=1)) / 2
     return scale, targets.mean(), targets - targets.mean(), (x <= edges[:, None]).sum(axis=0), edges
 
 

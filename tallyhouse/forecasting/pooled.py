@@ -16,12 +16,13 @@ from tallyhouse.forecasting.tables import POOLED_FORECASTS
 from tallyhouse.functions.columns import derive, derive_once, stacked
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.literals import literal_rows
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.sources.scratch import materialize_measured, shared_folder
 
 TREE_DEPTH = 2
 SEED = 42
+TREES_PER_CHECKPOINT = 25
 # Every level of every tree is a job, so a task should hold enough rows to be worth starting 400 times.
-MIN_ROWS_PER_TASK = 50_000
+MIN_ROWS_PER_TASK = 80_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -59,7 +60,10 @@ def fit(series: DataFrame) -> GBTRegressionModel:
         stepSize=LEARNING_RATE,
         minInstancesPerNode=MIN_LEAF_ROWS,
         seed=SEED,
+        checkpointInterval=TREES_PER_CHECKPOINT,
     )
+    # Without a checkpoint folder the lineage would grow with every tree.
+    shared_folder(series.sparkSession)
     return learner.fit(rows.select("target", _vector(*feature_expressions("week_number"))))
 
 

@@ -13,7 +13,7 @@ from tallyhouse.forecasting.series import LAST_MONDAY, identifiers
 cloudpickle.register_pickle_by_value(boosting)
 
 # A stack's histograms fit in a core's cache.
-SERIES_PER_STACK = 64
+SERIES_PER_STACK = 96
 # About half a minute of back-testing, which is what a lost task costs.
 SERIES_PER_TASK = 1024
 

@@ -46,7 +46,7 @@ def every_period(
         **constants,
     )
     distance, shift, length = _PERIODS[unit]
-    offsets = f"explode(sequence(0, CAST({distance} AS int), {length})) AS _offset"
+    offsets = f"explode(sequence(0, greatest({distance}, 0), {length})) AS _offset"
     start = f"{shift}(_first, _offset)"
     dense = gathered.where("_first <= _last").selectExpr("*", offsets)
     found = dense.selectExpr(*by, f"{start} AS {period}", f"try_element_at(_totals, {start}) AS _found", *constants)

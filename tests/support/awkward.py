@@ -10,6 +10,7 @@ from tallyhouse.plans.defaults import QUARTERLY
 from tests.support.extracts import FIRST_MONDAY, LONG_AGO, TABLES, Extracts
 
 NAMES = ["Lamp", "lamp", "Lamp ", "", "null", 'Say "hi"\\\t', "Décor", "Décor", "～", "\U0001f4a1"]
+BUYERS = 15
 START = datetime(2022, 11, 1)
 # Coincidences are likely because half of all times are one of these: load times, the ends of change windows, a leap
 # day, and a time that daylight saving skips in the tests' zone.
@@ -42,7 +43,7 @@ class _Dice(random.Random):
 
 
 def awkward_extracts(seed: int, loadable: bool) -> Extracts:
-    """With ``loadable``, every member is known from the start and no costs overlap."""
+    """With ``loadable``, every member is known from the start, no buyer is deleted and no costs overlap."""
     dice, extracts = _Dice(seed), Extracts()
     _add_members(extracts, dice, loadable)
     _add_costs(extracts, dice, loadable)
@@ -61,7 +62,7 @@ def _add_members(extracts: Extracts, dice: _Dice, loadable: bool) -> None:
         "product_categories": (3, {"category_name": NAMES}),
         "product_subcategories": (5, {"category_id": [1, 2, 3, 4], "subcategory_name": NAMES[:3]}),
         "products": (12, {"product_name": NAMES, "subcategory_id": [None, 1, 2, 3, 4, 5, 6], "color": [None, ""]}),
-        "customer_accounts": (15, {"store_id": [None, 7, 8], "territory_id": [None, 1, 9], "is_deleted": [0, 0, 0, 1]}),
+        "customer_accounts": (25, {"store_id": [None, 7, 8], "territory_id": [None, 1, 9], "is_deleted": [0, 0, 0, 1]}),
         "salespersons": (4, {"territory_id": [None, 1, 9]}),
         "persons": (4 if loadable else 3, {"first_name": [None, "", "Sam"], "last_name": [None, "Example "]}),
         "territories": (4, {"territory_name": NAMES[:4], "territory_group": ["Isles", "Belt"]}),
@@ -77,7 +78,7 @@ def _add_members(extracts: Extracts, dice: _Dice, loadable: bool) -> None:
                 extracts.add(table, key, LONG_AGO)
             for seen_at in times:
                 row = extracts.add(table, key, seen_at, **{name: dice.choice(some) for name, some in columns.items()})
-                row["is_deleted"] = bool(row.get("is_deleted"))
+                row["is_deleted"] = bool(row.get("is_deleted")) and (key > BUYERS or not loadable)
 
 
 def _add_costs(extracts: Extracts, dice: _Dice, loadable: bool) -> None:
@@ -106,7 +107,7 @@ def _add_orders(extracts: Extracts, dice: _Dice, spare_ids: int) -> None:
 
     header_values = {
         "order_date": lambda: dice.mostly(dice.moment(), datetime(1899, 12, 31, 23, 59)),
-        "customer_id": lambda: member(15),
+        "customer_id": lambda: member(25 if spare_ids else BUYERS),
         "salesperson_id": lambda: dice.choice([None, member(4)]),
         "territory_id": lambda: dice.choice([None, member(4)]),
         "status": lambda: dice.mostly(dice.choice([5, 5, 5, 1, 6]), 0, 7),

@@ -12,9 +12,9 @@ from tests.support.compare import assert_rows, sql_rows
 assert_close = partial(assert_rows, rel=1e-6, near=1e-5)
 
 
-@pytest.fixture(params=["awkward_dir"])
-def source_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def source_dir(awkward_dir):
+    return awkward_dir
 
 
 @pytest.fixture
@@ -46,10 +46,10 @@ def test_rolling_backtest(spark, source_dir, panel):
     assert_close(forecasts.rolling_backtest(spark, source_dir), expected)
 
 
-@pytest.mark.parametrize("query", [forecasts.backtest_metrics, forecasts.interval_calibration])
-def test_validation_scores(spark, source_dir, panel, query):
+def test_validation_scores(spark, source_dir, panel):
     expected = [model.scores(rows) for series in panel for rows in model.backtest(series).values()]
-    assert_close(query(spark, source_dir), expected)
+    assert_close(forecasts.backtest_metrics(spark, source_dir), expected)
+    assert_close(forecasts.interval_calibration(spark, source_dir), expected)
 
 
 def test_pooled_error_quantiles(spark, source_dir, panel):

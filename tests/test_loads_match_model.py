@@ -10,12 +10,17 @@ from tallyhouse.plans import dimensions, loads
 from tallyhouse.plans.defaults import HALF_YEARLY, MID_YEAR, SECOND_QUARTER, YEAR_END, YEAR_START
 from tests.support.compare import assert_rows
 from tests.support.extracts import Extracts
-from tests.support.warehouse_model import WarehouseModel, as_of, members
+from tests.support.warehouse_model import COUNTS, WarehouseModel, as_of, members
 
 
-@pytest.fixture(params=["sample_dir", "loadable_dir"])
-def source_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def source_dir(loadable_dir):
+    return loadable_dir
+
+
+def test_the_loadable_extracts_exercise_every_count(loadable_dir):
+    audit = WarehouseModel(loadable_dir).load(YEAR_START).load(MID_YEAR).load(YEAR_END).audit
+    assert all(batch[count] > 0 for batch in audit[1:] for count in COUNTS)
 
 
 def test_initial_load(spark, source_dir):

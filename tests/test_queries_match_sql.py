@@ -25,9 +25,9 @@ STATEMENTS = NAMED_ALIKE | {
 }
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def source_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def source_dir(awkward_dir):
+    return awkward_dir
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
