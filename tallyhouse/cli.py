@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the changes since the last successful load, or everything."""
-    options = {"full": args.full, "lookback_days": args.lookback_days}
+    options = {"full": args.full, "compact": args.compact, "lookback_days": args.lookback_days}
     options["abandon_after"] = timedelta(0) if args.take_over else ABANDON_AFTER
     _print(asdict(load_warehouse(spark, args.source, args.warehouse, args.at, **options)))
 
@@ -121,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
         "--to": {"required": True, "help": "folder to publish into"},
         "--at": {"type": datetime.fromisoformat, "default": datetime.now(), "help": "time on the source's clock"},
         "--full": {"action": "store_true", "help": "stage every order, whatever its stamps"},
+        "--compact": {"action": "store_true", "help": "fold the changes of earlier loads into the tables"},
         "--lookback-days": {"type": int, "default": LOOKBACK_DAYS},
         "--take-over": {"action": "store_true", "help": "treat a batch that is still marked as running as dead"},
         "--settings": {"type": lambda text: Settings(**json.loads(text)), "default": Settings(), "help": "as JSON"},
@@ -133,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
         "job": {"choices": STREAM_JOBS},
     }
     commands = {
-        "load": (_load, "--source --warehouse --at --full --lookback-days --take-over"),
+        "load": (_load, "--source --warehouse --at --full --compact --lookback-days --take-over"),
         "train": (_train, "--warehouse --settings"),
         "score": (_score, "--warehouse --settings"),
         "run-due": (_run_due, "--source --warehouse --at --settings"),

@@ -22,7 +22,7 @@ TREE_DEPTH = 2
 SEED = 42
 TREES_PER_CHECKPOINT = 25
 # Every level of every tree is a job, so a task should hold enough rows to be worth starting 400 times.
-MIN_ROWS_PER_TASK = 80_000
+MIN_ROWS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -68,7 +68,7 @@ def fit(series: DataFrame) -> GBTRegressionModel:
 
 
 def predict(model: GBTRegressionModel, series: DataFrame, horizon: int) -> DataFrame:
-    """Add ``origin_date`` and the array ``predicted``. Each step is raised to zero and feeds the next; none shuffles."""
+    """Add ``origin_date`` and the array ``predicted``. Each step is raised to zero and feeds the next."""
     rows = _scaled(derive(series, origin_date=LAST_MONDAY))
     next_week = _vector(*feature_expressions("(size(history) + 1)").values())
     for _ in range(horizon):

@@ -166,7 +166,8 @@ class Registry:
             raise PublishRefused(f"{measured['disordered']} forecasts do not lie between bounds of at least zero")
         if self.calendar is not None:
             days = self.calendar.selectExpr("calendar_date AS week_start")
-            if not draft.added(FORECASTS).select("week_start").distinct().join(days, "week_start", "left_anti").isEmpty():
+            mondays = draft.added(FORECASTS).select("week_start").distinct()
+            if not mondays.join(days, "week_start", "left_anti").isEmpty():
                 raise PublishRefused("Some forecast weeks lie outside the calendar; a load extends it")
 
     def _add_failures(self, draft: Draft, asked: DataFrame, failed_models: DataFrame | None, run_type: str) -> None:

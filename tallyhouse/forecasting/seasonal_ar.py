@@ -21,36 +21,13 @@ HALVINGS = 42
 
 def fit(rows: DataFrame, season: int, where: str = "true") -> DataFrame:
     """Add ``phi``, ``mu`` and ``sigma2`` of each row's ``history``. They are null if the fit fails or is not wanted."""
-    length = f"size(history) - {season}"
-    later, earlier = f"slice(history, {season + 1}, {length})", f"slice(history, 1, {length})"
-    differences = f"zip_with({later}, {earlier}, (now, before) -> now - before)"
-    work = derive_once(rows, z=f"IF(({where}) AND {length} > 2, {differences}, NULL)")
-    work = derive_once(work, m="double(size(z))", mean=f"{array_sum('z')} / size(z)", span="array_max(z) - array_min(z)")
-    work = derive_once(work, c=f"IF(span >= {MIN_SPAN}, transform(z, d -> (d - mean) / span), NULL)")
-    work = derive_once(
-        work,
-        squares="aggregate(c, 0d, (total, d) -> total + d * d)",
-        products=array_sum("transform(slice(c, 2, size(c)), (d, i) -> d * c[i])"),
-        ends="c[0] + element_at(c, -1)",
-        end_squares="pow(c[0], 2) + pow(element_at(c, -1), 2)",
-        k="m - 2",
-    )
-    work = derive_once(
-        work,
-        n0="m * squares",
-        n1="-2 * m * products - k * squares",
-        n2="m * (squares - end_squares) + 2 * k * products - ends * ends",
-        n3="ends * ends - k * (squares - end_squares)",
-    )
-    slope = f"n1 + p * (2 * n2 + p * 3 * n3) + {_cubic('p')} * (k / (m - k * p) + 2 * p / (m * (1 - p * p)))"
-    steps = ", ".join(f"{0.5**halving:.17e}" for halving in range(1, HALVINGS + 1))
-    work = derive_once(work, root=f"aggregate(IF(c IS NULL, NULL, array({steps})), 0d, (p, s) -> p - s * sign({slope}))")
-    phi = f"IF(abs(root) < {MAX_PHI}, root, NULL)"
-    return work.selectExpr(
+    solved = _with_minimum(_with_cubic(_with_centred_differences(rows, season, where)))
+    phi = f"IF(abs(minimum) < {MAX_PHI}, minimum, NULL)"
+    return solved.selectExpr(
         *rows.columns,
         f"{phi} AS phi",
-        f"mean + span * {phi} * ends / (m - k * root) AS mu",
-        f"span * span * {_cubic('root')} / (m - k * {phi}) / m AS sigma2",
+        f"mean + span * {phi} * ends / {_divisor(phi)} AS mu",
+        f"span * span * {_cubic(phi)} / {_divisor(phi)} / m AS sigma2",
     )
 
 
@@ -60,5 +37,47 @@ def forecast(step: str, season: int) -> str:
     return f"try_element_at(history, {step} - {season + 1}) + mu + pow(phi, {step}) * ({last_difference} - mu)"
 
 
+def _with_centred_differences(rows: DataFrame, season: int, where: str) -> DataFrame:
+    """Add the seasonal differences less their ``mean``, in units of their ``span`` so that no square overflows."""
+    length = f"size(history) - {season}"
+    later, earlier = f"slice(history, {season + 1}, {length})", f"slice(history, 1, {length})"
+    differences = f"zip_with({later}, {earlier}, (now, before) -> now - before)"
+    rows = derive_once(rows, z=f"IF(({where}) AND {length} > 2, {differences}, NULL)")
+    rows = derive_once(rows, mean=f"{array_sum('z')} / size(z)", span="array_max(z) - array_min(z)")
+    return derive_once(rows, centred=f"IF(span >= {MIN_SPAN}, transform(z, d -> (d - mean) / span), NULL)")
+
+
+def _with_cubic(rows: DataFrame) -> DataFrame:
+    """Add ``m``, E as ``ends``, and the coefficients ``c0`` to ``c3`` of S times D."""
+    sums = derive_once(
+        rows,
+        m="double(size(centred))",
+        squares="aggregate(centred, 0d, (total, d) -> total + d * d)",
+        products=array_sum("transform(slice(centred, 2, size(centred)), (d, i) -> d * centred[i])"),
+        ends="centred[0] + element_at(centred, -1)",
+        end_squares="pow(centred[0], 2) + pow(element_at(centred, -1), 2)",
+    )
+    return derive_once(
+        sums,
+        c0="m * squares",
+        c1="-2 * m * products - (m - 2) * squares",
+        c2="m * (squares - end_squares) + 2 * (m - 2) * products - ends * ends",
+        c3="ends * ends - (m - 2) * (squares - end_squares)",
+    )
+
+
+def _with_minimum(rows: DataFrame) -> DataFrame:
+    """Add the phi at the objective's ``minimum``: from 0, ever smaller steps against the sign of its slope."""
+    cubic_slope = "c1 + p * (2 * c2 + p * 3 * c3)"
+    slope = f"{cubic_slope} + {_cubic('p')} * ((m - 2) / {_divisor('p')} + 2 * p / (m * (1 - p * p)))"
+    steps = ", ".join(f"{0.5**halving:.17e}" for halving in range(1, HALVINGS + 1))
+    search = f"aggregate(array({steps}), 0d, (p, step) -> p - step * sign({slope}))"
+    return derive_once(rows, minimum=f"IF(centred IS NULL, NULL, {search})")
+
+
 def _cubic(phi: str) -> str:
-    return f"(n0 + {phi} * (n1 + {phi} * (n2 + {phi} * n3)))"
+    return f"(c0 + {phi} * (c1 + {phi} * (c2 + {phi} * c3)))"
+
+
+def _divisor(phi: str) -> str:
+    return f"(m - (m - 2) * {phi})"

@@ -95,7 +95,7 @@ def identifiers(series: DataFrame) -> list[str]:
 
 
 def hold_back(series: DataFrame, weeks: str, horizon: int) -> DataFrame:
-    """Cut the last ``weeks`` off the history, so no model can see them; the first ``horizon`` of them are ``actual``."""
+    """Hide the last ``weeks`` of the history from the models; the first ``horizon`` of them become ``actual``."""
     kept = f"size(history) - ({weeks})"
     cut = derive(series, actual=f"slice(history, {kept} + 1, {horizon})", history=f"slice(history, 1, {kept})")
     return derive(cut, origin_date=LAST_MONDAY)

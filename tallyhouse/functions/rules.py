@@ -7,7 +7,7 @@ from tallyhouse.functions.dates import HISTORY_START
 SHIPPED = 5
 CANCELLED = 6
 
-# Spark rounds a product to six decimals once it could exceed 38 digits, so the gross amount is narrowed first. A gross
+# A product that could exceed 38 digits keeps only six decimals in Spark, so the gross amount is narrowed first. A gross
 # amount that does not fit is far beyond any bookable total, and so is the value that stands in for it.
 _GROSS = "coalesce(try_cast(order_qty * unit_price AS decimal(26,4)), CAST(1e21 AS decimal(26,4)))"
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.columns import derive
 from tallyhouse.functions.hashing import change_hash
+from tallyhouse.operators.joins import broadcast_if_few
 
 # A fact is updated when one of these changes. Neither the source's stamp nor a dimension version is among them.
 BUSINESS_COLUMNS = (
@@ -69,10 +70,14 @@ def gone_lines(known: DataFrame, details: DataFrame) -> DataFrame:
     return known.select("line_id").join(details.select("line_id"), "line_id", "left_anti")
 
 
-def removals(stored: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFrame:
-    """The stored facts that must go, with their ``cause``: SOURCE_DELETED if ``gone``, QUARANTINED if now rejected."""
+def removals(stored: DataFrame, lines: DataFrame, gone: DataFrame, count: int | None = None) -> DataFrame:
+    """The stored facts that must go, with their ``cause``: SOURCE_DELETED if ``gone``, QUARANTINED if now rejected.
+
+    Knowing the ``count`` of the gone and rejected lines spares the stored facts a shuffle when it is small.
+    """
     rejected = lines.where("reason != ''").selectExpr("line_id", "'QUARANTINED' AS cause")
-    return stored.join(rejected.union(gone.selectExpr("line_id", "'SOURCE_DELETED'")), "line_id")
+    causes = rejected.union(gone.selectExpr("line_id", "'SOURCE_DELETED'"))
+    return stored.join(causes if count is None else broadcast_if_few(causes, count), "line_id")
 
 
 def _as_old(facts: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Many-to-one and point-in-time joins that stay parallel when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -35,22 +35,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return derive(joined, **{leading: f"{leading} | 0"})
 
 
-@dataclass(frozen=True)
-class IdFilter:
-    """Spares work by dropping rows outside a set of ids, without a shuffle, if the set has been counted as small.
-
-    If it is large the filter passes every row, so results must not depend on it.
-    """
+def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
+    """Mark rows of ids for broadcasting if their counted number allows it; more are left to a shuffle join."""
+    return F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids
 
-    ids: DataFrame | None = None
-
-    @classmethod
-    def of(cls, ids: DataFrame, max_ids: int = MAX_BROADCAST_IDS) -> "IdFilter":
-        distinct, measured = materialize_measured(ids.distinct(), "ids")
-        return cls(distinct if measured["rows"] <= max_ids else None)
 
-    def __call__(self, rows: DataFrame) -> DataFrame:
-        return rows if self.ids is None else rows.join(F.broadcast(self.ids), self.ids.columns, "left_semi")
+def id_filter(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose id is in the single column of ``ids``, which is computed once, now."""
+    distinct, measured = materialize_measured(ids.distinct(), "ids")
+    return lambda rows: lookup(rows, broadcast_if_few(distinct, measured["rows"]), distinct.columns, "left_semi")
 
 
 @dataclass(frozen=True)

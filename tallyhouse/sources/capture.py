@@ -17,15 +17,17 @@ def new_images(table: Table, live: DataFrame, landed: DataFrame, poll_time: date
     Whole rows are compared, so a change needs no stamp to be found. A row that has vanished becomes a deletion that
     repeats its last values, in the tables that record deletions.
     """
-    fields = [field for field in table.schema if field.name not in ("is_deleted", "seen_at")]
-    values = ", ".join(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
+    typed = zip(table.columns, table.typed_columns, strict=True)
+    values = ", ".join(cast for column, cast in typed if column not in ("is_deleted", "seen_at"))
     paired = live.selectExpr(*table.key, f"struct({values}) AS live").join(
         landed.selectExpr(*table.key, f"struct({values}) AS landed"),
         list(table.key),
         "full" if "is_deleted" in table.columns else "left",
     )
-    changed = paired.where("NOT live <=> landed").selectExpr("coalesce(live, landed) AS image", "live IS NULL AS is_deleted")
-    return changed.selectExpr("image.*", "is_deleted", f"{local_time(poll_time)} AS seen_at").select(*table.columns)
+    images = paired.where("NOT live <=> landed").selectExpr(
+        "inline(array(coalesce(live, landed)))", "live IS NULL AS is_deleted", f"{local_time(poll_time)} AS seen_at"
+    )
+    return images.select(*table.columns)
 
 
 def poll(table: Table, live: DataFrame, source_dir: str, poll_time: datetime) -> int:

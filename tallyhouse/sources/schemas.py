@@ -27,6 +27,11 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def typed_columns(self) -> list[str]:
+        """A select list that casts each column to its declared type."""
+        return [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+
 
 ORDER_DETAILS = Table(
     "order_details",

@@ -7,7 +7,7 @@ folders that make up each table::
     tables/fact_sales/0000000002-<random>/part-*.parquet
 
 Readers resolve one manifest and so never see half a batch. Of two jobs that started from the same version only the
-first can publish. Upserts write just the changed rows; reading joins them over the older ones.
+first can publish. An upsert writes just the changed rows; reading leaves out the older rows that they override.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import stacked, summarize
+from tallyhouse.operators.joins import broadcast_if_few
 from tallyhouse.sources.files import Folder, OwnFolder
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.schemas import Table
@@ -36,10 +37,11 @@ class PublishConflict(RuntimeError):
 
 
 class Part(NamedTuple):
-    """One written folder of a table."""
+    """One written folder of a table, with its number of rows and of those among them that may override older ones."""
 
     folder: str
     rows: int
+    overriding: int
 
 
 class State:
@@ -52,16 +54,16 @@ class State:
         self.notes = notes
         self._parts = parts
 
-    def written_rows(self, table: Table) -> int:
-        """The rows in the table's files, overridden ones included: an upper bound that costs no job."""
-        return sum(part.rows for part in self._parts.get(table.name, []))
-
     def read(self, table: Table, only: RowFilter | None = None) -> DataFrame:
         """The table's rows; one that was never written is empty. ``only`` filters them before upserts are applied."""
         if not self.written_rows(table):
             return literal_rows(self.spark, table.schema)
         return self._newest(table, self._parts[table.name], only).where("NOT _removed").selectExpr(*table.columns)
 
+    def written_rows(self, table: Table) -> int:
+        """The rows in the table's files, overridden ones included: an upper bound that costs no job."""
+        return sum(part.rows for part in self._parts.get(table.name, []))
+
     def folders(self, table: Table) -> list[str]:
         """Where the table's files are. After ``replace`` it is one folder that any Parquet reader can use."""
         return [self.root.child(part.folder) for part in self._parts.get(table.name, [])]
@@ -89,48 +91,60 @@ class State:
         if (draft._parts, draft.notes) != (self._parts, self.notes):
             draft.publish()
 
-    def _read_part(self, table: Table, part: Part) -> DataFrame:
-        return self.spark.read.schema(f"{table.ddl}, _removed boolean").parquet(self.root.child(part.folder))
-
     def _newest(self, table: Table, parts: list[Part], only: RowFilter | None = None) -> DataFrame:
         """Each key's rows, or its removal mark, from the last part that has the key."""
-        layers = [self._read_part(table, part).selectExpr("*", f"{age} AS _layer") for age, part in enumerate(parts)]
-        only = only or (lambda rows: rows)
-        if not table.key or len(layers) == 1:
-            return only(stacked(*layers))
-        newer = stacked(*layers[1:])
+        layers = [self._read_part(table, part, layer) for layer, part in enumerate(parts)]
+        rows = only(stacked(*layers)) if only else stacked(*layers)
+        overriding = sum(part.overriding for part in parts[1:])
+        if not overriding:
+            return rows
+        newer = stacked(*layers[1:]).where("_overrides").select(*table.key, "_layer")
         if table.grouped:
             newer = summarize(newer, table.key, _layer="max(_layer)")
-        overridden = " AND ".join([*(f"older.{c} = newer.{c}" for c in table.key), "older._layer < newer._layer"])
-        older = only(stacked(*layers[:-1])).alias("older")
-        return older.join(newer.alias("newer"), F.expr(overridden), "left_anti").unionByName(only(layers[-1]))
+        newer = broadcast_if_few(newer, overriding).alias("newer")
+        is_overridden = [*(f"older.{column} = newer.{column}" for column in table.key), "older._layer < newer._layer"]
+        return rows.alias("older").join(newer, F.expr(" AND ".join(is_overridden)), "left_anti")
+
+    def _read_part(self, table: Table, part: Part, layer: int) -> DataFrame:
+        reader = self.spark.read.schema(f"{table.ddl}, _removed boolean, _overrides boolean")
+        return reader.parquet(self.root.child(part.folder)).selectExpr(
+            "* EXCEPT (_removed)", "_removed IS TRUE AS _removed", f"{layer} AS _layer"
+        )
 
 
 class Draft(State):
     """The next version of a store while it is being written. Different tables may be written from different threads.
 
-    Every write takes aggregate expressions as keyword arguments and returns their values, with the count as ``rows``.
+    Writes take aggregate expressions as keyword arguments and return their values, with the row count as ``rows``.
     """
 
     def __init__(self, base: State):
         super().__init__(base.root, base.version, dict(base._parts), dict(base.notes))
         self._written: list[OwnFolder] = []
-        self._last_written: dict[str, list[Part]] = {}
+        self._last_added: dict[str, list[Part]] = {}
 
     def replace(self, table: Table, rows: DataFrame, /, **metrics: str) -> dict[str, Any]:
         """Make ``rows`` the whole table."""
-        self._parts.pop(table.name, None)
-        return self.add(table, rows, **metrics)
+        folder, measured = self._write(table, rows, [], metrics)
+        self._parts[table.name] = [Part(folder.name, measured["rows"], 0)]
+        return measured
+
+    def add(
+        self, table: Table, rows: DataFrame, /, removed: DataFrame | None = None, is_new: str = "false", **metrics: str
+    ) -> dict[str, Any]:
+        """Append to a table without a key; upsert into one with a key, after deleting the keys of ``removed``.
 
-    def add(self, table: Table, rows: DataFrame, /, removed: DataFrame | None = None, **metrics: str) -> dict[str, Any]:
-        """Append to a table without a key; upsert into one with a key, after deleting the keys of ``removed``."""
-        changes = rows.selectExpr("*", "false AS _removed")
+        ``is_new`` is a condition on rows whose key the caller knows not to be stored. Readers need not look for older
+        rows of those, which usually leaves few enough keys to broadcast. The result also counts the ``removed``.
+        """
+        changes = rows.selectExpr("*", "false AS _removed", f"{bool(table.key)} AND NOT ({is_new}) AS _overrides")
         if removed is not None:
-            changes = changes.unionByName(removed.selectExpr(*table.key, "true AS _removed"), allowMissingColumns=True)
-        parts, measured = self._write(table, changes, {"removed": "count_if(_removed)", **metrics})
-        self._last_written[table.name] = parts
+            changes = stacked(changes, removed.selectExpr(*table.key, "true AS _removed", "true AS _overrides"))
+        parts, measured = self._write_changes(table, changes, metrics)
+        self._last_added[table.name] = parts
         if parts:
-            self._parts[table.name] = self._compacted(table, self._parts.get(table.name, []) + parts)
+            self._parts[table.name] = self._parts.get(table.name, []) + parts
+            self._limit_parts(table)
         return measured
 
     def remove(self, table: Table, keys: DataFrame) -> dict[str, Any]:
@@ -138,8 +152,13 @@ class Draft(State):
         return self.add(table, literal_rows(self.spark, table.schema), removed=keys)
 
     def added(self, table: Table) -> DataFrame:
-        """The rows of this draft's last write to the table, read back from their files."""
-        return State(self.root, self.version, self._last_written, self.notes).read(table)
+        """The rows that this draft last added to the table, read back from their files."""
+        return State(self.root, self.version, self._last_added, self.notes).read(table)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table into one folder, so that reading it is a plain scan again."""
+        if len(self.folders(table)) > 1:
+            self.replace(table, self.read(table))
 
     def publish(self) -> None:
         manifest = {
@@ -159,25 +178,28 @@ class Draft(State):
             folder.remove()
         self._written = []
 
-    def _write(self, table: Table, changes: DataFrame, metrics: dict[str, str]) -> tuple[list[Part], dict[str, Any]]:
+    def _limit_parts(self, table: Table) -> None:
+        oldest, *later = self._parts[table.name]
+        if len(later) < MAX_PARTS:
+            return
+        if sum(part.rows for part in later) >= REWRITE_SHARE * oldest.rows:
+            self.compact(table)
+        else:
+            folded, _ = self._write_changes(table, self._newest(table, later).hint("rebalance"), {})
+            self._parts[table.name] = [oldest, *folded]
+
+    def _write_changes(self, table: Table, changes: DataFrame, metrics: dict[str, str]) -> tuple[list[Part], dict]:
+        counts = {"removed": "count_if(_removed)", "overriding": "count_if(_overrides)"}
+        folder, measured = self._write(table, changes, ["_removed", "_overrides"], counts | metrics)
+        part = Part(folder.name, measured["rows"], measured.pop("overriding"))
+        if not part.rows:
+            folder.remove()
+        return [part] if part.rows else [], measured
+
+    def _write(self, table: Table, rows: DataFrame, marks: list[str], metrics: dict) -> tuple[OwnFolder, dict]:
         folder = self.root.new_folder(f"tables/{table.name}/{self.version + 1:010d}")
         self._written.append(folder)
-        typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema]
-        measured = write_parquet(changes, folder.path, [*typed, "_removed"], metrics, table.partition_by)
-        if not measured["rows"]:
-            folder.remove()
-            return [], measured
-        return [Part(folder.name, measured["rows"])], measured
-
-    def _compacted(self, table: Table, parts: list[Part]) -> list[Part]:
-        if len(parts) <= MAX_PARTS:
-            return parts
-        oldest, *later = parts
-        if sum(part.rows for part in later) < REWRITE_SHARE * oldest.rows:
-            kept, merged = [oldest], self._newest(table, later)
-        else:
-            kept, merged = [], self._newest(table, parts).where("NOT _removed")
-        return kept + self._write(table, merged.hint("rebalance", *table.partition_by), {})[0]
+        return folder, write_parquet(rows, folder.path, [*table.typed_columns, *marks], metrics, table.partition_by)
 
 
 def open_store(spark: SparkSession, folder: str) -> State:

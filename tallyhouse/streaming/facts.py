@@ -1,5 +1,9 @@
 """The continuous fact load from streams of order headers and lines."""
 
+from functools import partial
+
+from pyspark.sql import DataFrame
+
 from tallyhouse.functions.columns import stacked
 from tallyhouse.operators.costs import with_costs
 from tallyhouse.operators.facts import merge_actions, removals
@@ -10,7 +14,7 @@ from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.schemas import ORDER_DETAILS, ORDER_HEADERS, Table
 from tallyhouse.sources.scratch import materialize_measured
 from tallyhouse.streaming.runner import MicroBatch, StreamJob
-from tallyhouse.warehouse.steps import MERGE_COUNTS, update_quarantine
+from tallyhouse.warehouse.steps import apply_actions, update_quarantine
 from tallyhouse.warehouse.tables import FACT_LINES
 
 MICRO_BATCHES = Table(
@@ -20,6 +24,11 @@ MICRO_BATCHES = Table(
 )
 
 _IS_STAGED = "NOT is_deleted AND order_date IS NOT NULL"
+_LINE_COUNTS = {
+    "rows_read": f"count_if({_IS_STAGED})",
+    "rows_rejected": f"count_if({_IS_STAGED} AND reason != '')",
+    "rows_waiting": "count_if(NOT is_deleted AND order_date IS NULL)",
+}
 
 
 def fact_load(costs: Timeline) -> StreamJob:
@@ -27,40 +36,35 @@ def fact_load(costs: Timeline) -> StreamJob:
 
     A line waits until its header arrives, and a changed header restages all its lines.
     """
+    return StreamJob((ORDER_HEADERS, ORDER_DETAILS), partial(_apply, costs=costs))
+
+
+def _apply(batch: MicroBatch, costs: Timeline) -> None:
+    draft = batch.draft
+    judged, counts = materialize_measured(checked(with_costs(_affected_lines(batch), costs)), "lines", **_LINE_COUNTS)
+    lines, gone = judged.where(_IS_STAGED), judged.where(f"NOT ({_IS_STAGED})")
 
-    def apply(batch: MicroBatch) -> None:
-        draft, spark = batch.draft, batch.draft.spark
-        earlier_lines = batch.stored(ORDER_DETAILS, batch.arrived[ORDER_HEADERS].select("order_id"))
-        new_headers, new_lines = in_parallel(
-            spark,
-            lambda: batch.keep_latest(ORDER_HEADERS, batch.arrived[ORDER_HEADERS]),
-            lambda: batch.keep_latest(ORDER_DETAILS, batch.arrived[ORDER_DETAILS]),
-        )
-        reached = lookup(earlier_lines, new_headers.select("order_id"), ["order_id"], "left_semi")
-        affected = stacked(new_lines, reached.join(new_lines.select("line_id"), "line_id", "left_anti"))
-        headers = batch.stored(ORDER_HEADERS, affected.select("order_id"))
-        judged, counts = materialize_measured(
-            checked(with_costs(order_lines(affected, headers, "left"), costs)),
-            "affected-lines",
-            rows_read=f"count_if({_IS_STAGED})",
-            rows_rejected=f"count_if({_IS_STAGED} AND reason != '')",
-            rows_waiting="count_if(NOT is_deleted AND order_date IS NULL)",
-        )
+    stored = batch.stored(FACT_LINES, judged.select("line_id"))
+    merged = merge_actions(stored, with_amounts(lines.where("reason = ''")), batch.batch_id)
+    removed = removals(stored, lines, gone, count=counts["rows"] - counts["rows_read"] + counts["rows_rejected"])
+    facts, _ = in_parallel(
+        draft.spark,
+        lambda: apply_actions(draft, FACT_LINES, merged, removed),
+        lambda: update_quarantine(draft, lines, gone, batch.batch_id),
+    )
+    changes = {"rows_inserted": facts["inserted"], "rows_updated": facts["updated"], "rows_deleted": facts["removed"]}
+    audit = {"batch_id": batch.batch_id, **counts, **changes}
+    draft.add(MICRO_BATCHES, literal_rows(draft.spark, MICRO_BATCHES.schema, [audit]))
 
-        lines, gone = judged.where(_IS_STAGED), judged.where(f"NOT ({_IS_STAGED})")
-        stored = batch.stored(FACT_LINES, judged.select("line_id"))
-        merged = merge_actions(stored, with_amounts(lines.where("reason = ''")), batch.batch_id)
-        facts, _ = in_parallel(
-            spark,
-            lambda: draft.add(FACT_LINES, merged.where("action != 'NOOP'"), removals(stored, lines, gone), **MERGE_COUNTS),
-            lambda: update_quarantine(draft, lines, gone, batch.batch_id),
-        )
-        audit = counts | {
-            "batch_id": batch.batch_id,
-            "rows_inserted": facts["inserted"],
-            "rows_updated": facts["updated"],
-            "rows_deleted": facts["removed"],
-        }
-        draft.add(MICRO_BATCHES, literal_rows(spark, MICRO_BATCHES.schema, [audit]))
 
-    return StreamJob((ORDER_HEADERS, ORDER_DETAILS), apply)
+def _affected_lines(batch: MicroBatch) -> DataFrame:
+    """Store the new images; return the lines that changed or whose header did, with their header if they have one."""
+    earlier_lines = batch.stored(ORDER_DETAILS, batch.arrived[ORDER_HEADERS].select("order_id"))
+    new_headers, new_lines = in_parallel(
+        batch.draft.spark,
+        lambda: batch.keep_latest(ORDER_HEADERS, batch.arrived[ORDER_HEADERS]),
+        lambda: batch.keep_latest(ORDER_DETAILS, batch.arrived[ORDER_DETAILS]),
+    )
+    reached = lookup(earlier_lines, new_headers.select("order_id"), ["order_id"], "left_semi")
+    affected = stacked(new_lines, reached.join(new_lines.select("line_id"), "line_id", "left_anti"))
+    return order_lines(affected, batch.stored(ORDER_HEADERS, affected.select("order_id")), "left")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.columns import stacked
 from tallyhouse.operators.images import latest_images
-from tallyhouse.operators.joins import MAX_BROADCAST_IDS, IdFilter
+from tallyhouse.operators.joins import MAX_BROADCAST_IDS, id_filter
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.schemas import Table
 from tallyhouse.sources.scratch import scratch_scope
@@ -27,9 +27,9 @@ class MicroBatch:
     draft: Draft
 
     def stored(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """A stored table, or of a large one at least the rows whose id is in the single column of ``wanted``."""
+        """A stored table, or of a large one just the rows whose id is in the single column of ``wanted``."""
         is_large = self.draft.written_rows(table) > LARGE_TABLE_ROWS
-        return self.draft.read(table, only=IdFilter.of(wanted) if is_large else None)
+        return self.draft.read(table, only=id_filter(wanted) if is_large else None)
 
     def keep_latest(self, table: Table, images: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
         """Upsert the images that are newer than their key's stored one, and return them.
@@ -41,7 +41,7 @@ class MicroBatch:
             *table.key, "seen_at AS stored_at", f"struct({', '.join(remember)}) AS previous"
         )
         paired = latest_images(images, table.key).join(replaced, list(table.key), "left")
-        self.draft.add(table, paired.where("stored_at IS NULL OR seen_at > stored_at"))
+        self.draft.add(table, paired.where("stored_at IS NULL OR seen_at > stored_at"), is_new="stored_at IS NULL")
         return self.draft.added(table)
 
 
@@ -53,7 +53,12 @@ class StreamJob:
     apply: Callable[[MicroBatch], None]
 
     def start(
-        self, spark: SparkSession, inbox_dir: str, store_dir: str, every: str | None = None, max_files: int | None = None
+        self,
+        spark: SparkSession,
+        inbox_dir: str,
+        store_dir: str,
+        every: str | None = None,
+        max_files: int | None = None,
     ) -> StreamingQuery:
         """Start from where the job last stopped; its checkpoint lives in the store's folder.
 

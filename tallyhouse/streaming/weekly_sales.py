@@ -67,7 +67,7 @@ def _update_orders(batch: MicroBatch, changed_lines: DataFrame) -> DataFrame:
         week_start="IF(stored_at IS NULL OR seen_at > stored_at, week_start, previous.week_start)",
         **{amount: f"coalesce({amount}, 0) + coalesce(previous.{amount}, 0)" for amount in AMOUNTS},
     )
-    batch.draft.add(ORDER_AMOUNTS, updated)
+    batch.draft.add(ORDER_AMOUNTS, updated, is_new="previous IS NULL")
     return batch.draft.added(ORDER_AMOUNTS)
 
 

@@ -119,8 +119,8 @@ def _running(state: State) -> Batch | None:
     note = state.notes.get("running")
     if note is None:
         return None
-    times = {name: datetime.fromisoformat(note[name]) for name in ("load_time", "started_at", "watermark") if note[name]}
-    return Batch(**note | times)
+    times = [name for name in ("load_time", "started_at", "watermark") if note[name]]
+    return Batch(**note | {name: datetime.fromisoformat(note[name]) for name in times})
 
 
 def _now() -> datetime:

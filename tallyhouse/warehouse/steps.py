@@ -9,10 +9,11 @@ from tallyhouse.functions.columns import derive
 from tallyhouse.operators import quarantine
 from tallyhouse.operators.calendar import missing_days
 from tallyhouse.operators.dimensions import Dimension
-from tallyhouse.operators.facts import merge_actions, removals
+from tallyhouse.operators.facts import merge_actions
 from tallyhouse.operators.joins import BUSY_SPANS, Timeline, lookup
 from tallyhouse.operators.lines import with_amounts
 from tallyhouse.operators.scd import overwrite_changes, version_changes
+from tallyhouse.sources.schemas import Table
 from tallyhouse.sources.store import Draft, State
 from tallyhouse.warehouse.tables import (
     DIM_DATE,
@@ -26,8 +27,6 @@ from tallyhouse.warehouse.tables import (
 
 OFFER_ATTRIBUTES = ("description", "discount_pct", "start_date", "end_date")
 
-MERGE_COUNTS = {"inserted": "count_if(action = 'INSERT')", "updated": "count_if(action IN ('UPDATE', 'TOUCH'))"}
-
 
 def stage_lines(draft: Draft, lines: DataFrame) -> dict[str, Any]:
     """Replace the staged lines, counting the ``rejected`` ones and those with ``overlapping`` costs."""
@@ -42,7 +41,8 @@ def version_dimension(
     """Merge a snapshot into a type-2 dimension, counting new ``versions`` and ``empty`` ones that end as they begin."""
     table = VERSIONED_DIMENSIONS[dimension]
     changes = version_changes(draft.read(table), members, dimension, load_time, batch_id)
-    return draft.add(table, changes, versions="count_if(is_current)", empty="count_if(valid_to <= valid_from)")
+    counts = {"versions": "count_if(is_current)", "empty": "count_if(valid_to <= valid_from)"}
+    return draft.add(table, changes, is_new="is_current", **counts)
 
 
 def upsert_promotions(draft: Draft, offers: DataFrame, batch_id: int) -> dict[str, Any]:
@@ -64,23 +64,30 @@ def update_quarantine(draft: Draft, lines: DataFrame, gone: DataFrame, batch_id:
     return draft.add(QUARANTINE, quarantine.admissions(stored, lines, batch_id), removed=released)
 
 
-def merge_facts(draft: Draft, stored: DataFrame, lines: DataFrame, gone: DataFrame, batch_id: int) -> dict[str, Any]:
-    """Upsert the valid staged lines that differ from the ``stored`` facts and remove the rejected and ``gone`` ones.
+def merge_facts(draft: Draft, stored: DataFrame, lines: DataFrame, removed: DataFrame, batch_id: int) -> dict[str, Any]:
+    """Upsert the valid staged lines that differ from the ``stored`` facts, and delete the ``removed``.
 
     Counts what is ``inserted``, ``updated`` and ``removed``, and the ``unresolved`` lines, which lack a dimension key.
     """
     merged = merge_actions(stored, with_amounts(lines.where("reason = ''")), batch_id, keep=SURROGATE_KEYS)
-    changed = _with_surrogate_keys(merged.where("action != 'NOOP'"), draft, batch_id)
     lacks_key = " OR ".join(f"{key} IS NULL" for key in SURROGATE_KEYS)
-    return draft.add(
+    return apply_actions(
+        draft,
         FACT_SALES,
-        changed,
-        removed=removals(stored, lines, gone),
+        _with_surrogate_keys(merged, draft, batch_id),
+        removed,
         unresolved=f"count_if(action IS NOT NULL AND ({lacks_key}))",
-        **MERGE_COUNTS,
     )
 
 
+def apply_actions(
+    draft: Draft, table: Table, merged: DataFrame, removed: DataFrame | None = None, **metrics: str
+) -> dict[str, Any]:
+    """Write the facts whose merge action changes something; touches count as ``updated``."""
+    counts = {"inserted": "count_if(action = 'INSERT')", "updated": "count_if(action IN ('UPDATE', 'TOUCH'))"}
+    return draft.add(table, merged.where("action != 'NOOP'"), removed, is_new="action = 'INSERT'", **counts, **metrics)
+
+
 def _with_surrogate_keys(facts: DataFrame, state: State, batch_id: int) -> DataFrame:
     """Fill the keys that are null from the versions in force on the order date. A touched fact keeps its keys."""
     for dimension, table in VERSIONED_DIMENSIONS.items():

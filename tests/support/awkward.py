@@ -10,6 +10,7 @@ from tallyhouse.plans.defaults import QUARTERLY
 from tests.support.extracts import FIRST_MONDAY, LONG_AGO, TABLES, Extracts
 
 NAMES = ["Lamp", "lamp", "Lamp ", "", "null", 'Say "hi"\\\t', "Décor", "Décor", "～", "\U0001f4a1"]
+ODD_DISCOUNTS = [Decimal(1), Decimal("1.0001"), Decimal("-0.1")]
 BUYERS = 15
 START = datetime(2022, 11, 1)
 # Coincidences are likely because half of all times are one of these: load times, the ends of change windows, a leap
@@ -90,7 +91,8 @@ def _add_costs(extracts: Extracts, dice: _Dice, loadable: bool) -> None:
                 if loadable:
                     end = next_day and START + timedelta(days=next_day - dice.choice([1, 1, 20]), hours=9)
                 else:
-                    end = dice.mostly(start + timedelta(days=dice.choice([-1, 0, 3, 200])), None, datetime(9999, 12, 31))
+                    length = timedelta(days=dice.choice([-1, 0, 3, 200]))
+                    end = dice.mostly(start + length, None, datetime(9999, 12, 31))
                 cost, stamp = Decimal(dice.randrange(4)), seen_at - dice.choice(LAGS)
                 extracts.add(
                     "product_costs", product_id, seen_at, start_date=start, end_date=end, standard_cost=cost,
@@ -118,7 +120,7 @@ def _add_orders(extracts: Extracts, dice: _Dice, spare_ids: int) -> None:
         "offer_id": lambda: member(3),
         "order_qty": lambda: dice.mostly(dice.randint(1, 9), None, 0, -1),
         "unit_price": lambda: dice.mostly(Decimal(dice.randrange(999_999)) / 10_000, None, Decimal(0), Decimal(-1)),
-        "discount": lambda: dice.mostly(Decimal(dice.randrange(5_000)) / 10_000, *map(Decimal, ("1", "1.0001", "-0.1"))),
+        "discount": lambda: dice.mostly(Decimal(dice.randrange(5_000)) / 10_000, *ODD_DISCOUNTS),
         "is_deleted": lambda: dice.random() < 0.2,
     }
     for add, keys, columns in ((extracts.header, 210, header_values), (extracts.line, 900, line_values)):

@@ -90,7 +90,8 @@ def test_held_out_weeks_do_not_reach_the_predictions(spark, tmp_path):
 
 
 def assert_beats_the_training_mean(rows: list, source_dir: str) -> None:
-    panel = {series.series_id: series for series in forecast_model.valid_series(source_dir) if len(series.values) >= 112}
+    valid = forecast_model.valid_series(source_dir)
+    panel = {series.series_id: series for series in valid if len(series.values) >= 112}
     assert len(rows) == 8 * len(panel)
     assert all(row.actual == panel[row.series_id].values[row.horizon - 9] and row.predicted >= 0 for row in rows)
     error = sum(abs(row.actual - row.predicted) for row in rows)
@@ -124,7 +125,8 @@ def assert_sound_forecast(rows: list, weeks: list[dict], trained_without: int =
     for row, wanted in zip(rows, expected, strict=True):
         assert (row.origin_date, row.week_start) == (wanted["origin_date"], wanted["week_start"])
         width = (rows[0].upper_bound - rows[0].predicted) * row.horizon**0.5
-        assert (row.lower_bound, row.upper_bound) == pytest.approx((max(row.predicted - width, 0), row.predicted + width))
+        assert row.lower_bound == pytest.approx(max(row.predicted - width, 0))
+        assert row.upper_bound == pytest.approx(row.predicted + width)
         if row.champion != "boosted_trees":
             assert (row.champion, row.release_status) == (wanted["champion"], wanted["release_status"])
             assert row.upper_bound == pytest.approx(wanted["upper_bound"])

@@ -140,7 +140,8 @@ def test_forecast_decision_cards(spark, source_dir, newest_runs):
             *(run[name] for name in ("wmape", "interval_coverage", "bias")),
             "Review model and sales history before changing plans" if doubtful else routine,
         )
-    assert_close(forecast_runs.forecast_decision_cards(spark, source_dir), [(key, *card) for key, card in cards.items()])
+    expected = [(series_id, *card) for series_id, card in cards.items()]
+    assert_close(forecast_runs.forecast_decision_cards(spark, source_dir), expected)
 
 
 def _trials(trained: model.Trained) -> list[list[dict]]:

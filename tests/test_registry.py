@@ -95,7 +95,8 @@ def test_other_horizons_seasons_and_folds(spark, requests, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "setting", [{"interval_level": 1}, {"horizon": 0}, {"horizon": 53}, {"validation_folds": 1}, {"min_train_weeks": 103}]
+    "setting",
+    [{"interval_level": 1}, {"horizon": 0}, {"horizon": 53}, {"validation_folds": 1}, {"min_train_weeks": 103}],
 )
 def test_unsound_settings_are_refused(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.operators import joins
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import store as store_module
 from tallyhouse.sources.literals import literal_rows
@@ -98,6 +99,22 @@ def test_a_filter_does_not_uncover_overridden_rows(latest, rows):
     assert_rows(latest().read(KEYED, only=lambda stored: stored.where("value = 1")), [(2, 1)])
 
 
+def test_overriding_keys_are_broadcast_only_while_they_are_few(latest, rows, monkeypatch):
+    def plan() -> str:
+        return latest().read(KEYED)._jdf.queryExecution().analyzed().toString()
+
+    with latest().publishing() as draft:
+        draft.add(KEYED, rows((1, 1), (2, 1)))
+        draft.add(KEYED, rows((3, 1)), is_new="true")
+    assert "Join" not in plan()
+    with latest().publishing() as draft:
+        draft.add(KEYED, rows((2, 2), (3, 2), (4, 2)), is_new="id = 4")
+    for limit in (2, 1):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", limit)
+        assert ("broadcast" in plan()) == (limit == 2)
+        assert_rows(latest().read(KEYED), [(1, 1), (2, 2), (3, 2), (4, 2)])
+
+
 def test_a_scope_removes_its_own_scratch_folders_only(spark):
     lasting = scratch_folder(spark, "lasting")
     with scratch_scope():

@@ -64,11 +64,12 @@ def test_weekly_totals_hold_through_enough_batches_to_compact_their_state(spark,
     assert_matches_sql(store.read(WEEKLY_TOTALS), loadable_dir, "weeks_with_sales")
 
 
-def test_the_fact_load_keeps_quarantine_and_audit_when_it_filters_large_state(spark, awkward_dir, tmp_path, monkeypatch):
+def test_facts_quarantine_and_audit_when_large_state_is_filtered(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "LARGE_TABLE_ROWS", 0)
     source = Source(spark, awkward_dir)
     store = replay(source, STREAM_JOBS["facts"](source), str(tmp_path))
     facts = sql_rows(awkward_dir, "fact_sales")
     assert_rows(store.read(FACT_LINES).select(*facts[0]), facts)
     assert_rows(store.read(QUARANTINE).select("line_id", "reason"), sql_rows(awkward_dir, "current_quarantine"))
-    assert_rows(store.read(MICRO_BATCHES).selectExpr("count(1)", "sum(rows_inserted - rows_deleted)"), [(3, len(facts))])
+    audited = store.read(MICRO_BATCHES).selectExpr("count(1)", "sum(rows_inserted - rows_deleted)")
+    assert_rows(audited, [(3, len(facts))])
