@@ -17,6 +17,7 @@ from tallyhouse.functions.columns import derive, derive_once, stacked
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.scratch import materialize_measured, shared_folder
+from tallyhouse.sources.store import State
 
 TREE_DEPTH = 2
 SEED = 42
@@ -26,10 +27,10 @@ MIN_ROWS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
-def evaluate_and_forecast(series: DataFrame, horizon: int, model_dir: str) -> DataFrame:
+def evaluate_and_forecast(series: DataFrame, horizon: int, store: State) -> DataFrame:
     """Forecast each series' last weeks from a model that saw none of them, and its next weeks from one that saw all.
 
-    The two are the ``stage`` values holdout and future. The second model is saved to ``model_dir``, which must be new.
+    The two are the ``stage`` values holdout and future. The second model becomes the store's :func:`stored_model`.
     """
     spark = series.sparkSession
     series, measured = materialize_measured(series, "series")
@@ -37,7 +38,9 @@ def evaluate_and_forecast(series: DataFrame, horizon: int, model_dir: str) -> Da
         return literal_rows(spark, POOLED_FORECASTS.schema)
     tested, complete = (hold_back(series, str(weeks), horizon) for weeks in (horizon, 0))
     test_model, final_model = in_parallel(spark, lambda: fit(tested), lambda: fit(complete))
-    final_model.save(model_dir)
+    with store.publishing() as draft:
+        draft.notes["pooled_model"] = f"{draft.root.new_folder('models/pooled').name}/model"
+        final_model.save(draft.root.child(draft.notes["pooled_model"]))
     paths = stacked(
         derive(predict(test_model, tested, horizon), stage="'holdout'"),
         derive(predict(final_model, complete, horizon), stage="'future'"),
@@ -45,6 +48,11 @@ def evaluate_and_forecast(series: DataFrame, horizon: int, model_dir: str) -> Da
     return derive(per_week(paths), week_start="target_date").select(*POOLED_FORECASTS.columns)
 
 
+def stored_model(store: State) -> GBTRegressionModel:
+    """The model that was last refitted into a store."""
+    return GBTRegressionModel.load(store.root.child(store.notes["pooled_model"]))
+
+
 def fit(series: DataFrame) -> GBTRegressionModel:
     """Fit the model to series with a ``series_id``, at least one of which is longer than a year."""
     weeks = series.selectExpr("sum(size(history))").first()[0]

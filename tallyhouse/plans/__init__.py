@@ -1,6 +1,5 @@
 """Ready-made queries. Each takes a session and a folder of extracts and returns a DataFrame.
 
-A query that stores tables keeps them in a new folder under ``spark.checkpoint.dir`` for as long as the application
-runs. The jobs in :mod:`tallyhouse.warehouse`, :mod:`tallyhouse.forecasting` and :mod:`tallyhouse.streaming` do the same
-work on folders that last.
+A query that stores tables starts from an empty folder under ``spark.checkpoint.dir``, which lasts as long as the
+application. Given a ``store_dir`` it works on what that folder holds, and the tables stay.
 """

@@ -21,12 +21,13 @@ QUARTERLY = (YEAR_START, SECOND_QUARTER, MID_YEAR, FOURTH_QUARTER, YEAR_END)
 WITHOUT_TREES = Settings(boosted_trees=False)
 
 
-def empty_store(spark: SparkSession, label: str) -> State:
-    return open_store(spark, scratch_folder(spark, label))
+def store_at(spark: SparkSession, store_dir: str | None) -> State:
+    """The store in a folder, or an empty one that lasts as long as the application."""
+    return open_store(spark, store_dir or scratch_folder(spark, "store"))
 
 
-def store_of(table: Table, rows: DataFrame) -> State:
-    """A new store in which the rows are published as one table."""
-    with empty_store(rows.sparkSession, table.name).publishing() as draft:
+def published(table: Table, rows: DataFrame, store_dir: str | None) -> State:
+    """A store after the rows have replaced one of its tables."""
+    with store_at(rows.sparkSession, store_dir).publishing() as draft:
         draft.replace(table, rows)
     return draft

@@ -7,20 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.calendar import orders_with_lines
 from tallyhouse.operators.dimensions import CUSTOMER, PRODUCT, SALESPERSON, TERRITORY, member_payloads
-from tallyhouse.plans.defaults import HALF_YEARLY, MID_YEAR, YEAR_END, empty_store, store_of
+from tallyhouse.plans.defaults import HALF_YEARLY, MID_YEAR, YEAR_END, published, store_at
 from tallyhouse.sources.capture import new_images
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.schemas import ORDER_DETAILS, SPECIAL_OFFERS
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.warehouse import steps
+from tallyhouse.warehouse.audit import next_batch_id
 from tallyhouse.warehouse.snapshot import snapshot_census, stage_snapshot
 from tallyhouse.warehouse.tables import DIM_DATE, DIM_PROMOTION, STAGED_MEMBERS, VERSIONED_DIMENSIONS
 
 
-def source_snapshot_extract(spark: SparkSession, source_dir: str, load_time: datetime = YEAR_END) -> DataFrame:
+def source_snapshot_extract(
+    spark: SparkSession, source_dir: str, load_time: datetime = YEAR_END, store_dir: str | None = None
+) -> DataFrame:
     """Stage one consistent snapshot of the eleven source tables and account for every row that was read."""
     source = Source(spark, source_dir, load_time)
-    return snapshot_census(source, stage_snapshot(source, scratch_folder(spark, "snapshot")))
+    return snapshot_census(source, stage_snapshot(source, store_dir or scratch_folder(spark, "snapshot")))
 
 
 def source_change_capture(
@@ -37,19 +40,20 @@ def dim_product_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return PRODUCT.members(Source(spark, source_dir))
 
 
-def dimension_snapshot_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+def dimension_snapshot_staging(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stage the current members of the four versioned dimensions as hashed JSON payloads."""
-    return store_of(STAGED_MEMBERS, member_payloads(Source(spark, source_dir))).read(STAGED_MEMBERS)
+    return published(STAGED_MEMBERS, member_payloads(Source(spark, source_dir)), store_dir).read(STAGED_MEMBERS)
 
 
 def dim_customer_scd2_merge(
-    spark: SparkSession, source_dir: str, load_times: Sequence[datetime] = HALF_YEARLY
+    spark: SparkSession, source_dir: str, load_times: Sequence[datetime] = HALF_YEARLY, store_dir: str | None = None
 ) -> DataFrame:
     """The stored type-2 customer dimension after merging a snapshot at each load time."""
-    source, store = Source(spark, source_dir), empty_store(spark, "customers")
-    for batch_id, load_time in enumerate(load_times, start=1):
+    source, store = Source(spark, source_dir), store_at(spark, store_dir)
+    for load_time in load_times:
         with store.publishing() as store:
-            steps.version_dimension(store, CUSTOMER, CUSTOMER.hashed_members(source.at(load_time)), load_time, batch_id)
+            members = CUSTOMER.hashed_members(source.at(load_time))
+            steps.version_dimension(store, CUSTOMER, members, load_time, next_batch_id(store))
     return store.read(VERSIONED_DIMENSIONS[CUSTOMER]).drop("hash_diff")
 
 
@@ -74,18 +78,18 @@ def dim_territory_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_promotion_upsert(
-    spark: SparkSession, source_dir: str, load_times: Sequence[datetime] = HALF_YEARLY
+    spark: SparkSession, source_dir: str, load_times: Sequence[datetime] = HALF_YEARLY, store_dir: str | None = None
 ) -> DataFrame:
     """The stored type-1 promotion dimension after upserting the offers at each load time."""
-    source, store = Source(spark, source_dir), empty_store(spark, "promotions")
-    for batch_id, load_time in enumerate(load_times, start=1):
+    source, store = Source(spark, source_dir), store_at(spark, store_dir)
+    for load_time in load_times:
         with store.publishing() as store:
-            steps.upsert_promotions(store, source.at(load_time).rows(SPECIAL_OFFERS), batch_id)
+            steps.upsert_promotions(store, source.at(load_time).rows(SPECIAL_OFFERS), next_batch_id(store))
     return store.read(DIM_PROMOTION)
 
 
-def dim_date_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_date_calendar(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """The stored calendar from the first day of an order with lines until two years after the last."""
-    with empty_store(spark, "calendar").publishing() as store:
+    with store_at(spark, store_dir).publishing() as store:
         steps.extend_calendar(store, orders_with_lines(*Source(spark, source_dir).orders()))
     return store.read(DIM_DATE)

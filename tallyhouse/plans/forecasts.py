@@ -10,10 +10,10 @@ from tallyhouse.forecasting.settings import BOOSTED_TREES, MOVING_AVERAGE, SEASO
 from tallyhouse.forecasting.tables import FAILED_CANDIDATES, SEASONAL_AR_FITS
 from tallyhouse.forecasting.training import Backtest, Training
 from tallyhouse.functions.columns import derive, summarize
-from tallyhouse.plans.defaults import WITHOUT_TREES, store_of
+from tallyhouse.plans.defaults import WITHOUT_TREES, published, store_at
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.schemas import WEEKLY_SERIES
-from tallyhouse.sources.scratch import materialize_measured, scratch_folder
+from tallyhouse.sources.scratch import materialize_measured
 
 
 def series_validation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,11 +57,13 @@ def moving_average_forecast(spark: SparkSession, source_dir: str, settings: Sett
     return forecasts.selectExpr("series_id", "horizon", "week_start", f"{MOVING_AVERAGE} AS predicted")
 
 
-def seasonal_ar_fit(spark: SparkSession, source_dir: str, settings: Settings = WITHOUT_TREES) -> DataFrame:
+def seasonal_ar_fit(
+    spark: SparkSession, source_dir: str, settings: Settings = WITHOUT_TREES, store_dir: str | None = None
+) -> DataFrame:
     """Fit the seasonal autoregression to every series by exact maximum likelihood and store its parameters."""
     fits = seasonal_ar.fit(_series(spark, source_dir, settings.min_train_weeks), settings.season_length)
     described = derive(fits, observations=f"size(history) - {settings.season_length}", fitted="phi IS NOT NULL")
-    return store_of(SEASONAL_AR_FITS, described).read(SEASONAL_AR_FITS)
+    return published(SEASONAL_AR_FITS, described, store_dir).read(SEASONAL_AR_FITS)
 
 
 def seasonal_ar_forecast(spark: SparkSession, source_dir: str, settings: Settings = WITHOUT_TREES) -> DataFrame:
@@ -79,16 +81,20 @@ def boosted_tree_forecast(spark: SparkSession, source_dir: str, settings: Settin
     return weeks.selectExpr("series_id", "horizon", "target_date AS week_start", "actual", "predicted")
 
 
-def pooled_boosted_forecast(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
+def pooled_boosted_forecast(
+    spark: SparkSession, source_dir: str, settings: Settings = Settings(), store_dir: str | None = None
+) -> DataFrame:
     """Test one boosted-tree model of all series on their last weeks, then refit it, store it and forecast ahead."""
     series = _series(spark, source_dir, settings.min_train_weeks + settings.horizon)
-    return pooled.evaluate_and_forecast(series, settings.horizon, f"{scratch_folder(spark, 'pooled')}/model")
+    return pooled.evaluate_and_forecast(series, settings.horizon, store_at(spark, store_dir))
 
 
-def rolling_backtest(spark: SparkSession, source_dir: str, settings: Settings = WITHOUT_TREES) -> DataFrame:
+def rolling_backtest(
+    spark: SparkSession, source_dir: str, settings: Settings = WITHOUT_TREES, store_dir: str | None = None
+) -> DataFrame:
     """Every candidate's predictions over the validation folds; the candidates that failed are stored with reasons."""
     backtest = Backtest.of(_series(spark, source_dir), settings).materialized()
-    store_of(FAILED_CANDIDATES, backtest.failures())
+    published(FAILED_CANDIDATES, backtest.failures(), store_dir)
     return backtest.predictions().select(
         "series_id", "model_name", "origin_date", "horizon", "target_date", "actual", "predicted"
     )

@@ -67,10 +67,14 @@ class Source:
             raise SchemaMismatch("; ".join(faults))
 
     def _schema_faults(self, table: Table) -> list[str]:
-        actual = dict(self.spark.read.parquet(self.path(table)).dtypes)
+        found = self.spark.read.parquet(self.path(table))
+        actual = dict(found.dtypes)
         declared = {column.name: column.dataType.simpleString() for column in table.schema}
-        return [
+        faults = [
             f"{table.name}.{name} must be {kind} but is {actual.get(name, 'missing')}"
             for name, kind in declared.items()
             if actual.get(name) != kind
         ]
+        if not faults:
+            self._listed.setdefault(table.name, found.selectExpr(*declared))
+        return faults

@@ -53,6 +53,7 @@ class State:
         self.version = version
         self.notes = notes
         self._parts = parts
+        self._listed: dict[str, DataFrame] = {}
 
     def read(self, table: Table, only: RowFilter | None = None) -> DataFrame:
         """The table's rows; one that was never written is empty. ``only`` filters them before upserts are applied."""
@@ -106,10 +107,11 @@ class State:
         return rows.alias("older").join(newer, F.expr(" AND ".join(is_overridden)), "left_anti")
 
     def _read_part(self, table: Table, part: Part, layer: int) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.ddl}, _removed boolean, _overrides boolean")
-        return reader.parquet(self.root.child(part.folder)).selectExpr(
-            "* EXCEPT (_removed)", "_removed IS TRUE AS _removed", f"{layer} AS _layer"
-        )
+        if part.folder not in self._listed:
+            reader = self.spark.read.schema(f"{table.ddl}, _removed boolean, _overrides boolean")
+            self._listed[part.folder] = reader.parquet(self.root.child(part.folder))
+        marks = ("_removed IS TRUE AS _removed", "_overrides", f"{layer} AS _layer")
+        return self._listed[part.folder].selectExpr(*table.columns, *marks)
 
 
 class Draft(State):

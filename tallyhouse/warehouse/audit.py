@@ -65,6 +65,12 @@ def watermark(state: State) -> datetime | None:
     return min((row.watermark for row in state.read(WATERMARKS).collect()), default=None)
 
 
+def next_batch_id(draft: Draft) -> int:
+    """Take the store's next batch number, counting from 1."""
+    draft.notes["last_batch_id"] = draft.notes.get("last_batch_id", 0) + 1
+    return draft.notes["last_batch_id"]
+
+
 def start_batch(state: State, load_time: datetime, full: bool, abandon_after: timedelta) -> tuple[State, Batch]:
     """Publish that a batch has begun. One that has been running for ``abandon_after`` is taken to have died."""
     loaded_until = watermark(state)
@@ -75,11 +81,10 @@ def start_batch(state: State, load_time: datetime, full: bool, abandon_after: ti
         if _now() - running.started_at < abandon_after:
             raise LoadInProgress(f"Batch {running.batch_id} has been running since {running.started_at} UTC")
         state = record_failure(state, running, LoadFailed("ABANDONED", "The batch never reported its end"))
-    batch_id = state.notes.get("last_batch_id", 0) + 1
-    batch = Batch(batch_id, load_time, full or loaded_until is None, _now(), loaded_until)
     with state.publishing() as draft:
+        batch = Batch(next_batch_id(draft), load_time, full or loaded_until is None, _now(), loaded_until)
         note = {name: str(value) if isinstance(value, datetime) else value for name, value in asdict(batch).items()}
-        draft.notes.update(last_batch_id=batch_id, running=note)
+        draft.notes["running"] = note
     return draft, batch
 
 

@@ -3,13 +3,13 @@ from statistics import mean
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressionModel
 
 from tallyhouse.forecasting import boosting, pooled
 from tallyhouse.forecasting.series import valid_series
 from tallyhouse.plans import forecast_runs, forecasts
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.schemas import WEEKLY_SERIES
+from tallyhouse.sources.store import open_store
 from tests.support import forecast_model
 from tests.support.compare import assert_rows, sql_rows
 from tests.support.extracts import FIRST_MONDAY, Extracts
@@ -104,12 +104,12 @@ def test_trees_per_series_beat_the_training_mean(spark, data_dir):
 
 
 def test_pooled_trees_beat_the_training_mean_and_are_stored(spark, data_dir, tmp_path):
-    source_dir, model_dir = str(data_dir / "sf0.01"), str(tmp_path / "model")
+    source_dir, store_dir = str(data_dir / "sf0.01"), str(tmp_path)
     series = valid_series(Source(spark, source_dir).read(WEEKLY_SERIES), 112)
-    rows = pooled.evaluate_and_forecast(series, 8, model_dir).collect()
+    rows = pooled.evaluate_and_forecast(series, 8, open_store(spark, store_dir)).collect()
     assert_beats_the_training_mean([row for row in rows if row.stage == "holdout"], source_dir)
 
-    stored = GBTRegressionModel.load(model_dir)
+    stored = pooled.stored_model(open_store(spark, store_dir))
     assert stored.getNumTrees == 200
     again = pooled.predict(stored, series, 8).selectExpr("series_id", "NULL", "posexplode(predicted)")
     future = (row for row in rows if row.stage == "future")
