@@ -26,7 +26,7 @@ CUTS = 31
 
 
 class _Split(NamedTuple):
-    """One node of the same tree of every series."""
+    """One node of the same tree of every series, with the leaf values below and above its threshold."""
 
     feature: np.ndarray
     cut: np.ndarray
@@ -35,44 +35,58 @@ class _Split(NamedTuple):
     high: np.ndarray
 
 
-def fit(histories: Sequence[np.ndarray], first_weeks: np.ndarray) -> np.ndarray:
-    """One model per series: its scale and mean, then per tree three features, three thresholds and four leaves."""
-    scales, means, residuals, bins, edges = zip(*map(_prepare, histories, first_weeks), strict=True)
-    stack, lengths = np.arange(len(histories)), np.array([len(rows) for rows in bins])
-    residuals, bins, edges = np.concatenate(residuals), np.concatenate(bins), np.stack(edges, axis=-1)
-    series, row_starts = np.repeat(stack, lengths), np.arange(0, bins.size, FEATURES)
-
-    # The last bin is what remains of a node's total, so its entries, most of them in a sparse series, are skipped.
-    entry_rows, entry_features = np.nonzero(bins < CUTS)
-    entry_cells = (bins[entry_rows, entry_features] * FEATURES + entry_features) * len(stack) + series[entry_rows]
-    entries_per_row = (bins < CUTS).sum(axis=1)
-
-    def totals(weights: np.ndarray) -> np.ndarray:
-        """Per cut, feature and series the weight of the rows above the cut; the last slab has all rows."""
-        cells = np.bincount(entry_cells, weights.repeat(entries_per_row), (CUTS + 1) * FEATURES * len(stack))
-        slabs = cells.reshape(CUTS + 1, FEATURES, len(stack))
+class _Rows:
+    """The binned training rows of a stack, one series after the other."""
+
+    def __init__(self, bins_by_series: Sequence[np.ndarray]):
+        bins = np.concatenate(bins_by_series)
+        self.lengths = np.array([len(rows) for rows in bins_by_series])
+        self.series = np.arange(len(self.lengths)).repeat(self.lengths)
+        self._bins, self._row_starts = bins.astype(np.int8).ravel(), np.arange(0, bins.size, FEATURES)
+        # The last bin is what remains of a node's total, so its entries, most of them in a sparse series, are skipped.
+        rows, columns = np.nonzero(bins < CUTS)
+        self._cells = (bins[rows, columns] * FEATURES + columns) * len(self.lengths) + self.series[rows]
+        self._cells_per_row = (bins < CUTS).sum(axis=1)
+
+    def totals(self, weights: np.ndarray) -> np.ndarray:
+        """Per cut, feature and series the weight of the rows above the cut; one more slab has all rows."""
+        shape = (CUTS + 1, FEATURES, len(self.lengths))
+        slabs = np.bincount(self._cells, weights.repeat(self._cells_per_row), np.prod(shape)).reshape(shape)
+        slabs = slabs.astype(float, copy=False)
         for cut in range(1, CUTS):
             slabs[cut] += slabs[cut - 1]
-        slabs[CUTS] = np.add.reduceat(weights, lengths.cumsum() - lengths)
+        slabs[CUTS] = np.add.reduceat(weights, self.lengths.cumsum() - self.lengths)
         return slabs
 
-    bins, counts = bins.astype(np.int8), totals(np.ones(len(bins))).astype(np.float32)
-    # No sum of residuals comes near this, so adding it to each lets one histogram carry both count and sum.
-    tally = 4.0 * lengths
+    def sums_and_counts(self, residuals: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Both totals of the chosen rows from one histogram: each adds a tally that no sum of residuals comes near."""
+        tally = 4.0 * self.lengths
+        packed = self.totals((residuals + tally.repeat(self.lengths)) * chosen)
+        counts = np.rint(packed / tally)
+        return (packed - counts * tally).astype(np.float32), counts.astype(np.float32)
+
+    def are_above(self, splits: _Split, nodes: np.ndarray) -> np.ndarray:
+        """Whether each row lies above the threshold of the node it is in."""
+        return self._bins[self._row_starts + splits.feature[nodes]] <= splits.cut[nodes]
+
+
+def fit(histories: Sequence[np.ndarray], first_weeks: np.ndarray) -> np.ndarray:
+    """One model per series: its scale and mean, then per tree three features, three thresholds and four leaves."""
+    scales, means, residuals, bins, edges = zip(*map(_prepare, histories, first_weeks), strict=True)
+    rows, residuals, edges = _Rows(bins), np.concatenate(residuals), np.stack(edges, axis=-1)
+    counts = rows.totals(np.ones(len(residuals))).astype(np.float32)
     trees = []
     for _ in range(TREES):
-        sums = totals(residuals).astype(np.float32)
+        sums = rows.totals(residuals).astype(np.float32)
         root = _best_split(sums, counts, edges)
-        is_above = bins.take(row_starts + root.feature.repeat(lengths)) <= root.cut.repeat(lengths)
-        packed = totals((residuals + tally.repeat(lengths)) * is_above)
-        upper_counts = np.rint(packed / tally)
-        upper_sums, upper_counts = (packed - upper_counts * tally).astype(np.float32), upper_counts.astype(np.float32)
+        in_upper = rows.are_above(root, rows.series)
+        upper_sums, upper_counts = rows.sums_and_counts(residuals, in_upper)
         lower = _best_split(sums - upper_sums, counts - upper_counts, edges)
         upper = _best_split(upper_sums, upper_counts, edges)
 
-        node, children = series + is_above * len(stack), _Split(*map(np.append, lower, upper))
-        is_above = bins.take(row_starts + children.feature[node]) <= children.cut[node]
-        residuals -= np.append(children.low, children.high)[node + is_above * (2 * len(stack))]
+        children, nodes = _Split(*map(np.append, lower, upper)), rows.series + in_upper * len(histories)
+        leaves = nodes + rows.are_above(children, nodes) * len(children.low)
+        residuals -= np.append(children.low, children.high)[leaves]
         trees += [root.feature, lower.feature, upper.feature, root.threshold, lower.threshold, upper.threshold]
         trees += [lower.low, lower.high, upper.low, upper.high]
     return np.column_stack([scales, means, *trees])
@@ -80,15 +94,14 @@ def fit(histories: Sequence[np.ndarray], first_weeks: np.ndarray) -> np.ndarray:
 
 def forecast(models: np.ndarray, recent: np.ndarray, origins: np.ndarray, horizon: int) -> np.ndarray:
     """Continue each series from its ``recent`` year; every prediction, raised to zero, feeds the next one."""
-    scales, means, trees = models[:, :1], models[:, 1], models[:, 2:].reshape(len(models), -1, 10)
-    columns = trees[..., :3].astype(int).reshape(len(models), -1)
-    values = recent / scales
+    scales, means, trees = models[:, :1], models[:, 1], models[:, 2:].reshape(len(models), TREES, -1)
+    columns, thresholds, leaves = np.split(trees, [3, 6], axis=2)
+    columns, values = columns.astype(int), recent / scales
     for step in range(1, horizon + 1):
         x = features(values[:, -MEMORY:], origins + 7 * step)
-        above = np.take_along_axis(x, columns, axis=1).reshape(len(models), -1, 3) > trees[..., 3:6]
-        leaves = np.where(above[..., :1], 8 + above[..., 2:], 6 + above[..., 1:2])
-        predicted = means + np.take_along_axis(trees, leaves, axis=2)[..., 0].sum(axis=1)
-        values = np.column_stack([values, np.maximum(predicted, 0)])
+        root, lower, upper = np.split(np.take_along_axis(x[:, None], columns, axis=2) > thresholds, 3, axis=2)
+        reached = np.take_along_axis(leaves, np.where(root, 2 + upper, lower), axis=2)
+        values = np.column_stack([values, np.maximum(means + reached[..., 0].sum(axis=1), 0)])
     return values[:, -horizon:] * scales
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.plans.defaults import YEAR_END
+from tallyhouse.plans.loads import scheduled_operations_cycle
 from tallyhouse.sources.reports import latest_report
 from tallyhouse.sources.store import open_store
 from tallyhouse.warehouse import views
@@ -98,6 +99,12 @@ def test_jobs_are_due_at_their_hours():
     assert [week[12 * hour] for hour in (1, 5, 6)] == [["reconcile"], ["load", "train"], ["load", "score"]]
 
 
+def test_a_monday_morning_runs_every_kind_of_job(spark, sample_dir):
+    attempts = scheduled_operations_cycle(spark, sample_dir).selectExpr("hour(due_at)", "job", "attempt", "status")
+    due = [(0, "load"), (1, "reconcile"), (5, "load"), (5, "train"), (6, "load"), (6, "score")]
+    assert_rows(attempts, [(hour, job, 1, "SUCCESS") for hour, job in due])
+
+
 def test_a_failing_job_is_tried_three_times(spark, tmp_path):
     source_dir, folder = Extracts.with_members().write(tmp_path / "source"), str(tmp_path / "warehouse")
     assert not run_due_jobs(spark, source_dir, folder, datetime(2024, 1, 2, 6), retry_pause=timedelta(0))

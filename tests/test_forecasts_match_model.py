@@ -1,5 +1,6 @@
 """Forecasting all series at once equals forecasting each on its own from the definitions."""
 
+from collections import defaultdict
 from datetime import timedelta
 from functools import partial
 
@@ -9,6 +10,8 @@ from tallyhouse.plans import forecast_runs, forecasts
 from tests.support import forecast_model as model
 from tests.support.compare import assert_rows, sql_rows
 
+CHART_LINES = ("actual", "predicted", "lower_bound", "upper_bound")
+
 assert_close = partial(assert_rows, rel=1e-6, near=1e-5)
 
 
@@ -107,13 +110,23 @@ def test_forecast_evaluation_mart(spark, source_dir, panel):
 
 
 def test_forecast_chart_mart(spark, source_dir, panel):
-    expected = []
-    for series in panel:
-        for week, value in enumerate(series.values):
-            expected.append((series.series_id, series.first_week + timedelta(weeks=week), value, None, None, None))
-        for run in model.run_history(series, requests=4)[-1:]:
-            expected += [week | {"actual": None} for week in run["weeks"] if week["week_start"] > series.origin]
-    assert_close(forecast_runs.forecast_chart_mart(spark, source_dir), expected)
+    assert_close(forecast_runs.forecast_chart_mart(spark, source_dir), _chart(panel))
+
+
+def test_forecast_chart_totals(spark, source_dir, panel):
+    weeks = defaultdict(lambda: dict.fromkeys(CHART_LINES))
+    for point in _chart(panel):
+        totals = weeks[point["week_start"]]
+        totals |= {line: (totals[line] or 0.0) + point[line] for line in CHART_LINES if point[line] is not None}
+    expected = [(week, *totals.values()) for week, totals in weeks.items()]
+    assert_close(forecast_runs.forecast_chart_totals(spark, source_dir), expected)
+
+
+def test_stored_runs_keep_their_constraints(spark, source_dir, newest_runs):
+    findings = forecast_runs.forecast_constraint_audit(spark, source_dir).collect()
+    assert not any(finding.violations for finding in findings)
+    runs = sum(run["run_no"] for run in newest_runs)
+    assert {finding.checked for finding in findings if finding.table_name == "forecasts"} == {8 * runs}
 
 
 def test_latest_model_evaluation_mart(spark, source_dir, newest_runs):
@@ -146,3 +159,14 @@ def test_forecast_decision_cards(spark, source_dir, newest_runs):
 
 def _trials(trained: model.Trained) -> list[list[dict]]:
     return [*model.backtest(trained.series).values(), trained.holdout]
+
+
+def _chart(panel: list[model.Series]) -> list[dict]:
+    points = []
+    for series in panel:
+        for week, value in enumerate(series.values):
+            monday = series.first_week + timedelta(weeks=week)
+            points.append({"series_id": series.series_id, "week_start": monday, "actual": value})
+        for run in model.run_history(series, requests=4)[-1:]:
+            points += [week for week in run["weeks"] if week["week_start"] > series.origin]
+    return [dict.fromkeys(CHART_LINES) | point for point in points]

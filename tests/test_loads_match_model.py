@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.plans import dimensions, loads
 from tallyhouse.plans.defaults import HALF_YEARLY, MID_YEAR, SECOND_QUARTER, YEAR_END, YEAR_START
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, sql_rows
 from tests.support.extracts import Extracts
 from tests.support.warehouse_model import COUNTS, WarehouseModel, as_of, members
 
@@ -52,6 +52,26 @@ def test_audit_of_failures_retries_and_reruns(spark, source_dir):
     assert_rows(loads.warehouse_load_recovery(spark, source_dir), model.audit)
 
 
+def test_drift_check_counts_what_is_stored(spark, source_dir):
+    model = WarehouseModel(source_dir).load(MID_YEAR).load(YEAR_END)
+    sales = [fact["net_sales"] for fact in model.facts.values() if fact["status"] == 5]
+    (totals,) = sql_rows(source_dir, "year_end_control_totals")
+    stored = {"fact_lines": len(model.facts), "quarantined_lines": len(model.quarantine)}
+    verdicts = {
+        "lines_match": totals["source_lines"] == sum(stored.values()),
+        "shipped_match": (totals["source_shipped_lines"], totals["source_shipped_net"]) == (len(sales), sum(sales)),
+    }
+    expected = totals | stored | verdicts | {"mart_lines": len(sales), "mart_net": sum(sales)}
+    assert_rows(loads.warehouse_drift_check(spark, source_dir), [expected])
+
+
+def test_stored_tables_keep_their_constraints(spark, source_dir):
+    model = WarehouseModel(source_dir).load(YEAR_END)
+    findings = loads.stored_constraint_audit(spark, source_dir, [YEAR_END]).collect()
+    assert not any(finding.violations for finding in findings)
+    assert {finding.checked for finding in findings if finding.table_name == "fact_sales"} == {len(model.facts)}
+
+
 def test_staged_members_have_ordered_payloads_and_their_hashes(spark, source_dir):
     expected = members(Extracts.read(source_dir), datetime.max)
     rows = dimensions.dimension_snapshot_staging(spark, source_dir).collect()

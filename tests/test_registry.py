@@ -124,11 +124,3 @@ def test_ties_go_to_the_lower_rmse_and_then_to_the_earlier_candidate(spark):
     )
     winners = champions(scores, ["series_id"], WITHOUT_TREES).select("series_id", "model_name")
     assert_rows(winners, [(1, "sarima"), (2, "moving_average_4"), (3, "moving_average_4")])
-
-
-def test_chart_totals_add_up_each_line(spark):
-    chart = spark.sql(
-        """VALUES (1, 5d, NULL, NULL, NULL), (1, 6d, NULL, NULL, NULL), (2, 7d, NULL, NULL, NULL), (2, NULL, 2d, 1d, 3d)
-        AS chart(week_start, actual, predicted, lower_bound, upper_bound)"""
-    )
-    assert_rows(marts.chart_totals(chart), [(1, 11.0, None, None, None), (2, 7.0, 2.0, 1.0, 3.0)])

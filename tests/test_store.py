@@ -77,8 +77,9 @@ def test_upserts_and_removals_survive_compaction(latest, rows, monkeypatch, firs
     first_folder = draft.folders(KEYED)[0]
     for step in range(1, 7):
         gone, *changed = dice.sample(range(8), 4)
+        is_new = " OR ".join(["false", *(f"id = {key}" for key in changed if key not in expected)])
         with latest().publishing() as draft:
-            draft.add(KEYED, rows(*((key, step) for key in changed)), removed=rows((gone, None)))
+            draft.add(KEYED, rows(*((key, step) for key in changed)), removed=rows((gone, None)), is_new=is_new)
         expected = {key: value for key, value in expected.items() if key != gone} | dict.fromkeys(changed, step)
         assert_rows(latest().read(KEYED), expected.items())
     assert len(draft.folders(KEYED)) <= 3
