@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.forecasting import models, trees
 from tallyhouse.forecasting.evaluation import BOUNDS_ARE_ORDERED, with_bounds
-from tallyhouse.forecasting.series import FINGERPRINT, collect_series
+from tallyhouse.forecasting.fingerprint import data_hash, history_hash
+from tallyhouse.forecasting.series import collect_series
 from tallyhouse.forecasting.settings import Settings
 from tallyhouse.forecasting.tables import ACTIVE_MODELS, BACKTESTS, EVALUATIONS, FAILURES, FORECASTS, MODELS, RUNS
-from tallyhouse.forecasting.training import history_hash, train
+from tallyhouse.forecasting.training import train
 from tallyhouse.functions.columns import derive, stacked, summarize
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import materialize_measured
@@ -110,7 +111,7 @@ class Registry:
     def _identify(self, state: State, requests: DataFrame, run_type: str) -> tuple[DataFrame, int]:
         """Fingerprint the requests and mark those that need a run as ``is_new``; also return how many do."""
         stored = self._runs(state, run_type).selectExpr("series_id", "data_hash", "true AS is_stored")
-        hashed = derive(requests, data_hash=f"IF(reason = '', {FINGERPRINT}, NULL)")
+        hashed = derive(requests, data_hash=f"IF(reason = '', {data_hash()}, NULL)")
         is_first = "request_no = min(request_no) OVER (PARTITION BY series_id, data_hash)"
         marked = derive(hashed, is_first=is_first).join(stored, ["series_id", "data_hash"], "left")
         marked = derive(marked, is_new="reason = '' AND is_first AND is_stored IS NULL")

@@ -6,8 +6,11 @@ Whatever other columns such a row has identify it. Models then work on single ro
 from pyspark.sql import DataFrame
 
 from tallyhouse.forecasting.settings import Settings
-from tallyhouse.functions.columns import derive, reason_codes, summarize
-from tallyhouse.functions.hashing import sha256
+from tallyhouse.functions.columns import derive, derive_once, reason_codes, summarize
+
+# The most whole weeks whose days fit the bits of a bigint.
+_BLOCK_DAYS = 56
+_A_MONDAY = "DATE'1970-01-05'"
 
 
 def monday_of(week_number: str) -> str:
@@ -24,57 +27,39 @@ def array_sum(values: str) -> str:
     return f"aggregate({values}, 0d, (total, term) -> total + term)"
 
 
-def _six_decimals(value: str) -> str:
-    return f"coalesce(CAST(try_cast({value} AS decimal(38,6)) AS string), format_string('%.6f', {value}))"
-
-
 LAST_MONDAY = monday_of("size(history)")
 
-_CSV_LINE = rf"concat(CAST({monday_of('i + 1')} AS string), ',', {_six_decimals('sales')}, '\n')"
-# Identifies the data of a run: the hash of the series written as CSV.
-FINGERPRINT = sha256(rf"concat('WeekStart,NetSales\n', concat_ws('', transform(history, (sales, i) -> {_CSV_LINE})))")
-
 
 def collect_series(weeks: DataFrame) -> DataFrame:
     """One row per ``series_id`` of a table of ``week_start`` and ``net_sales``, with the faults found as ``reason``.
 
-    Rows are first reduced to one per date, so what a series gathers is bounded by the calendar however often its weeks
-    repeat. A series with a fault has no ``history``.
+    What a series gathers is bounded by the calendar however often its weeks repeat. A faulty one has no ``history``.
     """
-    dates = summarize(
-        weeks,
-        ["series_id", "week_start"],
-        copies="count(1)",
-        net_sales="min(net_sales)",
-        finite=f"bool_and({is_finite('net_sales')})",
-    )
     gathered = summarize(
-        dates,
+        _blocks(weeks),
         ["series_id"],
-        row_count="sum(copies)",
-        first_week="min(week_start)",
-        last_week="max(week_start)",
-        on_mondays="bool_and(weekday(week_start) = 0)",
+        row_count="sum(row_count)",
+        dates="CAST(sum(bit_count(days)) AS int)",
+        first_week="min(first_week)",
+        last_week="max(last_week)",
+        on_mondays="bool_and(on_mondays)",
         finite="bool_and(finite)",
-        lowest="min(net_sales)",
-        weeks="sort_array(collect_list(struct(week_start, net_sales)))",
+        lowest="min(lowest)",
+        blocks="sort_array(collect_list(struct(start, days, sales)))",
     )
-    steps = "transform(weeks, (week, i) -> datediff(get(weeks, i + 1).week_start, week.week_start))"
+    block_days = f"filter(sequence(0, {_BLOCK_DAYS - 1}), day -> getbit(block.days, day) = 1)"
+    every_date = f"flatten(transform(blocks, block -> transform({block_days}, day -> date_add(block.start, day))))"
+    reached = f"aggregate({every_date}, first_week, (so_far, next) -> IF(datediff(next, so_far) <= 7, next, so_far))"
     faults = {
-        "DUPLICATE_WEEK": "row_count > size(weeks)",
+        "DUPLICATE_WEEK": "row_count > dates",
         "NOT_MONDAY": "NOT on_mondays",
-        "GAP": f"IF(on_mondays, last_week > {monday_of('size(weeks)')}, array_max({steps}) > 7)",
+        "GAP": f"IF(on_mondays, {monday_of('dates')}, {reached}) < last_week",
         "NOT_FINITE": "NOT finite",
         "NEGATIVE": "lowest < 0",
     }
-    return derive(gathered, reason=reason_codes(faults)).selectExpr(
-        "series_id",
-        "row_count",
-        "first_week",
-        "last_week",
-        "reason",
-        "IF(reason = '', weeks.net_sales, NULL) AS history",
-    )
+    history = "IF(reason = '', array_compact(flatten(blocks.sales)), NULL)"
+    judged = derive_once(derive(gathered, reason=reason_codes(faults)), history=history)
+    return judged.select("series_id", "row_count", "first_week", "last_week", "reason", "history")
 
 
 def valid_series(weeks: DataFrame, min_weeks: int = 1) -> DataFrame:
@@ -109,3 +94,20 @@ def rolling_splits(series: DataFrame, settings: Settings) -> DataFrame:
     )
     splits = hold_back(numbered, f"({folds + 1} - fold) * {settings.horizon}", settings.horizon)
     return derive(splits, evaluation_set=f"IF(fold = {folds}, 'holdout', 'validation')")
+
+
+def _blocks(weeks: DataFrame) -> DataFrame:
+    """One row of fixed size per series and eight weeks: the ``days`` that occur, as bits, and Monday ``sales``."""
+    mondays = (f"min(IF(day = {day}, net_sales, NULL))" for day in range(0, _BLOCK_DAYS, 7))
+    return summarize(
+        derive(weeks, day=f"pmod(datediff(week_start, {_A_MONDAY}), {_BLOCK_DAYS})"),
+        ["series_id", "date_sub(week_start, day) AS start"],
+        row_count="count(1)",
+        days="bit_or(shiftleft(1L, day))",
+        first_week="min(week_start)",
+        last_week="max(week_start)",
+        on_mondays="bool_and(day % 7 = 0)",
+        finite=f"bool_and({is_finite('net_sales')})",
+        lowest="min(net_sales)",
+        sales=f"array({', '.join(mondays)})",
+    )

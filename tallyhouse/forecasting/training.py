@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyhouse.forecasting import evaluation, models
+from tallyhouse.forecasting.fingerprint import history_hash
 from tallyhouse.forecasting.series import hold_back, identifiers, rolling_splits
 from tallyhouse.forecasting.settings import Settings
 from tallyhouse.functions.columns import derive, stacked
@@ -97,11 +98,6 @@ def train(series: DataFrame, settings: Settings) -> Training:
     return Training(training.backtest, materialize(training.finals, "champions"))
 
 
-def history_hash(history: str) -> str:
-    """SQL that changes when a series' first week or any bit of its values does."""
-    return f"xxhash64(first_week, {history})"
-
-
 def _sharing_failures(fits: DataFrame, by: list[str]) -> DataFrame:
     return derive(fits, failure=f"min(failure) OVER (PARTITION BY {', '.join(by)})")
 

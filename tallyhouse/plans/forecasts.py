@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.forecasting import models, pooled, seasonal_ar, trees
 from tallyhouse.forecasting.evaluation import SCALED_RESIDUAL, release_status
 from tallyhouse.forecasting.features import training_rows
-from tallyhouse.forecasting.series import FINGERPRINT, collect_series, hold_back, rolling_splits, valid_series
+from tallyhouse.forecasting.fingerprint import data_hash
+from tallyhouse.forecasting.series import collect_series, hold_back, rolling_splits, valid_series
 from tallyhouse.forecasting.settings import BOOSTED_TREES, MOVING_AVERAGE, SEASONAL_AR, SEASONAL_NAIVE, Settings
 from tallyhouse.forecasting.tables import FAILED_CANDIDATES, SEASONAL_AR_FITS
 from tallyhouse.forecasting.training import Backtest, Training
@@ -24,7 +25,7 @@ def series_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def series_fingerprint(spark: SparkSession, source_dir: str) -> DataFrame:
     """A hash of each valid series, by which runs on unchanged data are recognised."""
-    return _series(spark, source_dir).selectExpr("series_id", "size(history) AS weeks", f"{FINGERPRINT} AS data_hash")
+    return _series(spark, source_dir).selectExpr("series_id", "size(history) AS weeks", f"{data_hash()} AS data_hash")
 
 
 def rolling_origin_splits(spark: SparkSession, source_dir: str, settings: Settings = WITHOUT_TREES) -> DataFrame:

@@ -146,6 +146,8 @@ def _add_series(extracts: Extracts, dice: _Dice) -> None:
         *(seasonal(weeks) for weeks in (1, 3, 51, 52, 53, 103, 104, 111, 112, 143, 144, 147, 148, 151, 152, 159, 160)),
         seasonal(200, memory=0.99),
         seasonal(200, memory=-0.9),
+        [dice.randrange(2 * 10**7) / 1e7 for _ in range(90)],
+        [5e-7, 1.5e-6, 2**-7, 3 * 2**-7, 0.9999995, 9.9999999, 123456789012.34, 2.0**62],
         [0.0] * 170,
         [-0.0] + [0.1] * 169,
         [float(week) for week in range(170)],
