@@ -1,14 +1,21 @@
 """The candidate models behind one interface: each row names its model in ``model_name`` and carries its history."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.forecasting import seasonal_ar, trees
-from tallyhouse.forecasting.series import LAST_MONDAY, array_sum, is_finite
+from tallyhouse.forecasting.series import LAST_MONDAY, array_sum, identifiers, is_finite
 from tallyhouse.forecasting.settings import BOOSTED_TREES, MOVING_AVERAGE, SEASONAL_AR, SEASONAL_NAIVE, Settings
 from tallyhouse.functions.columns import derive, derive_once
 
 AVERAGED_WEEKS = 4
 
+# Series per task for about half a minute of back-testing, which is what a lost task then costs.
+SERIES_PER_TASK = 32_768
+SERIES_PER_TASK_WITH_TREES = 1_024
+MAX_TASKS_PER_CORE = 64
+
 
 def baseline(model_name: str, step: str, settings: Settings) -> str:
     """SQL for the value ``step`` weeks after ``history`` by one of the two models that have nothing to fit."""
@@ -25,6 +32,14 @@ def baseline_forecasts(series: DataFrame, settings: Settings) -> DataFrame:
     return derive(steps, week_start="date_add(origin_date, 7 * horizon)", **forecasts)
 
 
+def spread(series: DataFrame, count: int, settings: Settings) -> DataFrame:
+    """Partition ``count`` series by the work of fitting them; going by their bytes, Spark would use too few tasks."""
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    per_task = SERIES_PER_TASK_WITH_TREES if settings.boosted_trees else SERIES_PER_TASK
+    tasks = cores * min(math.ceil(count / per_task / cores), MAX_TASKS_PER_CORE)
+    return series.repartition(max(min(tasks, count), 1), *identifiers(series))
+
+
 def fit(tasks: DataFrame, settings: Settings) -> DataFrame:
     """Add the parameters ``phi``, ``mu``, ``sigma2`` and ``trees``; each is null unless the row's model has it."""
     fitted = seasonal_ar.fit(tasks, settings.season_length, where=f"model_name = '{SEASONAL_AR}'")

@@ -1,18 +1,18 @@
 """Publishing training and scoring runs with their lineage, each submission whole or not at all."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.forecasting import models, trees
+from tallyhouse.forecasting import models
 from tallyhouse.forecasting.evaluation import BOUNDS_ARE_ORDERED, with_bounds
 from tallyhouse.forecasting.fingerprint import data_hash, history_hash
 from tallyhouse.forecasting.series import collect_series
 from tallyhouse.forecasting.settings import Settings
 from tallyhouse.forecasting.tables import ACTIVE_MODELS, BACKTESTS, EVALUATIONS, FAILURES, FORECASTS, MODELS, RUNS
-from tallyhouse.forecasting.training import train
+from tallyhouse.forecasting.training import Training, train
 from tallyhouse.functions.columns import derive, stacked, summarize
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import materialize_measured
@@ -70,13 +70,16 @@ class Registry:
         requests = derive(requests, reason=f"IF(reason = '' AND {too_short}, 'TOO_SHORT', reason)")
         with open_store(self.spark, self.folder).publishing() as draft:
             asked, new = self._identify(draft, requests, "train")
-            failures = self._train_new(draft, asked, new) if new else None
+            writes, failures = [], None
+            if new:
+                series = asked.where("is_new").select(*REQUEST, "first_week", "history")
+                training = train(models.spread(series, new, self.settings), self.settings)
+                writes, failures = self._add_training(draft, asked, training), training.failures()
             accepted = self._accepted(draft, asked, "train")
-            latest = summarize(accepted, ["series_id"], run_no="max_by(run_no, request_no)")
-            switched = latest.join(draft.read(ACTIVE_MODELS), ACTIVE_MODELS.columns, "left_anti")
             in_parallel(
                 self.spark,
-                lambda: draft.add(ACTIVE_MODELS, switched),
+                *writes,
+                lambda: self._activate(draft, accepted),
                 lambda: self._add_failures(draft, asked, failures, "train"),
             )
         return Submission(draft, accepted, draft.added(FAILURES))
@@ -118,24 +121,24 @@ class Registry:
         asked, measured = materialize_measured(marked, "requests", new="count_if(is_new)")
         return asked, measured["new"]
 
-    def _train_new(self, draft: Draft, asked: DataFrame, count: int) -> DataFrame:
-        """Train and store the new requests; return the failures of their models."""
-        series = asked.where("is_new").select(*REQUEST, "first_week", "history")
-        training = train(trees.spread(series, count), self.settings)
+    def _add_training(self, draft: Draft, asked: DataFrame, training: Training) -> list[Callable]:
+        """Append the new runs, and return the writes of their other tables, which may run at the same time."""
         fitted = derive(training.models(), training_end_date="origin_date", version=f"'{self.settings.version}'")
         runs = self._add_runs(draft, fitted.join(asked.select(*REQUEST, "data_hash"), REQUEST), "train")
 
         def numbered(rows: DataFrame) -> DataFrame:
             return rows.join(runs.select(*REQUEST, "run_no"), REQUEST)
 
-        in_parallel(
-            self.spark,
+        return [
             lambda: self._add_forecasts(draft, numbered(fitted)),
             lambda: draft.add(MODELS, numbered(fitted)),
             lambda: draft.add(EVALUATIONS, numbered(training.scores())),
             lambda: draft.add(BACKTESTS, numbered(training.predictions())),
-        )
-        return training.failures()
+        ]
+
+    def _activate(self, draft: Draft, accepted: DataFrame) -> None:
+        latest = summarize(accepted, ["series_id"], run_no="max_by(run_no, request_no)")
+        draft.add(ACTIVE_MODELS, latest.join(draft.read(ACTIVE_MODELS), ACTIVE_MODELS.columns, "left_anti"))
 
     def _add_runs(self, draft: Draft, succeeded: DataFrame, run_type: str) -> DataFrame:
         """Number the new runs after each series' stored ones, append them and return them."""

@@ -3,26 +3,17 @@
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.forecasting import boosting
-from tallyhouse.forecasting.series import LAST_MONDAY, identifiers
+from tallyhouse.forecasting.series import LAST_MONDAY
 
 # Executors receive the module with the tasks, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(boosting)
 
 # A stack's histograms fit in a core's cache.
 SERIES_PER_STACK = 96
-# About half a minute of back-testing, which is what a lost task costs.
-SERIES_PER_TASK = 1024
-
-
-def spread(series: DataFrame, count: int) -> DataFrame:
-    """Partition ``count`` series by the work of fitting them; going by their bytes, Spark would use too few tasks."""
-    cores = series.sparkSession.sparkContext.defaultParallelism
-    waves = -(-count // (SERIES_PER_TASK * cores))
-    return series.repartition(max(min(waves * cores, count // 8), 1), *identifiers(series))
 
 
 def fitted(history: str = "history") -> Column:

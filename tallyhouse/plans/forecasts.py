@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.forecasting import models, pooled, seasonal_ar, trees
+from tallyhouse.forecasting import models, pooled, seasonal_ar
 from tallyhouse.forecasting.evaluation import SCALED_RESIDUAL, release_status
 from tallyhouse.forecasting.features import training_rows
 from tallyhouse.forecasting.fingerprint import data_hash
@@ -77,7 +77,7 @@ def boosted_tree_forecast(spark: SparkSession, source_dir: str, settings: Settin
     """Fit boosted trees to each series without its last weeks, and forecast those from predictions alone."""
     series = _series(spark, source_dir, settings.min_train_weeks + settings.horizon)
     series, measured = materialize_measured(series, "series")
-    known = hold_back(trees.spread(series, measured["rows"]), str(settings.horizon), settings.horizon)
+    known = hold_back(models.spread(series, measured["rows"], settings), str(settings.horizon), settings.horizon)
     weeks = models.forecast_with(BOOSTED_TREES, known, settings)
     return weeks.selectExpr("series_id", "horizon", "target_date AS week_start", "actual", "predicted")
 
