@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -128,8 +129,13 @@ def _originals(headers: DataFrame, digest: str, *fields: str) -> DataFrame:
     return saved(headers.groupBy(digest).agg(first.alias("original")), "warc-originals")
 
 
+def _locate(path: str) -> tuple[FileSystem, str]:
+    """The file system behind a path as Spark writes it, which unlike a URI escapes nothing."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
+
+
 def _write_files(folder: str, file_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    task, (files, root) = TaskContext.get(), FileSystem.from_uri(folder)
+    task, (files, root) = TaskContext.get(), _locate(folder)
     portions = (batch.slice(at, RECORDS_AT_ONCE) for batch in batches for at in range(0, len(batch), RECORDS_AT_ONCE))
     rows = chain.from_iterable(portion.to_pylist() for portion in portions)
     pages = (next(same) for _, same in groupby(rows, itemgetter("record_id")))
@@ -149,7 +155,7 @@ def _write_files(folder: str, file_bytes: int, batches: Iterable[pa.RecordBatch]
 def _read_files(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records, held = [], 0
     for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        files, path = FileSystem.from_uri(uri)
+        files, path = _locate(uri)
         with io.BufferedReader(files.open_input_stream(path), 1 << 20) as stream:
             for record in decode_records(stream):
                 records.append(record)
