@@ -30,7 +30,8 @@ FURNITURE_WORDS = frozenset(
 )
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# A list or container inside the article is a menu if this share of its text is in two or more links.
+# Elements inside the article are menus or teasers if they have this many links, with this share of their text.
+MENU_LINKS = {"div": 1, "section": 1, "td": 2, "ul": 2, "ol": 2}
 MENU_LINK_SHARE = 0.8
 
 
@@ -146,9 +147,8 @@ class Densities:
         return chars / tags * math.log(chars / max(link_chars, 1) * tags / max(links, 1), max(base, math.e))
 
     def _is_menu(self, number: int) -> bool:
-        tag = self._elements[number].tag
-        listing = self._links[number] > 1 and (tag in CONTAINERS or tag in ("ul", "ol")) and tag != "body"
-        return listing and self._link_chars[number] >= MENU_LINK_SHARE * self._chars[number]
+        linked = self._links[number] >= MENU_LINKS.get(self._elements[number].tag, math.inf)
+        return linked and self._link_chars[number] >= MENU_LINK_SHARE * self._chars[number]
 
 
 def _is_landmark(element: Element) -> bool:
