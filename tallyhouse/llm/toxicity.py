@@ -1,8 +1,9 @@
 """A toxicity classifier that is trained not to mind which group of people a text names.
 
-The model is a sparse logistic regression on words and word stems. Training adds counterfactual logit pairing (Garg et
-al., 2019): each labelled sentence that names a group is paired with the same sentence about another group, and the
-difference of their logits is penalised. Weights are never negative, so no word can excuse an insult.
+The model is a sparse logistic regression on how much more often than clean text a text uses certain words and stems.
+Training adds counterfactual logit pairing (Garg et al., 2019): each labelled sentence that names a group is paired with
+the same sentence about another group, and the difference of their logits is penalised. Weights are never negative, so
+no word can excuse an insult.
 """
 
 import zlib
@@ -21,26 +22,55 @@ from tallyhouse.llm.frames import saved_with
 from tallyhouse.llm.identity_terms import IDENTITY_TERMS, IdentitySwapper
 from tallyhouse.llm.words import HashSet, Words, lowered
 
-STEM_LENGTHS = (3, 4, 5, 6, 7)
+STEM_LENGTHS = range(3, 11)
 # A feature is a hash cut by this many bits, which leaves room to sort it together with the number of its text.
 OWNER_BITS = np.uint64(16)
 COUNTING_BYTES = 1 << 20
-# Evidence is thinned out by length only in texts of more than about this many words.
-SHORT_TEXT_WORDS = 200
+# Clean text is taken to hold every feature this many times more than was seen, and to reach this surprise by chance.
+UNSEEN_USES = 3
+CHANCE_SURPRISE = 1.0
 SPARSE_ROW = "struct<columns: array<int>, values: array<float>>"
 SWEEPS = 60
 
 
+@dataclass(frozen=True)
+class Features:
+    """Hashes of words and stems, and how often clean text uses each per byte."""
+
+    known: HashSet
+    clean_rates: np.ndarray
+
+    def subset(self, wanted: np.ndarray) -> "Features":
+        return Features(HashSet(self.known.hashes[wanted]), self.clean_rates[wanted])
+
+    def values(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, column and value of the non-zero features, by row.
+
+        A value grows with the Poisson surprise of the count in clean text of the same length. A long text therefore
+        neither collects a score from chance words nor hides a few insults.
+        """
+        width, cells = max(len(self.clean_rates), 1), []
+        for owners, hashes in _words_and_stems(texts):
+            found, columns = self.known.find(hashes)
+            cells.append(owners[found] * width + columns)
+        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        rows, columns = np.divmod(cells, width)
+        expected = self.clean_rates[columns] * np.array([len(text) for text in texts])[rows]
+        surprise = counts * np.log(counts / expected) - counts + expected - CHANCE_SURPRISE
+        telling = (counts > expected) & (surprise > 0)
+        return rows[telling], columns[telling], np.log1p(surprise[telling])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weight of each feature, in the order of ``features.hashes``, and the logit of a text without any."""
+    """The weight of each feature, and the logit of a text without any."""
 
-    features: HashSet
+    features: Features
     weights: np.ndarray
     bias: float
 
     def probabilities(self, texts: list[bytes]) -> pa.Array:
-        rows, columns, values = _feature_values(self.features, texts)
+        rows, columns, values = self.features.values(texts)
         return pa.array(_sigmoid(self.bias + np.bincount(rows, values * self.weights[columns], len(texts))))
 
 
@@ -54,14 +84,14 @@ def fit_toxicity(
     max_examples: int = 20_000,
     max_features: int = 4096,
     pairing: float = 1.0,
-    sparsity: float = 0.1,
+    sparsity: float = 0.008,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` labelled ids, picked by a hash of the id.
 
     Spark counts the features, keeps the ``max_features`` most telling ones and builds at most ``max_examples``
     counterfactual pairs; only their sparse values are collected for the fit. ``pairing`` is the weight of all pairs
-    together relative to all examples, and ``sparsity`` the L1 penalty.
+    together relative to all examples, and the L1 penalty is ``sparsity`` times the root of their number.
 
     Null ids and null labels are ignored, and a null text is empty. A repeated id or text counts once, as toxic if any
     of its labels says so. Without examples the model gives every text 0.5.
@@ -70,14 +100,15 @@ def fit_toxicity(
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
     sample = verdicts.dropna().join(texts, "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(max_examples)
     distinct = texts.join(F.broadcast(sample), "id").groupBy("text").agg(F.max("toxic").alias("toxic"))
-    examples, seen = saved_with(distinct, "toxicity-examples", toxic="count_if(toxic)")
+    totals = {"toxic": "count_if(toxic)", "clean_bytes": "sum(IF(toxic, 0, length(text) + 1))"}
+    examples, seen = saved_with(distinct, "toxicity-examples", **totals)
 
-    features = _telling_features(examples, seen["toxic"], seen["rows"] - seen["toxic"], max_features)
+    features = _best_features(examples, seen["toxic"], seen["rows"] - seen["toxic"], seen["clean_bytes"], max_features)
     labelled = examples.select("toxic", per_text(partial(_sparse_rows, features), SPARSE_ROW, "text").alias("row"))
     changes = partial(_counterfactual_changes, features, IdentitySwapper(identity_terms))
     pairs = examples.mapInArrow(changes, f"draw long, row {SPARSE_ROW}").orderBy("draw").limit(max_examples)
-    weights, bias = _fit_weights(labelled.toArrow(), pairs.toArrow(), len(features.hashes), pairing, sparsity)
-    return ToxicityModel(HashSet(features.hashes[weights > 0]), weights[weights > 0], bias)
+    weights, bias = _fit_weights(labelled.toArrow(), pairs.toArrow(), len(features.clean_rates), pairing, sparsity)
+    return ToxicityModel(features.subset(weights > 0), weights[weights > 0], bias)
 
 
 def score_toxicity(
@@ -92,27 +123,17 @@ def score_toxicity(
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
 
 
-def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _words_and_stems(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Owners and hashes of each kind of feature. A whole word differs from a stem that is spelled the same."""
+    words = Words(texts)
     yield words.owners, ~words.hashes() >> OWNER_BITS
     for length in STEM_LENGTHS:
         owners, stems = words.prefixes(length)
         yield owners, stems >> OWNER_BITS
 
 
-def _feature_values(features: HashSet, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and value of the non-zero features, by row. A value grows with the count and falls with length."""
-    words, width, cells = Words(texts), max(len(features.hashes), 1), []
-    for owners, hashes in _features(words):
-        found, columns = features.find(hashes)
-        cells.append(owners[found] * width + columns)
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    rows, columns = np.divmod(cells, width)
-    return rows, columns, np.sqrt(counts / np.sqrt(1 + words.counts[rows] / SHORT_TEXT_WORDS))
-
-
-def _sparse_rows(features: HashSet, texts: list[bytes]) -> pa.Array:
-    return _as_rows(*_feature_values(features, texts), len(texts))
+def _sparse_rows(features: Features, texts: list[bytes]) -> pa.Array:
+    return _as_rows(*features.values(texts), len(texts))
 
 
 def _as_rows(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, count: int) -> pa.Array:
@@ -121,41 +142,43 @@ def _as_rows(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, count: i
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts of a slice each feature occurs."""
+    """Per slice and feature, the ``toxic`` and ``clean`` texts that have it, and its ``uses`` in the clean ones."""
     for batch in batches:
         labels = batch["toxic"].to_numpy(zero_copy_only=False).astype(np.int64)
         for first, texts in slices(batch["text"], COUNTING_BYTES):
-            tagged = [hashes << OWNER_BITS | owners.astype(np.uint64) for owners, hashes in _features(Words(texts))]
-            tagged = np.sort(np.concatenate(tagged))
-            hashes, owners = np.divmod(tagged[run_starts(tagged)], np.uint64(1) << OWNER_BITS)
+            tagged = [hashes << OWNER_BITS | owners.astype(np.uint64) for owners, hashes in _words_and_stems(texts)]
+            tagged, uses = np.unique(np.concatenate(tagged), return_counts=True)
+            hashes, owners = np.divmod(tagged, np.uint64(1) << OWNER_BITS)
             starts, toxic = run_starts(hashes), labels[first + owners.view(np.int64)]
-            counts = {"toxic": np.add.reduceat(toxic, starts), "clean": np.add.reduceat(1 - toxic, starts)}
-            yield pa.record_batch({"feature": hashes[starts].view(np.int64), **counts})
+            counts = {"toxic": toxic, "clean": 1 - toxic, "uses": (1 - toxic) * uses}
+            sums = {name: np.add.reduceat(count, starts) for name, count in counts.items()}
+            yield pa.record_batch({"feature": hashes[starts].view(np.int64), **sums})
 
 
-def _telling_features(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> HashSet:
+def _best_features(examples: DataFrame, n_toxic: int, n_clean: int, clean_bytes: int, limit: int) -> Features:
     """Of the features at least twice as common in toxic texts as in clean ones, the best by likelihood ratio."""
     if not (n_toxic and n_clean):
-        return HashSet(np.zeros(0))
-    counts = examples.mapInArrow(_count_features, "feature long, toxic long, clean long").groupBy("feature")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        return Features(HashSet(np.zeros(0)), np.zeros(0))
+    counts = examples.mapInArrow(_count_features, "feature long, toxic long, clean long, uses long").groupBy("feature")
+    counts = counts.agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "uses")))
     toxic, clean, share = F.col("toxic"), F.col("clean"), n_toxic / (n_toxic + n_clean)
-    surprise = toxic * F.log(toxic / (toxic + clean) / share)
-    surprise += clean * F.log(F.greatest(clean, F.lit(1)) / (toxic + clean) / (1 - share))
-    best = counts.where((toxic >= 2) & (toxic * n_clean >= clean * 2 * n_toxic)).orderBy(surprise.desc(), "feature")
-    return HashSet(np.array([row.feature for row in best.limit(limit).collect()], np.int64))
+    merit = toxic * F.log(toxic / (toxic + clean) / share)
+    merit += clean * F.log(F.greatest(clean, F.lit(1)) / (toxic + clean) / (1 - share))
+    best = counts.where((toxic >= 2) & (toxic * n_clean >= clean * 2 * n_toxic)).orderBy(merit.desc(), "feature")
+    chosen = best.limit(limit).toArrow().sort_by("feature")
+    return Features(HashSet(chosen["feature"].to_numpy()), (chosen["uses"].to_numpy() + UNSEEN_USES) / clean_bytes)
 
 
 def _counterfactual_changes(
-    features: HashSet, swapper: IdentitySwapper, batches: Iterable[pa.RecordBatch]
+    features: Features, swapper: IdentitySwapper, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """How the features of a sentence change when its identity terms are swapped; the logit changes in proportion."""
-    width = max(len(features.hashes), 1)
+    width = max(len(features.clean_rates), 1)
     for batch in batches:
         for _, texts in slices(batch["text"]):
             pairs = [pair for text in texts for pair in swapper.pairs(lowered(text))]
             sentences = [sentence.encode() for pair in pairs for sentence in pair]
-            rows, columns, values = _feature_values(features, sentences)
+            rows, columns, values = features.values(sentences)
             cells, places = np.unique(rows // 2 * width + columns, return_inverse=True)
             change = np.bincount(places, np.where(rows % 2, -values, values), len(cells))
             changed = _as_rows(*np.divmod(cells[change != 0], width), change[change != 0], len(pairs))
@@ -171,7 +194,7 @@ def _fit_weights(
     A pair is a row without bias whose target is one half. Its log loss, ``log(2 cosh(d / 2))`` for a logit difference
     ``d``, is a smooth form of ``|d| / 2``.
     """
-    n, n_pairs = len(labelled), len(pairs)
+    n, n_pairs, penalty = len(labelled), len(pairs), sparsity * len(labelled) ** 0.5
     targets = np.concatenate([labelled["toxic"].to_numpy(), np.full(n_pairs, 0.5)])
     importance = np.concatenate([np.ones(n), np.full(n_pairs, pairing * n / max(n_pairs, 1))])
     matrix = pa.concat_arrays([labelled["row"].combine_chunks(), pairs["row"].combine_chunks()])
@@ -183,11 +206,11 @@ def _fit_weights(
     bias = float(np.log((targets[:n].sum() + 0.5) / (n - targets[:n].sum() + 0.5)))
     weights, logits = np.zeros(width), np.concatenate([np.full(n, bias), np.zeros(n_pairs)])
     for _ in range(SWEEPS):
-        slopes = np.bincount(columns, (importance * (_sigmoid(logits) - targets))[rows] * values, width) + sparsity
+        slopes = np.bincount(columns, (importance * (_sigmoid(logits) - targets))[rows] * values, width) + penalty
         for column in sorted(np.flatnonzero((slopes < 0) | (weights > 0)), key=lambda c: round(slopes[c], 6)):
             at, value = rows[cells_by_column[column]], values[cells_by_column[column]]
             likely, weighted = _sigmoid(logits[at]), importance[at] * value
-            slope = weighted @ (likely - targets[at]) + sparsity
+            slope = weighted @ (likely - targets[at]) + penalty
             curvature = weighted @ (likely * (1 - likely) * value) + 1e-9
             step = max(float(np.clip(-slope / curvature, -1, 1)), -weights[column])
             weights[column] += step

@@ -57,8 +57,8 @@ class Words:
         return self._spans.of(self._starts, self._ends)
 
     def prefixes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Owner and hash of the first ``length`` characters of every word that has as many."""
-        long_enough = np.flatnonzero(self._ends - self._starts >= length)
+        """Owner and hash of the first ``length`` characters of every word that goes on after them."""
+        long_enough = np.flatnonzero(self._ends - self._starts > length)
         starts = self._starts[long_enough]
         return self.owners[long_enough], self._spans.of(starts, starts + length)
 
