@@ -1,7 +1,7 @@
 """Gradient boosting of two-level trees for a stack of short series, as it runs inside a Spark task.
 
 MLlib fits one model per job, which is no use for a model per series. Here the series of a stack are fitted side by
-side from shared histograms, in which each has cells of its own, so no series affects another.
+side in shared arrays, in which each has cells of its own, so no series affects another. Every threshold is tried.
 """
 
 from collections.abc import Sequence
@@ -14,79 +14,95 @@ LAGS = (1, 2, 4, 8, 13, 52)
 MEAN_WINDOWS = (4, 8, 13)
 WEEKS_PER_YEAR = 52.1775
 MEMORY = max(LAGS)
-FEATURES = len(LAGS) + len(MEAN_WINDOWS) + 3
 
 # The boosting parameters. Nothing is subsampled, so fitting needs no random numbers.
 TREES = 200
 LEARNING_RATE = 0.04
 MIN_LEAF_ROWS = 4
 LEAF_PENALTY = 10
-# Candidate thresholds per feature. In a few years of weeks they lie about one smallest leaf apart.
-CUTS = 31
+# Running totals are taken in blocks of this many rows, which needs far fewer array operations than row by row.
+BLOCK = 8
 
 
 class _Split(NamedTuple):
     """One node of the same tree of every series, with the leaf values below and above its threshold."""
 
     feature: np.ndarray
-    cut: np.ndarray
     threshold: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
 
 class _Rows:
-    """The binned training rows of a stack, one series after the other."""
-
-    def __init__(self, bins_by_series: Sequence[np.ndarray]):
-        bins = np.concatenate(bins_by_series)
-        self.lengths = np.array([len(rows) for rows in bins_by_series])
-        self.series = np.arange(len(self.lengths)).repeat(self.lengths)
-        self._bins, self._row_starts = bins.astype(np.int8).ravel(), np.arange(0, bins.size, FEATURES)
-        # The last bin is what remains of a node's total, so its entries, most of them in a sparse series, are skipped.
-        rows, columns = np.nonzero(bins < CUTS)
-        self._cells = (bins[rows, columns] * FEATURES + columns) * len(self.lengths) + self.series[rows]
-        self._cells_per_row = (bins < CUTS).sum(axis=1)
-
-    def totals(self, weights: np.ndarray) -> np.ndarray:
-        """Per cut, feature and series the weight of the rows above the cut; one more slab has all rows."""
-        shape = (CUTS + 1, FEATURES, len(self.lengths))
-        slabs = np.bincount(self._cells, weights.repeat(self._cells_per_row), np.prod(shape)).reshape(shape)
-        slabs = slabs.astype(float, copy=False)
-        for cut in range(1, CUTS):
-            slabs[cut] += slabs[cut - 1]
-        slabs[CUTS] = np.add.reduceat(weights, self.lengths.cumsum() - self.lengths)
-        return slabs
-
-    def sums_and_counts(self, residuals: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Both totals of the chosen rows from one histogram: each adds a tally that no sum of residuals comes near."""
-        tally = 4.0 * self.lengths
-        packed = self.totals((residuals + tally.repeat(self.lengths)) * chosen)
-        counts = np.rint(packed / tally)
-        return (packed - counts * tally).astype(np.float32), counts.astype(np.float32)
-
-    def are_above(self, splits: _Split, nodes: np.ndarray) -> np.ndarray:
-        """Whether each row lies above the threshold of the node it is in."""
-        return self._bins[self._row_starts + splits.feature[nodes]] <= splits.cut[nodes]
+    """The training rows of a stack, ranked by each feature from the highest value down.
+
+    A cut after a rank lies halfway to the next value, so that a prediction that is fed back need not be exact.
+    """
+
+    def __init__(self, tables: Sequence[np.ndarray]):
+        self._x = _side_by_side(tables, -np.inf)
+        self._series = np.arange(len(tables))
+        order = np.argsort(-self._x, axis=0, kind="stable")
+        self._cells = order * len(tables) + self._series
+        ranked = np.take_along_axis(self._x, order, axis=0)
+        following = np.append(ranked[1:], ranked[-1:], axis=0)
+        self._thresholds = (ranked + following) / 2
+        self._can_cut = ((ranked > following) & np.isfinite(following)).astype(np.float32)
+
+    def ranked(self, values: np.ndarray) -> np.ndarray:
+        """Values by row and series, arranged by rank, feature and series."""
+        return values.astype(np.float32).take(self._cells, mode="wrap")
+
+    def are_above(self, split: _Split) -> np.ndarray:
+        return self._x[:, split.feature, self._series] > split.threshold
+
+    def best_split(self, sums: np.ndarray, counts: np.ndarray) -> _Split:
+        """Each series' best split of a node, from its running totals. Where none gains, no row lies above it."""
+        total, rows = sums[-1, 0], counts[-1, 0]
+        weight = rows + 2 * LEAF_PENALTY
+        # With penalised weights a and b, g^2/a + (total - g)^2/b is total^2/weight plus weight times this score.
+        whole, mean, least = (
+            np.tile(own, (sums.shape[1], 1))
+            for own in (weight, total / weight, (MIN_LEAF_ROWS + LEAF_PENALTY) * (rows - MIN_LEAF_ROWS + LEAF_PENALTY))
+        )
+        upper_weights = counts + LEAF_PENALTY
+        balance = (whole - upper_weights) * upper_weights
+        scores = upper_weights * mean
+        scores -= sums
+        scores *= scores
+        scores /= balance
+        scores *= self._can_cut
+        scores *= balance >= least
+        feature = scores.max(axis=0).argmax(axis=0)
+        best = scores[:, feature, self._series].argmax(axis=0), feature, self._series
+
+        gain = weight * scores[best] + total**2 / weight - total**2 / (rows + LEAF_PENALTY)
+        splits = (gain > 0) & (rows >= 2 * MIN_LEAF_ROWS)
+        upper_sum, upper_rows = sums[best] * splits, counts[best] * splits
+        low = LEARNING_RATE * (total - upper_sum) / (rows - upper_rows + LEAF_PENALTY)
+        high = LEARNING_RATE * upper_sum / (upper_rows + LEAF_PENALTY)
+        return _Split(feature, np.where(splits, self._thresholds[best], np.inf), low, high)
 
 
 def fit(histories: Sequence[np.ndarray], first_weeks: np.ndarray) -> np.ndarray:
     """One model per series: its scale and mean, then per tree three features, three thresholds and four leaves."""
-    scales, means, residuals, bins, edges = zip(*map(_prepare, histories, first_weeks), strict=True)
-    rows, residuals, edges = _Rows(bins), np.concatenate(residuals), np.stack(edges, axis=-1)
-    counts = rows.totals(np.ones(len(residuals))).astype(np.float32)
+    scales, means, residuals, tables = zip(*map(_prepare, histories, first_weeks), strict=True)
+    rows, residuals = _Rows(tables), _side_by_side(residuals, 0.0)
+    present = _side_by_side([np.ones(len(table), bool) for table in tables], False)
+    counts = _running(rows.ranked(present))
     trees = []
     for _ in range(TREES):
-        sums = rows.totals(residuals).astype(np.float32)
-        root = _best_split(sums, counts, edges)
-        in_upper = rows.are_above(root, rows.series)
-        upper_sums, upper_counts = rows.sums_and_counts(residuals, in_upper)
-        lower = _best_split(sums - upper_sums, counts - upper_counts, edges)
-        upper = _best_split(upper_sums, upper_counts, edges)
-
-        children, nodes = _Split(*map(np.append, lower, upper)), rows.series + in_upper * len(histories)
-        leaves = nodes + rows.are_above(children, nodes) * len(children.low)
-        residuals -= np.append(children.low, children.high)[leaves]
+        ranked = rows.ranked(residuals)
+        sums = _running(ranked.copy())
+        root = rows.best_split(sums, counts)
+        in_upper = rows.are_above(root)
+        chosen = rows.ranked(in_upper)
+        upper_sums, upper_counts = _running(ranked * chosen), _running(chosen)
+        lower = rows.best_split(sums - upper_sums, counts - upper_counts)
+        upper = rows.best_split(upper_sums, upper_counts)
+
+        below, above = (np.where(rows.are_above(node), node.high, node.low) for node in (lower, upper))
+        residuals -= np.where(in_upper, above, below) * present
         trees += [root.feature, lower.feature, upper.feature, root.threshold, lower.threshold, upper.threshold]
         trees += [lower.low, lower.high, upper.low, upper.high]
     return np.column_stack([scales, means, *trees])
@@ -121,36 +137,26 @@ def features(past: np.ndarray, mondays: np.ndarray) -> np.ndarray:
 
 
 def _prepare(history: np.ndarray, first_week: int) -> tuple:
-    """A series' scale, mean target, residuals, binned features and bin edges.
-
-    The edges run from the highest down, and a value's bin is the first edge that it lies above. Each is halfway from a
-    quantile to the next greater value, so that a prediction that is fed back need not be exact to land in its bin.
-    """
+    """A series' scale, mean target, residuals and features."""
     scale = history.max() or 1.0
     windows = np.lib.stride_tricks.sliding_window_view(history / scale, MEMORY + 1)
     x, targets = features(windows[:, :-1], first_week + 7 * np.arange(MEMORY, len(history))), windows[:, -1]
-    quantiles = np.sort(x, axis=0)[np.arange(CUTS, 0, -1) * len(x) // (CUTS + 1)].astype(float)
-    edges = (quantiles + np.where(x > quantiles[:, None], x, np.inf).min(axis=1)) / 2
-    return scale, targets.mean(), targets - targets.mean(), (x <= edges[:, None]).sum(axis=0), edges
-
-
-def _best_split(sums: np.ndarray, counts: np.ndarray, edges: np.ndarray) -> _Split:
-    """Each series' best split of a node. Where none gains anything, the threshold is one that no row lies above."""
-    stack = np.arange(sums.shape[2])
-    total, rows = sums[CUTS, 0], counts[CUTS, 0]
-    weight = rows + 2 * LEAF_PENALTY
-    # With penalised weights a and b, g^2/a + (total - g)^2/b is total^2/weight plus weight times this score.
-    upper_weights = counts + LEAF_PENALTY
-    balance = upper_weights * (weight - upper_weights)
-    scores = np.square(sums - upper_weights * (total / weight)) / balance
-    scores *= balance >= (MIN_LEAF_ROWS + LEAF_PENALTY) * (rows - MIN_LEAF_ROWS + LEAF_PENALTY)
-    feature = scores.max(axis=0).argmax(axis=0)
-    cut = scores[:CUTS, feature, stack].argmax(axis=0)
-    best = cut, feature, stack
-
-    gain = weight * scores[best] + total**2 / weight - total**2 / (rows + LEAF_PENALTY)
-    splits = (gain > 0) & (rows >= 2 * MIN_LEAF_ROWS)
-    upper_sum, upper_rows = sums[best] * splits, counts[best] * splits
-    low = LEARNING_RATE * (total - upper_sum) / (rows - upper_rows + LEAF_PENALTY)
-    high = LEARNING_RATE * upper_sum / (upper_rows + LEAF_PENALTY)
-    return _Split(feature, np.where(splits, cut, -1), np.where(splits, edges[best], np.inf), low, high)
+    return scale, targets.mean(), targets - targets.mean(), x
+
+
+def _side_by_side(tables: Sequence[np.ndarray], padding: float | bool) -> np.ndarray:
+    """The tables along a new last axis, padded to whole blocks of rows."""
+    rows = -(-max(map(len, tables)) // BLOCK) * BLOCK
+    stack = np.full((rows, *tables[0].shape[1:], len(tables)), padding)
+    for series, table in enumerate(tables):
+        stack[: len(table), ..., series] = table
+    return stack
+
+
+def _running(values: np.ndarray) -> np.ndarray:
+    """Turn values by rank into their running totals, in place."""
+    blocks = values.reshape(len(values) // BLOCK, BLOCK, -1)
+    for row in range(1, BLOCK):
+        blocks[:, row] += blocks[:, row - 1]
+    blocks[1:] += blocks[:-1, -1:].cumsum(axis=0)
+    return values

@@ -4,16 +4,13 @@ from tallyhouse.forecasting.series import monday_of
 from tallyhouse.functions.hashing import sha256
 
 CSV_HEADER = "WeekStart,NetSales"
-# Below this, the whole part of a value fits a bigint.
-_MAX_WHOLE = 9e18
 
 
 def data_hash() -> str:
     """Identifies the data of a run: the SHA-256 of the series written as CSV with six decimals."""
-    digits = "concat(bigint(history[i]) + millionths DIV 1000000, '.', lpad(millionths % 1000000, 6, '0'))"
-    amount = f"IF(history[i] < {_MAX_WHOLE}, {digits}, format_string('%.6f', history[i]))"
+    amount = f"concat({_whole_digits('history[i]', 'millionths DIV 1000000')}, '.', lpad(millionths % 1000000, 6, '0'))"
     line = rf"concat(string({monday_of('i + 1')}), ',', {amount}, '\n')"
-    fractions = f"transform(history, sales -> IF(sales < {_MAX_WHOLE}, sales - floor(sales), 0d))"
+    fractions = "transform(history, sales -> sales % 1d)"
     lines = f"transform(transform({fractions}, fraction -> {_millionths('fraction')}), (millionths, i) -> {line})"
     return sha256(rf"concat('{CSV_HEADER}\n', concat_ws('', {lines}))")
 
@@ -23,6 +20,19 @@ def history_hash(history: str) -> str:
     return f"xxhash64(first_week, {history})"
 
 
+def _whole_digits(value: str, carry: str) -> str:
+    """The exact decimal digits of the whole part of any finite value of at least zero, plus a carry from its fraction.
+
+    The value is halved until it fits a bigint, which loses nothing, and its digits are doubled as often.
+    """
+    halvings = f"greatest(int(log2({value} + 1)) - 60, 0)"
+    twice = "int(substr(concat('0', digits), place, 1)) * 2 % 10 + int(substr(digits, place, 1) >= '5')"
+    places = f"transform(sequence(1, length(digits) + 1), place -> string({twice}))"
+    doubled = f"trim(LEADING '0' FROM array_join({places}, ''))"
+    start = f"string(bigint({value} / power(2, {halvings})) + {carry})"
+    return f"aggregate(array_repeat(0, {halvings}), {start}, (digits, unused) -> {doubled})"
+
+
 def _millionths(fraction: str) -> str:
     """The nearest number of millionths to a fraction, as ``printf`` finds it from the exact binary value.
 

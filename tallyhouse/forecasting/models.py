@@ -14,7 +14,8 @@ AVERAGED_WEEKS = 4
 # Series per task for about half a minute of back-testing, which is what a lost task then costs.
 SERIES_PER_TASK = 32_768
 SERIES_PER_TASK_WITH_TREES = 1_024
-MAX_TASKS_PER_CORE = 64
+
+_TREE_HISTORY = f"IF(model_name = '{BOOSTED_TREES}', history, NULL)"
 
 
 def baseline(model_name: str, step: str, settings: Settings) -> str:
@@ -36,7 +37,7 @@ def spread(series: DataFrame, count: int, settings: Settings) -> DataFrame:
     """Partition ``count`` series by the work of fitting them; going by their bytes, Spark would use too few tasks."""
     cores = series.sparkSession.sparkContext.defaultParallelism
     per_task = SERIES_PER_TASK_WITH_TREES if settings.boosted_trees else SERIES_PER_TASK
-    tasks = cores * min(math.ceil(count / per_task / cores), MAX_TASKS_PER_CORE)
+    tasks = max(math.ceil(count / per_task), cores)
     return series.repartition(max(min(tasks, count), 1), *identifiers(series))
 
 
@@ -45,7 +46,7 @@ def fit(tasks: DataFrame, settings: Settings) -> DataFrame:
     fitted = seasonal_ar.fit(tasks, settings.season_length, where=f"model_name = '{SEASONAL_AR}'")
     if not settings.boosted_trees:
         return derive(fitted, trees="CAST(NULL AS array<double>)")
-    return fitted.withColumn("trees", trees.fitted(f"IF(model_name = '{BOOSTED_TREES}', history, NULL)"))
+    return fitted.withColumn("trees", trees.fitted(_TREE_HISTORY))
 
 
 def predict(fitted: DataFrame, settings: Settings) -> DataFrame:
@@ -53,11 +54,24 @@ def predict(fitted: DataFrame, settings: Settings) -> DataFrame:
 
     The parameters are used as they are, so the history may have grown since they were fitted.
     """
+    if settings.boosted_trees:
+        fitted = fitted.withColumn("tree_path", trees.continued(settings.horizon))
+    return _with_paths(fitted, settings)
+
+
+def try_out(tasks: DataFrame, settings: Settings) -> DataFrame:
+    """Like ``predict(fit(tasks))`` for models that nobody keeps: the trees never leave the task that grew them."""
+    fitted = seasonal_ar.fit(tasks, settings.season_length, where=f"model_name = '{SEASONAL_AR}'")
+    if settings.boosted_trees:
+        fitted = fitted.withColumn("tree_path", trees.fitted(_TREE_HISTORY, settings.horizon))
+    return _with_paths(fitted, settings)
+
+
+def _with_paths(fitted: DataFrame, settings: Settings) -> DataFrame:
     formulas = {name: baseline(name, "h", settings) for name in (SEASONAL_NAIVE, MOVING_AVERAGE)}
     formulas[SEASONAL_AR] = seasonal_ar.forecast("h", settings.season_length)
     paths = {name: f"transform({_steps(settings)}, h -> {formula})" for name, formula in formulas.items()}
     if settings.boosted_trees:
-        fitted = fitted.withColumn("tree_path", trees.continued(settings.horizon))
         paths[BOOSTED_TREES] = "tree_path"
     cases = " ".join(f"WHEN '{name}' THEN {path}" for name, path in paths.items())
     return derive(
@@ -84,7 +98,7 @@ def forecast_with(model_name: str, series: DataFrame, settings: Settings) -> Dat
     """Fit one of the candidates to every series and forecast, one row per week. A failed series has none."""
     if model_name not in settings.candidates:
         raise ValueError(f"{model_name!r} is not one of {settings.candidates}")
-    paths = predict(fit(derive(series, model_name=f"'{model_name}'"), settings), settings)
+    paths = try_out(derive(series, model_name=f"'{model_name}'"), settings)
     return per_week(paths.where("failure IS NULL"))
 
 

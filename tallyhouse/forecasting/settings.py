@@ -3,9 +3,8 @@
 import hashlib
 import json
 from dataclasses import asdict, dataclass
-
-# Raise this when a change to the code alters forecasts: stored models then refuse to score until they are retrained.
-CODE_VERSION = 1
+from functools import cache
+from importlib.resources import files
 
 SEASONAL_NAIVE = "seasonal_naive"
 MOVING_AVERAGE = "moving_average_4"
@@ -15,7 +14,11 @@ BOOSTED_TREES = "boosted_trees"
 
 @dataclass(frozen=True)
 class Settings:
-    """Lengths are in weeks. Each validation fold and the holdout are one horizon long."""
+    """Lengths are in weeks. Each validation fold and the holdout are one horizon long.
+
+    A stored model scores only under the settings and the ``code_version`` that it was trained with. Unless a release
+    name is given, the code version is a digest of the forecasting code itself.
+    """
 
     horizon: int = 8
     season_length: int = 52
@@ -23,6 +26,7 @@ class Settings:
     validation_folds: int = 4
     interval_level: float = 0.8
     boosted_trees: bool = True
+    code_version: str | None = None
 
     def __post_init__(self):
         if not 0 < self.interval_level < 1:
@@ -52,4 +56,11 @@ class Settings:
     @property
     def version(self) -> str:
         """Names the code and the settings that a run used."""
-        return f"{CODE_VERSION}-{hashlib.sha256(self.as_json.encode()).hexdigest()[:16]}"
+        return f"{self.code_version or code_digest()}-{hashlib.sha256(self.as_json.encode()).hexdigest()[:16]}"
+
+
+@cache
+def code_digest(package: str = __package__) -> str:
+    """Changes with any of a package's modules."""
+    modules = sorted((file for file in files(package).iterdir() if file.name.endswith(".py")), key=lambda f: f.name)
+    return hashlib.sha256(b"".join(module.read_bytes() for module in modules)).hexdigest()[:16]

@@ -26,7 +26,7 @@ class Backtest:
         keys = identifiers(series)
         folds = rolling_splits(series, settings).where(f"fold <= {settings.validation_folds}")
         tasks = folds.selectExpr("*", f"explode(array({', '.join(map(repr, settings.candidates))})) AS model_name")
-        trials = models.predict(models.fit(tasks, settings), settings).select(
+        trials = models.try_out(tasks, settings).select(
             *keys, "model_name", "fold", "origin_date", "actual", "predicted", "failure"
         )
         return cls(_sharing_failures(trials, [*keys, "model_name"]), keys, settings)

@@ -12,12 +12,15 @@ from tallyhouse.forecasting.series import LAST_MONDAY
 # Executors receive the module with the tasks, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(boosting)
 
-# A stack's histograms fit in a core's cache.
-SERIES_PER_STACK = 96
+# A stack's running totals fit in a core's cache.
+SERIES_PER_STACK = 32
 
 
-def fitted(history: str = "history") -> Column:
-    """The trees fitted to a history that begins at ``first_week``; null if it is null or no longer than a year."""
+def fitted(history: str = "history", horizon: int | None = None) -> Column:
+    """The trees fitted to a history that begins at ``first_week``, or with a ``horizon`` only their forecast.
+
+    Null if the history is null or no longer than a year.
+    """
     stack_size = SERIES_PER_STACK
 
     @F.pandas_udf("array<double>")
@@ -26,7 +29,12 @@ def fitted(history: str = "history") -> Column:
         present = np.flatnonzero(histories.notna())
         for start in range(0, len(present), stack_size):
             stack = present[start : start + stack_size]
-            grown = boosting.fit(histories.iloc[stack].tolist(), first_weeks.iloc[stack].to_numpy(int))
+            pasts, firsts = histories.iloc[stack].tolist(), first_weeks.iloc[stack].to_numpy(int)
+            grown = boosting.fit(pasts, firsts)
+            if horizon:
+                origins = firsts + [7 * (len(past) - 1) for past in pasts]
+                recent = np.stack([past[-boosting.MEMORY :] for past in pasts])
+                grown = boosting.forecast(grown, recent, origins, horizon)
             for row, model in zip(stack, grown, strict=True):
                 models[row] = model
         return pd.Series(models, dtype=object)

@@ -8,6 +8,7 @@ from itertools import groupby
 
 import numpy as np
 
+from tallyhouse.forecasting import boosting
 from tests.support.compare import sql_rows
 
 CANDIDATES = ("seasonal_naive", "moving_average_4", "sarima")
@@ -54,6 +55,14 @@ def fit_seasonal_ar(values: tuple[float, ...]) -> dict | None:
     return found if abs(found["phi"]) < 0.9999 else None
 
 
+@cache
+def tree_forecast(series: Series, trained_on: Series) -> list[float]:
+    """The library's trees on this series alone; other tests compare their fit with trying every split."""
+    first, origin = (np.array([(day - date(1970, 1, 1)).days]) for day in (series.first_week, series.origin))
+    trees = boosting.fit([np.array(trained_on.values)], first)
+    return boosting.forecast(trees, np.array([series.values[-52:]]), origin, 8)[0].tolist()
+
+
 def forecast(model: str, series: Series, trained_on: Series | None = None, scale: float | None = None) -> list[dict]:
     """Eight rows, or none if the model cannot be fitted."""
     y = series.values
@@ -63,7 +72,9 @@ def forecast(model: str, series: Series, trained_on: Series | None = None, scale
     rows = []
     for h in STEPS:
         value = sum(y[-4:]) / len(y[-4:]) if model == "moving_average_4" else y[len(y) + h - 53]
-        if fit:
+        if model == "boosted_trees":
+            value = tree_forecast(series, trained_on or series)[h - 1]
+        elif fit:
             value = max(value + fit["mu"] + fit["phi"] ** h * (y[-1] - y[-53] - fit["mu"]), 0.0)
         week = series.origin + timedelta(weeks=h)
         rows.append(
@@ -82,11 +93,11 @@ def forecast(model: str, series: Series, trained_on: Series | None = None, scale
     return rows
 
 
-def backtest(series: Series) -> dict[str, list[dict]]:
+def backtest(series: Series, models: tuple[str, ...] = CANDIDATES) -> dict[str, list[dict]]:
     """The 32 validation rows of each candidate that fitted in every fold."""
     if len(series.values) < 144:
         return {}
-    trials = {model: [row for back in (40, 32, 24, 16) for row in _tested(model, series, back)] for model in CANDIDATES}
+    trials = {model: [row for back in (40, 32, 24, 16) for row in _tested(model, series, back)] for model in models}
     return {model: rows for model, rows in trials.items() if len(rows) == 32}
 
 
@@ -108,8 +119,8 @@ def scores(rows: list[dict]) -> dict:
     return scored | {"interval_coverage": sum(covered) / len(rows)}
 
 
-def champion(series: Series) -> dict | None:
-    rivals = everyone = [scores(rows) for rows in backtest(series).values()]
+def champion(series: Series, models: tuple[str, ...] = CANDIDATES) -> dict | None:
+    rivals = everyone = [scores(rows) for rows in backtest(series, models).values()]
     for criterion in (lambda row: row["mae"] if row["wmape"] is None else row["wmape"], lambda row: row["rmse"]):
         rivals = [row for row in rivals if math.isclose(criterion(row), min(map(criterion, rivals)), rel_tol=1e-9)]
     return rivals[0] | {"champion": rivals[0]["model_name"], "candidates": len(everyone)} if rivals else None
@@ -132,8 +143,8 @@ class Trained:
         return [lineage | row for row in forecast(lineage["champion"], series, self.series, self.champion["scale"])]
 
 
-def train(series: Series) -> Trained | None:
-    winner = champion(series)
+def train(series: Series, models: tuple[str, ...] = CANDIDATES) -> Trained | None:
+    winner = champion(series, models)
     holdout = winner and _tested(winner["champion"], series, 8, winner["scale"])
     return Trained(series, winner, holdout) if holdout else None
 

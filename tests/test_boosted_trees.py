@@ -22,33 +22,32 @@ def noisy(weeks: int, seed: int) -> np.ndarray:
     return np.maximum(60 + 80 * np.sin(np.arange(weeks) / 8.3) + noise, 0)
 
 
-def grow_slowly(x: np.ndarray, residuals: np.ndarray, cuts: np.ndarray, depth: int) -> np.ndarray:
+def grow_slowly(x: np.ndarray, residuals: np.ndarray, depth: int) -> np.ndarray:
     """Each row's leaf value, found by trying every split."""
 
     def worth(part: np.ndarray) -> float:
         return part.sum() ** 2 / (len(part) + boosting.LEAF_PENALTY)
 
-    sides = (x[:, feature] > cut for feature in range(x.shape[1]) for cut in cuts[:, feature]) if depth else ()
+    sides = (x[:, feature] > cut for feature in range(x.shape[1]) for cut in np.unique(x[:, feature])) if depth else ()
     allowed = (side for side in sides if min(side.sum(), (~side).sum()) >= boosting.MIN_LEAF_ROWS)
     best = max(allowed, key=lambda side: worth(residuals[side]) + worth(residuals[~side]), default=None)
     values = np.full(len(x), boosting.LEARNING_RATE * residuals.sum() / (len(x) + boosting.LEAF_PENALTY))
     if best is not None and worth(residuals[best]) + worth(residuals[~best]) > worth(residuals):
         for side in (best, ~best):
-            values[side] = grow_slowly(x[side], residuals[side], cuts, depth - 1)
+            values[side] = grow_slowly(x[side], residuals[side], depth - 1)
     return values
 
 
 @pytest.mark.parametrize("weeks", [58, 63, 150])
-def test_histogram_boosting_equals_trying_every_split(monkeypatch, weeks):
+def test_boosting_equals_trying_every_split(monkeypatch, weeks):
     monkeypatch.setattr(boosting, "TREES", 30)
     history = noisy(weeks, seed=weeks)
     past = np.lib.stride_tricks.sliding_window_view(history[:-1], 52)
     mondays = MONDAY + 7 * np.arange(52, weeks)
     x, y = boosting.features(past / history.max(), mondays), history[52:]
-    cuts = np.sort(x, axis=0)[np.arange(1, 32) * len(x) // 32]
     expected = np.full(len(y), y.mean())
     for _ in range(30):
-        expected += grow_slowly(x, y - expected, cuts, depth=2)
+        expected += grow_slowly(x, y - expected, depth=2)
 
     model = boosting.fit([history], np.array([MONDAY]))
     fitted = boosting.forecast(model.repeat(len(y), axis=0), past, mondays - 7, horizon=1)
@@ -117,19 +116,14 @@ def test_pooled_trees_beat_the_training_mean_and_are_stored(spark, data_dir, tmp
 
 
 def assert_sound_forecast(rows: list, weeks: list[dict], trained_without: int = 0) -> None:
-    """A simple champion forecasts what its definition says; trees may win only with bounds of the same form."""
+    """The champion of all four candidates, its holdout error, its forecast and its bounds are as defined."""
     weeks = sorted(weeks, key=lambda week: week["week_start"])
     series = forecast_model.Series(0, weeks[0]["week_start"], tuple(float(week["net_sales"]) for week in weeks))
-    expected = forecast_model.train(series.without_last(trained_without)).forecast(series)
-    rows = sorted(rows, key=lambda row: row.horizon)
-    for row, wanted in zip(rows, expected, strict=True):
-        assert (row.origin_date, row.week_start) == (wanted["origin_date"], wanted["week_start"])
-        width = (rows[0].upper_bound - rows[0].predicted) * row.horizon**0.5
-        assert row.lower_bound == pytest.approx(max(row.predicted - width, 0))
-        assert row.upper_bound == pytest.approx(row.predicted + width)
-        if row.champion != "boosted_trees":
-            assert (row.champion, row.release_status) == (wanted["champion"], wanted["release_status"])
-            assert row.upper_bound == pytest.approx(wanted["upper_bound"])
+    trained = forecast_model.train(series.without_last(trained_without), (*forecast_model.CANDIDATES, "boosted_trees"))
+    for row, wanted in zip(sorted(rows, key=lambda row: row.horizon), trained.forecast(series), strict=True):
+        for name in row.asDict().keys() & wanted.keys():
+            is_amount = isinstance(wanted[name], float)
+            assert row[name] == (pytest.approx(wanted[name], rel=1e-6, abs=1e-5) if is_amount else wanted[name]), name
 
 
 def test_every_product_gets_a_champion_forecast(spark, sample_dir):

@@ -1,5 +1,6 @@
 """Forecasting all series at once equals forecasting each on its own from the definitions."""
 
+import hashlib
 from collections import defaultdict
 from datetime import timedelta
 from functools import partial
@@ -9,6 +10,7 @@ import pytest
 from tallyhouse.plans import forecast_runs, forecasts
 from tests.support import forecast_model as model
 from tests.support.compare import assert_rows, sql_rows
+from tests.support.extracts import FIRST_MONDAY, Extracts
 
 CHART_LINES = ("actual", "predicted", "lower_bound", "upper_bound")
 
@@ -30,6 +32,16 @@ def newest_runs(panel):
     return [history[-1] for series in panel if (history := model.run_history(series))]
 
 
+def test_fingerprints_hold_the_exact_six_decimals_of_any_value(spark, tmp_path):
+    values = [0.0, 5e-7, 0.9999996, 2.0**53 - 1, 2.0**61, 2.0**63, 1.2345678901234567e19, 1e23, 1.7976931348623157e308]
+    extracts = Extracts()
+    for series_id, value in enumerate(values):
+        extracts.series(series_id, [value])
+    hashes = (hashlib.sha256(f"WeekStart,NetSales\n{FIRST_MONDAY},{value:.6f}\n".encode()) for value in values)
+    expected = [(series_id, 1, digest.hexdigest()) for series_id, digest in enumerate(hashes)]
+    assert_rows(forecasts.series_fingerprint(spark, extracts.write(tmp_path)), expected)
+
+
 def test_seasonal_ar_fit(spark, source_dir, panel):
     fits = {series: model.fit_seasonal_ar(series.values) for series in panel if len(series.values) >= 104}
     expected = [

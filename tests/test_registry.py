@@ -1,14 +1,17 @@
 """Submitting training and scoring requests one after another."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
 from tallyhouse.forecasting import marts
+from tallyhouse.forecasting import registry as registry_module
 from tallyhouse.forecasting.evaluation import champions, validation_scores, with_bounds
 from tallyhouse.forecasting.registry import PublishRefused, Registry, requests_for
-from tallyhouse.forecasting.settings import Settings
-from tallyhouse.forecasting.tables import BACKTESTS, MODELS
+from tallyhouse.forecasting.settings import Settings, code_digest
+from tallyhouse.forecasting.tables import BACKTESTS, EVALUATIONS, FORECASTS, MODELS, RUNS
+from tallyhouse.functions.columns import derive
 from tallyhouse.plans.defaults import WITHOUT_TREES
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.schemas import WEEKLY_SERIES
@@ -52,6 +55,47 @@ def test_refusals_and_failed_candidates_are_listed_with_reasons(spark, registry,
     assert_rows(reasons(shifted), [(1, None, "HISTORY_CHANGED")])
     other_settings = Registry(spark, registry.folder, Settings(boosted_trees=False, interval_level=0.9))
     assert_rows(reasons(other_settings.score(requests(SALES))), [(1, None, "VERSION_CHANGED")])
+    other_code = replace(registry, settings=replace(WITHOUT_TREES, code_version="next"))
+    assert_rows(reasons(other_code.score(requests(SALES))), [(1, None, "VERSION_CHANGED")])
+
+
+def test_the_default_code_version_follows_the_code(tmp_path, monkeypatch):
+    for name, code in (("one", "RATE = 1"), ("same", "RATE = 1"), ("other", "RATE = 2")):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "__init__.py").write_text(code)
+    monkeypatch.syspath_prepend(tmp_path)
+    assert code_digest("one") == code_digest("same") != code_digest("other")
+    assert Settings().version.startswith(code_digest())
+
+
+def test_the_audit_counts_exactly_the_damage_done_to_a_registry(registry, requests):
+    with registry.train(requests(SALES)).state.publishing() as draft:
+        weeks = draft.read(FORECASTS)
+        draft.add(FORECASTS, derive(weeks.where("horizon <= 2"), lower_bound="IF(horizon = 1, -1, lower_bound)"))
+        draft.add(FORECASTS, derive(weeks.where("horizon <= 3"), run_no="7"))
+        draft.add(RUNS, derive(draft.read(RUNS), run_no="2", run_type="'score'", training_run_no="2"))
+        draft.add(MODELS, derive(draft.read(MODELS), run_no="2"))
+        draft.add(EVALUATIONS, draft.read(EVALUATIONS).where("evaluation_set = 'holdout'"))
+        draft.add(BACKTESTS, derive(draft.read(BACKTESTS).where("evaluation_set = 'holdout'"), run_no="7"))
+    assert_rows(
+        marts.audit_constraints(draft).where("violations > 0"),
+        [
+            ("forecasts", "primary_key", 11, 2),
+            ("forecasts", "bounds", 13, 1),
+            ("forecasts", "run", 13, 3),
+            ("runs", "training_run", 2, 1),
+            ("models", "training_run", 2, 1),
+            ("evaluations", "primary_key", 4, 1),
+            ("backtests", "training_run", 112, 8),
+        ],
+    )
+
+
+def test_forecasts_outside_their_bounds_publish_nothing(spark, registry, requests, monkeypatch):
+    monkeypatch.setattr(registry_module, "with_bounds", lambda rows: derive(with_bounds(rows), upper_bound="0d"))
+    with pytest.raises(PublishRefused, match="8 forecasts"):
+        registry.train(requests(SALES))
+    assert open_store(spark, registry.folder).version == 0
 
 
 def test_a_repeat_stores_nothing_and_an_undone_restatement_reactivates_its_model(registry, requests):
