@@ -3,7 +3,7 @@
 import argparse
 import json
 import sys
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +13,14 @@ from tallyhouse.forecasting.settings import Settings
 from tallyhouse.functions.measures import RATIOS, TOTALS
 from tallyhouse.operators.changes import LOOKBACK_DAYS
 from tallyhouse.session import build_session
-from tallyhouse.sources.extracts import SchemaMismatch, Source
+from tallyhouse.sources.extracts import Source
+from tallyhouse.sources.layout import SchemaMismatch
 from tallyhouse.sources.store import open_store
 from tallyhouse.streaming.jobs import STREAM_JOBS
-from tallyhouse.warehouse import audit, forecasts, profile, views
+from tallyhouse.warehouse import audit, forecasts, pages, profile, views
 from tallyhouse.warehouse.catalog import register_views
 from tallyhouse.warehouse.export import REPORT_MODEL, export_report_model
-from tallyhouse.warehouse.load import ABANDON_AFTER, load_warehouse
+from tallyhouse.warehouse.load import load_warehouse
 from tallyhouse.warehouse.operations import run_due_jobs
 
 SHOWN_ROWS = 100
@@ -27,6 +28,8 @@ SHOWN_ROWS = 100
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    if getattr(args, "code_version", None):
+        args.settings = replace(args.settings, code_version=args.code_version)
     try:
         return 0 if args.run(build_session(), args) is not False else 1
     except (audit.LoadFailed, audit.LoadInProgress, SchemaMismatch, PublishRefused) as refusal:
@@ -37,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the changes since the last successful load, or everything."""
     options = {"full": args.full, "compact": args.compact, "lookback_days": args.lookback_days}
-    options["abandon_after"] = timedelta(0) if args.take_over else ABANDON_AFTER
+    options["abandon_after"] = timedelta(0) if args.take_over else audit.ABANDON_AFTER
     _print(asdict(load_warehouse(spark, args.source, args.warehouse, args.at, **options)))
 
 
@@ -84,16 +87,27 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(views.report(open_store(spark, args.warehouse), args.measures, args.by, args.slicers), args.out)
 
 
+def _pages(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Evaluate every visual of the report pages under a selection."""
+    warehouse = open_store(spark, args.warehouse)
+    _deliver(pages.report_pages(warehouse, args.years, args.categories, args.territories), args.out)
+
+
+def _growth(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare the selected months with those a year and a month earlier."""
+    _deliver(pages.growth_cards(open_store(spark, args.warehouse), args.years, args.months, args.categories), args.out)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query over the tables and marts."""
-    register_views(spark, args.warehouse)
+    register_views(open_store(spark, args.warehouse))
     _deliver(spark.sql(args.query), args.out)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the extracts with a streaming job."""
     job = STREAM_JOBS[args.job](Source(spark, args.source))
-    job.start(spark, args.source, args.to, args.every).awaitTermination()
+    job.start(spark, args.source, args.to, args.every, args.max_files).awaitTermination()
 
 
 def _forecast(job, spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -128,6 +142,12 @@ def _parser() -> argparse.ArgumentParser:
         "--measures": {"nargs": "+", "required": True, "choices": [*TOTALS, *RATIOS]},
         "--by": {"nargs": "+", "default": []},
         "--slicers": {"type": json.loads, "help": 'as JSON, such as {"year": [2024]}'},
+        "--years": {"nargs": "+", "type": int},
+        "--months": {"nargs": "+", "type": int, "help": "numbers from 1 to 12"},
+        "--categories": {"nargs": "+"},
+        "--territories": {"nargs": "+"},
+        "--code-version": {"help": "name of the release that models belong to; by default a digest of the code"},
+        "--max-files": {"type": int, "help": "most files of a table per micro-batch; by default 32 GiB of them"},
         "--out": {"help": "write all rows to this new Parquet folder instead of showing the first"},
         "--every": {"help": 'keep running at an interval such as "5 minutes" instead of stopping when caught up'},
         "query": {},
@@ -135,15 +155,17 @@ def _parser() -> argparse.ArgumentParser:
     }
     commands = {
         "load": (_load, "--source --warehouse --at --full --compact --lookback-days --take-over"),
-        "train": (_train, "--warehouse --settings"),
-        "score": (_score, "--warehouse --settings"),
-        "run-due": (_run_due, "--source --warehouse --at --settings"),
+        "train": (_train, "--warehouse --settings --code-version"),
+        "score": (_score, "--warehouse --settings --code-version"),
+        "run-due": (_run_due, "--source --warehouse --at --settings --code-version"),
         "profile": (_profile, "--source --warehouse"),
         "check": (_check, "--warehouse"),
         "export": (_export, "--warehouse --to"),
         "report": (_report, "--warehouse --measures --by --slicers --out"),
+        "pages": (_pages, "--warehouse --years --categories --territories --out"),
+        "growth": (_growth, "--warehouse --years --months --categories --out"),
         "sql": (_sql, "query --warehouse --out"),
-        "stream": (_stream, "job --source --to --every"),
+        "stream": (_stream, "job --source --to --every --max-files"),
     }
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     subparsers = parser.add_subparsers(required=True)

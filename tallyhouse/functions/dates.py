@@ -10,6 +10,9 @@ HISTORY_END = "TIMESTAMP_NTZ'9999-12-31 00:00:00'"
 EARLIEST = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
 NEVER = "TIMESTAMP_NTZ'+10000-01-01 00:00:00'"
 
+# The present, for stamps of jobs that have no load time.
+NOW = "localtimestamp()"
+
 MONTH_NAMES = (
     "January", "February", "March", "April", "May", "June",
     "July", "August", "September", "October", "November", "December",

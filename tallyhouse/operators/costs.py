@@ -33,8 +33,8 @@ def cost_timeline(costs: DataFrame, key: Sequence[str] = ("product_id",)) -> Tim
         group.append("slot")
         clipped = derive(
             intervals,
-            valid_from=f"IF({timeline.falls_in_slot('valid_from')}, valid_from, {EARLIEST})",
-            valid_to=f"IF({timeline.falls_in_slot('valid_to')}, valid_to, {NEVER})",
+            valid_from=f"IF(slot = first_slot, valid_from, {EARLIEST})",
+            valid_to=f"IF(slot = last_slot, valid_to, {NEVER})",
         )
         intervals = summarize(clipped, [*group, "valid_from", "valid_to"], newest="max(newest)", matches="count(1)")
 

@@ -1,6 +1,6 @@
 """The four versioned dimensions, each described once for both its snapshot and its history."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,12 +10,13 @@ from tallyhouse.functions.columns import derive, named, stacked
 from tallyhouse.functions.dates import HISTORY_START
 from tallyhouse.functions.hashing import json_payload, sha256
 from tallyhouse.operators.history import overlay, unchanged_spans, versions
-from tallyhouse.operators.images import undeleted
+from tallyhouse.operators.images import current_rows, undeleted
 from tallyhouse.operators.joins import Timeline, lookup
 from tallyhouse.sources import schemas
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.schemas import Table
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.store import RowFilter
 
 # The member that orders without a salesperson or territory belong to.
 UNKNOWN_ID = -1
@@ -58,17 +59,27 @@ class Dimension:
         offered[f"{self.name}_valid_from"] = "valid_from"
         return {column: name for column, name in offered.items() if column in columns}
 
-    def members(self, source: Source) -> DataFrame:
-        """One row per member with the attributes it has in the source."""
-        rows = source.rows(self.table)
+    def touched(self, source: Source, condition: str) -> DataFrame:
+        """The keys of the members with an image that meets a condition, or with a parent that has one."""
+        tables = [self.table, *(link.table for link in self.links)]
+        keys = source.images(tables[-1]).where(condition).select(*tables[-1].key)
+        for table, link in zip(reversed(tables[:-1]), reversed(self.links), strict=True):
+            children = lookup(source.images(table), keys.toDF(link.column), [link.column], "left_semi")
+            keys = source.images(table).where(condition).select(*table.key).union(children.select(*table.key))
+        return keys
+
+    def members(self, source: Source, only: RowFilter | None = None) -> DataFrame:
+        """One row per member, or per member that ``only`` keeps, with the attributes it has in the source."""
+        rows = current_rows(only(source.images(self.table)), self.table.key) if only else source.rows(self.table)
         for link in self.links:
             parents = source.rows(link.table).drop("seen_at").withColumnRenamed(*link.table.key, link.column)
             rows = lookup(rows, parents, [link.column], "inner" if link.required else "left")
         return self.describe(rows).drop("seen_at")
 
-    def hashed_members(self, source: Source) -> DataFrame:
+    def hashed_members(self, source: Source, only: RowFilter | None = None) -> DataFrame:
         """The members with a JSON ``payload`` and its ``hash_diff``, which is equal exactly when all attributes are."""
-        return derive(derive(self.members(source), payload=json_payload(self.attributes)), hash_diff=sha256("payload"))
+        described = derive(self.members(source, only), payload=json_payload(self.attributes))
+        return derive(described, hash_diff=sha256("payload"))
 
     def observations(self, source: Source) -> DataFrame:
         """Each member's attributes at every time at which it or a parent was seen. Deletions are ignored."""
@@ -146,10 +157,10 @@ TERRITORY = Dimension(
 DIMENSIONS = (PRODUCT, CUSTOMER, SALESPERSON, TERRITORY)
 
 
-def member_payloads(source: Source) -> DataFrame:
+def member_payloads(source: Source, only: Mapping[Dimension, RowFilter] | None = None) -> DataFrame:
     """The hashed members of all dimensions in one layout: entity, business key, payload and hash."""
     payloads = (
-        dimension.hashed_members(source).selectExpr(
+        dimension.hashed_members(source, (only or {}).get(dimension)).selectExpr(
             f"'{dimension.entity}' AS entity", f"{dimension.business_key} AS business_key", "payload", "hash_diff"
         )
         for dimension in DIMENSIONS

@@ -65,6 +65,12 @@ def fact_changes(before: DataFrame, after: DataFrame, columns: Sequence[str]) ->
     return paired.selectExpr("line_id", f"{_ACTION} AS action", *values).where("action != 'NOOP'")
 
 
+def load_actions(lines: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The lines that a load handled, each with its fact afterwards and the ``action``; REJECT if it never had one."""
+    paired = lines.join(_as_old(before, []), "line_id", "left").join(after, "line_id", "left")
+    return derive(paired, action=f"IF(coalesce(old_hash_diff, hash_diff) IS NULL, 'REJECT', {_ACTION})")
+
+
 def gone_lines(known: DataFrame, details: DataFrame) -> DataFrame:
     """The known line ids that the source no longer holds. A hard delete leaves no stamp, so keys are compared."""
     return known.select("line_id").join(details.select("line_id"), "line_id", "left_anti")

@@ -15,8 +15,9 @@ from tallyhouse.functions.measures import money_sum, or_zero
 from tallyhouse.functions.rules import CANCELLED, DETAIL_IS_VALID, HEADER_IS_VALID, IS_SHIPPED
 from tallyhouse.operators.costs import cost_timeline
 from tallyhouse.operators.dimensions import UNKNOWN_ID
+from tallyhouse.operators.id_ranges import IdFilter
 from tallyhouse.operators.images import first_load_seeing, rows_at_each, undeleted
-from tallyhouse.operators.joins import Timeline, id_filter, lookup
+from tallyhouse.operators.joins import Timeline, lookup
 from tallyhouse.operators.lines import order_lines, valid_lines
 from tallyhouse.sources import schemas
 from tallyhouse.sources.extracts import Source
@@ -55,7 +56,7 @@ def unresolved_lines(source: Source, load_times: Sequence[datetime]) -> DataFram
         visible = derive(images, load_time=first_load_seeing(load_times)).where("load_time IS NOT NULL")
         return _lacking_members(visible, source, members)
 
-    of_premature_orders = id_filter(premature(headers, HEADER_MEMBERS).select("order_id"))
+    of_premature_orders = IdFilter.of(premature(headers, HEADER_MEMBERS).select("order_id"))
     suspects = stacked(of_premature_orders(details), premature(details, LINE_MEMBERS))
     lines = valid_lines(*_states_around(suspects, details, headers, load_times))
     return _lacking_members(lines, source, LINE_MEMBERS | HEADER_MEMBERS)
@@ -71,7 +72,7 @@ def cancellation_impact(source: Source, before: datetime, after: datetime) -> Da
 
     images = source.images(ORDER_DETAILS)
     suspects = lookup(images, cancelled.select("order_id"), ["order_id"], "left_semi")
-    details = rows_at_each(id_filter(suspects.select("line_id"))(images), ["line_id"], [before, after])
+    details = rows_at_each(IdFilter.of(suspects.select("line_id"))(images), ["line_id"], [before, after])
     is_before = f"load_time = {local_time(before)}"
     totals = summarize(
         details.where(DETAIL_IS_VALID),

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.columns import derive
+from tallyhouse.functions.columns import derive, stacked
 from tallyhouse.functions.dates import EARLIEST, HISTORY_END, HISTORY_START, NEVER, day_of
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import Timeline, lookup
+from tallyhouse.sources.scratch import materialize
 
 INITIAL_SNAPSHOT = "INITIAL_SNAPSHOT"
 OBSERVED_CHANGE = "OBSERVED_CHANGE"
@@ -41,16 +42,15 @@ def unchanged_spans(observations: DataFrame, key: str, attributes: Sequence[str]
 
 
 def overlay(spans: DataFrame, parents: DataFrame, key: str, required: bool) -> DataFrame:
-    """Cut spans at every image of the parent that ``key`` points to, and add the parent's attributes.
+    """Cut spans at every change of the parent that ``key`` points to, and add the parent's attributes.
 
     While the parent has not been seen, a span is left out if the parent is ``required`` and has nulls otherwise.
-    Parents are lists such as the categories, which do not grow with sales; a plain window orders their images.
+    Images that change nothing are dropped first, so a span meets only the real changes of its parent.
     """
     attributes = [column for column in parents.columns if column not in (key, "seen_at")]
-    in_order = f"OVER (PARTITION BY {key} ORDER BY seen_at)"
-    ordered = derive(parents, until=f"lead(seen_at, 1, {NEVER}) {in_order}", is_first=f"rank() {in_order} = 1")
+    changes = unchanged_spans(parents.distinct(), key, attributes)
     stages = "array(true)" if required else "IF(is_first, array(true, false), array(true))"
-    parent_spans = ordered.where("seen_at < until").selectExpr("*", f"explode({stages}) AS known").selectExpr(
+    parent_spans = changes.selectExpr("*", f"explode({stages}) AS known").selectExpr(
         key,
         *(f"IF(known, {attribute}, NULL) AS {attribute}" for attribute in attributes),
         f"IF(known, seen_at, {EARLIEST}) AS parent_from",
@@ -62,6 +62,17 @@ def overlay(spans: DataFrame, parents: DataFrame, key: str, required: bool) -> D
     return clipped.drop("parent_from", "parent_until")
 
 
+def merged_timeline(*parts: tuple[Timeline, dict[str, str]]) -> Timeline:
+    """One timeline with the named columns of several over the same key, so that facts meet them in a single join."""
+    (key,) = parts[0][0].key
+    ends = (timeline.spans.selectExpr(key, "explode(array(valid_from, valid_to)) AS seen_at") for timeline, _ in parts)
+    moments, names = stacked(*ends).distinct(), [name for _, columns in parts for name in columns]
+    for timeline, columns in parts:
+        moments = timeline.attach(moments, "seen_at", **columns)
+    spans = unchanged_spans(moments, key, names).selectExpr(key, *names, "seen_at AS valid_from", "until AS valid_to")
+    return Timeline.of(materialize(spans, "merged-timeline"), [key])
+
+
 def versions(observations: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """The type-2 dimension that a load at every observation would leave.
 

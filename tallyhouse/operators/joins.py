@@ -1,14 +1,13 @@
 """Many-to-one and point-in-time joins that stay parallel when one key holds much of the data."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import derive, named, summarize
-from tallyhouse.functions.dates import HISTORY_END, HISTORY_START, seconds_between
-from tallyhouse.sources.scratch import materialize, materialize_measured
+from tallyhouse.sources.scratch import materialize
 
 # The most ids that are ever broadcast: about 100 MB as a hash table.
 MAX_BROADCAST_IDS = 4_000_000
@@ -40,19 +39,13 @@ def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
     return F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids
 
 
-def id_filter(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the rows whose id is in the single column of ``ids``, which is computed once, now."""
-    distinct, measured = materialize_measured(ids.distinct(), "ids")
-    return lambda rows: lookup(rows, broadcast_if_few(distinct, measured["rows"]), distinct.columns, "left_semi")
-
-
 @dataclass(frozen=True)
 class Timeline:
     """Spans ``[valid_from, valid_to)`` per key, prepared for looking up the one in force at a time.
 
     A join on the key alone compares each row with every span of its key, which is quadratic for a member that both
-    changes and sells all the time. Such keys are listed in ``grid``; their spans are repeated for each time ``slot``
-    they touch, and rows join on the slot as well.
+    changes and sells all the time. For such keys ``grid`` lists cuts in time with equally many changes between them,
+    however those bunch. Their spans are repeated for each ``slot`` they touch, and rows join on the slot as well.
     """
 
     spans: DataFrame
@@ -62,19 +55,20 @@ class Timeline:
     @classmethod
     def of(cls, spans: DataFrame, key: Sequence[str]) -> "Timeline":
         """Count the spans per key, which runs a job, and cut the busy keys into slots."""
-        ends = f"{_unless_open('valid_from')}, {_unless_open('valid_to')}"
-        extents = summarize(spans, key, spans="count(1)", first=f"min(least({ends}))", last=f"max(greatest({ends}))")
-        grid = extents.where(f"spans > {BUSY_SPANS}").selectExpr(
-            *key,
-            f"{_position('first')} AS _grid_start",
-            f"{_position('last')} AS _grid_end",
-            f"least(spans DIV {SPANS_PER_SLOT}, {MAX_SLOTS}) AS _grid_slots",
-        )
-        if grid.isEmpty():
+        busy = summarize(spans, key, spans="count(1)").where(f"spans > {BUSY_SPANS}")
+        most = summarize(busy, most="max(spans)").first().most
+        if most is None:
             return cls(spans, tuple(key))
+        slots = min(most // SPANS_PER_SLOT, MAX_SLOTS)
+        own = lookup(spans, busy, key, "inner")
+        ends = own.selectExpr(*key, "spans", "explode(array(valid_from, valid_to)) AS end").distinct()
+        shares = ", ".join(f"{step / slots}d" for step in range(1, slots))
+        fine = summarize(ends, [*key, "spans"], cuts=f"percentile_approx(end, array({shares}), {64 * slots})")
+        stride = f"greatest({slots} DIV (spans DIV {SPANS_PER_SLOT}), 1)"
+        grid = fine.selectExpr(*key, f"array_distinct(filter(cuts, (cut, i) -> i % {stride} = 0)) AS _cuts")
         grid = materialize(grid, "busy-keys")
-        slots = f"explode(sequence({_slot('valid_from')}, {_slot('valid_to')})) AS slot"
-        return cls(lookup(spans, grid, key).selectExpr("*", slots), tuple(key), grid)
+        placed = _with_slots(spans, grid, key, first_slot="valid_from", last_slot="valid_to")
+        return cls(placed.selectExpr("*", "explode(sequence(first_slot, last_slot)) AS slot"), tuple(key), grid)
 
     def materialized(self) -> "Timeline":
         """The same timeline with its spans written out, for use in many joins."""
@@ -84,27 +78,20 @@ class Timeline:
         """Add expressions of the span in force at each row's time ``at``; they are null where there is none."""
         key = self.key
         if self.grid is not None:
-            rows = derive(lookup(rows, self.grid, key), slot=_slot(at)).drop("_grid_start", "_grid_end", "_grid_slots")
+            rows = _with_slots(rows, self.grid, key, slot=at)
             key = (*key, "slot")
         spans = self.spans.selectExpr(*key, "valid_from AS _from", "valid_to AS _to", *named(columns))
         return lookup(rows, spans, key, where=f"_from <= {at} AND {at} < _to").drop("_from", "_to", "slot")
 
     def whole_spans(self) -> DataFrame:
         """The spans that the timeline was made of, each once."""
-        return self.spans if self.grid is None else self.spans.where(self.falls_in_slot("valid_from"))
-
-    def falls_in_slot(self, moment: str) -> str:
-        """For a timeline with a grid: whether a time of a span lies in the slot for which the span is repeated."""
-        return f"slot = {_slot(moment)}"
-
-
-def _unless_open(end: str) -> str:
-    return f"IF({end} > {HISTORY_START} AND {end} < {HISTORY_END}, {end}, NULL)"
-
-
-def _position(moment: str) -> str:
-    return f"CAST({seconds_between(HISTORY_START, moment)} AS double)"
+        return self.spans if self.grid is None else self.spans.where("slot = first_slot")
 
 
-def _slot(moment: str) -> str:
-    return f"coalesce(width_bucket({_position(moment)}, _grid_start, _grid_end, _grid_slots), 0)"
+def _with_slots(rows: DataFrame, grid: DataFrame, key: Sequence[str], /, **moments: str) -> DataFrame:
+    """Add for each time the number of its key's cuts up to it. The binary search is unrolled, to stay compiled."""
+    rows = derive(lookup(rows, grid, key), **dict.fromkeys(moments, "0"))
+    for step in (MAX_SLOTS >> level for level in range(1, MAX_SLOTS.bit_length())):
+        further = {s: f"{s} + IF(get(_cuts, {s} + {step - 1}) <= {moment}, {step}, 0)" for s, moment in moments.items()}
+        rows = derive(rows, **further)
+    return rows.drop("_cuts")

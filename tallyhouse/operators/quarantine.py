@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.columns import derive
+from tallyhouse.functions.dates import NOW
 
 
-def admissions(stored: DataFrame, lines: DataFrame, batch_id: int) -> DataFrame:
-    """The quarantine rows of this batch's rejected lines; one that was there already keeps its first batch."""
+def admissions(stored: DataFrame, lines: DataFrame, batch_id: int, at: str = NOW) -> DataFrame:
+    """The quarantine rows of the lines rejected at time ``at``; one that was there already keeps its first batch."""
     rejected = lines.where("reason != ''").join(stored.select("line_id", "first_batch_id"), "line_id", "left")
-    return derive(rejected, first_batch_id=f"coalesce(first_batch_id, {batch_id})", last_batch_id=f"{batch_id}L")
+    first = f"coalesce(first_batch_id, {batch_id})"
+    return derive(rejected, first_batch_id=first, last_batch_id=f"{batch_id}L", last_rejected_at=at)
 
 
 def releases(stored: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFrame:

@@ -3,22 +3,36 @@
 from collections.abc import Collection, Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named, summarize
+from tallyhouse.functions.columns import derive, named, summarize
+from tallyhouse.functions.dates import calendar_attributes
 from tallyhouse.functions.measures import from_totals, growth, money_sum, ratio, totals_behind
 from tallyhouse.operators.calendar import every_period
 
 # A sketch of 2^14 registers takes 8 KB and has a relative standard error of 0.8%.
 SKETCH_PRECISION = 14
 
+# Every sale counts three times: in its own period, and in those that lie twelve months and one month later.
+_SHIFTS = "explode(array(0, 12, 1)) AS months"
+_SHIFTED_TOTALS = {
+    "net_sales": money_sum("IF(months = 0, net_sales, NULL)"),
+    "sales_previous_year": money_sum("IF(months = 12, net_sales, NULL)"),
+    "sales_previous_month": money_sum("IF(months = 1, net_sales, NULL)"),
+}
+
+
+def has_value(column: str, values: Collection) -> Column:
+    """Whether a column holds one of the listed values; ``None`` selects the nulls."""
+    chosen = F.col(column).isin([value for value in values if value is not None])
+    return chosen | F.col(column).isNull() if None in values else chosen
+
 
 def select_values(sales: DataFrame, slicers: Mapping[str, Collection]) -> DataFrame:
-    """The sales that have one of the listed values in each slicer's column; ``None`` selects the nulls."""
+    """The sales that have one of the listed values in each slicer's column."""
     for column, values in slicers.items():
-        chosen = F.col(column).isin([value for value in values if value is not None])
-        sales = sales.where(chosen | F.col(column).isNull() if None in values else chosen)
+        sales = sales.where(has_value(column, values))
     return sales
 
 
@@ -98,31 +112,52 @@ def approximate_orders(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def period_growth(daily: DataFrame, unit: str, by: Sequence[str] = ()) -> DataFrame:
+def period_growth(
+    daily: DataFrame, unit: str, by: Sequence[str] = (), selection: Mapping[str, Collection] | None = None
+) -> DataFrame:
     """Net sales per day, month, quarter or year, against the same period moved back one year and one month.
 
     ``daily`` has net sales per ``order_day`` and ``by``. Every ``period``, named by its first day, from a group's first
     sale to its last has a row. Each day is added to the periods that look back at it, so nothing is joined.
+
+    A ``selection`` of calendar values picks the days that are compared, not the earlier days they are compared with.
+    Then every selected period with a present or an earlier sale has a row.
     """
-    shifted = daily.selectExpr(*by, "order_day", "net_sales", "explode(array(0, 12, 1)) AS months")
+    shifted = daily.selectExpr(*by, "order_day", "net_sales", _SHIFTS)
     moved = "add_months(order_day, months)"
     if unit == "day":
         # The last day of a short month also stands in for the days that the month lacks.
         nearby = f"transform(sequence(0, 3), days -> date_add({moved}, days))"
-        period = f"explode(filter({nearby}, later -> add_months(later, -months) = order_day))"
+        moved, period = f"explode(filter({nearby}, later -> add_months(later, -months) = order_day))", "compared_day"
     elif unit in ("month", "quarter", "year"):
-        period = f"trunc({moved}, '{unit}')"
+        period = f"trunc(compared_day, '{unit}')"
     else:
         raise ValueError(f"Cannot compare periods of unit {unit!r}")
-    totals = summarize(
-        shifted.selectExpr("*", f"{period} AS period"),
-        [*by, "period"],
-        net_sales=money_sum("IF(months = 0, net_sales, NULL)"),
-        sales_previous_year=money_sum("IF(months = 12, net_sales, NULL)"),
-        sales_previous_month=money_sum("IF(months = 1, net_sales, NULL)"),
-    )
-    with_sales = "IF(net_sales IS NULL, NULL, period)"
-    return every_period(totals, "period", unit, f"min({with_sales})", f"max({with_sales})", by).selectExpr(
+    attributes = {f"compared_{name}": calendar_attributes("compared_day")[name] for name in selection or {}}
+    compared = derive(shifted.selectExpr("*", f"{moved} AS compared_day"), period=period, **attributes)
+    selected = select_values(compared, {f"compared_{name}": values for name, values in (selection or {}).items()})
+    totals = summarize(selected, [*by, "period"], **_SHIFTED_TOTALS)
+    if not selection:
+        with_sales = "IF(net_sales IS NULL, NULL, period)"
+        totals = every_period(totals, "period", unit, f"min({with_sales})", f"max({with_sales})", by)
+    return _with_growth(totals, by)
+
+
+def selection_growth(monthly: DataFrame, selections: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Net sales of any sets of whole months, against the same months moved back one year and one month.
+
+    ``monthly`` has net sales per ``month_start`` and ``by``. Each row of ``selections`` has a ``period`` label, values
+    of ``by`` and an array of ``month_starts``, and gives one row, with or without sales.
+    """
+    wanted = selections.selectExpr("*", "explode_outer(month_starts) AS selected").selectExpr("*", _SHIFTS)
+    wanted = derive(wanted, month_start="add_months(selected, -months)").alias("wanted")
+    same = " AND ".join(f"wanted.{column} <=> sold.{column}" for column in ("month_start", *by))
+    found = wanted.join(monthly.alias("sold"), F.expr(same), "left").select("wanted.*", "net_sales")
+    return _with_growth(summarize(found, [*by, "period"], **_SHIFTED_TOTALS), by)
+
+
+def _with_growth(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    return totals.selectExpr(
         "period",
         *by,
         "net_sales",

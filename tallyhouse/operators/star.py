@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.columns import derive
 from tallyhouse.functions.dates import calendar_attributes, day_of
 from tallyhouse.functions.rules import IS_SHIPPED
-from tallyhouse.operators.costs import cost_timeline, with_costs
+from tallyhouse.operators.costs import cost_timeline
 from tallyhouse.operators.dimensions import DIMENSIONS, PRODUCT, Dimension
+from tallyhouse.operators.history import merged_timeline
 from tallyhouse.operators.joins import Timeline, lookup
 from tallyhouse.operators.lines import valid_lines, valid_orders, with_amounts, with_unknown_members
 from tallyhouse.session import in_parallel
@@ -32,9 +33,13 @@ def shipped_sales(source: Source, columns: Collection[str] = ()) -> DataFrame:
         lambda: timelines_for(source, columns),
         lambda: cost_timeline(source.rows(PRODUCT_COSTS)) if "estimated_cost" in columns else None,
     )
+    by_product = {"unit_cost": "unit_cost"}
+    if costs is not None and PRODUCT in timelines:
+        costs = merged_timeline((costs, by_product), (timelines.pop(PRODUCT), PRODUCT.provides(columns)))
+        by_product = {name: name for name in (*by_product, *PRODUCT.provides(columns))}
     sales = described_lines(source, assemble, columns, timelines).where(IS_SHIPPED)
     if costs is not None:
-        sales = with_amounts(with_costs(sales, costs))
+        sales = with_amounts(costs.attach(sales, "order_date", **by_product))
     return with_calendar(sales, columns)
 
 

@@ -35,12 +35,13 @@ def daily_sales_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def yearly_category_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The growth cards for every year, with and without a category selected."""
-    return _period_as(_category_growth(spark, source_dir, "year"), "year", "year(period)")
+    """The growth cards for every year with sales, with and without a category selected."""
+    years = _category_growth(spark, source_dir, "year").where("net_sales IS NOT NULL")
+    return _period_as(years, "year", "year(period)")
 
 
 def monthly_category_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The growth cards for every month, with and without a category selected."""
+    """The growth cards for every month from a selection's first sale to its last; a month without sales gives -1."""
     return _period_as(_category_growth(spark, source_dir, "month"), "year_month", year_month("period"))
 
 
@@ -119,7 +120,7 @@ def _net_sales_by(spark: SparkSession, source_dir: str, column: str) -> DataFram
 
 def _category_growth(spark: SparkSession, source_dir: str, unit: str) -> DataFrame:
     daily = reports.by_category_and_overall(_sales(spark, source_dir, "category"), ["order_day"])
-    return reports.period_growth(daily, unit, ["all_categories", "category"]).where("net_sales IS NOT NULL")
+    return reports.period_growth(daily, unit, ["all_categories", "category"])
 
 
 def _period_as(periods: DataFrame, name: str, label: str) -> DataFrame:

@@ -15,41 +15,41 @@ from tallyhouse.streaming.weekly_sales import WEEKLY_TOTALS
 from tallyhouse.warehouse.tables import FACT_LINES
 
 
-def warehouse_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def warehouse_stream_load(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """The facts that the continuous load builds from streams of headers and lines."""
-    return _replayed(spark, source_dir, "facts").read(FACT_LINES).selectExpr(*FACT_COLUMNS)
+    return _replayed(spark, source_dir, "facts", store_dir).read(FACT_LINES).selectExpr(*FACT_COLUMNS)
 
 
-def stream_line_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_line_upsert(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """The current order lines, kept from a stream with repeated, late and deleted rows."""
-    return current_lines(_replayed(spark, source_dir, "lines"))
+    return current_lines(_replayed(spark, source_dir, "lines", store_dir))
 
 
-def stream_late_change_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_late_change_monitor(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Per week, the line changes and how many of them fall behind the incremental load's lookback."""
-    return _replayed(spark, source_dir, "late-changes").read(WEEKLY_LATENESS)
+    return _replayed(spark, source_dir, "late-changes", store_dir).read(WEEKLY_LATENESS)
 
 
-def stream_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_quarantine(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """The live quarantine after validating every line as it arrived."""
-    return _replayed(spark, source_dir, "quarantine").read(LIVE_QUARANTINE).drop("payload")
+    return _replayed(spark, source_dir, "quarantine", store_dir).read(LIVE_QUARANTINE).drop("payload")
 
 
-def stream_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_customer_history(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """The type-2 customer dimension, with late changes fitted into their place in history."""
-    return _replayed(spark, source_dir, "customers").read(CUSTOMER_HISTORY)
+    return _replayed(spark, source_dir, "customers", store_dir).read(CUSTOMER_HISTORY)
 
 
-def stream_weekly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_weekly_sales(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Weekly sales totals kept from streams of headers and lines, with cancelled and corrected amounts taken back."""
-    return _replayed(spark, source_dir, "weekly-sales").read(WEEKLY_TOTALS)
+    return _replayed(spark, source_dir, "weekly-sales", store_dir).read(WEEKLY_TOTALS)
 
 
-def stream_forecast_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_forecast_scoring(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each series' baseline forecasts, refreshed as its weeks arrived."""
-    return _replayed(spark, source_dir, "baselines").read(BASELINE_FORECASTS)
+    return _replayed(spark, source_dir, "baselines", store_dir).read(BASELINE_FORECASTS)
 
 
-def _replayed(spark: SparkSession, source_dir: str, job: str) -> State:
+def _replayed(spark: SparkSession, source_dir: str, job: str, store_dir: str | None) -> State:
     source = Source(spark, source_dir)
-    return replay(source, STREAM_JOBS[job](source), scratch_folder(spark, job))
+    return replay(source, STREAM_JOBS[job](source), store_dir or scratch_folder(spark, job))

@@ -9,16 +9,18 @@ from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import local_time
 from tallyhouse.operators.images import current_rows
 from tallyhouse.session import in_parallel
+from tallyhouse.sources.layout import SchemaMismatch, marked_schema, missing_columns
 from tallyhouse.sources.schemas import ORDER_DETAILS, ORDER_HEADERS, ORDER_SYSTEM, Table
 
-
-class SchemaMismatch(ValueError):
-    """An extract lacks a declared column or holds it with another type."""
+# When the file of a row was written, in microseconds since 1970 on the clock of its file system.
+LANDED_AT = "unix_micros(_metadata.file_modification_time)"
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,8 @@ class Source:
     def read(self, table: Table) -> DataFrame:
         """Every delivered row of a table, whenever it was seen."""
         if table.name not in self._listed:
-            self._listed.setdefault(table.name, self.spark.read.schema(table.ddl).parquet(self.path(table)))
+            rows = self.spark.read.schema(table.ddl).parquet(self.path(table), recursiveFileLookup=True)
+            self._listed.setdefault(table.name, rows)
         return self._listed[table.name]
 
     def images(self, table: Table) -> DataFrame:
@@ -59,22 +62,44 @@ class Source:
         """The rows of the order details and of the order headers."""
         return self.rows(ORDER_DETAILS), self.rows(ORDER_HEADERS)
 
-    def verify(self, tables: Iterable[Table] = ORDER_SYSTEM) -> None:
-        """Compare the files with the declared schemas. Spark alone would read a missing column as nulls."""
-        found = in_parallel(self.spark, *(partial(self._schema_faults, table) for table in tables))
+    def files(self) -> DataFrame:
+        """The ``path``, ``size`` and ``landed_at`` (see ``LANDED_AT``) of every file; none of them is opened."""
+        listed = self.spark.read.load([self.path(t) for t in ORDER_SYSTEM], "binaryFile", recursiveFileLookup=True)
+        return listed.selectExpr("path", "length AS size", "unix_micros(modificationTime) AS landed_at")
+
+    def verify(self, tables: Iterable[Table] = ORDER_SYSTEM, landed_since: int = 0) -> None:
+        """Have the executors compare every file with the declared schemas.
+
+        Types are taken from the footers of all files. Only rows show that one file among several lacks a column, so
+        the files that have landed since the given time are also read.
+        """
+        found = in_parallel(self.spark, *(partial(self._schema_faults, table, landed_since) for table in tables))
         faults = [fault for table_faults in found for fault in table_faults]
         if faults:
             raise SchemaMismatch("; ".join(faults))
 
-    def _schema_faults(self, table: Table) -> list[str]:
-        found = self.spark.read.parquet(self.path(table))
-        actual = dict(found.dtypes)
-        declared = {column.name: column.dataType.simpleString() for column in table.schema}
-        faults = [
-            f"{table.name}.{name} must be {kind} but is {actual.get(name, 'missing')}"
-            for name, kind in declared.items()
-            if actual.get(name) != kind
+    def type_faults(self, table: Table) -> list[str]:
+        """The columns that no file has, or that some file holds with another type."""
+        if not self._file_count(table):
+            return []
+        try:
+            actual = dict(self.spark.read.parquet(self.path(table), mergeSchema=True, recursiveFileLookup=True).dtypes)
+        except (Py4JJavaError, PySparkException) as error:
+            if "CANNOT_MERGE" not in str(error):
+                raise
+            return [f"the files of {table.name} differ in the type of a column"]
+        return [
+            f"{table.name}.{column.name} must be {kind} but is {actual.get(column.name, 'missing')}"
+            for column in table.schema
+            if actual.get(column.name) != (kind := column.dataType.simpleString())
         ]
-        if not faults:
-            self._listed.setdefault(table.name, found.selectExpr(*declared))
-        return faults
+
+    def _schema_faults(self, table: Table, landed_since: int) -> list[str]:
+        faults = self.type_faults(table)
+        if faults or self._file_count(table) < 2:
+            return faults
+        marked = self.spark.read.schema(marked_schema(table)).parquet(self.path(table), recursiveFileLookup=True)
+        return missing_columns(table, marked.where(f"{LANDED_AT} >= {landed_since}"))
+
+    def _file_count(self, table: Table) -> int:
+        return len(self.read(table)._jdf.inputFiles())

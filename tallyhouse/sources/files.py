@@ -1,7 +1,9 @@
 """Small files and folders on any file system that Spark can reach."""
 
 import json
+import os
 import uuid
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -16,6 +18,10 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same to readers other than Spark."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def child(self, name: str) -> str:
         """The full path of a file or folder inside this one."""
         return f"{self.path}/{name}"
@@ -37,7 +43,11 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: Any) -> str:
-        """Make a JSON file appear whole, and return its path. An existing file is never replaced."""
+        """Make a JSON file appear whole, and return its path. Of two writers of one name, one gets FileExistsError.
+
+        A mounted folder would let a rename overwrite, so the file is linked there. Any other file system must refuse a
+        rename onto an existing file, as HDFS does.
+        """
         pending, target = self._locate(f"_pending-{uuid.uuid4().hex}"), self._locate(name)
         stream = self._files.create(pending, False)
         try:
@@ -45,11 +55,31 @@ class Folder:
         finally:
             stream.close()
         self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(pending, target):
+        try:
+            if self._files.getUri().getScheme() == "file":
+                os.link(*(self._files.makeQualified(path).toUri().getPath() for path in (pending, target)))
+            elif self._files.exists(target) or not self._files.rename(pending, target):
+                raise FileExistsError(self.child(name))
+        finally:
             self._files.delete(pending, False)
-            raise FileExistsError(self.child(name))
         return self.child(name)
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._locate(name))
+
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a single file."""
+        return self._files.isFile(self._hadoop_path(self.path))
+
+    def touch(self, name: str) -> None:
+        """Write an empty file, or write it again."""
+        self._files.create(self._locate(name), True).close()
+
+    def touched_at(self, name: str) -> datetime:
+        """When a file was last written, in UTC."""
+        millis = self._files.getFileStatus(self._locate(name)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC).replace(tzinfo=None)
+
     def create(self) -> None:
         """Make sure that the folder exists."""
         self._files.mkdirs(self._hadoop_path(self.path))

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 class Table:
     """A table's name, its columns as DDL text and the key by which newer rows replace older ones.
 
-    A key has one row unless the table is ``grouped``; then its rows are replaced together.
+    A key has one row unless the table is ``grouped``; then its rows are replaced together. A store keeps a table in
+    folders by ranges of the id column ``ranged_by``, so that looking up a few ids reads a few folders.
     """
 
     name: str
@@ -18,6 +19,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     grouped: bool = False
+    ranged_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -39,12 +41,14 @@ ORDER_DETAILS = Table(
     unit_price decimal(19,4), discount decimal(9,4), line_total decimal(19,6), modified_date timestamp_ntz,
     is_deleted boolean, seen_at timestamp_ntz""",
     key=("line_id",),
+    ranged_by="line_id",
 )
 ORDER_HEADERS = Table(
     "order_headers",
     """order_id bigint, order_date timestamp_ntz, customer_id bigint, salesperson_id bigint, territory_id bigint,
     status smallint, is_online boolean, modified_date timestamp_ntz, seen_at timestamp_ntz""",
     key=("order_id",),
+    ranged_by="order_id",
 )
 PRODUCT_COSTS = Table(
     "product_costs",
@@ -110,4 +114,4 @@ ORDER_SYSTEM = (
     SPECIAL_OFFERS,
 )
 
-WEEKLY_SERIES = Table("weekly_series", "series_id bigint, week_start date, net_sales double")
+WEEKLY_SERIES = Table("weekly_series", "series_id bigint, week_start date, net_sales double", ranged_by="series_id")

@@ -10,6 +10,7 @@ Readers resolve one manifest and so never see half a batch. Of two jobs that sta
 first can publish. An upsert writes just the changed rows; reading leaves out the older rows that they override.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import stacked, summarize
+from tallyhouse.operators.id_ranges import IdFilter, range_column, range_start
 from tallyhouse.operators.joins import broadcast_if_few
 from tallyhouse.sources.files import Folder, OwnFolder
 from tallyhouse.sources.literals import literal_rows
@@ -99,7 +101,10 @@ class State:
         overriding = sum(part.overriding for part in parts[1:])
         if not overriding:
             return rows
-        newer = stacked(*layers[1:]).where("_overrides").select(*table.key, "_layer")
+        newer = stacked(*layers[1:]).where("_overrides")
+        if isinstance(only, IdFilter) and only.column in table.key:
+            newer = only.nearby(newer)
+        newer = newer.select(*table.key, "_layer")
         if table.grouped:
             newer = summarize(newer, table.key, _layer="max(_layer)")
         newer = broadcast_if_few(newer, overriding).alias("newer")
@@ -107,11 +112,12 @@ class State:
         return rows.alias("older").join(newer, F.expr(" AND ".join(is_overridden)), "left_anti")
 
     def _read_part(self, table: Table, part: Part, layer: int) -> DataFrame:
+        ranges = [range_column(table.ranged_by)] if table.ranged_by else []
         if part.folder not in self._listed:
-            reader = self.spark.read.schema(f"{table.ddl}, _removed boolean, _overrides boolean")
-            self._listed[part.folder] = reader.parquet(self.root.child(part.folder))
+            ddl = ", ".join([table.ddl, "_removed boolean, _overrides boolean", *(f"{name} bigint" for name in ranges)])
+            self._listed[part.folder] = self.spark.read.schema(ddl).parquet(self.root.child(part.folder))
         marks = ("_removed IS TRUE AS _removed", "_overrides", f"{layer} AS _layer")
-        return self._listed[part.folder].selectExpr(*table.columns, *marks)
+        return self._listed[part.folder].selectExpr(*table.columns, *marks, *ranges)
 
 
 class Draft(State):
@@ -168,7 +174,7 @@ class Draft(State):
             "notes": self.notes,
         }
         try:
-            self.root.create_json(f"versions/{self.version + 1:010d}.json", manifest)
+            self.root.create_json(_manifest_name(self.version + 1), manifest)
         except FileExistsError as error:
             self.discard()
             raise PublishConflict(f"{self.root.path} changed since version {self.version} was read") from error
@@ -201,15 +207,32 @@ class Draft(State):
     def _write(self, table: Table, rows: DataFrame, marks: list[str], metrics: dict) -> tuple[OwnFolder, dict]:
         folder = self.root.new_folder(f"tables/{table.name}/{self.version + 1:010d}")
         self._written.append(folder)
-        return folder, write_parquet(rows, folder.path, [*table.typed_columns, *marks], metrics, table.partition_by)
+        columns, partition_by = [*table.typed_columns, *marks], list(table.partition_by)
+        if table.ranged_by:
+            partition_by.append(range_column(table.ranged_by))
+            columns.append(f"{range_start(table.ranged_by)} AS {partition_by[-1]}")
+        return folder, write_parquet(rows, folder.path, columns, metrics, partition_by)
 
 
 def open_store(spark: SparkSession, folder: str) -> State:
     """The newest published state of a store; a folder that does not exist is an empty store."""
     root = Folder(spark, folder)
-    name = root.last_name("versions/*.json")
-    if name is None:
+    version = _newest_version(root)
+    if not version:
         return State(root, 0, {}, {})
-    manifest = root.read_json(f"versions/{name}")
+    manifest = root.read_json(_manifest_name(version))
     parts = {table: [Part(**part) for part in listed] for table, listed in manifest["tables"].items()}
-    return State(root, int(name.removesuffix(".json")), parts, manifest["notes"])
+    return State(root, version, parts, manifest["notes"])
+
+
+def _manifest_name(version: int) -> str:
+    return f"versions/{version:010d}.json"
+
+
+def _newest_version(root: Folder) -> int:
+    """Versions have no gaps, so doubling and halving finds the last in a few probes, without listing any."""
+    beyond = 1
+    while root.has(_manifest_name(beyond)):
+        beyond *= 2
+    unsure = range(beyond // 2 + 1, beyond)
+    return beyond // 2 + bisect_left(unsure, True, key=lambda version: not root.has(_manifest_name(version)))

@@ -9,7 +9,9 @@ from tallyhouse.streaming.runner import MicroBatch, StreamJob
 
 # An observation that changed nothing is kept too: a late one before it can turn it into a change.
 CUSTOMER_OBSERVATIONS = Table(
-    "customer_observations", f"customer_id bigint, {CUSTOMER.attribute_ddl}, seen_at timestamp_ntz"
+    "customer_observations",
+    f"customer_id bigint, {CUSTOMER.attribute_ddl}, seen_at timestamp_ntz",
+    ranged_by="customer_id",
 )
 CUSTOMER_HISTORY = Table(
     "customer_history",

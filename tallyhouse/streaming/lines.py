@@ -19,8 +19,11 @@ LIVE_QUARANTINE = Table(
     "live_quarantine",
     "line_id bigint, order_id bigint, seen_at timestamp_ntz, reason string, payload string",
     key=("line_id",),
+    ranged_by="line_id",
+)
+COUNTED_CHANGES = Table(
+    "counted_changes", "line_id bigint, seen_at timestamp_ntz, modified_date timestamp_ntz", ranged_by="line_id"
 )
-COUNTED_CHANGES = Table("counted_changes", "line_id bigint, seen_at timestamp_ntz, modified_date timestamp_ntz")
 WEEKLY_LATENESS = Table(
     "weekly_lateness",
     "week_start date, changes bigint, missed_changes bigint, early_changes bigint, max_lag_seconds bigint",

@@ -1,14 +1,17 @@
 """Running a streaming job over extracts that have already landed, in the order in which they arrived."""
 
+import re
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import Table
 from tallyhouse.sources.scratch import scratch_folder, scratch_scope
 from tallyhouse.sources.store import State, open_store
-from tallyhouse.streaming.runner import StreamJob
+from tallyhouse.streaming.runner import StreamJob, follow
 
 DELIVERIES = 3
 # A delivery is only a few files; small row groups let every core read a share of them.
@@ -17,28 +20,41 @@ ROW_GROUP_BYTES = 4 * 2**20
 
 @scratch_scope()
 def replay(source: Source, job: StreamJob, store_dir: str, deliveries: int = DELIVERIES) -> State:
-    """Feed every row of the job's tables to it in arrival order, and return its store afterwards.
+    """Feed every row of the job's tables to it, and return its store afterwards.
 
-    The rows land in several deliveries. The stream is started for each, resumes from its checkpoint and stops again.
+    The stream is started several times, resumes from its checkpoint and stops when it has caught up. A table that is a
+    folder is streamed where it lies: its first file before the first stop, then the rest in bounded batches. Only a
+    table that is one file, which Spark cannot stream in parts, is cut into a delivery for each start. Such a replay
+    needs a new store, because its deliveries are new files every time.
     """
     spark = source.spark
-    inbox = Source(spark, scratch_folder(spark, "inbox"))
-    waiting = Folder(spark, inbox.folder).new_folder("waiting")
-    cuts = (partial(_cut, source, table, waiting.child(table.name), deliveries) for table in job.tables)
-    in_parallel(spark, *cuts)
-    for delivery in range(deliveries):
-        for table in job.tables:
-            landing = Folder(spark, inbox.path(table))
-            landing.create()
-            for name in waiting.names(f"{table.name}/delivery={delivery}"):
-                waiting.hand_over(f"{table.name}/{name}", landing.child(f"delivery-{delivery}"))
-        job.start(spark, inbox.folder, store_dir).awaitTermination()
+    single_files = [table for table in job.tables if Folder(spark, source.path(table)).is_file()]
+    if single_files and open_store(spark, store_dir).version:
+        raise ValueError(f"{store_dir} has already been fed; only tables that are folders can be resumed")
+    inbox_dir = scratch_folder(spark, "inbox")
+    waiting = Folder(spark, inbox_dir).new_folder("waiting")
+    in_parallel(spark, *(partial(_cut, source, table, waiting.child(table.name), deliveries) for table in single_files))
+
+    def stream(table: Table, delivery: int) -> DataFrame:
+        if table not in single_files:
+            first = [] if delivery else Folder(spark, source.path(table)).names("[0-9A-Za-z]*.parquet")[:1]
+            return follow(source, table, pathGlobFilter=re.sub(r"\W", "?", first[0]) if first else "*")
+        inbox = Source(spark, inbox_dir)
+        landing = Folder(spark, inbox.path(table))
+        landing.create()
+        for name in waiting.names(f"{table.name}/delivery={delivery}"):
+            waiting.hand_over(f"{table.name}/{name}", landing.child(f"delivery-{delivery}"))
+        return follow(inbox, table)
+
+    for delivery in range(deliveries if single_files else 2):
+        job.consume({table: stream(table, delivery) for table in job.tables}, store_dir).awaitTermination()
     return open_store(spark, store_dir)
 
 
 def _cut(source: Source, table: Table, folder: str, deliveries: int) -> None:
-    """Copy a table into one folder per delivery, cutting each file into consecutive runs of rows."""
+    """Copy a table of one file into one folder per delivery, as consecutive runs of rows."""
+    source.verify([table])
     rows = source.read(table)
-    longest_file = rows.selectExpr("coalesce(max(_metadata.row_index), 0) + 1").first()[0]
-    numbered = rows.selectExpr("*", f"_metadata.row_index * {deliveries} DIV {longest_file} AS delivery")
+    count = rows.selectExpr("coalesce(max(_metadata.row_index), 0) + 1").first()[0]
+    numbered = rows.selectExpr("*", f"_metadata.row_index * {deliveries} DIV {count} AS delivery")
     numbered.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy("delivery").parquet(folder)

@@ -1,21 +1,37 @@
 """Running a stream into a store, applying each micro-batch exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.columns import stacked
+from tallyhouse.operators.id_ranges import NARROWEST_BITS, IdFilter
 from tallyhouse.operators.images import latest_images
-from tallyhouse.operators.joins import MAX_BROADCAST_IDS, id_filter
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.extracts import Source
+from tallyhouse.sources.layout import SchemaMismatch, is_marked, marked_schema
 from tallyhouse.sources.schemas import Table
-from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.sources.scratch import scratch_folder, scratch_scope, write_parquet
 from tallyhouse.sources.store import Draft, open_store
 
-# A stored table with fewer rows is cheaper to join whole than to filter first.
-LARGE_TABLE_ROWS = 4 * MAX_BROADCAST_IDS
+# A stored table with no more rows than one range of ids is cheaper to join whole than to prune.
+LARGE_TABLE_ROWS = 1 << NARROWEST_BITS
+# The most that a micro-batch takes from each table, unless a number of files is given.
+BATCH_BYTES = 32 << 30
+# Spark ignores files that are much older than the newest it has seen; no file is too late for these jobs.
+MAX_FILE_AGE = "36500d"
+
+
+def follow(inbox: Source, table: Table, max_files: int | None = None, **options: str) -> DataFrame:
+    """A table's files, where they lie, as a stream of bounded batches. Those already there must be typed right."""
+    if faults := inbox.type_faults(table):
+        raise SchemaMismatch("; ".join(faults))
+    options |= {"maxFilesPerTrigger": str(max_files)} if max_files else {"maxBytesPerTrigger": str(BATCH_BYTES)}
+    reader = inbox.spark.readStream.options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE, **options)
+    return reader.schema(marked_schema(table)).parquet(inbox.path(table))
 
 
 @dataclass(frozen=True)
@@ -27,9 +43,9 @@ class MicroBatch:
     draft: Draft
 
     def stored(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """A stored table, or of a large one just the rows whose id is in the single column of ``wanted``."""
+        """A stored table, or of a large one just the files and rows with an id in the one column of ``wanted``."""
         is_large = self.draft.written_rows(table) > LARGE_TABLE_ROWS
-        return self.draft.read(table, only=id_filter(wanted) if is_large else None)
+        return self.draft.read(table, only=IdFilter.of(wanted) if is_large else None)
 
     def keep_latest(self, table: Table, images: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
         """Upsert the images that are newer than their key's stored one, and return them.
@@ -63,17 +79,16 @@ class StreamJob:
         """Start from where the job last stopped; its checkpoint lives in the store's folder.
 
         With an interval such as ``every="5 minutes"`` it keeps running. Otherwise it stops when it has caught up.
-        ``max_files`` limits the size of a micro-batch.
+        A micro-batch holds at most ``max_files`` files of each table, or else ``BATCH_BYTES``.
         """
         inbox = Source(spark, inbox_dir)
-        options = {"recursiveFileLookup": True} | ({"maxFilesPerTrigger": max_files} if max_files else {})
-        streams = (
-            spark.readStream.load(inbox.path(table), "parquet", table.ddl, **options).selectExpr(
-                f"struct(*) AS {table.name}"
-            )
-            for table in self.tables
-        )
-        writer = stacked(*streams).writeStream.foreachBatch(lambda rows, epoch: self.process(rows, epoch, store_dir))
+        streams = in_parallel(spark, *(partial(follow, inbox, table, max_files) for table in self.tables))
+        return self.consume(dict(zip(self.tables, streams, strict=True)), store_dir, every)
+
+    def consume(self, streams: Mapping[Table, DataFrame], store_dir: str, every: str | None = None) -> StreamingQuery:
+        """Like :meth:`start`, given the stream of each table from :func:`follow`."""
+        tagged = (stream.selectExpr(f"struct(*) AS {table.name}") for table, stream in streams.items())
+        writer = stacked(*tagged).writeStream.foreachBatch(lambda rows, epoch: self.process(rows, epoch, store_dir))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{store_dir}/checkpoint")
 
@@ -86,7 +101,23 @@ class StreamJob:
             return
         if batch_id != published + 1:
             raise RuntimeError(f"{store_dir} is at micro-batch {published} but its checkpoint is at {batch_id}")
-        arrived = {table: rows.where(f"{table.name} IS NOT NULL").select(f"{table.name}.*") for table in self.tables}
         with scratch_scope(), state.publishing() as draft:
-            self.apply(MicroBatch(batch_id, arrived, draft))
+            self.apply(MicroBatch(batch_id, self._arrivals(rows), draft))
             draft.notes["last_batch_id"] = batch_id
+
+    def _arrivals(self, rows: DataFrame) -> dict[Table, DataFrame]:
+        """Read a micro-batch once, into a folder per table from which each step takes only the columns it needs.
+
+        The same pass looks for the marks of columns that a file lacks, and refuses the batch if it finds any.
+        """
+        spark, marks, cases = rows.sparkSession, {}, ""
+        for table in self.tables:
+            cases += f"WHEN {table.name} IS NOT NULL THEN '{table.name}' "
+            for name, marked in is_marked(table).items():
+                marks[f"{table.name}.{name}"] = f"count_if({table.name} IS NOT NULL AND {table.name}.{marked})"
+        folder = scratch_folder(spark, "arrivals")
+        found = write_parquet(rows, folder, ["*", f"CASE {cases} END AS origin"], marks, ["origin"])
+        if faults := [f"{column} is missing in a file" for column in marks if found[column]]:
+            raise SchemaMismatch("; ".join(faults))
+        saved = spark.read.schema(f"{rows.schema.toDDL()}, origin string").parquet(folder)
+        return {table: saved.where(f"origin = '{table.name}'").select(f"{table.name}.*") for table in self.tables}

@@ -20,6 +20,7 @@ LINE_AMOUNTS = Table(
     "line_amounts",
     f"line_id bigint, seen_at timestamp_ntz, order_id bigint, {_AMOUNTS}, previous struct<order_id bigint, {_AMOUNTS}>",
     key=("line_id",),
+    ranged_by="line_id",
 )
 # An order has a week while its latest header, the one seen at seen_at, is valid and shipped.
 ORDER_AMOUNTS = Table(
@@ -27,6 +28,7 @@ ORDER_AMOUNTS = Table(
     f"""order_id bigint, seen_at timestamp_ntz, week_start date, {_AMOUNTS},
     previous struct<week_start date, {_AMOUNTS}>""",
     key=("order_id",),
+    ranged_by="order_id",
 )
 WEEKLY_TOTALS = Table("weekly_totals", "week_start date, net_sales decimal(38,6), quantity bigint, orders bigint")
 

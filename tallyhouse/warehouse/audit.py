@@ -1,12 +1,17 @@
 """The record of every load: its batch row, the watermarks it advanced and the issue that failed it.
 
-A running batch is noted in the store's manifest before any work starts, which also keeps a second load out. Its final
-row is published with the tables it wrote, or alone if it failed.
+A running batch is noted in the store's manifest before any work starts, which keeps a second load out for as long as
+the first renews its lease. Its final row is published with the tables it wrote, or alone if it failed.
 """
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime, timedelta
+from threading import Event, Thread
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from tallyhouse.session import in_parallel
@@ -15,8 +20,15 @@ from tallyhouse.sources.schemas import ORDER_DETAILS, ORDER_HEADERS, PRODUCT_COS
 from tallyhouse.sources.store import Draft, State
 from tallyhouse.warehouse.tables import BATCHES, QUALITY_ISSUES, WATERMARKS
 
+logger = logging.getLogger(__name__)
+
 RUNNING, SUCCESS, FAILED = "RUNNING", "SUCCESS", "FAILED"
 
+# A running load rewrites this file so often, and is taken to have died when it has not done so for much longer.
+LEASE_FILE = "load.lease"
+RENEW_EVERY = timedelta(minutes=1)
+ABANDON_AFTER = timedelta(minutes=15)
+
 # The tables whose changes are found by their modified_date.
 WATERMARKED = (ORDER_HEADERS, ORDER_DETAILS, PRODUCT_COSTS)
 
@@ -72,13 +84,14 @@ def next_batch_id(draft: Draft) -> int:
 
 
 def start_batch(state: State, load_time: datetime, full: bool, abandon_after: timedelta) -> tuple[State, Batch]:
-    """Publish that a batch has begun. One that has been running for ``abandon_after`` is taken to have died."""
+    """Publish that a batch has begun. One whose lease is older than ``abandon_after`` is taken to have died."""
     loaded_until = watermark(state)
     if loaded_until is not None and load_time < loaded_until:
         raise ValueError(f"Cannot load as of {load_time}: the warehouse is already loaded as of {loaded_until}")
     running = _running(state)
     if running is not None:
-        if _now() - running.started_at < abandon_after:
+        renewed_at = state.root.touched_at(LEASE_FILE) if state.root.has(LEASE_FILE) else running.started_at
+        if abandon_after and _now() - max(running.started_at, renewed_at) < abandon_after:
             raise LoadInProgress(f"Batch {running.batch_id} has been running since {running.started_at} UTC")
         state = record_failure(state, running, LoadFailed("ABANDONED", "The batch never reported its end"))
     with state.publishing() as draft:
@@ -88,6 +101,27 @@ def start_batch(state: State, load_time: datetime, full: bool, abandon_after: ti
     return draft, batch
 
 
+@contextmanager
+def holding_lease(state: State) -> Iterator[None]:
+    """Show other loads that this one is alive until the block ends, however long that takes."""
+    ended = Event()
+
+    def renew() -> None:
+        while not ended.wait(RENEW_EVERY.total_seconds()):
+            try:
+                state.root.touch(LEASE_FILE)
+            except Py4JJavaError:
+                logger.warning("Could not renew the lease on %s", state.root.path, exc_info=True)
+
+    renewer = Thread(target=renew, daemon=True)
+    renewer.start()
+    try:
+        yield
+    finally:
+        ended.set()
+        renewer.join()
+
+
 def record_success(draft: Draft, batch: Batch, **counts: int) -> Batch:
     """Add the batch's row and the new watermarks to the draft that holds its tables."""
     ended = replace(batch, status=SUCCESS, watermark=batch.load_time, finished_at=_now(), **counts)

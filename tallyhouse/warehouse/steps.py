@@ -1,46 +1,70 @@
 """The steps of a load. Each brings one table of a draft up to date and returns what it measured while writing."""
 
+import time
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.columns import derive
+from tallyhouse.functions.dates import NOW, local_time
 from tallyhouse.operators import quarantine
 from tallyhouse.operators.calendar import missing_days
 from tallyhouse.operators.dimensions import Dimension
 from tallyhouse.operators.facts import merge_actions
-from tallyhouse.operators.joins import BUSY_SPANS, Timeline, lookup
+from tallyhouse.operators.joins import Timeline, lookup
 from tallyhouse.operators.lines import with_amounts
 from tallyhouse.operators.scd import overwrite_changes, version_changes
+from tallyhouse.session import in_parallel
+from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.schemas import Table
-from tallyhouse.sources.store import Draft, State
+from tallyhouse.sources.store import Draft, RowFilter, State
 from tallyhouse.warehouse.tables import (
     DIM_DATE,
     DIM_PROMOTION,
     FACT_SALES,
     QUARANTINE,
+    SOURCE_FILES,
     STAGED_LINES,
     SURROGATE_KEYS,
     VERSIONED_DIMENSIONS,
 )
 
 OFFER_ATTRIBUTES = ("description", "discount_pct", "start_date", "end_date")
+# All that a merge needs to know of a stored fact.
+COMPARED_COLUMNS = ("line_id", "hash_diff", "source_modified", "load_batch_id", *SURROGATE_KEYS)
 
 
-def stage_lines(draft: Draft, lines: DataFrame) -> dict[str, Any]:
+def record_files(draft: Draft, source: Source) -> int:
+    """Note the source's files that no load has read, and return when the first of them landed, or else the present."""
+    now = time.time_ns() // 1000
+    unread = source.files().join(draft.read(SOURCE_FILES), SOURCE_FILES.columns, "left_anti")
+    return draft.add(SOURCE_FILES, unread, first=f"least(min(landed_at), {now})")["first"]
+
+
+def stage_lines(draft: Draft, lines: DataFrame, batch_id: int, extracted_at: datetime) -> dict[str, Any]:
     """Replace the staged lines, counting the ``rejected`` ones and those with ``overlapping`` costs."""
+    stamped = derive(lines, batch_id=f"{batch_id}L", extracted_at=local_time(extracted_at))
     return draft.replace(
-        STAGED_LINES, lines, rejected="count_if(reason != '')", overlapping="count_if(cost_matches > 1)"
+        STAGED_LINES, stamped, rejected="count_if(reason != '')", overlapping="count_if(cost_matches > 1)"
     )
 
 
 def version_dimension(
-    draft: Draft, dimension: Dimension, members: DataFrame, load_time: datetime, batch_id: int
+    draft: Draft,
+    dimension: Dimension,
+    members: DataFrame,
+    load_time: datetime,
+    batch_id: int,
+    only: RowFilter | None = None,
 ) -> dict[str, Any]:
-    """Merge a snapshot into a type-2 dimension, counting new ``versions`` and ``empty`` ones that end as they begin."""
+    """Merge members into a type-2 dimension, counting new ``versions`` and ``empty`` ones that end as they begin.
+
+    ``only`` narrows the stored versions, and must keep those of all the members.
+    """
     table = VERSIONED_DIMENSIONS[dimension]
-    changes = version_changes(draft.read(table), members, dimension, load_time, batch_id)
+    changes = version_changes(draft.read(table, only), members, dimension, load_time, batch_id)
     counts = {"versions": "count_if(is_current)", "empty": "count_if(valid_to <= valid_from)"}
     return draft.add(table, changes, is_new="is_current", **counts)
 
@@ -57,11 +81,13 @@ def extend_calendar(draft: Draft, orders: DataFrame) -> dict[str, Any]:
     return draft.add(DIM_DATE, missing_days(draft.read(DIM_DATE), orders))
 
 
-def update_quarantine(draft: Draft, lines: DataFrame, gone: DataFrame, batch_id: int) -> dict[str, Any]:
-    """Admit or refresh the rejected among the checked lines; release those now valid or ``gone``."""
-    stored = draft.read(QUARANTINE)
+def update_quarantine(
+    draft: Draft, lines: DataFrame, gone: DataFrame, batch_id: int, at: str = NOW, only: RowFilter | None = None
+) -> dict[str, Any]:
+    """Admit or refresh the rejected among the checked lines as of ``at``; release those now valid or ``gone``."""
+    stored = draft.read(QUARANTINE, only)
     released = quarantine.releases(stored, lines, gone)
-    return draft.add(QUARANTINE, quarantine.admissions(stored, lines, batch_id), removed=released)
+    return draft.add(QUARANTINE, quarantine.admissions(stored, lines, batch_id, at), removed=released)
 
 
 def merge_facts(draft: Draft, stored: DataFrame, lines: DataFrame, removed: DataFrame, batch_id: int) -> dict[str, Any]:
@@ -74,7 +100,7 @@ def merge_facts(draft: Draft, stored: DataFrame, lines: DataFrame, removed: Data
     return apply_actions(
         draft,
         FACT_SALES,
-        _with_surrogate_keys(merged, draft, batch_id),
+        _with_surrogate_keys(merged, draft),
         removed,
         unresolved=f"count_if(action IS NOT NULL AND ({lacks_key}))",
     )
@@ -88,12 +114,11 @@ def apply_actions(
     return draft.add(table, merged.where("action != 'NOOP'"), removed, is_new="action = 'INSERT'", **counts, **metrics)
 
 
-def _with_surrogate_keys(facts: DataFrame, state: State, batch_id: int) -> DataFrame:
+def _with_surrogate_keys(facts: DataFrame, state: State) -> DataFrame:
     """Fill the keys that are null from the versions in force on the order date. A touched fact keeps its keys."""
-    for dimension, table in VERSIONED_DIMENSIONS.items():
-        versions, key = state.read(table), (dimension.business_key,)
-        # A batch adds at most one version per member, so a young warehouse cannot have busy members.
-        timeline = Timeline(versions, key) if batch_id <= BUSY_SPANS else Timeline.of(versions, key)
+    stored = VERSIONED_DIMENSIONS.items()
+    prepare = (partial(Timeline.of, state.read(table), [dimension.business_key]) for dimension, table in stored)
+    for dimension, timeline in zip(VERSIONED_DIMENSIONS, in_parallel(state.spark, *prepare), strict=True):
         facts = timeline.attach(facts, "order_date", **{f"found_{dimension.surrogate_key}": dimension.surrogate_key})
     offers = state.read(DIM_PROMOTION).selectExpr("offer_id", "promotion_key AS found_promotion_key")
     facts = lookup(facts, offers, ["offer_id"])

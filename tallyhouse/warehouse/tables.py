@@ -14,9 +14,12 @@ SURROGATE_KEYS = (*(dimension.surrogate_key for dimension in DIMENSIONS), "promo
 
 STAGED_LINES = Table(
     "staged_lines",
-    f"{_LINE}, {_BUSINESS_KEYS}, unit_cost decimal(19,4), reason string, payload string",
+    f"""{_LINE}, {_BUSINESS_KEYS}, unit_cost decimal(19,4), reason string, payload string, batch_id bigint,
+    extracted_at timestamp_ntz""",
     key=("line_id",),
 )
+# The facts that the last load deleted.
+REMOVED_FACTS = Table("removed_facts", "line_id bigint, cause string", key=("line_id",))
 STAGED_MEMBERS = Table(
     "staged_members",
     "entity string, business_key bigint, payload string, hash_diff string",
@@ -50,15 +53,21 @@ FACT_SALES = Table(
     f"{_FACT}, {', '.join(f'{key} bigint' for key in SURROGATE_KEYS)}, order_year int",
     key=("line_id",),
     partition_by=("order_year",),
+    ranged_by="line_id",
 )
 # Facts under the source's own ids, for jobs that run without the dimensions.
 FACT_LINES = Table(
-    "fact_lines", f"{_FACT}, {_BUSINESS_KEYS}, order_year int", key=("line_id",), partition_by=("order_year",)
+    "fact_lines",
+    f"{_FACT}, {_BUSINESS_KEYS}, order_year int",
+    key=("line_id",),
+    partition_by=("order_year",),
+    ranged_by="line_id",
 )
 
 QUARANTINE = Table(
     "quarantine",
-    "line_id bigint, order_id bigint, reason string, payload string, first_batch_id bigint, last_batch_id bigint",
+    """line_id bigint, order_id bigint, reason string, payload string, first_batch_id bigint, last_batch_id bigint,
+    last_rejected_at timestamp_ntz""",
     key=("line_id",),
 )
 
@@ -68,5 +77,6 @@ BATCHES = Table(
     rows_rejected bigint, rows_inserted bigint, rows_updated bigint, rows_deleted bigint, dimension_versions bigint,
     watermark timestamp_ntz, started_at timestamp_ntz, finished_at timestamp_ntz""",
 )
+SOURCE_FILES = Table("source_files", "path string, size bigint, landed_at bigint")
 WATERMARKS = Table("watermarks", "source_table string, watermark timestamp_ntz, batch_id bigint")
 QUALITY_ISSUES = Table("quality_issues", "batch_id bigint, recorded_at timestamp_ntz, error string, message string")

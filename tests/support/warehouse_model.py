@@ -59,7 +59,7 @@ class WarehouseModel:
         self.extracts = Extracts.read(source_dir)
         self.versions = {dimension: {} for dimension in DIMENSIONS}
         self.facts, self.quarantine, self.audit = {}, set(), []
-        self.watermark = None
+        self.watermark, self.staged = None, set()
 
     def load(self, moment: datetime, full: bool = False, fail: bool = False) -> "WarehouseModel":
         full = full or self.watermark is None
@@ -100,8 +100,9 @@ class WarehouseModel:
         staged = [_stage(line, headers, costs) for line in lines.values() if line["order_id"] in orders]
 
         versions = self.merged_versions(moment, batch_id)
-        facts = {key: fact for key, fact in self.facts.items() if key in lines}
-        quarantine, counts = self.quarantine & lines.keys(), Counter(rows_read=len(staged))
+        present = {line["line_id"] for line, _ in staged} if full else lines.keys()
+        facts = {key: fact for key, fact in self.facts.items() if key in present}
+        quarantine, counts = self.quarantine & present, Counter(rows_read=len(staged))
         for line, stamp in staged:
             key = line["line_id"]
             if not _is_valid(line):
@@ -123,6 +124,7 @@ class WarehouseModel:
             history[-1]["batch"] == batch_id for histories in versions.values() for history in histories.values()
         )
         self.versions, self.facts, self.quarantine, self.watermark = versions, facts, quarantine, moment
+        self.staged = {line["line_id"] for line, _ in staged}
         return dict(counts)
 
 

@@ -8,16 +8,16 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.plans.defaults import YEAR_END
-from tallyhouse.plans.loads import scheduled_operations_cycle
+from tallyhouse.plans.loads import scheduled_operations_cycle, semantic_model_refresh
 from tallyhouse.sources.reports import latest_report
 from tallyhouse.sources.store import open_store
-from tallyhouse.warehouse import views
+from tallyhouse.warehouse import audit, views
 from tallyhouse.warehouse.export import RELATIONSHIPS
 from tallyhouse.warehouse.forecasts import registry_folder
-from tallyhouse.warehouse.operations import due_jobs, job_log, run_due_jobs
+from tallyhouse.warehouse.operations import MARK, Schedule, job_log, run_due_jobs
 from tests.support.compare import assert_matches_sql, assert_rows, sql_rows
 from tests.support.extracts import Extracts
-from tests.support.warehouse_model import WarehouseModel
+from tests.support.warehouse_model import WarehouseModel, members
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +62,16 @@ def test_every_exported_fact_matches_one_row_of_each_dimension(sample_dir, run,
     assert joined.fetchall() == [(counts["fact_sales"],) * 2]
 
 
+def test_a_model_refresh_counts_the_rows_of_all_its_tables(spark, sample_dir):
+    weeks = sum(row["is_complete"] for row in sql_rows(sample_dir, "weekly_sales_mart"))
+    expected = {"forecast": 8, "forecast_chart": weeks + 8, "model_evaluation": 5, "backtest": 136, "etl_batch": 1}
+    statements = {"fact_sales": "sales_mart", "dim_date": "dim_date_calendar", "quarantine": "current_quarantine"}
+    for name, statement in (statements | {"dim_promotion": "current_offers"}).items():
+        expected[name] = len(sql_rows(sample_dir, statement))
+    expected |= {f"dim_{name}": len(own) for name, own in members(Extracts.read(sample_dir), YEAR_END).items()}
+    assert_rows(semantic_model_refresh(spark, sample_dir), expected.items())
+
+
 def test_marts_can_be_asked_in_sql(spark, sample_dir, run, tmp_path):
     run("sql", "SELECT * FROM weekly_sales", "--out", str(tmp_path / "weeks"))
     assert_matches_sql(spark.read.parquet(str(tmp_path / "weeks")), sample_dir, "weekly_sales_mart")
@@ -83,6 +93,23 @@ def test_growth_of_the_stored_sales(spark, sample_dir, warehouse_dir):
     assert_matches_sql(labelled, sample_dir, "monthly_sales_growth")
 
 
+@pytest.mark.parametrize("months", [range(1, 13), [1], [1, 3]], ids=str)
+def test_a_calendar_selection_does_not_limit_earlier_values(spark, sample_dir, warehouse_dir, run, tmp_path, months):
+    labels = [f"2024-{month:02d}" for month in months]
+    selected = [row for row in sql_rows(sample_dir, "monthly_sales_growth") if row["year_month"] in labels]
+    totals = ["net_sales", "sales_previous_year", "sales_previous_month"]
+    expected = [[sum(row[name] for row in selected) for name in totals]]
+    run("growth", "--years", "2024", "--months", *map(str, months), "--out", str(tmp_path / "cards"))
+    assert_rows(spark.read.parquet(str(tmp_path / "cards")).select(totals), expected)
+    years = views.growth_report(open_store(spark, warehouse_dir), "year", slicers={"year": [2024], "month": months})
+    assert_rows(years.select(totals), expected)
+
+
+def test_pages_without_any_selected_sale_show_blank_cards(spark, run, tmp_path):
+    run("pages", "--years", "1999", "--categories", "No such category", "--out", str(tmp_path / "pages"))
+    assert_rows(spark.read.parquet(str(tmp_path / "pages")), [("cards", "all", *[None] * 8)])
+
+
 def test_profile_and_check(spark, sample_dir, warehouse_dir, run):
     run("profile", "--source", sample_dir)
     report = latest_report(spark, warehouse_dir, "profile")
@@ -92,17 +119,37 @@ def test_profile_and_check(spark, sample_dir, warehouse_dir, run):
 
 
 def test_jobs_are_due_at_their_hours():
-    monday = datetime(2024, 12, 30)
-    week = [due_jobs(monday + timedelta(minutes=5 * mark)) for mark in range(7 * 288)]
+    monday, week, done = datetime(2024, 12, 30), [], {}
+    for now in (monday + MARK * mark for mark in range(7 * 288)):
+        week.append(Schedule().due_jobs(now, monday, done))
+        done |= dict.fromkeys(week[-1], now)
     counts = {job: sum(job in due for due in week) for job in ("load", "reconcile", "train", "score")}
     assert counts == {"load": 7 * 287, "reconcile": 7, "train": 1, "score": 7}
     assert [week[12 * hour] for hour in (1, 5, 6)] == [["reconcile"], ["load", "train"], ["load", "score"]]
 
 
-def test_a_monday_morning_runs_every_kind_of_job(spark, sample_dir):
-    attempts = scheduled_operations_cycle(spark, sample_dir).selectExpr("hour(due_at)", "job", "attempt", "status")
-    due = [(0, "load"), (1, "reconcile"), (5, "load"), (5, "train"), (6, "load"), (6, "score")]
-    assert_rows(attempts, [(hour, job, 1, "SUCCESS") for hour, job in due])
+def test_blocked_and_missed_jobs_stay_due_until_they_are_done():
+    began, tuesday = datetime(2024, 12, 1), datetime(2024, 12, 31, 3, 35)
+    done = {"reconcile": datetime(2024, 12, 30, 1), "score": datetime(2024, 12, 30, 6)}
+    done["train"] = datetime(2024, 12, 23, 5)
+    assert Schedule().due_jobs(tuesday, began, done) == ["reconcile", "train"]
+    assert Schedule().due_jobs(tuesday + MARK, began, done | {"reconcile": tuesday, "train": tuesday}) == ["load"]
+
+
+def test_a_blocked_reconcile_runs_at_the_next_free_mark(spark, tmp_path):
+    source_dir, folder = Extracts.with_members().write(tmp_path / "source"), str(tmp_path / "warehouse")
+    one = datetime(2024, 1, 2, 1)
+    running = audit.start_batch(open_store(spark, folder), one - MARK, False, audit.ABANDON_AFTER)
+    assert not run_due_jobs(spark, source_dir, folder, one, retry_pause=timedelta(0))
+    audit.record_failure(*running, RuntimeError("Stopped"))
+    assert run_due_jobs(spark, source_dir, folder, one + MARK)
+    assert_rows(job_log(spark, folder).where("status = 'SUCCESS'").select("due_at", "job"), [(one + MARK, "reconcile")])
+
+
+def test_every_mark_of_a_window_runs_and_every_kind_of_job(spark, sample_dir):
+    attempts = scheduled_operations_cycle(spark, sample_dir).selectExpr("minute(due_at)", "job", "attempt", "status")
+    due = [(55, "load"), (0, "reconcile"), (5, "load"), (5, "train"), (10, "load"), (10, "score")]
+    assert_rows(attempts, [(minute, job, 1, "SUCCESS") for minute, job in due])
 
 
 def test_a_failing_job_is_tried_three_times(spark, tmp_path):

@@ -23,6 +23,7 @@ ROW_COUNTS = {
     quality.warehouse_constraint_audit: 22,
     loads.warehouse_profile_report: 4,
     loads.semantic_model_refresh: 13,
+    loads.warehouse_growth_report: 0,
     forecasts.pooled_boosted_forecast: 0,
     forecast_runs.forecast_decision_cards: 0,
     streams.stream_weekly_sales: 0,

@@ -33,6 +33,20 @@ def test_incremental_loads(spark, source_dir):
     assert_rows(loads.warehouse_incremental_load(spark, source_dir), model.facts.values())
 
 
+def test_five_minute_loads_list_what_they_did_to_each_line(spark, source_dir):
+    model, expected = WarehouseModel(source_dir).load(loads.LAST_MORNING[0]), []
+    result = loads.warehouse_five_minute_load(spark, source_dir)
+    for moment in loads.LAST_MORNING[1:]:
+        before, after, batch = model.facts, model.load(moment).facts, model.audit[-1]
+        for key in model.staged | (before.keys() - after.keys()) if batch["status"] == "SUCCESS" else ():
+            old, new = before.get(key), after.get(key)
+            changed = "NOOP" if old == new else "TOUCH" if old and new and old["line"] == new["line"] else "UPDATE"
+            action = changed if old and new else "INSERT" if new else "DELETE" if old else "REJECT"
+            line = {"batch_id": batch["batch_id"], "load_time": moment, "line_id": key, "action": action}
+            expected.append(dict.fromkeys(result.columns) | (new or {}) | line | {"reason": key in model.quarantine})
+    assert_rows(result.withColumn("reason", result.reason.isNotNull()), expected)
+
+
 def test_nightly_reconcile_lists_what_it_healed(spark, source_dir):
     model = WarehouseModel(source_dir).load(MID_YEAR).load(YEAR_END)
     before, after = model.facts, model.load(YEAR_END, full=True).facts

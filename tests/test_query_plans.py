@@ -64,6 +64,20 @@ def test_a_busy_key_is_cut_into_small_slots_and_others_are_left_alone(spark):
     assert found.count() == found.where("span <=> IF(id BETWEEN 0 AND 4999, id, NULL)").count() == 5_010
 
 
+def test_a_burst_of_spans_and_a_far_off_date_leave_every_slot_small(spark):
+    second = "TIMESTAMP_NTZ'2024-01-01 00:00:00' + make_dt_interval(IF({0} < 3000, 0, 900000), 0, 0, {0})".format
+    ends = f"{second('id')} AS valid_from", f"{second('id + 1')} AS valid_to"
+    spans = spark.range(3_001).selectExpr("1L AS member", *ends)
+    sizes = Timeline.of(spans, ["member"]).spans.groupBy("slot").count()
+    assert max(row["count"] for row in sizes.collect()) <= SPANS_PER_SLOT + 3
+
+
+def test_lines_meet_product_versions_and_costs_in_one_shuffle(spark, sample_dir):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(reports.product_performance(spark, sample_dir))
+    assert plan.count("Exchange hashpartitioning(product_id") == 1
+
+
 def test_the_awkward_extracts_take_the_paths_for_busy_keys(spark, awkward_dir):
     source = Source(spark, awkward_dir)
     timelines = (PRODUCT.timeline(source), CUSTOMER.timeline(source), cost_timeline(source.rows(PRODUCT_COSTS)))

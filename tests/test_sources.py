@@ -1,14 +1,22 @@
+import shutil
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyhouse.sources.capture import poll
-from tallyhouse.sources.extracts import SchemaMismatch, Source
+from tallyhouse.sources.extracts import Source
+from tallyhouse.sources.layout import SchemaMismatch
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.schemas import CUSTOMER_ACCOUNTS, ORDER_DETAILS
+from tallyhouse.sources.store import open_store
+from tallyhouse.streaming.lines import line_copy
+from tallyhouse.warehouse.load import load_warehouse
 from tallyhouse.warehouse.snapshot import stage_snapshot
+from tallyhouse.warehouse.tables import FACT_SALES
 from tests.support.compare import assert_rows
 from tests.support.extracts import Extracts
 from tests.support.warehouse_model import as_of
@@ -23,6 +31,46 @@ def test_missing_and_wrongly_typed_columns_are_named(spark, tmp_path):
         Source(spark, source_dir).verify()
 
 
+def lines_in_files(folder, alter_last) -> str:
+    """Extracts whose order lines are three files, the last of which is altered."""
+    extracts = Extracts.with_members()
+    extracts.header(1)
+    for line_id in range(3):
+        extracts.line(line_id)
+    whole, source = Path(extracts.write(folder / "whole")), folder / "source"
+    shutil.copytree(whole, source, ignore=shutil.ignore_patterns("order_details.parquet"))
+    lines = pq.read_table(whole / "order_details.parquet")
+    (source / "order_details.parquet").mkdir()
+    for number, part in enumerate([lines[:1], lines[1:2], alter_last(lines[2:])]):
+        pq.write_table(part, source / "order_details.parquet" / f"{number}.parquet")
+    return str(source)
+
+
+@pytest.mark.parametrize(
+    "alter",
+    [lambda rows: rows.drop_columns("is_deleted"), lambda rows: rows.set_column(1, "order_id", pa.array([1], "int32"))],
+    ids=["missing", "mistyped"],
+)
+def test_a_fault_in_the_last_of_several_files_stops_every_job(spark, tmp_path, alter):
+    source_dir, store_dir = lines_in_files(tmp_path, alter), str(tmp_path / "store")
+    with pytest.raises(SchemaMismatch, match="order_details"):
+        stage_snapshot(Source(spark, source_dir), store_dir)
+    with pytest.raises((SchemaMismatch, StreamingQueryException), match="is missing in a file|differ in the type"):
+        line_copy().start(spark, source_dir, store_dir).awaitTermination()
+    assert open_store(spark, store_dir).version == 0
+    with pytest.raises(SchemaMismatch, match="order_details"):
+        load_warehouse(spark, source_dir, store_dir, datetime(2024, 1, 1))
+    assert not open_store(spark, store_dir).folders(FACT_SALES)
+
+
+def test_a_missing_column_is_told_from_one_that_is_all_null(spark, tmp_path):
+    blank = lines_in_files(tmp_path / "a", lambda rows: rows.set_column(4, "order_qty", pa.array([None], "int32")))
+    Source(spark, blank).verify([ORDER_DETAILS])
+    lacking = lines_in_files(tmp_path / "b", lambda rows: rows.drop_columns(["order_qty", "unit_price", "seen_at"]))
+    with pytest.raises(SchemaMismatch, match=r"order_qty is missing in \S+/2.parquet; .*unit_price .*seen_at"):
+        Source(spark, lacking).verify([ORDER_DETAILS])
+
+
 def test_a_time_with_a_zone_is_refused(spark, sample_dir):
     with pytest.raises(ValueError, match="without a time zone"):
         Source(spark, sample_dir, datetime(2024, 1, 1, tzinfo=UTC)).rows(ORDER_DETAILS)

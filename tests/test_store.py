@@ -1,11 +1,15 @@
 import random
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
 from tallyhouse.operators import joins
+from tallyhouse.operators.id_ranges import IdFilter
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import store as store_module
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.schemas import Table
 from tallyhouse.sources.scratch import scratch_folder, scratch_scope, shared_folder
@@ -62,6 +66,42 @@ def test_only_one_of_two_writers_publishes(latest, rows):
     assert latest().superseded_folders() == []
 
 
+def test_of_simultaneous_creators_of_a_file_exactly_one_succeeds(spark, tmp_path):
+    folder, start = Folder(spark, str(tmp_path)), Barrier(8)
+
+    def create(name: str, writer: int) -> bool:
+        start.wait()
+        try:
+            return bool(folder.create_json(name, writer))
+        except FileExistsError:
+            return False
+
+    for name in map(str, range(20)):
+        outcomes = in_parallel(spark, *(partial(create, name, writer) for writer in range(8)))
+        assert sum(outcomes) == 1 and outcomes[folder.read_json(name)]
+    assert len(list(tmp_path.iterdir())) == 20
+
+
+def test_opening_finds_the_newest_version_without_listing_any(latest, monkeypatch):
+    monkeypatch.delattr(Folder, "_matches")
+    for version in range(1, 19):
+        with latest().publishing() as draft:
+            draft.notes["written"] = version
+        assert latest().version == latest().notes["written"] == version
+
+
+def test_id_filters_keep_exactly_their_ids_in_ranged_and_plain_tables(latest, rows):
+    ranged = Table("ranged", KEYED.ddl, key=("id",), ranged_by="id")
+    ids = [-(2**63), -1, 0, 2**20 - 1, 2**63 - 1, *(2**bit + step for bit in range(20, 62) for step in (0, 1))]
+    with latest().publishing() as draft:
+        for table in (ranged, KEYED):
+            draft.add(table, rows(*((key, 0) for key in ids)))
+            draft.add(table, rows((0, 1)), removed=rows((2**63 - 1, None)))
+    only = IdFilter.of(rows(*((key, None) for key in ids[::2])).select("id"))
+    for table in (ranged, KEYED):
+        assert_rows(latest().read(table, only), [(key, int(key == 0)) for key in ids[::2] if key != 2**63 - 1])
+
+
 def test_writing_no_rows_publishes_nothing(latest, rows):
     with latest().publishing() as draft:
         assert draft.add(KEYED, rows(), total="sum(value)") == {"rows": 0, "removed": 0, "total": None}

@@ -1,5 +1,6 @@
 """Streams that fail, repeat themselves and run through many small batches."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,18 +8,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.cli import main
+from tallyhouse.plans.streams import stream_line_upsert
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.store import MAX_PARTS, open_store
+from tallyhouse.streaming import replay as replay_module
 from tallyhouse.streaming import runner
 from tallyhouse.streaming.facts import MICRO_BATCHES
 from tallyhouse.streaming.forecasts import BASELINE_FORECASTS, baseline_scoring
 from tallyhouse.streaming.jobs import STREAM_JOBS
-from tallyhouse.streaming.lines import current_lines
+from tallyhouse.streaming.lines import current_lines, line_copy
 from tallyhouse.streaming.replay import replay
 from tallyhouse.streaming.runner import StreamJob
 from tallyhouse.streaming.weekly_sales import WEEKLY_TOTALS
 from tallyhouse.warehouse.tables import FACT_LINES, QUARANTINE
 from tests.support.compare import assert_matches_sql, assert_rows, sql_rows
+from tests.support.extracts import Extracts
 
 
 def land_in_files(source_dir: str, table: str, inbox: Path, files: int) -> str:
@@ -58,6 +62,30 @@ def test_a_stream_can_be_started_from_the_command_line(spark, awkward_dir, tmp_p
     assert_matches_sql(current_lines(open_store(spark, store_dir)), awkward_dir, "current_lines")
 
 
+def test_a_folder_is_streamed_in_place_in_bounded_batches(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.delattr(replay_module, "_cut")
+    monkeypatch.setattr(runner, "BATCH_BYTES", 1)
+    inbox, store_dir = land_in_files(awkward_dir, "order_details", tmp_path / "inbox", 3), str(tmp_path / "store")
+    for _ in range(2):
+        assert_matches_sql(stream_line_upsert(spark, inbox, store_dir), awkward_dir, "current_lines")
+        assert open_store(spark, store_dir).version == 3
+
+
+def test_a_small_batch_reads_only_its_own_ranges_of_the_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "LARGE_TABLE_ROWS", 0)
+    extracts, store_dir = Extracts(), tmp_path / "store"
+    for line_id, year in ((1, 2020), (2**40, 2020), (1, 2021)):
+        extracts.line(line_id, datetime(year, 1, 1))
+    lines = pq.read_table(f"{extracts.write(tmp_path / 'source')}/order_details.parquet")
+    (landing := tmp_path / "order_details.parquet").mkdir()
+    for number, part in enumerate((lines[:2], lines[2:])):
+        pq.write_table(part, landing / f"{number}.parquet")
+        line_copy().start(spark, str(tmp_path), str(store_dir)).awaitTermination()
+        # Files made unreadable for the test: a batch that opened them would fail.
+        assert [path.write_bytes(b"?" * 100) for path in store_dir.rglob(f"line_id_range={2**40}/*.parquet")]
+    assert open_store(spark, str(store_dir)).version == 2
+
+
 def test_weekly_totals_hold_through_enough_batches_to_compact_their_state(spark, loadable_dir, tmp_path):
     source = Source(spark, loadable_dir)
     store = replay(source, STREAM_JOBS["weekly-sales"](source), str(tmp_path), deliveries=MAX_PARTS + 2)
