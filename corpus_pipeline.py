@@ -21,7 +21,8 @@ from tallyhouse.llm.toxicity import score_toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the classifier, learned from the folder's labelled documents, does not reject."""
     model = queries.toxicity_model(spark, sf_dir)
-    return score_toxicity(_boxed(docs), model, threshold=queries.TOXICITY_THRESHOLD).where("predicted = 0").select("row.*")
+    scored = score_toxicity(_boxed(docs), model, threshold=queries.TOXICITY_THRESHOLD)
+    return scored.where("predicted = 0").select("row.*")
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no benchmark item."""
     benchmark = queries.table(spark, sf_dir, "benchmark")
-    return find_benchmark_items(_boxed(docs), benchmark, **queries.CONTAINMENT).where("NOT contaminated").select("row.*")
+    searched = find_benchmark_items(_boxed(docs), benchmark, **queries.CONTAINMENT)
+    return searched.where("NOT contaminated").select("row.*")
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
