@@ -1,7 +1,7 @@
 """Operators that turn a raw crawl into training data for language models.
 
 Operators that judge one text at a time keep all input columns and add their own, replacing any of the same name.
-Operators that compare rows read only the columns they are told to and return the id with their result. Ids are integers.
+Operators that compare rows read only the columns they are told to and return the integer id with their result.
 """
 
 import sys

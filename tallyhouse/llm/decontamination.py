@@ -130,7 +130,8 @@ class ContainmentIndex:
         for partition in self._partitions:
             while stride < partition.stride:
                 cells, stride = np.minimum(cells[:, ::2], cells[:, 1::2]), 2 * stride
-            windows, items = partition.colliding(np.minimum(cells[: partition.hashes, :-1], cells[: partition.hashes, 1:]))
+            own = cells[: partition.hashes]
+            windows, items = partition.colliding(np.minimum(own[:, :-1], own[:, 1:]))
             windows, items = np.divmod(np.unique(windows * len(self._ids) + items), len(self._ids))
             first, last = (owners.take(at, mode="clip") for at in (windows * stride, (windows + 2) * stride - 1))
             hit, nth = spread(last - first + 1)

@@ -61,11 +61,11 @@ def embedding_groups(
     """Link vectors of equal label and length whose cosine is at least ``threshold``, and never any below it.
 
     Returns for every row its id, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id that links
-    lead to), ``kept`` (whether that is its own) and ``audited_recall``: the share of their true links that was found for
+    lead to), ``kept`` (whether that is its own) and ``audited_recall``: the share of true links that was found for
     ``audit_size`` points. Below ``min_recall`` the index is built again, wider, and at last ``RecallTooLow`` is raised.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or holds a null or non-finite
-    number. Repeated rows link like any identical vectors. A missing id counts as the largest long. No rows give no rows.
+    number. Repeated rows link like any identical vectors, and a missing id counts as the largest. No rows give no rows.
     """
     vector, label = F.col(vector_col), F.col(label_col) if label_col else F.lit(0)
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -81,7 +81,8 @@ def embedding_groups(
 
     for _ in range(ATTEMPTS):
         found = saved(_search(points, threshold, settings), "vector-links")
-        partners = points.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").fillna(0, "links")
+        totals = found.groupBy("node").agg(F.sum("links").alias("links"))
+        partners = points.join(totals, "node", "left").fillna(0, "links")
         recall = _audited_recall(partners, points, threshold, audit_size)
         if recall >= min_recall:
             break
@@ -199,7 +200,8 @@ def _audited_recall(partners: DataFrame, points: DataFrame, threshold: float, si
 def _brute_force(sample: pa.Table, threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each audited point, the rows in this partition that it truly links with, apart from its own copies."""
     links, cells = np.zeros(len(sample), np.int64), sample["cell"].to_numpy()
-    blocks = (batch.slice(at, AUDIT_ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), AUDIT_ROWS_AT_ONCE))
+    step = AUDIT_ROWS_AT_ONCE
+    blocks = (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step))
     for block in blocks:
         for cell in np.intersect1d(cells, block["cell"].to_numpy()):
             ours, theirs = sample.filter(cells == cell), pa.table(block.filter(block["cell"].to_numpy() == cell))

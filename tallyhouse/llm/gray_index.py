@@ -49,7 +49,8 @@ def close_pairs(
         wanted = (a < len(ours.masks[level])) & (b < len(theirs.masks[level])) & ((a <= b) | (right is not None))
         a, b = a[wanted], b[wanted]
         # A node's mask includes those above it, so these are the differences accumulated from the root.
-        differing = (ours.patterns[level][a] ^ theirs.patterns[level][b]) & ours.masks[level][a] & theirs.masks[level][b]
+        known = ours.masks[level][a] & theirs.masks[level][b]
+        differing = (ours.patterns[level][a] ^ theirs.patterns[level][b]) & known
         near = (np.bitwise_count(differing) <= max_distance) & (differing & np.uint64(equal_bits) == 0)
         a, b = a[near], b[near]
         if level == height:

@@ -56,7 +56,8 @@ class LanguageModel:
     def predictions(self, texts: list[bytes]) -> pa.Array:
         joint = self.log_likelihoods(texts) + np.log(self.priors)
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return pa.StructArray.from_arrays([pa.array(self.languages).take(joint.argmax(axis=1)), posterior], ["lang", "p"])
+        best = pa.array(self.languages).take(joint.argmax(axis=1))
+        return pa.StructArray.from_arrays([best, posterior], ["lang", "p"])
 
 
 def fit_languages(

@@ -28,11 +28,16 @@ FURNITURE_WORDS = frozenset(
     " pagination popup promo related replies reply share sharing side sidebar signup social sponsor sponsored"
     " subscribe toolbar topbar widget".split()
 )
+# Class names that describe a page or a post, such as "has-sidebar", say nothing about what the element is.
+DESCRIPTION = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Elements inside the article are menus or teasers if they have this many links, with this share of their text.
 MENU_LINKS = {"div": 1, "section": 1, "td": 2, "ul": 2, "ol": 2}
 MENU_LINK_SHARE = 0.8
+# Prose is a story, or a part of one, from this length or this share of the core.
+STORY_CHARS = 200
+PART_SHARE = 1 / 3
 
 
 def extract_main_text(pages: DataFrame, *, html_col: str = "html", text_col: str = "text") -> DataFrame:
@@ -59,9 +64,11 @@ class Densities:
         self._hide_furniture()
         self._count()
         self.density = [self._composite(number) for number in range(len(page.elements))]
-        self.density_sum = [0.0] * len(page.elements)
+        self.density_sum, self._prose = [0.0] * len(page.elements), self._loose.copy()
         for number, element in enumerate(page.elements[1:], 1):
             self.density_sum[element.parent] += self.density[number]
+            if element.tag not in CONTAINERS and element.tag not in ("h1", "ol", "table", "ul"):
+                self._prose[element.parent] += self._chars[number] - self._link_chars[number]
         for number, loose in enumerate(self._loose):
             if loose and page.elements[number].tag in CONTAINERS:
                 self.density_sum[number] += self._formula(loose, 1, 0, 0)
@@ -78,33 +85,60 @@ class Densities:
         return "\n".join(filter(None, blocks))
 
     def _regions(self) -> list[int]:
-        """The core, and the best container of each subtree that can be reached through dense elements only."""
+        """The core with its headline, and the further parts of the story that lie behind dense elements only."""
         best = self._best_containers()
-        marked = [best[n] for n, element in enumerate(self._elements) if _is_landmark(element) and self._chars[n]]
-        core = max(marked or [best[0]], key=self.density_sum.__getitem__)
-        path = [core]
-        while path[-1]:
-            path.append(self._elements[path[-1]].parent)
+        core = self._core(best)
+        path = self._path(core)
         top = next((number for number in path if _is_landmark(self._elements[number])), 0)
         threshold = min(self.density[number] for number in path)
+        headline = [number for number in self._headlines() if top <= number < self._elements[core].stop][-1:]
 
-        regions, number = [top if self._elements[top].tag == "article" else core], top
+        regions, number = [top if self._elements[top].tag == "article" else core, *headline], top
         while number < self._elements[top].stop:
             if self.density[number] < threshold or best[number] is None:
                 number = self._elements[number].stop
-            else:
+                continue
+            if self._elements[best[number]].stop > min(headline, default=0) and self._continues(best[number], core):
                 regions.append(best[number])
-                number += 1
-        headlines = [n for n in range(top, self._elements[core].stop) if self._elements[n].tag == "h1" and self._chars[n]]
-        return regions + [number for number in headlines[-1:] if not self._link_chars[number]]
+            number += 1
+        return regions
+
+    def _core(self, best: list[int | None]) -> int:
+        """The container with the highest density sum, inside an article or main element if the page has one.
+
+        A mere wrapper of other containers, such as a list of comments, gives way to the prose under the headline.
+        """
+        marked = [best[n] for n, element in enumerate(self._elements) if _is_landmark(element) and self._chars[n]]
+        core = max(marked or [best[0]], key=self.density_sum.__getitem__)
+        story = max((self._elements[n].parent for n in self._headlines()), key=self._prose.__getitem__, default=core)
+        is_substantial = self._prose[story] >= min(STORY_CHARS, PART_SHARE * self._chars[core])
+        return story if is_substantial and self._prose[story] > self._prose[core] else core
+
+    def _continues(self, number: int, core: int) -> bool:
+        """Whether a container is another part of the core's story: of its class, or a sibling with as weighty prose."""
+        ours, theirs = self._elements[number], self._elements[core]
+        if ours.attributes.get("class") != theirs.attributes.get("class") or ours.tag != theirs.tag or not number:
+            return False
+        weighty = self._prose[number] and self.density_sum[number] >= PART_SHARE * self.density_sum[core]
+        return bool(ours.attributes.get("class") or (weighty and ours.parent == theirs.parent))
+
+    def _headlines(self) -> list[int]:
+        return [n for n, element in enumerate(self._elements) if element.tag == "h1" and self.density[n]]
+
+    def _path(self, number: int) -> list[int]:
+        """An element and its ancestors, up to the body."""
+        path = [number]
+        while path[-1]:
+            path.append(self._elements[path[-1]].parent)
+        return path
 
     def _best_containers(self) -> list[int | None]:
-        """For each element, the container with the highest density sum in its subtree."""
+        """For each element, the first container with the highest density sum in its subtree."""
         best = [n if e.tag in CONTAINERS or _is_landmark(e) else None for n, e in enumerate(self._elements)]
         for number in range(len(best) - 1, 0, -1):
-            ours, theirs = best[number], best[parent := self._elements[number].parent]
-            if ours is not None and (theirs is None or (self.density_sum[ours], theirs) > (self.density_sum[theirs], ours)):
-                best[parent] = ours
+            if best[number] is not None:
+                rivals = {best[number], best[parent := self._elements[number].parent]} - {None}
+                best[parent] = max(rivals, key=lambda rival: (self.density_sum[rival], -rival))
         return best
 
     def _count(self) -> None:
@@ -168,5 +202,5 @@ def _is_suspect(element: Element, in_article: bool) -> bool:
     words = {element.tag}
     if element.attributes:
         names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}"
-        words.update(word.lower() for word in NAME_WORD.findall(names))
+        words.update(word.lower() for word in NAME_WORD.findall(DESCRIPTION.sub("", names)))
     return element.tag == "form" or ("header" in words and not in_article) or not words.isdisjoint(FURNITURE_WORDS)

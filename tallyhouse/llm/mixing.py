@@ -160,7 +160,8 @@ def _earlier_below(points: np.ndarray, limit: np.ndarray, bits: int) -> np.ndarr
 
 
 def _content(id_col: str, source_col: str, text_col: str) -> Column:
-    described = F.struct(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("text"))
+    text = F.xxhash64(text_col).alias("text")
+    described = F.struct(F.col(id_col).alias("id"), F.col(source_col).alias("source"), text)
     return F.unhex(F.md5(F.to_json(described)))
 
 
@@ -195,7 +196,8 @@ def _streams(documents: DataFrame, seed: int) -> DataFrame:
     """
     epochs = F.sequence(F.lit(0), F.expr("int((quota - 1) div source_size)"))
     uses = documents.where("size > 0 AND quota > 0").withColumn("epoch", F.explode(epochs))
-    uses = uses.withColumn("draw", F.xxhash64("content", "epoch", F.lit(seed))).withColumn("pile", F.pmod("draw", "piles"))
+    draw = F.xxhash64("content", "epoch", F.lit(seed))
+    uses = uses.withColumns({"draw": draw, "pile": F.pmod(draw, "piles")})
     pile = ["stream", "epoch", "pile"]
     over_piles = Window.partitionBy("stream").orderBy("epoch", "pile")
     totals = uses.groupBy(*pile).agg(F.sum("size").alias("total"))

@@ -40,7 +40,7 @@ def passes_luhn(match: Column) -> Column:
 
 
 def passes_mod_97(match: Column) -> Column:
-    """Whether an IBAN leaves the remainder 1, with its first four characters moved to the end and A to Z as 10 to 35."""
+    """Whether an IBAN leaves the remainder 1, with its first four characters at the end and A to Z as 10 to 35."""
 
     def append(rest: Column, character: Column) -> Column:
         value = F.conv(character, 36, 10).cast("int")
@@ -219,7 +219,7 @@ def _running_sums(values: Column) -> Column:
 
 
 def _masked(text: Column, spans: Column) -> Column:
-    """With starts and ends sorted apart, text survives exactly between an end and a next start that is not before it."""
+    """With starts and ends sorted apart, text survives between an end and the next start, if that is not before it."""
 
     def pieces(known: Column) -> Column:
         characters, ends = known["characters"], known["ends"]

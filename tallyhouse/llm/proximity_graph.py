@@ -1,6 +1,6 @@
 """A robust-pruned flat graph over one shard of unit vectors, and range search on it (Subramanya et al., 2019).
 
-All vectors of the shard are built and searched together, as matrices. Adjacency rows are padded with the row's own node.
+All vectors of the shard are built and searched together, as matrices. An adjacency row is padded with its own node.
 """
 
 import numpy as np

@@ -121,7 +121,8 @@ def _without_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     twins = pieces.groupBy("anchor", "bytes").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     twins = saved(twins, "repeats-twins")
     copies = pieces.join(twins.where("first != last"), ["anchor", "bytes"])
-    marks = copies.select(*PLACE, (F.col("start") + F.col("size")).alias("end"), (place != F.col("first")).alias("later"))
+    end, later = F.col("start") + F.col("size"), place != F.col("first")
+    marks = copies.select(*PLACE, end.alias("end"), later.alias("later"))
     return twins.select("first.*", "anchor", F.lit(True).alias("recurs"), "bytes"), marks
 
 
@@ -140,7 +141,9 @@ def _without(data: str, runs: str) -> Column:
     return F.expr(f"IF(size({runs}) = 0, {data}, binary(array_join({gaps}, '')))")
 
 
-def _cut_pieces(length: int, reach: int, with_bytes: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_pieces(
+    length: int, reach: int, with_bytes: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Cut texts of at least ``length`` bytes into pieces; an anchor may start at ``reach`` places of a window."""
     for batch in batches:
         parts, cuts = [], []

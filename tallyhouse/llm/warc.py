@@ -5,6 +5,7 @@ crawl costs no more than any other. Tasks stream records to and from files of bo
 """
 
 import io
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, groupby
@@ -54,9 +55,9 @@ def write_archives(
     """Write one record per page into ``*.warc.gz`` files; return each file's ``path``, ``responses`` and ``revisits``.
 
     Of pages whose payloads have the same SHA-1 and at least ``min_payload_bytes``, the one with the smallest id is the
-    response and the others revisit it; ties go to the earlier ``date_col`` (ISO 8601 text). ``folder`` is an absolute
-    path or URI that all executors reach through PyArrow, and must hold no archives yet. A file appears only when it is
-    whole, and a task that is run again writes the same bytes under the same name.
+    response and the others revisit it; ties go to the earlier ``date_col`` (ISO 8601 text). ``folder`` must hold no
+    archives yet, on a file system that all executors reach through PyArrow. A file appears only when it is whole, and a
+    task that is run again writes the same bytes under the same name.
 
     A null payload is empty, a null or empty URL is written as ``about:blank``, and a missing id comes last. Rows equal
     in id, URL, date and payload are one capture and give one record. No rows give no files.
@@ -76,10 +77,11 @@ def write_archives(
 
     headers = saved(captures.where(F.col("size") >= min_payload_bytes).drop("payload"), "warc-headers")
     originals = _originals(headers, "digest", "url")
-    revisits = headers.join(originals, "digest").where("record_id != original.record_id").select("record_id", "original")
+    later = headers.join(originals, "digest").where("record_id != original.record_id")
+    revisits = later.select("record_id", "original")
     records = captures.repartition("record_id").join(revisits, "record_id", "left").sortWithinPartitions("record_id")
-    written = records.mapInArrow(partial(_write_files, folder, file_bytes), "path string, responses long, revisits long")
-    return saved(written, "warc-files")
+    write = partial(_write_files, target.qualified(), file_bytes)
+    return saved(records.mapInArrow(write, "path string, responses long, revisits long"), "warc-files")
 
 
 def read_archives(spark: SparkSession, folder: str, *, payloads: bool = True) -> DataFrame:
@@ -131,7 +133,7 @@ def _originals(headers: DataFrame, digest: str, *fields: str) -> DataFrame:
 
 def _locate(path: str) -> tuple[FileSystem, str]:
     """The file system behind a path as Spark writes it, which unlike a URI escapes nothing."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
 
 
 def _write_files(folder: str, file_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,7 +55,7 @@ def vector_groups(rows: list[tuple], threshold: float = 0.93) -> dict[int, tuple
     linked = (vectors @ vectors.T / np.outer(norms, norms) >= threshold) & (labels[:, None] == labels)
     np.fill_diagonal(linked, False)
     firsts = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return {number: (int(links), firsts[number]) for number, links in zip(ids.tolist(), linked.sum(axis=1), strict=True)}
+    return {number: (int(row.sum()), firsts[number]) for number, row in zip(ids.tolist(), linked, strict=True)}
 
 
 def contained_items(text: str | None, items: dict[int, str], threshold: float = 0.8) -> dict[int, float]:

@@ -31,10 +31,11 @@ def test_odd_rows_on_both_sides(spark):
     question = "which of these five words"
     items = [(1, question), (1, question), (2, question), (None, question), (3, None), (4, ""), (5, "of these")]
     benchmark = spark.createDataFrame(items, ITEMS)
-    rows = [(None, question, "old")] * 2 + [(1, "of these", "old"), (2, "which of", "old"), (3, "these five words", "old")]
+    rows = [(None, text, "old") for text in (question, question, "of these", "which of", "these five words")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, benchmark_matches string").coalesce(1)
     found = find_benchmark_items(docs, benchmark)
-    assert [[match.item_id for match in row.benchmark_matches] for row in found.collect()] == [[None, 1, 2]] * 2 + [[]] * 3
+    matched = [[match.item_id for match in row.benchmark_matches] for row in found.collect()]
+    assert matched == [[None, 1, 2]] * 2 + [[]] * 3
     assert "Exchange" not in plan_of(found) and plan_of(found).count("ArrowEvalPython") == 1
     assert not any(row.contaminated for row in find_benchmark_items(docs, benchmark.limit(0)).collect())
     assert find_benchmark_items(docs.limit(0), benchmark).count() == 0

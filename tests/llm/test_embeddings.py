@@ -28,7 +28,7 @@ def rows():
     vectors = np.vstack([base, at_cosine(rng, base, rng.uniform(0.91, 0.97, 400)), base[:20], crowd])
     labels = [*np.arange(820) % 2, *[0] * 400]
     scaled = vectors * rng.choice([0.5, 1, 4], (len(vectors), 1))
-    return [(int(n), v.tolist(), int(own)) for n, v, own in zip(rng.permutation(len(labels)), scaled, labels, strict=True)]
+    return list(zip(rng.permutation(len(labels)).tolist(), scaled.tolist(), map(int, labels), strict=True))
 
 
 def test_search_from_the_medoid_finds_planted_neighbours_on_a_sparse_graph():
@@ -50,13 +50,15 @@ def test_the_audit_widens_a_poor_index_and_no_link_is_invented(spark, rows):
     poor = GraphSettings(shard_size=64, overlap=1, degree=6, beam=4)
     groups = by_id(embedding_groups(spark.createDataFrame(rows, SCHEMA), label_col="label", settings=poor), "vec_id")
     expected = plain.vector_groups(rows)
-    assert all(row.n_links <= expected[n][0] and expected[row.component_id][1] == expected[n][1] for n, row in groups.items())
+    assert all(row.n_links <= expected[number][0] for number, row in groups.items())
+    assert all(expected[row.component_id][1] == expected[number][1] for number, row in groups.items())
     assert np.mean([groups[n].n_links / links for n, (links, _) in expected.items() if links]) >= 0.9
     assert groups[0].audited_recall >= 0.9
 
 
 def test_large_cells_are_clustered_level_by_level(spark, rows):
-    points = spark.createDataFrame([(n, vector, 0) for n, vector, _ in rows[:800]], "node long, vector array<double>, cell long")
+    one_cell = [(number, vector, 0) for number, vector, _ in rows[:800]]
+    points = spark.createDataFrame(one_cell, "node long, vector array<double>, cell long")
     shards = overlapping_shards(points, shard_size=50, overlap=2, max_clusters=8).collect()
     assert set(Counter(row.node for row in shards).values()) == {2} and len(shards) == 1600
     assert max(row.members for row in shards) < 150

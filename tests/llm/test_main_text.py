@@ -10,7 +10,7 @@ TWO = "Crews had worked through the winter to replace the gates, which a storm t
 CHATTER = "I have lived here for forty years and never once seen anybody take such care over a pair of gates."
 STORY = f"<h1>Harbour open</h1><p>{ONE}</p><p>Yes.</p><p>{TWO}</p>"
 EXPECTED = f"Harbour open\n{ONE}\nYes.\n{TWO}"
-LINKS = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World", "Sport", "Weather")) + "</ul>"
+LINKS = "<ul>" + "".join(f"<li><a href=/{name}>{name}</a>" for name in ("Home", "World", "Sport", "Weather")) + "</ul>"
 
 LAYOUTS = {
     "semantic": f"""<!DOCTYPE html><html><head><title>Site</title><style>p{{}}</style><script>a="</p>"</script></head>
@@ -24,6 +24,8 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td colspan=2><a href=/>Top</a></table>",
     "long comments": f'<main><article>{STORY}</article><section id="comments">{f"<p>{CHATTER}" * 30}</section></main>',
     "unnamed comments": f"<article>{STORY}</article><div>{f'<div><p>{CHATTER}</p></div>' * 30}</div>",
+    "no names at all": f"""<div>{CHATTER}</div><div>{LINKS}</div><div>{STORY}</div><div>Buy gates today.</div>
+        <div>{f"<div><b>A reader</b><p>{CHATTER}</p></div>" * 30}</div><div><p>All rights reserved.</p></div>""",
     "form around all": f"<form><div>{LINKS}</div><div>{STORY}<button>Send</button></div></form>",
     "headline apart": f"<div>{LINKS}</div><div><h1>Harbour open</h1><div><p>{ONE}<p>Yes.<p>{TWO}</div></div>",
     "sections": f"""<article><header><h1>Harbour open</h1></header><section><p>{ONE}</p></section>{LINKS}
@@ -45,7 +47,8 @@ def test_the_story_and_nothing_else(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    html = "<article><p><b>Fish &amp;\n\t chips<br><p> caf&eacute; <a href=x>cr&#232;</a>me&nbsp;&#x1F600; 1 < 2 </article>"
+    html = "<article><p><b>Fish &amp;\n\t chips<br>"
+    html += "<p> caf&eacute; <a href=x>cr&#232;</a>me&nbsp;&#x1F600; 1 < 2 </article>"
     assert main_text(html) == "Fish & chips\ncafé crème 😀 1 < 2"
 
 

@@ -22,7 +22,7 @@ def found_in(spark, texts):
 def test_required_spans_equal_a_plain_search(spark):
     rng = random.Random(0)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randint(1, 25))) for _ in range(1500)]
-    texts += [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "0000000000000000000000255.0.0.0", "1.2.3.4" * 3]
+    texts += [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "0" * 22 + "255.0.0.0", "1.2.3.4" * 3]
     for text, spans in zip(texts, found_in(spark, texts), strict=True):
         assert [(s.kind, s.start, s.end) for s in spans if not s.optional] == plain.personal_spans(text), text
 
@@ -65,7 +65,8 @@ def test_redaction_merges_overlaps_and_keeps_everything_else(spark):
         "😀 jo@example.com, 10.0.0.1": "😀 [EMAIL], [IP]",
         "jo@10.0.0.1.example.org!": "[EMAIL]!",
     }
-    docs = spark.createDataFrame([(None, text, text) for text in [*expected] * 2], "doc_id long, text string, pii string")
+    rows = [(None, text, text) for text in expected] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, pii string")
     assert [row.text == expected[row.pii] for row in redact_personal_data(docs).collect()] == [True] * 10
     assert find_personal_data(docs).columns == docs.columns
     assert find_personal_data(docs.limit(0)).count() == 0

@@ -41,7 +41,7 @@ def test_kept_bytes_equal_brute_force(spark, length, keep_first, group_bytes):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "a repeated row"), (1, "a repeated row"), (None, "says: a repeated row"), (2, None), (3, "one çut éone çut è")]
+    rows = [(1, "a repeated row")] * 2 + [(None, "says: a repeated row"), (2, None), (3, "one çut éone çut è")]
     docs = spark.createDataFrame([(*row, 0, 0) for row in rows], "doc_id long, text string, bytes int, kept int")
     found = sorted((row.doc_id or 9, row.n_bytes, row.text) for row in remove_repeats(docs, length=8).collect())
     assert found == [(1, 14, "a repeated row")] * 2 + [(2, 0, ""), (3, 22, "one çut é�"), (9, 20, "says: ")]

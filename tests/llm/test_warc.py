@@ -46,7 +46,8 @@ def test_small_payloads_stay_responses_until_archives_are_rewritten(spark, tmp_p
     deduplicate_archives(spark, str(tmp_path / "raw pages"), str(tmp_path / "lean"))
     before, after = stored(spark, tmp_path / "raw pages"), stored(spark, tmp_path / "lean")
     assert [sum(row.record_type == "revisit" for row in rows.values()) for rows in (before, after)] == [0, 31]
-    assert {n: (row.url, row.payload) for n, row in after.items()} == {n: (row.url, row.payload) for n, row in before.items()}
+    assert after.keys() == before.keys()
+    assert all((row.url, row.payload) == (before[n].url, before[n].payload) for n, row in after.items())
 
 
 def test_no_pages(spark, tmp_path):
