@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import whole_groups
 from tallyhouse.llm.frames import saved_with
+from tallyhouse.operators.joins import lookup
 
 LINKS_PER_BLOCK = 500_000
 
@@ -23,8 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     while True:
         grandparents = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
-        # The ``| 0`` gives this side a shuffle of its own; Spark splits a hot key only in a join of two plain shuffles.
-        jumped = links.join(grandparents.withColumn("parent", F.expr("parent | 0")), "parent", "left").selectExpr(
+        jumped = lookup(links, grandparents, ["parent"]).selectExpr(
             "node", "coalesce(grandparent, parent) AS parent", "grandparent IS NOT NULL AS moved"
         )
         grouped = jumped.repartition("node").sortWithinPartitions("node")

@@ -4,8 +4,9 @@ Identical vectors become one point. Graphs are built on overlapping cluster shar
 united, and every shard is searched along the united edges that stay inside it. What a search finds is verified in
 double precision, and a sample of points is compared with brute force to audit what it missed.
 
-A shard that clustering cannot make small, such as a crowd of near copies, is dealt into parts of bounded size, and each
-part's graph is searched with every other part. Searches pass on counts and one link per point, never all pairs.
+A shard that clustering cannot make small is dealt into parts of bounded size, and each part's graph is searched with
+the other parts. A tight crowd of near copies is counted instead: the triangle inequality proves its links, so its cost
+is linear. Searches pass on counts and one link per point, never all pairs.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,10 +23,9 @@ from tallyhouse.llm.batches import nested
 from tallyhouse.llm.components import connected_components, join_roots
 from tallyhouse.llm.frames import id_or_last, saved
 from tallyhouse.llm.proximity_graph import adjacency, dot_pairs, medoid, pruned_edges, range_search
-from tallyhouse.llm.vector_shards import directions, matrix, overlapping_shards
+from tallyhouse.llm.vector_shards import SINGLE_PRECISION, bounded_parts, directions, matrix, overlapping_shards
+from tallyhouse.operators.joins import lookup
 
-# Searches compare in single precision, and so look a little beyond the threshold.
-SEARCH_SLACK = 1e-4
 ATTEMPTS = 3
 AUDIT_ROWS_AT_ONCE = 2048
 
@@ -106,30 +106,28 @@ def _with_components(points: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component_id``, the smallest row id among all points that links lead to."""
     labelled = points.join(connected_components(links), "node", "left")
     labelled = saved(labelled.withColumn("component", F.coalesce("component", "node")), "vector-components")
-    firsts = saved(labelled.groupBy("component").agg(F.min("first_id").alias("component_id")), "vector-firsts")
-    return labelled.join(firsts, "component")
+    return lookup(labelled, labelled.groupBy("component").agg(F.min("first_id").alias("component_id")), ["component"])
 
 
 def _search(points: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
     """Per search and linked point: ``node``, the number of rows it ``links`` with there, and its smallest relative."""
-    shards = overlapping_shards(points, settings.shard_size, settings.overlap)
-    shards = shards.withColumn("parts", F.ceil(F.col("members") / (2 * settings.shard_size)))
-    places = shards.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("shard", "parts"))).alias("places"))
-    placed = saved(points.join(places, "node").select("node", "vector", "copies", "places"), "vector-places")
+    shards = overlapping_shards(points, settings.shard_size, settings.overlap, threshold)
+    places = bounded_parts(shards, threshold, 2 * settings.shard_size)
+    placed = saved(points.select("node", "vector", "copies").join(places, "node"), "vector-places")
 
-    def in_parts(frame: DataFrame) -> DataFrame:
-        spread_out = frame.select("*", F.col("places.shard").alias("shards"), F.inline("places")).drop("places")
-        return spread_out.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-
-    graphs = in_parts(placed).select("shard", "part", "node", "vector").groupBy("shard", "part")
+    graphs = placed.select("node", "vector", F.inline("places")).where("indexed").groupBy("shard", "part")
     edges = graphs.applyInArrow(lambda part: _build_part(part, settings.degree), "node long, neighbours array<long>")
-    united = edges.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-    members = in_parts(placed.join(united, "node").withColumn("neighbours", F.sort_array("neighbours")))
-    meetings = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    neighbours = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
+    united = placed.join(edges.groupBy("node").agg(neighbours.alias("neighbours")), "node", "left")
+    members = united.select("*", F.col("places.shard").alias("shards"), F.inline("places")).drop("places")
+    meetings = members.where("meets > 0").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
     meetings = meetings.withColumns({"host": F.least("part", "other"), "guest": F.greatest("part", "other")})
-    return meetings.groupBy("shard", "host", "guest").applyInArrow(
+    searched = meetings.groupBy("shard", "host", "guest").applyInArrow(
         lambda meeting: _search_part(meeting, threshold, settings.beam), "node long, links long, parent long"
     )
+    crowded = placed.where("crowd IS NOT NULL").select("node", "copies", "crowd")
+    crowds = crowded.groupBy("crowd").agg(F.sum("copies").alias("total"), F.min("node").alias("parent"))
+    return searched.union(lookup(crowded, crowds, ["crowd"]).selectExpr("node", "total - copies", "parent"))
 
 
 def _build_part(part: pa.Table, degree: int) -> pa.Table:
@@ -143,8 +141,8 @@ def _search_part(meeting: pa.Table, threshold: float, beam: int) -> pa.Table:
     """Search the graph of the host part with the guest part's points, or with its own if they are the same part."""
     meeting = meeting.sort_by([("part", "ascending"), ("node", "ascending")])
     nodes, copies, exact = meeting["node"].to_numpy(), meeting["copies"].to_numpy(), matrix(meeting["vector"])
-    a, b = _found_pairs(meeting, directions(exact), threshold - SEARCH_SLACK, beam)
-    first_meeting = ~_share_earlier_shard(meeting, a, b)
+    a, b = _found_pairs(meeting, directions(exact), threshold - SINGLE_PRECISION, beam)
+    first_meeting = ~_counted_elsewhere(meeting, a, b)
     a, b = a[first_meeting], b[first_meeting]
     norms = np.linalg.norm(exact, axis=1)
     verified = dot_pairs(exact, a, exact, b) / (norms[a] * norms[b]) >= threshold
@@ -175,15 +173,16 @@ def _found_pairs(meeting: pa.Table, vectors: np.ndarray, least: float, beam: int
     return found, hosts + guests
 
 
-def _share_earlier_shard(meeting: pa.Table, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """A pair that meets in several shards is counted in the one with the smallest number."""
+def _counted_elsewhere(meeting: pa.Table, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A pair is counted with its crowd, or else in the shard with the smallest number that holds both."""
     lists = meeting["shards"].combine_chunks()
     owners, shards = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
     met = np.zeros((len(meeting), len(meeting)), bool)
     for earlier in np.unique(shards[shards < meeting["shard"][0].as_py()]):
         members = owners[shards == earlier]
         met[np.ix_(members, members)] = True
-    return met[a, b]
+    same_crowd = pc.equal(meeting["crowd"].take(a), meeting["crowd"].take(b))
+    return met[a, b] | same_crowd.fill_null(False).to_numpy()
 
 
 def _audited_recall(partners: DataFrame, points: DataFrame, threshold: float, size: int) -> float:

@@ -23,6 +23,7 @@ from tallyhouse.llm.batches import run_starts, slices, spread, utf8, whole_group
 from tallyhouse.llm.frames import id_or_last, saved, saved_with
 from tallyhouse.llm.suffix_order import longest_previous_factors
 from tallyhouse.llm.words import SpanHashes
+from tallyhouse.operators.joins import lookup
 
 # A document is its id and a digest of its text, which tells apart different texts under one id.
 DOCUMENT = ["doc", "digest"]
@@ -110,9 +111,8 @@ def _with_company(pieces: DataFrame, group_bytes: int) -> DataFrame:
     groups = pieces.groupBy("anchor").agg(
         F.sum(1 + F.col("recurs").cast("int")).alias("occurrences"), F.sum("size").alias("total")
     )
-    # The ``| 0`` gives this side a shuffle of its own; Spark splits a hot key only in a join of two plain shuffles.
-    shared = groups.where("occurrences > 1").selectExpr("anchor | 0 AS anchor", f"total > {group_bytes} AS crowded")
-    return pieces.join(shared, "anchor")
+    shared = groups.where("occurrences > 1").selectExpr("anchor", f"total > {group_bytes} AS crowded")
+    return lookup(pieces, shared, ["anchor"], "inner")
 
 
 def _without_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:

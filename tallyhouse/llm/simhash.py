@@ -48,8 +48,8 @@ def simhash_groups(
     """For every row its id, ``fingerprint`` (16 hex digits), ``component_id`` and ``text_hash`` (Spark's xxhash64).
 
     Fingerprints link at up to ``max_distance`` differing bits, and ``component_id`` is the smallest id that links lead
-    to. Null and empty texts have the fingerprint 0 and link like any other. Repeated rows get the same result, and rows
-    that share an id share a component. A missing id counts as the largest long. No rows give no rows.
+    to. Null and empty texts have the fingerprint 0 and link like any other. Repeated rows get the same result. A
+    missing id counts as the largest long, and groups with the same smallest id are one. No rows give no rows.
     """
     if not 0 <= max_distance < 32:
         raise ValueError("max_distance must be from 0 to 31")

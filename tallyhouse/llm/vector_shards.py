@@ -7,12 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import saved, saved_with
+from tallyhouse.llm.frames import saved
 
 MAX_CLUSTERS = 512
 SAMPLE_PER_CLUSTER = 32
 ROWS_PER_GROUP = 8192
 LLOYD_STEPS = 8
+# More than a cosine in single precision can be off by.
+SINGLE_PRECISION = 1e-4
 
 
 def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -26,40 +28,64 @@ def directions(rows: np.ndarray) -> np.ndarray:
 
 
 def overlapping_shards(
-    points: DataFrame, shard_size: int, overlap: int, max_clusters: int = MAX_CLUSTERS
+    points: DataFrame, shard_size: int, overlap: int, threshold: float, max_clusters: int = MAX_CLUSTERS
 ) -> DataFrame:
-    """``node``, ``shard`` and ``members`` (the shard's size) for up to ``overlap`` shards of every point.
+    """``node``, ``shard`` and ``fit`` (the cosine with its centroid, if any) for up to ``overlap`` shards per point.
 
     ``points`` has node, vector and ``cell``; shards never span cells. A cell of more than ``shard_size`` points is
     clustered by k-means on a sample of about ``SAMPLE_PER_CLUSTER`` points per cluster. One that needs more than
-    ``max_clusters`` is clustered level by level, and a point keeps only its best clusters after each.
+    ``max_clusters`` is clustered level by level, and a point keeps only its best clusters after each. Points with a
+    cosine of ``threshold`` never seed two clusters, so a crowd of near copies stays together however large it is.
     """
-    placed = points.select("node", "vector", F.col("cell").alias("shard"), F.lit(1.0).alias("fit"))
-    sizes, largest = _sizes(placed)
+    placed = points.select("node", "vector", F.col("cell").cast("long").alias("shard"), F.lit(-1.0).alias("fit"))
+    largest = placed.groupBy("shard").count().agg(F.max("count")).first()[0] or 0
     levels = math.ceil(math.log(overlap * largest / shard_size, max_clusters)) if largest > shard_size else 0
     for level in range(levels):
         wanted = F.ceil(F.col("members") * (1 if level else overlap) / shard_size)
-        large = sizes.where(F.col("members") > shard_size).withColumn("clusters", F.least(wanted, F.lit(max_clusters)))
-        placed = placed.join(large, "shard", "left_anti").unionByName(_split(placed, large, overlap))
+        sizes = placed.groupBy("shard").agg(F.count("*").alias("members")).where(F.col("members") > shard_size)
+        large = saved(sizes.withColumn("clusters", F.least(wanted, F.lit(max_clusters))), "vector-sizes")
+        placed = placed.join(large, "shard", "left_anti").unionByName(_split(placed, large, overlap, threshold))
         if level:
             place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("fit"), "shard"))
             placed = placed.withColumn("place", place).where(F.col("place") <= overlap).drop("place")
         placed = saved(placed if level + 1 < levels else placed.drop("vector"), "vector-shards")
-        sizes, _ = _sizes(placed)
-    return placed.select("node", "shard").join(sizes, "shard")
+    return placed.select("node", "shard", "fit")
 
 
-def _sizes(placed: DataFrame) -> tuple[DataFrame, int]:
-    sizes, seen = saved_with(placed.groupBy("shard").agg(F.count("*").alias("members")), "sizes", most="max(members)")
-    return sizes, seen["most"] or 0
+def bounded_parts(shards: DataFrame, threshold: float, part_size: int) -> DataFrame:
+    """Deal shards into parts of about ``part_size``. Returns per ``node`` its ``crowd`` and its ``places``.
 
+    Points within half the threshold's angle of one centroid are all within the threshold of each other. They form a
+    crowd, which needs no search among itself. A shard's largest crowd gets the last parts, and all others the first,
+    which are ``indexed``. A place is a shard, a part, and how many of the shard's first parts that part ``meets``.
+    """
+    is_central = F.col("fit") >= math.sqrt((1 + threshold) / 2) + SINGLE_PRECISION
+    crowd = F.min(F.when(is_central, F.col("shard"))).over(Window.partitionBy("node"))
+    members = saved(shards.select("node", "shard", crowd.alias("crowd")), "vector-members")
+    largest = F.max(F.when(F.col("crowd").isNotNull(), F.struct("count", "crowd")))
+    sizes = members.groupBy("shard", "crowd").count().groupBy("shard")
+    layout = sizes.agg(
+        largest["crowd"].alias("largest"),
+        F.ceil((F.sum("count") - F.coalesce(largest["count"], F.lit(0))) / part_size).alias("indexed_parts"),
+        F.coalesce(F.ceil(largest["count"] / part_size), F.lit(0)).alias("crowd_parts"),
+    )
+    place = F.expr(
+        """IF(crowd = largest,
+            struct(shard, indexed_parts + pmod(node, crowd_parts) AS part, false AS indexed, indexed_parts AS meets),
+            struct(shard, pmod(node, indexed_parts) AS part, true AS indexed, indexed_parts + crowd_parts AS meets))"""
+    )
+    dealt = members.join(saved(layout, "vector-layout"), "shard").groupBy("node", "crowd")
+    return dealt.agg(F.sort_array(F.collect_list(place)).alias("places"))
 
-def _split(placed: DataFrame, large: DataFrame, overlap: int) -> DataFrame:
+
+def _split(placed: DataFrame, large: DataFrame, overlap: int, threshold: float) -> DataFrame:
     """Cluster the large shards. Their points are assigned in salted groups, each with its own copy of the centroids."""
     large = large.withColumn("salts", F.ceil(F.col("members") / ROWS_PER_GROUP))
     rows = placed.join(large, "shard").withColumn("draw", F.xxhash64("node", "shard"))
     sample = rows.where(F.pmod("draw", "members") < F.col("clusters") * SAMPLE_PER_CLUSTER)
-    centroids = sample.groupBy("shard").applyInArrow(_centroids, "parent long, salts long, centroids array<float>")
+    centroids = sample.groupBy("shard").applyInArrow(
+        lambda own: _centroids(own, threshold), "parent long, salts long, centroids array<float>"
+    )
     copies = centroids.select("parent", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("copy"), "centroids")
     salted = rows.select("shard", F.pmod("draw", "salts").alias("salt"), "node", "vector").groupBy("shard", "salt")
     vector_type = placed.schema["vector"].dataType.simpleString()
@@ -70,11 +96,11 @@ def _split(placed: DataFrame, large: DataFrame, overlap: int) -> DataFrame:
     return assigned.select("node", "vector", F.xxhash64("shard", "cluster").alias("shard"), "fit")
 
 
-def _centroids(sample: pa.Table) -> pa.Table:
+def _centroids(sample: pa.Table, threshold: float) -> pa.Table:
     """Spherical k-means from far-apart seeds, which spends one centroid on a crowd of near copies instead of many."""
     vectors = directions(matrix(sample.sort_by("draw")["vector"]))
     seeds, closeness = [0], vectors @ vectors[0]
-    while len(seeds) < min(sample["clusters"][0].as_py(), len(vectors)):
+    while len(seeds) < min(sample["clusters"][0].as_py(), len(vectors)) and closeness.min() < threshold:
         seeds.append(closeness.argmin())
         closeness = np.maximum(closeness, vectors @ vectors[seeds[-1]])
     centroids = vectors[seeds]

@@ -5,7 +5,7 @@ import pytest
 
 from tallyhouse.llm.embeddings import GraphSettings, embedding_groups
 from tallyhouse.llm.proximity_graph import adjacency, medoid, pruned_edges, range_search
-from tallyhouse.llm.vector_shards import directions, overlapping_shards
+from tallyhouse.llm.vector_shards import bounded_parts, directions, overlapping_shards
 from tests.llm import plain
 from tests.llm.samples import by_id
 
@@ -59,9 +59,24 @@ def test_the_audit_widens_a_poor_index_and_no_link_is_invented(spark, rows):
 def test_large_cells_are_clustered_level_by_level(spark, rows):
     one_cell = [(number, vector, 0) for number, vector, _ in rows[:800]]
     points = spark.createDataFrame(one_cell, "node long, vector array<double>, cell long")
-    shards = overlapping_shards(points, shard_size=50, overlap=2, max_clusters=8).collect()
+    shards = overlapping_shards(points, shard_size=50, overlap=2, threshold=0.93, max_clusters=8).collect()
     assert set(Counter(row.node for row in shards).values()) == {2} and len(shards) == 1600
-    assert max(row.members for row in shards) < 150
+    assert max(Counter(row.shard for row in shards).values()) < 150
+
+
+def test_a_tight_crowd_is_counted_exactly_and_meets_only_the_other_points(spark):
+    rng = np.random.default_rng(2)
+    others = directions(rng.normal(size=(100, 32)))
+    crowd = at_cosine(rng, others[[0] * 1500], np.append(np.full(1497, 0.999), [0.93] * 3))
+    rows = [(number, vector, 0) for number, vector in enumerate(np.vstack([others, crowd]).tolist())]
+    table = spark.createDataFrame(rows, SCHEMA)
+    groups = embedding_groups(table, settings=GraphSettings(shard_size=100)).collect()
+    assert {row.vec_id: (row.n_links, row.component_id) for row in groups} == plain.vector_groups(rows)
+
+    shards = overlapping_shards(table.toDF("node", "vector", "cell"), shard_size=100, overlap=3, threshold=0.93)
+    places = [place for row in bounded_parts(shards, 0.93, 200).collect() for place in row.places]
+    assert max(Counter(place[:2] for place in places).values()) < 250
+    assert sum(place.meets for place in places) < 1.1 * len(places)
 
 
 def test_odd_rows(spark):
