@@ -43,7 +43,10 @@ def test_sources_meet_their_targets_in_full_blocks(spark, rows):
     for row in usage:
         taken[row.source] += row.taken
     assert all(taken[source] == round(target) for source, target in targets.items())
-    assert (targets["tiny"], targets["unwanted"]) == (4, 0) and targets["books"] == pytest.approx(2 * targets[None])
+    assert (targets["tiny"], targets["unwanted"]) == (4, 0)
+    level = max(targets[source] / weight for source, weight in WEIGHTS.items())
+    for row in usage:
+        assert row.target == pytest.approx(min(WEIGHTS.get(row.source, 0) * level, 2 * row.source_size))
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in usage))
 
     blocks = defaultdict(list)
