@@ -36,16 +36,18 @@ class _Split(NamedTuple):
 class _Rows:
     """The training rows of a stack, ranked by each feature from the highest value down.
 
-    A cut after a rank lies halfway to the next value, so that a prediction that is fed back need not be exact.
+    A cut after a rank lies halfway to the next value, so that a prediction that is fed back need not be exact. Ranks
+    are stored by their place in a block first, so that each step of a running total adds two contiguous slabs.
     """
 
     def __init__(self, tables: Sequence[np.ndarray]):
         self._x = _side_by_side(tables, -np.inf)
         self._series = np.arange(len(tables))
         order = np.argsort(-self._x, axis=0, kind="stable")
-        self._cells = order * len(tables) + self._series
-        ranked = np.take_along_axis(self._x, order, axis=0)
-        following = np.append(ranked[1:], ranked[-1:], axis=0)
+        ranks = np.arange(len(order)).reshape(-1, BLOCK).T.ravel()
+        self._cells = order[ranks] * len(tables) + self._series
+        values = np.take_along_axis(self._x, order, axis=0)
+        ranked, following = values[ranks], values.take(ranks + 1, axis=0, mode="clip")
         self._thresholds = (ranked + following) / 2
         self._can_cut = ((ranked > following) & np.isfinite(following)).astype(np.float32)
 
@@ -155,8 +157,8 @@ def _side_by_side(tables: Sequence[np.ndarray], padding: float | bool) -> np.nda
 
 def _running(values: np.ndarray) -> np.ndarray:
     """Turn values by rank into their running totals, in place."""
-    blocks = values.reshape(len(values) // BLOCK, BLOCK, -1)
-    for row in range(1, BLOCK):
-        blocks[:, row] += blocks[:, row - 1]
-    blocks[1:] += blocks[:-1, -1:].cumsum(axis=0)
+    places = values.reshape(BLOCK, len(values) // BLOCK, -1)
+    for place in range(1, BLOCK):
+        places[place] += places[place - 1]
+    places[:, 1:] += places[-1, :-1].cumsum(axis=0)
     return values

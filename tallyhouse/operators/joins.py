@@ -56,10 +56,10 @@ class Timeline:
     def of(cls, spans: DataFrame, key: Sequence[str]) -> "Timeline":
         """Count the spans per key, which runs a job, and cut the busy keys into slots."""
         busy = summarize(spans, key, spans="count(1)").where(f"spans > {BUSY_SPANS}")
-        most = summarize(busy, most="max(spans)").first().most
-        if most is None:
+        busiest = busy.orderBy(F.desc("spans")).first()
+        if busiest is None:
             return cls(spans, tuple(key))
-        slots = min(most // SPANS_PER_SLOT, MAX_SLOTS)
+        slots = min(busiest.spans // SPANS_PER_SLOT, MAX_SLOTS)
         own = lookup(spans, busy, key, "inner")
         ends = own.selectExpr(*key, "spans", "explode(array(valid_from, valid_to)) AS end").distinct()
         shares = ", ".join(f"{step / slots}d" for step in range(1, slots))
