@@ -42,7 +42,7 @@ def find_benchmark_items(
 
     Containment is the share of an item's distinct shingles that occur anywhere in the whole text; a match has at least
     ``threshold``. Words are lower-cased runs of letters and digits, so punctuation and spacing do not hide an item. The
-    benchmark is indexed in blocks of about ``block_bytes``, and each block costs one pass over the documents.
+    benchmark is indexed in blocks of about ``block_bytes``, and each further block rewrites and rereads the documents.
 
     Texts and items that are null or shorter than a shingle match nothing. A repeated item is reported once, and equal
     texts under several ids (null included) under each. Every document row is returned, repeated ones alike, and input
