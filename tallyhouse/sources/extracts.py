@@ -67,18 +67,18 @@ class Source:
         listed = self.spark.read.load([self.path(t) for t in ORDER_SYSTEM], "binaryFile", recursiveFileLookup=True)
         return listed.selectExpr("path", "length AS size", "unix_micros(modificationTime) AS landed_at")
 
-    def verify(self, tables: Iterable[Table] = ORDER_SYSTEM, landed_since: int = 0) -> None:
+    def verify(self, tables: Iterable[Table] = ORDER_SYSTEM, landed_since: int | None = 0) -> None:
         """Have the executors compare every file with the declared schemas.
 
         Types are taken from the footers of all files. Only rows show that one file among several lacks a column, so
-        the files that have landed since the given time are also read.
+        the files that have landed since the given time are also read; a stream, which reads them anyway, gives None.
         """
         found = in_parallel(self.spark, *(partial(self._schema_faults, table, landed_since) for table in tables))
         faults = [fault for table_faults in found for fault in table_faults]
         if faults:
             raise SchemaMismatch("; ".join(faults))
 
-    def type_faults(self, table: Table) -> list[str]:
+    def _type_faults(self, table: Table) -> list[str]:
         """The columns that no file has, or that some file holds with another type."""
         if not self._file_count(table):
             return []
@@ -94,9 +94,9 @@ class Source:
             if actual.get(column.name) != (kind := column.dataType.simpleString())
         ]
 
-    def _schema_faults(self, table: Table, landed_since: int) -> list[str]:
-        faults = self.type_faults(table)
-        if faults or self._file_count(table) < 2:
+    def _schema_faults(self, table: Table, landed_since: int | None) -> list[str]:
+        faults = self._type_faults(table)
+        if faults or landed_since is None or self._file_count(table) < 2:
             return faults
         marked = self.spark.read.schema(marked_schema(table)).parquet(self.path(table), recursiveFileLookup=True)
         return missing_columns(table, marked.where(f"{LANDED_AT} >= {landed_since}"))

@@ -33,6 +33,7 @@ def replay(source: Source, job: StreamJob, store_dir: str, deliveries: int = DEL
         raise ValueError(f"{store_dir} has already been fed; only tables that are folders can be resumed")
     inbox_dir = scratch_folder(spark, "inbox")
     waiting = Folder(spark, inbox_dir).new_folder("waiting")
+    source.verify(job.tables, landed_since=None)
     in_parallel(spark, *(partial(_cut, source, table, waiting.child(table.name), deliveries) for table in single_files))
 
     def stream(table: Table, delivery: int) -> DataFrame:
@@ -53,8 +54,7 @@ def replay(source: Source, job: StreamJob, store_dir: str, deliveries: int = DEL
 
 def _cut(source: Source, table: Table, folder: str, deliveries: int) -> None:
     """Copy a table of one file into one folder per delivery, as consecutive runs of rows."""
-    source.verify([table])
     rows = source.read(table)
-    count = rows.selectExpr("coalesce(max(_metadata.row_index), 0) + 1").first()[0]
+    count = max(rows.count(), 1)
     numbered = rows.selectExpr("*", f"_metadata.row_index * {deliveries} DIV {count} AS delivery")
     numbered.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy("delivery").parquet(folder)

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.columns import stacked
 from tallyhouse.operators.id_ranges import NARROWEST_BITS, IdFilter
 from tallyhouse.operators.images import latest_images
-from tallyhouse.session import in_parallel
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.layout import SchemaMismatch, is_marked, marked_schema
 from tallyhouse.sources.schemas import Table
@@ -26,9 +24,7 @@ MAX_FILE_AGE = "36500d"
 
 
 def follow(inbox: Source, table: Table, max_files: int | None = None, **options: str) -> DataFrame:
-    """A table's files, where they lie, as a stream of bounded batches. Those already there must be typed right."""
-    if faults := inbox.type_faults(table):
-        raise SchemaMismatch("; ".join(faults))
+    """A table's files, where they lie, as a stream of bounded batches."""
     options |= {"maxFilesPerTrigger": str(max_files)} if max_files else {"maxBytesPerTrigger": str(BATCH_BYTES)}
     reader = inbox.spark.readStream.options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE, **options)
     return reader.schema(marked_schema(table)).parquet(inbox.path(table))
@@ -82,8 +78,8 @@ class StreamJob:
         A micro-batch holds at most ``max_files`` files of each table, or else ``BATCH_BYTES``.
         """
         inbox = Source(spark, inbox_dir)
-        streams = in_parallel(spark, *(partial(follow, inbox, table, max_files) for table in self.tables))
-        return self.consume(dict(zip(self.tables, streams, strict=True)), store_dir, every)
+        inbox.verify(self.tables, landed_since=None)
+        return self.consume({table: follow(inbox, table, max_files) for table in self.tables}, store_dir, every)
 
     def consume(self, streams: Mapping[Table, DataFrame], store_dir: str, every: str | None = None) -> StreamingQuery:
         """Like :meth:`start`, given the stream of each table from :func:`follow`."""
