@@ -11,7 +11,7 @@ first can publish. An upsert writes just the changed rows; reading leaves out th
 """
 
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
@@ -26,9 +26,9 @@ from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.schemas import Table
 from tallyhouse.sources.scratch import write_parquet
 
-# A table with more folders than this is compacted.
+# The newest folders of a table that has more than this many are merged.
 MAX_PARTS = 8
-# Compaction rewrites the oldest folder too once the later ones hold this share of its rows.
+# A merge takes in an older folder too once the later ones hold this share of its rows.
 REWRITE_SHARE = 0.25
 
 RowFilter = Callable[[DataFrame], DataFrame]
@@ -39,11 +39,15 @@ class PublishConflict(RuntimeError):
 
 
 class Part(NamedTuple):
-    """One written folder of a table, with its number of rows and of those among them that may override older ones."""
+    """One written folder of a table, with its number of rows and of those among them that may override older ones.
+
+    Its ranges of ids that a later folder holds whole are ``rewritten``, and no longer read.
+    """
 
     folder: str
     rows: int
     overriding: int
+    rewritten: Sequence[int] = ()
 
 
 class State:
@@ -117,7 +121,8 @@ class State:
             ddl = ", ".join([table.ddl, "_removed boolean, _overrides boolean", *(f"{name} bigint" for name in ranges)])
             self._listed[part.folder] = self.spark.read.schema(ddl).parquet(self.root.child(part.folder))
         marks = ("_removed IS TRUE AS _removed", "_overrides", f"{layer} AS _layer")
-        return self._listed[part.folder].selectExpr(*table.columns, *marks, *ranges)
+        rows = self._listed[part.folder].selectExpr(*table.columns, *marks, *ranges)
+        return rows.where(f"NOT {_in_ranges(table, part.rewritten)}") if part.rewritten else rows
 
 
 class Draft(State):
@@ -164,9 +169,19 @@ class Draft(State):
         return State(self.root, self.version, self._last_added, self.notes).read(table)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table into one folder, so that reading it is a plain scan again."""
-        if len(self.folders(table)) > 1:
+        """Apply a table's upserts, so that reading it is a plain scan again.
+
+        Of a table kept by ranges of ids only the ranges with an upsert are rewritten. Any other becomes one folder.
+        """
+        parts = self._parts.get(table.name, [])
+        if len(parts) > 1 and not table.ranged_by:
             self.replace(table, self.read(table))
+        elif upserts := [self._read_part(table, part, 0) for part in parts[1:] if part.overriding]:
+            overriding = stacked(*upserts).where("_overrides")
+            changed = overriding.agg(F.collect_set(range_column(table.ranged_by))).first()[0]
+            self.replace(table, self.read(table, lambda rows: rows.where(_in_ranges(table, changed))))
+            rest = (Part(part.folder, part.rows, 0, sorted({*part.rewritten, *changed})) for part in parts)
+            self._parts[table.name][:0] = [part for part in rest if not self._read_part(table, part, 0).isEmpty()]
 
     def publish(self) -> None:
         manifest = {
@@ -187,14 +202,18 @@ class Draft(State):
         self._written = []
 
     def _limit_parts(self, table: Table) -> None:
-        oldest, *later = self._parts[table.name]
-        if len(later) < MAX_PARTS:
+        """Merge folders of like size, so that a run of small batches does not keep rewriting a large one."""
+        parts = self._parts[table.name]
+        if len(parts) <= MAX_PARTS:
             return
-        if sum(part.rows for part in later) >= REWRITE_SHARE * oldest.rows:
-            self.compact(table)
+        kept, merged = parts[:-2], parts[-2:]
+        while kept and sum(part.rows for part in merged) >= REWRITE_SHARE * kept[-1].rows:
+            merged.insert(0, kept.pop())
+        if kept:
+            folded, _ = self._write_changes(table, self._newest(table, merged).hint("rebalance"), {})
+            self._parts[table.name] = kept + folded
         else:
-            folded, _ = self._write_changes(table, self._newest(table, later).hint("rebalance"), {})
-            self._parts[table.name] = [oldest, *folded]
+            self.replace(table, self.read(table))
 
     def _write_changes(self, table: Table, changes: DataFrame, metrics: dict[str, str]) -> tuple[list[Part], dict]:
         counts = {"removed": "count_if(_removed)", "overriding": "count_if(_overrides)"}
@@ -225,6 +244,11 @@ def open_store(spark: SparkSession, folder: str) -> State:
     return State(root, version, parts, manifest["notes"])
 
 
+def _in_ranges(table: Table, starts: Sequence[int]) -> str:
+    """SQL that is true for the rows in these ranges of ids, and false for all others. It prunes whole folders."""
+    return f"(({range_column(table.ranged_by)} IN ({', '.join(map(str, starts)) or 'NULL'})) IS TRUE)"
+
+
 def _manifest_name(version: int) -> str:
     return f"versions/{version:010d}.json"
 

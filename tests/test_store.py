@@ -126,6 +126,36 @@ def test_upserts_and_removals_survive_compaction(latest, rows, monkeypatch, firs
     assert (first_folder in draft.folders(KEYED)) == (first_rows == 500)
 
 
+def test_compaction_rewrites_only_the_ranges_with_an_upsert(spark, latest, rows):
+    ranged = Table("ranged", KEYED.ddl, key=("id",), ranged_by="id")
+    quiet, emptied, late = 2**30, 2**40, 2**50
+    with latest().publishing() as draft:
+        draft.add(ranged, rows((1, 0), (2, 0), (quiet, 0), (emptied, 0), (None, 0)))
+        draft.add(ranged, rows((1, 1), (late, 1)), removed=rows((emptied, None)), is_new=f"id = {late}")
+        draft.compact(ranged)
+    assert_rows(spark.read.parquet(draft.folders(ranged)[-1]).select("id", "value"), [(1, 1), (2, 0)])
+    assert_rows(latest().read(ranged), [(1, 1), (2, 0), (quiet, 0), (late, 1), (None, 0)])
+    with latest().publishing() as draft:
+        draft.add(ranged, rows((late, 2), (emptied, 2)))
+        draft.compact(ranged)
+    assert_rows(spark.read.parquet(draft.folders(ranged)[-1]).select("id", "value"), [(late, 2), (emptied, 2)])
+    assert_rows(latest().read(ranged), [(1, 1), (2, 0), (quiet, 0), (emptied, 2), (late, 2), (None, 0)])
+    assert len(draft.folders(ranged)) == 3
+    assert "Join" not in latest().read(ranged)._jdf.queryExecution().analyzed().toString()
+
+
+def test_small_batches_are_merged_without_rewriting_a_larger_one(latest, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    with latest().publishing() as draft:
+        for value, count in enumerate((300, 40)):
+            draft.add(KEYED, rows(*((key, value) for key in range(count))))
+        large = draft.folders(KEYED)
+        draft.add(KEYED, rows((0, 2)))
+        draft.remove(KEYED, rows((1, None)))
+    assert draft.folders(KEYED)[:-1] == large
+    assert_rows(latest().read(KEYED), [(0, 2), *((key, int(key < 40)) for key in range(2, 300))])
+
+
 def test_the_rows_of_a_group_are_replaced_together(latest, rows):
     with latest().publishing() as draft:
         draft.add(GROUPED, rows((1, 1), (1, 2), (1, 3), (2, 1), (3, 1)))
