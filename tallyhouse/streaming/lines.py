@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import derive, summarize
 from tallyhouse.functions.dates import day_of, seconds_between, week_start
@@ -22,7 +23,9 @@ LIVE_QUARANTINE = Table(
     ranged_by="line_id",
 )
 COUNTED_CHANGES = Table(
-    "counted_changes", "line_id bigint, seen_at timestamp_ntz, modified_date timestamp_ntz", ranged_by="line_id"
+    "counted_changes",
+    "line_id bigint, seen_at timestamp_ntz, modified_date timestamp_ntz, week_start date",
+    partition_by=("week_start",),
 )
 WEEKLY_LATENESS = Table(
     "weekly_lateness",
@@ -60,17 +63,19 @@ def late_change_monitor(lookback_days: int = LOOKBACK_DAYS) -> StreamJob:
     """Count in ``WEEKLY_LATENESS`` the changes stamped too long ago for an incremental load, or stamped ahead.
 
     The load that first sees a change looks back from the previous poll, so it misses a stamp that is older than the
-    lookback plus one poll interval. Such changes wait for the nightly reconcile.
+    lookback plus one poll interval. Such changes wait for the nightly reconcile. A repeated row keeps its ``seen_at``,
+    so a micro-batch is compared only with the counted changes of its own weeks.
     """
     reach = int((timedelta(days=lookback_days) + POLL_INTERVAL).total_seconds())
 
     def apply(batch: MicroBatch) -> None:
-        arrived = undeleted(batch.arrived[ORDER_DETAILS]).select(*COUNTED_CHANGES.columns)
-        counted = batch.stored(COUNTED_CHANGES, arrived.select("line_id"))
-        change = ["line_id", "seen_at"]
-        batch.draft.add(COUNTED_CHANGES, arrived.dropDuplicates(change).join(counted, change, "left_anti"))
+        arrived = derive(undeleted(batch.arrived[ORDER_DETAILS]), week_start=week_start(day_of("seen_at")))
+        own_weeks = F.col("week_start").isin(arrived.agg(F.collect_set("week_start")).first()[0])
+        counted, change = batch.draft.read(COUNTED_CHANGES).where(own_weeks), ["line_id", "seen_at"]
+        uncounted = arrived.select(*COUNTED_CHANGES.columns).dropDuplicates(change).join(counted, change, "left_anti")
+        batch.draft.add(COUNTED_CHANGES, uncounted.hint("rebalance", "week_start"))
         fresh = derive(batch.draft.added(COUNTED_CHANGES), lag=seconds_between("modified_date", "seen_at")).selectExpr(
-            week_start(day_of("seen_at")), "1", f"IF(lag > {reach}, 1, 0)", "IF(lag < 0, 1, 0)", "bigint(floor(lag))"
+            "week_start", "1", f"IF(lag > {reach}, 1, 0)", "IF(lag < 0, 1, 0)", "bigint(floor(lag))"
         )
         weeks = summarize(
             batch.draft.read(WEEKLY_LATENESS).union(fresh),

@@ -16,7 +16,7 @@ from tallyhouse.streaming import runner
 from tallyhouse.streaming.facts import MICRO_BATCHES
 from tallyhouse.streaming.forecasts import BASELINE_FORECASTS, baseline_scoring
 from tallyhouse.streaming.jobs import STREAM_JOBS
-from tallyhouse.streaming.lines import current_lines, line_copy
+from tallyhouse.streaming.lines import WEEKLY_LATENESS, current_lines, late_change_monitor, line_copy
 from tallyhouse.streaming.replay import replay
 from tallyhouse.streaming.runner import StreamJob
 from tallyhouse.streaming.weekly_sales import WEEKLY_TOTALS
@@ -86,6 +86,21 @@ def test_a_small_batch_reads_only_its_own_ranges_of_the_state(spark, tmp_path, m
     assert open_store(spark, str(store_dir)).version == 2
 
 
+def test_the_late_change_monitor_reads_only_the_weeks_that_arrive(spark, tmp_path):
+    extracts, store_dir = Extracts(), tmp_path / "store"
+    for day in (1, 8, 8, 9):
+        extracts.line(1, datetime(2024, 1, day))
+    lines = pq.read_table(f"{extracts.write(tmp_path / 'source')}/order_details.parquet").sort_by("seen_at")
+    (landing := tmp_path / "order_details.parquet").mkdir()
+    for number, part in enumerate((lines[:2], lines[2:])):
+        pq.write_table(part, landing / f"{number}.parquet")
+        late_change_monitor().start(spark, str(tmp_path), str(store_dir)).awaitTermination()
+        # Files made unreadable for the test: a batch that opened them would fail.
+        assert [path.write_bytes(b"?" * 100) for path in store_dir.rglob("week_start=2024-01-01/*.parquet")]
+    weeks = open_store(spark, str(store_dir)).read(WEEKLY_LATENESS)
+    assert_rows(weeks.selectExpr("day(week_start)", "changes"), [(1, 1), (8, 2)])
+
+
 def test_weekly_totals_hold_through_enough_batches_to_compact_their_state(spark, loadable_dir, tmp_path):
     source = Source(spark, loadable_dir)
     store = replay(source, STREAM_JOBS["weekly-sales"](source), str(tmp_path), deliveries=MAX_PARTS + 2)
