@@ -6,7 +6,7 @@ double precision, and a sample of points is compared with brute force to audit w
 
 A shard that clustering cannot make small is dealt into parts of bounded size, and each part's graph is searched with
 the other parts. A tight crowd of near copies is counted instead: the triangle inequality proves its links, so its cost
-is linear. Searches pass on counts and one link per point, never all pairs.
+is linear. Searches pass on counts and one link per point, never all pairs, and no vector moves after them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -75,23 +75,25 @@ def embedding_groups(
         F.when(usable, F.xxhash64(label, F.size(vector))).alias("cell"),
         F.when(usable, vector).alias("vector"),
     )
-    copies = rows.where("cell IS NOT NULL").groupBy("cell", "vector")
+    rows = rows.withColumn("digest", F.array(F.xxhash64("cell", "vector"), F.xxhash64(F.reverse("vector"), "cell")))
+    copies = rows.where("cell IS NOT NULL").groupBy("digest", "cell", "vector")
     points = copies.agg(F.min(id_or_last("id")).alias("first_id"), F.count("*").alias("copies"))
     points = saved(points.withColumn("node", F.xxhash64("first_id", "cell", "vector")), "vector-points")
 
     for _ in range(ATTEMPTS):
         found = saved(_search(points, threshold, settings), "vector-links")
         totals = found.groupBy("node").agg(F.sum("links").alias("links"))
-        partners = points.join(totals, "node", "left").fillna(0, "links")
-        recall = _audited_recall(partners, points, threshold, audit_size)
+        recall = _audited_recall(points, totals, threshold, audit_size)
         if recall >= min_recall:
             break
         settings = settings.widened()
     else:
         raise RecallTooLow(f"Found {recall:.3f} of the audited links; {min_recall} is required")
 
+    partners = points.drop("cell", "vector").join(totals, "node", "left").fillna(0, "links")
     groups = _with_components(partners, found.where("parent < node").select("node", "parent"))
-    linked = rows.join(groups, ["cell", "vector"]).selectExpr("id", "links + copies - 1 AS n_links", "component_id")
+    linked = rows.where("cell IS NOT NULL").join(groups, "digest")
+    linked = linked.selectExpr("id", "links + copies - 1 AS n_links", "component_id")
     alone = rows.where("cell IS NULL").select("id", F.lit(0).cast("long"), id_or_last("id"))
     return linked.union(alone).select(
         F.col("id").alias(id_col),
@@ -116,9 +118,10 @@ def _search(points: DataFrame, threshold: float, settings: GraphSettings) -> Dat
     placed = saved(points.select("node", "vector", "copies").join(places, "node"), "vector-places")
 
     graphs = placed.select("node", "vector", F.inline("places")).where("indexed").groupBy("shard", "part")
-    edges = graphs.applyInArrow(lambda part: _build_part(part, settings.degree), "node long, neighbours array<long>")
+    edges = graphs.applyInArrow(lambda part: _build_part(part, settings.degree), "node long, neighbours array<int>")
     neighbours = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
-    united = placed.join(edges.groupBy("node").agg(neighbours.alias("neighbours")), "node", "left")
+    graph = saved(edges.groupBy("node").agg(neighbours.alias("neighbours")), "vector-graph")
+    united = placed.join(graph, "node", "left")
     members = united.select("*", F.col("places.shard").alias("shards"), F.inline("places")).drop("places")
     meetings = members.where("meets > 0").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
     meetings = meetings.withColumns({"host": F.least("part", "other"), "guest": F.greatest("part", "other")})
@@ -131,10 +134,11 @@ def _search(points: DataFrame, threshold: float, settings: GraphSettings) -> Dat
 
 
 def _build_part(part: pa.Table, degree: int) -> pa.Table:
+    """Edges only guide a search, so they name their target by the low half of its number."""
     part = part.sort_by("node")
     nodes = part["node"].to_numpy()
     sources, targets = pruned_edges(directions(matrix(part["vector"])), degree)
-    return pa.table({"node": nodes, "neighbours": nested(nodes[targets], sources, len(nodes))})
+    return pa.table({"node": nodes, "neighbours": nested(nodes[targets].astype(np.int32), sources, len(nodes))})
 
 
 def _search_part(meeting: pa.Table, threshold: float, beam: int) -> pa.Table:
@@ -161,7 +165,8 @@ def _found_pairs(meeting: pa.Table, vectors: np.ndarray, least: float, beam: int
     if not at_home and hosts in (0, len(meeting)):
         return np.zeros(0, int), np.zeros(0, int)
     lists = meeting["neighbours"][:hosts].combine_chunks()
-    targets = pc.index_in(lists.flatten(), meeting["node"][:hosts]).fill_null(-1).to_numpy()
+    names = meeting["node"][:hosts].cast(pa.int32(), safe=False)
+    targets = pc.index_in(lists.flatten(), names).fill_null(-1).to_numpy()
     graph = adjacency(pc.list_parent_indices(lists).to_numpy()[targets >= 0], targets[targets >= 0], hosts)
 
     queries = vectors if at_home else vectors[hosts:]
@@ -185,9 +190,10 @@ def _counted_elsewhere(meeting: pa.Table, a: np.ndarray, b: np.ndarray) -> np.nd
     return met[a, b] | same_crowd.fill_null(False).to_numpy()
 
 
-def _audited_recall(partners: DataFrame, points: DataFrame, threshold: float, size: int) -> float:
+def _audited_recall(points: DataFrame, totals: DataFrame, threshold: float, size: int) -> float:
     """Recall over links or averaged over points, whichever is lower; a few large groups cannot hide missed pairs."""
-    sample = partners.orderBy("node").limit(size).select("node", "cell", "vector", "links").toArrow()
+    drawn = points.select("node", "cell", "vector").orderBy("node").limit(size)
+    sample = drawn.join(totals, "node", "left").fillna(0, "links").toArrow()
     counted = points.mapInArrow(partial(_brute_force, sample, threshold), "query long, links long")
     truth = counted.groupBy("query").agg(F.sum("links").alias("links")).toArrow()
     if not len(truth):
