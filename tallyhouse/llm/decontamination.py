@@ -3,28 +3,30 @@
 MinHash estimates Jaccard similarity, which says little about containment when sizes differ (Zhu et al., 2016). So the
 items are partitioned by size, and each partition is searched with overlapping windows of twice its largest size. That
 turns the containment threshold into a least Jaccard similarity, from which the partition's number of hashes follows.
-Every candidate is then verified on the words themselves. The corpus is only scanned, never shuffled.
+Candidates are screened on their shingles' hashes and then verified on the words themselves. The search only scans the
+corpus, and writes nothing but matches.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import per_text, spread, utf8
-from tallyhouse.llm.frames import saved, saved_with
+from tallyhouse.llm.batches import per_text, run_starts, spread, utf8
+from tallyhouse.llm.frames import saved, saved_with, unused_name
 from tallyhouse.llm.words import BASE, WORD, HashSet, Words, lowered, scrambled
 
 MATCHES = "array<struct<item_id: long, containment: double>>"
 ARROW_MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())]))
 # The chance to miss an item that a window holds just up to the threshold.
 MISS_RATE = 1e-6
-# What an item's minima take in the index, beside its text.
-ITEM_BYTES = 2000
+# What an item takes in the index: its text, the hashes of its shingles and its minima.
+ITEM_BYTES = "3 * length(text) + 2000"
 
 
 def find_benchmark_items(
@@ -42,7 +44,8 @@ def find_benchmark_items(
 
     Containment is the share of an item's distinct shingles that occur anywhere in the whole text; a match has at least
     ``threshold``. Words are lower-cased runs of letters and digits, so punctuation and spacing do not hide an item. The
-    benchmark is indexed in blocks of about ``block_bytes``, and each further block rewrites and rereads the documents.
+    benchmark is indexed in blocks of about ``block_bytes``. Each further block costs one more scan of the texts, and
+    the matches of all those are joined back once, by a digest of the text.
 
     Texts and items that are null or shorter than a shingle match nothing. A repeated item is reported once, and equal
     texts under several ids (null included) under each. Every document row is returned, repeated ones alike, and input
@@ -51,15 +54,22 @@ def find_benchmark_items(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     items = benchmark.select(F.col(item_id_col).cast("long").alias("id"), utf8(item_text_col).alias("text")).distinct()
-    items, size = saved_with(items, "benchmark-items", bytes=f"sum(length(text) + {ITEM_BYTES})")
-    blocks = math.ceil((size["bytes"] or 0) / block_bytes)
-    docs = docs.withColumn("benchmark_matches", F.array().cast(MATCHES))
-    for block in range(blocks):
+    items, size = saved_with(items, "benchmark-items", bytes=f"sum({ITEM_BYTES})")
+    blocks = math.ceil((size["bytes"] or 1) / block_bytes)
+
+    def matches(block: int) -> Column:
         rows = items.where(F.pmod(F.xxhash64("id", "text"), blocks) == block).collect()
         index = ContainmentIndex([row.id for row in rows], [bytes(row.text) for row in rows], shingle_words, threshold)
-        so_far = saved(docs, "benchmark-pass") if block else docs
-        found = F.concat("benchmark_matches", per_text(index.matches, MATCHES, text_col))
-        docs = so_far.withColumn("benchmark_matches", F.sort_array(found))
+        return per_text(index.matches, MATCHES, text_col)
+
+    found, digest, further = matches(0), unused_name(docs, "digest"), unused_name(docs, "further")
+    if blocks > 1:
+        docs = docs.withColumn(digest, F.unhex(F.sha2(utf8(text_col), 256)))
+        scans = (docs.select(digest, F.explode(matches(block)).alias(further)) for block in range(1, blocks))
+        hits = reduce(DataFrame.union, (saved(scan.distinct(), "benchmark-hits") for scan in scans))
+        by_text = saved(hits.groupBy(digest).agg(F.collect_list(further).alias(further)), "benchmark-matches")
+        docs, found = docs.join(by_text, digest, "left"), F.concat(found, F.coalesce(further, F.array()))
+    docs = docs.withColumn("benchmark_matches", F.sort_array(found)).drop(digest, further)
     return docs.withColumn("contaminated", F.size("benchmark_matches") > 0)
 
 
@@ -76,11 +86,10 @@ class SizePartition:
     bounds: np.ndarray
     items: np.ndarray
 
-    def colliding(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Window and item of every collision, given the windows' minima with one row per permutation."""
-        cells, places = self.minima.find(windows.ravel())
+    def items_with(self, places: np.ndarray) -> np.ndarray:
+        """The distinct items that have any of the minima at these places."""
         hit, nth = spread(self.bounds[places + 1] - self.bounds[places])
-        return cells[hit] % windows.shape[1], self.items[self.bounds[places[hit]] + nth]
+        return np.unique(self.items[self.bounds[places[hit]] + nth])
 
 
 class ContainmentIndex:
@@ -91,6 +100,8 @@ class ContainmentIndex:
         shingles = [np.unique(Words([text]).shingles(width)[1]) for text in texts]
         sizes = np.array([len(own) for own in shingles], np.int64)
         strides = np.array([1 << int(size - 1).bit_length() if size else 0 for size in sizes], np.int64)
+        self._shingles = np.concatenate([np.zeros(0, np.uint64), *shingles])
+        self._sizes, self._starts = sizes, np.cumsum(sizes) - sizes
         self._partitions = []
         for stride in np.unique(strides[strides > 0]).tolist():
             members = np.flatnonzero(strides == stride)
@@ -105,11 +116,14 @@ class ContainmentIndex:
 
     def matches(self, texts: list[bytes]) -> pa.Array:
         """For each text the candidate items whose exact containment reaches the threshold."""
-        candidates: dict[int, set[int]] = {}
-        for row, item in self._candidates(texts):
-            candidates.setdefault(row, set()).add(item)
+        owners, shingles = Words(texts).shingles(self._width)
+        bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+        likely: dict[int, list[int]] = {}
+        for row, items in self._candidates(owners, shingles):
+            for item in self._screened(items, shingles[bounds[row] : bounds[row + 1]]).tolist():
+                likely.setdefault(row, []).append(item)
         found: list[list[tuple]] = [[] for _ in texts]
-        for row, items in candidates.items():
+        for row, items in likely.items():
             present = self._exact_shingles(texts[row])
             for item in items:
                 wanted = self._exact_shingles(self._texts[item])
@@ -117,9 +131,12 @@ class ContainmentIndex:
                     found[row].append((self._ids[item], containment))
         return pa.array(found, ARROW_MATCHES)
 
-    def _candidates(self, texts: list[bytes]) -> Iterator[tuple[int, int]]:
-        """Texts and items that share a minimum in some window. Windows run on from one text into the next."""
-        owners, shingles = Words(texts).shingles(self._width)
+    def _candidates(self, owners: np.ndarray, shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Texts and the items of one partition that share a minimum with them. Windows run on into the next text.
+
+        A minimum counts once per text before it is turned into items, so wording that thousands of items and windows
+        have in common costs their sum, not their product.
+        """
         if not (len(shingles) and self._partitions):
             return
         stride, widest = self._partitions[0].stride, self._partitions[-1].stride
@@ -131,11 +148,19 @@ class ContainmentIndex:
             while stride < partition.stride:
                 cells, stride = np.minimum(cells[:, ::2], cells[:, 1::2]), 2 * stride
             own = cells[: partition.hashes]
-            windows, items = partition.colliding(np.minimum(own[:, :-1], own[:, 1:]))
-            windows, items = np.divmod(np.unique(windows * len(self._ids) + items), len(self._ids))
+            colliding, places = partition.minima.find(np.minimum(own[:, :-1], own[:, 1:]).ravel())
+            windows, count = colliding % (own.shape[1] - 1), len(partition.minima.hashes)
             first, last = (owners.take(at, mode="clip") for at in (windows * stride, (windows + 2) * stride - 1))
             hit, nth = spread(last - first + 1)
-            yield from zip((first[hit] + nth).tolist(), items[hit].tolist(), strict=True)
+            rows, places = np.divmod(np.unique((first[hit] + nth) * count + places[hit]), count)
+            starts = run_starts(rows)
+            yield from zip(rows[starts].tolist(), map(partition.items_with, np.split(places, starts)[1:]), strict=True)
+
+    def _screened(self, items: np.ndarray, present: np.ndarray) -> np.ndarray:
+        """The items of which enough shingles have their hash in ``present``."""
+        item, nth = spread(self._sizes[items])
+        held = np.isin(self._shingles[self._starts[items[item]] + nth], present)
+        return items[np.bincount(item, held, len(items)) / self._sizes[items] >= self._threshold]
 
     def _exact_shingles(self, text: bytes) -> set[tuple[str, ...]]:
         words = WORD.findall(lowered(text))

@@ -1,8 +1,11 @@
 import random
+import tracemalloc
 
 import pytest
 
-from tallyhouse.llm.decontamination import find_benchmark_items
+from tallyhouse.llm import decontamination
+from tallyhouse.llm.decontamination import ContainmentIndex, find_benchmark_items
+from tallyhouse.llm.frames import saved
 from tests.llm import plain
 from tests.llm.samples import documents, edited, plan_of, prose
 
@@ -39,3 +42,29 @@ def test_odd_rows_on_both_sides(spark):
     assert "Exchange" not in plan_of(found) and plan_of(found).count("ArrowEvalPython") == 1
     assert not any(row.contaminated for row in find_benchmark_items(docs, benchmark.limit(0)).collect())
     assert find_benchmark_items(docs.limit(0), benchmark).count() == 0
+
+
+def test_wording_that_all_items_and_windows_share_takes_little_memory():
+    rng, opening = random.Random(1), "which of the following statements about the passage is most likely true"
+    items = [f"{opening} {prose(rng, 12)}" for _ in range(1000)]
+    index = ContainmentIndex(range(len(items)), [item.encode() for item in items], width=5, threshold=0.8)
+    quiz = " ".join(f"{opening} {prose(rng, 12)}" for _ in range(500))
+    tracemalloc.start()
+    found = index.matches([quiz.encode(), f"{quiz} {items[7]}".encode()]).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [[], [{"item_id": 7, "containment": 1.0}]] and peak < 20 << 20
+
+
+def test_further_blocks_write_matches_but_no_documents(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(decontamination, "saved", lambda rows, label: written.append(rows) or saved(rows, label))
+    rng = random.Random(2)
+    items = [prose(rng, 20) for _ in range(8)]
+    rows = [(text, "own", "own") for text in (" ".join(items), " ".join(items), items[3], None, prose(rng, 50))]
+    docs = spark.createDataFrame(rows, "text string, digest string, further string")
+    found = find_benchmark_items(docs, spark.createDataFrame(list(enumerate(items)), ITEMS), block_bytes=8000)
+    assert found.columns == [*docs.columns, "benchmark_matches", "contaminated"]
+    matched = sorted([match.item_id for match in row.benchmark_matches] for row in found.collect())
+    assert matched == [[], [], [*range(8)], [*range(8)], [3]]
+    assert written and not any("text" in rows.columns for rows in written)
