@@ -7,33 +7,17 @@ because a cookie notice or a reader's comment is as dense as any article.
 """
 
 import math
-import re
 from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.batches import per_text
-from tallyhouse.llm.page_tree import CONTAINERS, Element, PageTree
-
-# Elements, ARIA roles and words in class names or ids that mark something other than the article.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer iframe label menu nav noscript object script select style svg template"
-    " textarea title video".split()
-)
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment comments consent"
-    " cookie cookies copyright disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice"
-    " pagination popup promo related replies reply share sharing side sidebar signup social sponsor sponsored"
-    " subscribe toolbar topbar widget".split()
-)
-# Class names that describe a page or a post, such as "has-sidebar", say nothing about what the element is.
-DESCRIPTION = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+from tallyhouse.llm.page_roles import HEADER_WORDS, is_furniture, is_landmark, name_words, story_leads, suspects
+from tallyhouse.llm.page_tree import CONTAINERS, HEADINGS, PageTree
+
 # Elements inside the article are menus or teasers if they have this many links, with this share of their text.
-MENU_LINKS = {"div": 1, "section": 1, "td": 2, "ul": 2, "ol": 2}
+MENU_LINKS = {"div": 1, "section": 1, "p": 2, "td": 2, "ul": 2, "ol": 2}
 MENU_LINK_SHARE = 0.8
 # Prose is a story, or a part of one, from this length or this share of the core.
 STORY_CHARS = 200
@@ -60,9 +44,7 @@ class Densities:
     def __init__(self, page: PageTree):
         self._page, self._elements = page, page.elements
         self._shown = [True] * len(page.elements)
-        self._count()
         self._hide_furniture()
-        self._count()
         self.density = [self._composite(number) for number in range(len(page.elements))]
         self.density_sum, self._prose = [0.0] * len(page.elements), self._loose.copy()
         for number, element in enumerate(page.elements[1:], 1):
@@ -89,9 +71,9 @@ class Densities:
         best = self._best_containers()
         core = self._core(best)
         path = self._path(core)
-        top = next((number for number in path if _is_landmark(self._elements[number])), 0)
+        top = next((number for number in path if is_landmark(self._elements[number])), 0)
         threshold = min(self.density[number] for number in path)
-        headline = [number for number in self._headlines() if top <= number < self._elements[core].stop][-1:]
+        headline = self._headline_of(core, top)
 
         regions, number = [top if self._elements[top].tag == "article" else core, *headline], top
         while number < self._elements[top].stop:
@@ -106,11 +88,15 @@ class Densities:
     def _core(self, best: list[int | None]) -> int:
         """The container with the highest density sum, inside an article or main element if the page has one.
 
-        A mere wrapper of other containers, such as a list of comments, gives way to the prose under the headline.
+        An article with a headline and prose goes before all others. A mere wrapper of other containers, such as a list
+        of comments, gives way to the prose under the headline.
         """
-        marked = [best[n] for n, element in enumerate(self._elements) if _is_landmark(element) and self._chars[n]]
-        core = max(marked or [best[0]], key=self.density_sum.__getitem__)
-        story = max((self._elements[n].parent for n in self._headlines()), key=self._prose.__getitem__, default=core)
+        headlines = self._headlines()
+        marked = [n for n, element in enumerate(self._elements) if is_landmark(element) and self._chars[n]]
+        titled = [n for n in marked if self._elements[n].tag == "article" and self._page.holds(n, headlines)]
+        places = [n for n in titled if self._prose[best[n]]] or marked or [0]
+        core = max((best[n] for n in places), key=self.density_sum.__getitem__)
+        story = max((self._elements[n].parent for n in headlines), key=self._prose.__getitem__, default=core)
         is_substantial = self._prose[story] >= min(STORY_CHARS, PART_SHARE * self._chars[core])
         return story if is_substantial and self._prose[story] > self._prose[core] else core
 
@@ -119,9 +105,20 @@ class Densities:
         ours, theirs = self._elements[number], self._elements[core]
         if ours.attributes.get("class") != theirs.attributes.get("class") or ours.tag != theirs.tag or not number:
             return False
-        weighty = self._prose[number] and self.density_sum[number] >= PART_SHARE * self.density_sum[core]
+        is_prose = self._prose[number] > PART_SHARE * self._chars[number]
+        weighty = is_prose and self.density_sum[number] >= PART_SHARE * self.density_sum[core]
         return bool(ours.attributes.get("class") or (weighty and ours.parent == theirs.parent))
 
+    def _headline_of(self, core: int, top: int) -> list[int]:
+        """The last headline up to the core's end that does not name the site above its menu, or the heading before."""
+        for number in reversed(self._headlines()):
+            parent = self._elements[number].parent
+            beside_menu = self._links[parent] > 2 and 2 * self._link_chars[parent] > self._chars[parent]
+            if top <= number < self._elements[core].stop and (self._page.holds(parent, [core]) or not beside_menu):
+                return [number]
+        siblings = [n for n in range(top + 1, core) if self._elements[n].parent == self._elements[core].parent]
+        return [number for number in siblings[-1:] if self._elements[number].tag in HEADINGS]
+
     def _headlines(self) -> list[int]:
         return [n for n, element in enumerate(self._elements) if element.tag == "h1" and self.density[n]]
 
@@ -134,7 +131,7 @@ class Densities:
 
     def _best_containers(self) -> list[int | None]:
         """For each element, the first container with the highest density sum in its subtree."""
-        best = [n if e.tag in CONTAINERS or _is_landmark(e) else None for n, e in enumerate(self._elements)]
+        best = [n if e.tag in CONTAINERS or is_landmark(e) else None for n, e in enumerate(self._elements)]
         for number in range(len(best) - 1, 0, -1):
             if best[number] is not None:
                 rivals = {best[number], best[parent := self._elements[number].parent]} - {None}
@@ -145,7 +142,7 @@ class Densities:
         size = len(self._elements)
         self._loose = [0] * size
         for number, _, text in self._page.texts:
-            if self._shown[number] and self._elements[number].tag not in FURNITURE_TAGS:
+            if self._shown[number]:
                 self._loose[number] += len(text.strip())
         self._chars, self._tags, self._link_chars, self._links = self._loose.copy(), [0] * size, [0] * size, [0] * size
         for number in range(size - 1, 0, -1):
@@ -159,15 +156,22 @@ class Densities:
                 self._links[parent] += self._links[number] + is_link
 
     def _hide_furniture(self) -> None:
-        """A suspect name does not hide a wrapper that holds most of the text with the headline or the main element."""
-        in_article, holds_main = [False] * len(self._elements), [e.tag in ("h1", "main") for e in self._elements]
-        for number in range(len(self._elements) - 1, 0, -1):
-            holds_main[self._elements[number].parent] |= holds_main[number]
+        """A suspect stays if it wraps the story: it holds a lead and most of the text that other furniture leaves."""
+        leads, doubtful = story_leads(self._page), suspects(self._page)
+        leading = {number for number in doubtful if self._page.holds(number, leads)}
+        self._hide({n for n, element in enumerate(self._elements) if is_furniture(element)} | (doubtful - leading))
+        if slight := {number for number in leading if not self._wraps_story(number)}:
+            self._hide(slight)
+
+    def _wraps_story(self, number: int) -> bool:
+        """A page header is most of a page without a story, so it must also be as long as one."""
+        least = STORY_CHARS if name_words(self._elements[number]) & HEADER_WORDS else 0
+        return self._chars[number] > max(self._chars[0] / 2, least)
+
+    def _hide(self, numbers: set[int]) -> None:
         for number, element in enumerate(self._elements[1:], 1):
-            in_article[number] = in_article[element.parent] or _is_landmark(element)
-            wraps_page = holds_main[number] and 2 * self._chars[number] > self._chars[0]
-            hidden = _is_furniture(element) or (_is_suspect(element, in_article[number]) and not wraps_page)
-            self._shown[number] = self._shown[element.parent] and not hidden
+            self._shown[number] &= self._shown[element.parent] and number not in numbers
+        self._count()
 
     def _composite(self, number: int) -> float:
         return self._formula(self._chars[number], self._tags[number], self._link_chars[number], self._links[number])
@@ -183,24 +187,3 @@ class Densities:
     def _is_menu(self, number: int) -> bool:
         linked = self._links[number] >= MENU_LINKS.get(self._elements[number].tag, math.inf)
         return linked and self._link_chars[number] >= MENU_LINK_SHARE * self._chars[number]
-
-
-def _is_landmark(element: Element) -> bool:
-    named = element.attributes.get("role") in ("main", "article") or element.attributes.get("itemprop") == "articleBody"
-    return named or element.tag in ("article", "main")
-
-
-def _is_furniture(element: Element) -> bool:
-    given = element.attributes
-    if element.tag in FURNITURE_TAGS or "hidden" in given or given.get("role") in FURNITURE_ROLES:
-        return True
-    return given.get("aria-hidden") == "true" or bool(given.get("style") and HIDDEN_STYLE.search(given["style"]))
-
-
-def _is_suspect(element: Element, in_article: bool) -> bool:
-    """Forms, page headers and elements named like furniture. An article's own header holds its headline and stays."""
-    words = {element.tag}
-    if element.attributes:
-        names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}"
-        words.update(word.lower() for word in NAME_WORD.findall(DESCRIPTION.sub("", names)))
-    return element.tag == "form" or ("header" in words and not in_article) or not words.isdisjoint(FURNITURE_WORDS)

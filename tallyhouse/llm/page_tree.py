@@ -1,5 +1,6 @@
 """The elements and text of a web page, however badly its tags are nested."""
 
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -52,6 +53,14 @@ class PageTree(HTMLParser):
         self.close()
         self._close_through(0)
 
+    def numbers_of(self, *tags: str) -> list[int]:
+        """The elements with one of these tags, in page order."""
+        return [number for number, element in enumerate(self.elements) if element.tag in tags]
+
+    def holds(self, number: int, others: list[int]) -> bool:
+        """Whether an element is or contains one of ``others``, which are in page order."""
+        return bisect_left(others, number) < bisect_left(others, self.elements[number].stop)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in FRAME:
             return

@@ -33,6 +33,21 @@ LAYOUTS = {
     "split by an advert": f"""<div>{LINKS}</div><div><h1>Harbour open</h1><p>{ONE}<p>Yes.</div>
         <div><a href=/>Buy now</a></div><div><p>{TWO}</div>""",
     "breaks": f"<div>{LINKS}</div><div>Harbour open<br>{ONE}<br><br>Yes.<br/>{TWO}</div>",
+    "comments as inner articles": f"<article>{STORY}{f'<article><p>{CHATTER}</article>' * 30}</article>",
+    "one long comment": f"<main><article>{STORY}</article><article>{f'<p>{CHATTER}' * 8}</article></main>",
+    "titled comments": f"<div>{STORY}</div><div><h3>Comments</h3>{f'<p>{CHATTER}' * 9}</div>",
+    "titled inner comments": f"<article>{STORY}<section><h2>4 responses</h2>{f'<p>{CHATTER}' * 4}</section></article>",
+    "comments under any title": f"<div>{STORY}</div><div><h3>Avis</h3>{f'<div><b>A</b><p>{CHATTER}</div>' * 9}</div>",
+    "microdata": f"<article>{STORY}<div itemprop=comment>{CHATTER}</div><ol class=commentlist><li>No</ol></article>",
+    "site name above its menu": f"<div><h1>Site</h1>{LINKS}</div><div>{STORY.replace('h1', 'h2')}</div>",
+    "post header": f"<header class=entry-header><h1>Harbour open</h1></header><div><p>{ONE}<p>Yes.<p>{TWO}</div>",
+    "subtitle apart": f"<div>{LINKS}</div><div><h2>Harbour open</h2><div><p>{ONE}<p>Yes.<p>{TWO}</div></div>",
+    "wrapper named after its sidebar": f"<div class=sidebar-wrap><article>{STORY.replace('h1', 'h2')}</article></div>",
+    "story open for comments": f"""<article class="post comments-open">{STORY}</article>
+        <div id=comments>{f"<p>{CHATTER}" * 30}</div>""",
+    "names from the text": f"""<article><h1 id=social-harbour>Harbour open</h1><p>{ONE}
+        <pre><span class="token comment">Yes.</span></pre><p>{TWO}</article>""",
+    "links to other stories": f"<article>{STORY}<p><a href=a>Previous story</a> | <a href=b>Next story</a></article>",
     "hidden": f'<article>{STORY}<p hidden>no</p><div style="display: none">no</div></article>',
 }
 
@@ -64,6 +79,7 @@ def test_odd_pages(spark):
         "": "",
         "no markup": "no markup",
         f"<nav>{LINKS}</nav>": "",
+        f"<header><h1>Site</h1></header><nav>{LINKS}</nav>": "",
         "</div></p><![odd[ x ]]><p>stray": "stray",
         "<div>" * 20_000 + "deep": "deep",
         "<article>" + f"<p>{ONE}" * 10_000: "\n".join([ONE] * 10_000),
