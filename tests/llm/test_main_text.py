@@ -85,5 +85,5 @@ def test_odd_pages(spark):
         "<article>" + f"<p>{ONE}" * 10_000: "\n".join([ONE] * 10_000),
     }
     pages = spark.createDataFrame([(None, html, 1) for html in [*expected] * 2], "page_id long, html string, text int")
-    assert [row.text == expected[row.html] for row in extract_main_text(pages).collect()] == [True] * 14
+    assert [row.text == expected[row.html] for row in extract_main_text(pages).collect()] == [True] * 16
     assert extract_main_text(pages.limit(0)).count() == 0
