@@ -1,14 +1,17 @@
 """Near-duplicate documents by SimHash, found exactly with a Gray-order hierarchical index.
 
-Fingerprints within ``d`` bits agree on one of ``d + 1`` blocks of bits. The distinct fingerprints are therefore indexed
-in ``d + 1`` rotations, one with each block in front, sorted by Gray rank and cut into segments of bounded length. The
-segments are the index's upper nodes: Spark pairs those that share a leading block and whose common bits are close
-enough, and tasks search on down. A crowd of similar fingerprints only makes more segments, never a larger one.
+Fingerprints within ``d`` bits agree on ``k`` of ``d + k`` blocks of bits (Manku et al., 2007). The distinct ones are
+therefore indexed in one layout per choice of ``k`` blocks, with those in front, sorted by Gray rank and cut into
+segments of bounded length. The segments are the index's upper nodes: Spark pairs those that share their leading bits
+and whose common bits are close enough, and tasks search on down. ``k`` grows with the corpus, so that unrelated
+fingerprints with equal leading bits stay few. A crowd of similar ones only makes more segments, never a larger one.
 """
 
+import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +21,50 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.batches import per_text, run_starts
 from tallyhouse.llm.components import connected_components, join_roots
-from tallyhouse.llm.frames import id_or_last, one_row_each, saved, unused_name
+from tallyhouse.llm.frames import id_or_last, one_row_each, saved, saved_with, unused_name
 from tallyhouse.llm.gray_index import close_pairs
 
 SEED = 42
-SEGMENT = "rotation int, first long, last long, pattern long, mask long, codes array<long>, nodes array<long>"
+SEGMENT = "layout int, first long, last long, pattern long, mask long, codes array<long>, nodes array<long>"
 BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
+# Searching among this many fingerprints with equal leading bits is taken to cost as much as sorting them once more.
+COMPANY_PER_SORT = 256
+
+
+@dataclass(frozen=True)
+class Layouts:
+    """The ways to put ``leading`` of ``max_distance + leading`` equal blocks in front; spare bits stay at the end."""
+
+    max_distance: int
+    leading: int
+
+    @classmethod
+    def cheapest(cls, max_distance: int, fingerprints: int) -> "Layouts":
+        """More leading blocks mean more layouts to sort, but fewer chance neighbours in each. All find every link."""
+        choices = (cls(max_distance, leading) for leading in range(1, 7))
+        return min(choices, key=lambda own: own.count * (COMPANY_PER_SORT + (fingerprints >> own.leading_bits)))
+
+    @property
+    def count(self) -> int:
+        return math.comb(self.max_distance + self.leading, self.leading)
+
+    @property
+    def block_bits(self) -> int:
+        return 64 // max(self.max_distance + self.leading, 2)
+
+    @property
+    def leading_bits(self) -> int:
+        return self.leading * self.block_bits
+
+    def arrange(self, prints: DataFrame) -> DataFrame:
+        """``layout``, ``node`` and the rearranged ``code`` of every fingerprint in every layout."""
+        blocks, bits = range(self.max_distance + self.leading), self.block_bits
+        orders = ([*front, *(b for b in blocks if b not in front)] for front in combinations(blocks, self.leading))
+        ordered = prints.select("*", F.posexplode(F.array(*map(F.lit, orders))).alias("layout", "blocks"))
+        taken = (f"shiftrightunsigned(code, {64 - bits} - blocks[{at}] * {bits}) & {2**bits - 1}L" for at in blocks)
+        moved = (f"shiftleft({block}, {64 - bits - at * bits})" for at, block in enumerate(taken))
+        spare = f"(code & {2 ** (64 - len(blocks) * bits) - 1}L)"
+        return ordered.selectExpr("layout", "node", f"{' | '.join(moved)} | {spare} AS code")
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
@@ -44,26 +85,30 @@ def simhash_groups(
     shingle_words: int = 3,
     max_distance: int = 3,
     segment_size: int = 4096,
+    leading_blocks: int | None = None,
 ) -> DataFrame:
     """For every row its id, ``fingerprint`` (16 hex digits), ``component_id`` and ``text_hash`` (Spark's xxhash64).
 
     Fingerprints link at up to ``max_distance`` differing bits, and ``component_id`` is the smallest id that links lead
     to. Null and empty texts have the fingerprint 0 and link like any other. Repeated rows get the same result. A
     missing id counts as the largest long, and groups with the same smallest id are one. No rows give no rows.
+
+    ``leading_blocks`` changes only the cost; by default it follows from the number of distinct fingerprints.
     """
     if not 0 <= max_distance < 32:
         raise ValueError("max_distance must be from 0 to 31")
+    if leading_blocks is not None and not 1 <= leading_blocks <= 32:
+        raise ValueError("leading_blocks must be from 1 to 32")
     prints = docs.select(
         F.col(id_col).alias("id"),
         simhash(text_col, shingle_words).alias("code"),
         F.xxhash64(text_col).alias("text_hash"),
     )
     prints = saved(prints, "simhash-fingerprints")
-    distinct = saved(prints.groupBy("code").agg(F.min(id_or_last("id")).alias("node")), "simhash-distinct")
-    block_bits = 64 // max(max_distance + 1, 2)
-    segments = saved(_segments(distinct, max_distance + 1, block_bits, segment_size), "simhash-index")
-    search = partial(_spanning_links, max_distance, block_bits)
-    links = _segment_pairs(segments, max_distance, block_bits).mapInArrow(search, "node long, parent long")
+    distinct, seen = saved_with(prints.groupBy("code").agg(F.min(id_or_last("id")).alias("node")), "simhash-distinct")
+    layouts = Layouts(max_distance, leading_blocks) if leading_blocks else Layouts.cheapest(max_distance, seen["rows"])
+    segments = saved(_segments(layouts.arrange(distinct), segment_size), "simhash-index")
+    links = _segment_pairs(segments, layouts).mapInArrow(partial(_spanning_links, layouts), "node long, parent long")
     components = connected_components(saved(links, "simhash-links"))
     labels = distinct.join(components, "node", "left").selectExpr("code", "coalesce(component, node) AS component_id")
     return prints.join(labels, "code").select(
@@ -96,28 +141,23 @@ def _fingerprints(width: int, texts: list[bytes]) -> pa.Array:
     return pa.array(codes.view("<i8").ravel())
 
 
-def _segments(distinct: DataFrame, rotations: int, block_bits: int, size: int) -> DataFrame:
-    rotated = distinct.withColumn("rotation", F.explode(F.sequence(F.lit(0), F.lit(rotations - 1)))).selectExpr(
-        "rotation",
-        "node",
-        f"shiftleft(code, rotation * {block_bits}) | shiftrightunsigned(code, 64 - rotation * {block_bits}) AS code",
-    )
-    ranked = rotated.withColumn("gray_rank", F.col("code"))
+def _segments(arranged: DataFrame, size: int) -> DataFrame:
+    ranked = arranged.withColumn("gray_rank", F.col("code"))
     for shift in (1, 2, 4, 8, 16, 32):
         ranked = ranked.withColumn("gray_rank", F.expr(f"gray_rank ^ shiftrightunsigned(gray_rank, {shift})"))
-    ordered = ranked.repartitionByRange("rotation", "gray_rank").sortWithinPartitions("rotation", "gray_rank")
+    ordered = ranked.repartitionByRange("layout", "gray_rank").sortWithinPartitions("layout", "gray_rank")
     return ordered.mapInArrow(partial(_cut_segments, size), SEGMENT)
 
 
 def _cut_segments(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rotations, codes = batch["rotation"].to_numpy(), batch["code"].to_numpy()
-        firsts = np.union1d(run_starts(rotations), np.arange(0, len(codes), size))
+        layouts, codes = batch["layout"].to_numpy(), batch["code"].to_numpy()
+        firsts = np.union1d(run_starts(layouts), np.arange(0, len(codes), size))
         bounds = np.append(firsts, len(codes)).astype(np.int32)
         ones, zeros = np.bitwise_and.reduceat(codes, firsts), np.bitwise_and.reduceat(~codes, firsts)
         yield pa.record_batch(
             {
-                "rotation": rotations[firsts],
+                "layout": layouts[firsts],
                 "first": codes[firsts],
                 "last": codes[bounds[1:] - 1],
                 "pattern": ones,
@@ -128,25 +168,26 @@ def _cut_segments(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         )
 
 
-def _segment_pairs(segments: DataFrame, max_distance: int, block_bits: int) -> DataFrame:
+def _segment_pairs(segments: DataFrame, layouts: Layouts) -> DataFrame:
     """Every segment alone, and with each other one that may hold a partner.
 
-    Gray order keeps equal leading blocks together, so only a segment's first and last block can go on in another.
+    Gray order keeps equal leading bits together, so only those at a segment's two ends can go on in another.
     """
-    blocks = F.array_distinct(F.array(*(F.shiftrightunsigned(end, 64 - block_bits) for end in ("first", "last"))))
-    ours = segments.select("rotation", F.explode(blocks).alias("block"), "first", "pattern", "mask")
-    theirs = ours.toDF("rotation", "block", "other", "other_pattern", "other_mask")
-    near = f"first < other AND bit_count((pattern ^ other_pattern) & mask & other_mask) <= {max_distance}"
-    pairs = ours.join(theirs, ["rotation", "block"]).where(near).select("rotation", "first", "other")
-    members = segments.select("rotation", "first", "codes", "nodes")
-    others = members.toDF("rotation", "other", "other_codes", "other_nodes")
-    paired = pairs.join(members, ["rotation", "first"]).join(others, ["rotation", "other"])
+    ends = (F.shiftrightunsigned(end, 64 - layouts.leading_bits) for end in ("first", "last"))
+    fronts = F.explode(F.array_distinct(F.array(*ends))).alias("front")
+    ours = segments.select("layout", fronts, "first", "pattern", "mask")
+    theirs = ours.toDF("layout", "front", "other", "other_pattern", "other_mask")
+    near = f"first < other AND bit_count((pattern ^ other_pattern) & mask & other_mask) <= {layouts.max_distance}"
+    pairs = ours.join(theirs, ["layout", "front"]).where(near).select("layout", "first", "other")
+    members = segments.select("layout", "first", "codes", "nodes")
+    others = members.toDF("layout", "other", "other_codes", "other_nodes")
+    paired = pairs.join(members, ["layout", "first"]).join(others, ["layout", "other"])
     return paired.unionByName(members, allowMissingColumns=True)
 
 
-def _spanning_links(max_distance: int, block_bits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spanning_links(layouts: Layouts, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Search pairs of segments. However many fingerprints link, each passes on one link: to its smallest relative."""
-    leading_block = 2**64 - 2 ** (64 - block_bits)
+    front = 2**64 - 2 ** (64 - layouts.leading_bits)
     for batch in batches:
         for row in range(len(batch)):
             codes, nodes = (batch[name][row].values.to_numpy() for name in ("codes", "nodes"))
@@ -156,6 +197,6 @@ def _spanning_links(max_distance: int, block_bits: int, batches: Iterable[pa.Rec
                 other_nodes = batch["other_nodes"][row].values.to_numpy()
             ids, places = np.unique(np.concatenate([nodes, other_nodes]), return_inverse=True)
             roots = own = np.arange(len(ids))
-            for ours, theirs in close_pairs(codes.view(np.uint64), other_codes, max_distance, leading_block):
+            for ours, theirs in close_pairs(codes.view(np.uint64), other_codes, layouts.max_distance, front):
                 roots = join_roots(roots, places[ours], places[len(nodes) + theirs])
             yield pa.record_batch({"node": ids[roots != own], "parent": ids[roots[roots != own]]})
