@@ -39,6 +39,16 @@ def is_marked(table: Table) -> dict[str, str]:
     return {field.name: f"{field.name} <=> {ABSENT.get(field.dataType.typeName(), 'NULL')}" for field in table.schema}
 
 
+def refusing_marks(table: Table, marked: DataFrame) -> DataFrame:
+    """The rows of a marked read; the task that meets the mark of a missing column fails and names it."""
+    faults = " ".join(
+        f"WHEN {condition} THEN raise_error('{table.name}.{name} is missing in a file')"
+        for name, condition in is_marked(table).items()
+    )
+    first, *others = table.columns
+    return marked.selectExpr(f"CASE {faults} ELSE {first} END AS {first}", *others)
+
+
 def missing_columns(table: Table, marked: DataFrame) -> list[str]:
     """A fault for each column that is marked in all rows of some file, naming one such file."""
     throughout = {name: f"bool_and({condition})" for name, condition in is_marked(table).items()}

@@ -10,9 +10,9 @@ from tallyhouse.functions.columns import stacked
 from tallyhouse.operators.id_ranges import NARROWEST_BITS, IdFilter
 from tallyhouse.operators.images import latest_images
 from tallyhouse.sources.extracts import Source
-from tallyhouse.sources.layout import SchemaMismatch, is_marked, marked_schema
+from tallyhouse.sources.layout import marked_schema, refusing_marks
 from tallyhouse.sources.schemas import Table
-from tallyhouse.sources.scratch import scratch_folder, scratch_scope, write_parquet
+from tallyhouse.sources.scratch import scratch_folder, scratch_scope
 from tallyhouse.sources.store import Draft, open_store
 
 # A stored table with no more rows than one range of ids is cheaper to join whole than to prune.
@@ -24,10 +24,10 @@ MAX_FILE_AGE = "36500d"
 
 
 def follow(inbox: Source, table: Table, max_files: int | None = None, **options: str) -> DataFrame:
-    """A table's files, where they lie, as a stream of bounded batches."""
+    """A table's files, where they lie, as a stream of bounded batches. A file that lacks a column fails its batch."""
     options |= {"maxFilesPerTrigger": str(max_files)} if max_files else {"maxBytesPerTrigger": str(BATCH_BYTES)}
     reader = inbox.spark.readStream.options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE, **options)
-    return reader.schema(marked_schema(table)).parquet(inbox.path(table))
+    return refusing_marks(table, reader.schema(marked_schema(table)).parquet(inbox.path(table)))
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,8 @@ class StreamJob:
     def consume(self, streams: Mapping[Table, DataFrame], store_dir: str, every: str | None = None) -> StreamingQuery:
         """Like :meth:`start`, given the stream of each table from :func:`follow`."""
         tagged = (stream.selectExpr(f"struct(*) AS {table.name}") for table, stream in streams.items())
-        writer = stacked(*tagged).writeStream.foreachBatch(lambda rows, epoch: self.process(rows, epoch, store_dir))
+        together = stacked(*tagged) if len(self.tables) > 1 else streams[self.tables[0]]
+        writer = together.writeStream.foreachBatch(lambda rows, epoch: self.process(rows, epoch, store_dir))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{store_dir}/checkpoint")
 
@@ -102,18 +103,15 @@ class StreamJob:
             draft.notes["last_batch_id"] = batch_id
 
     def _arrivals(self, rows: DataFrame) -> dict[Table, DataFrame]:
-        """Read a micro-batch once, into a folder per table from which each step takes only the columns it needs.
+        """Split a micro-batch of several tables, in one pass, into folders from which each step takes what it needs.
 
-        The same pass looks for the marks of columns that a file lacks, and refuses the batch if it finds any.
+        The rows of a single table stay where they lie: reading them again is cheaper than copying them.
         """
-        spark, marks, cases = rows.sparkSession, {}, ""
-        for table in self.tables:
-            cases += f"WHEN {table.name} IS NOT NULL THEN '{table.name}' "
-            for name, marked in is_marked(table).items():
-                marks[f"{table.name}.{name}"] = f"count_if({table.name} IS NOT NULL AND {table.name}.{marked})"
+        if len(self.tables) == 1:
+            return {self.tables[0]: rows}
+        spark = rows.sparkSession
+        cases = " ".join(f"WHEN {table.name} IS NOT NULL THEN '{table.name}'" for table in self.tables)
         folder = scratch_folder(spark, "arrivals")
-        found = write_parquet(rows, folder, ["*", f"CASE {cases} END AS origin"], marks, ["origin"])
-        if faults := [f"{column} is missing in a file" for column in marks if found[column]]:
-            raise SchemaMismatch("; ".join(faults))
+        rows.selectExpr("*", f"CASE {cases} END AS origin").write.parquet(folder, "append", partitionBy="origin")
         saved = spark.read.schema(f"{rows.schema.toDDL()}, origin string").parquet(folder)
         return {table: saved.where(f"origin = '{table.name}'").select(f"{table.name}.*") for table in self.tables}
