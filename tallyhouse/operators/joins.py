@@ -39,6 +39,12 @@ def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
     return F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids
 
 
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark finds a written table small enough to join it without shuffling the other side."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Spans ``[valid_from, valid_to)`` per key, prepared for looking up the one in force at a time.

@@ -11,7 +11,7 @@ from tallyhouse.functions.rules import IS_SHIPPED
 from tallyhouse.operators.costs import cost_timeline
 from tallyhouse.operators.dimensions import DIMENSIONS, PRODUCT, Dimension
 from tallyhouse.operators.history import merged_timeline
-from tallyhouse.operators.joins import Timeline, lookup
+from tallyhouse.operators.joins import Timeline, is_broadcast, lookup
 from tallyhouse.operators.lines import valid_lines, valid_orders, with_amounts, with_unknown_members
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.extracts import Source
@@ -25,6 +25,7 @@ def shipped_sales(source: Source, columns: Collection[str] = ()) -> DataFrame:
 
     Calendar and dimension attributes, ``offer_description`` and ``estimated_cost`` may be named, and only the tables
     behind those are read. If none of them varies within an order, the result has one row per order instead of per line.
+    Product versions that are too many to broadcast are merged with the costs, so lines are shuffled by product once.
     """
     per_line = LINE_COLUMNS.intersection(columns) or PRODUCT.provides(columns)
     assemble = valid_lines if per_line else valid_orders
@@ -34,7 +35,7 @@ def shipped_sales(source: Source, columns: Collection[str] = ()) -> DataFrame:
         lambda: cost_timeline(source.rows(PRODUCT_COSTS)) if "estimated_cost" in columns else None,
     )
     by_product = {"unit_cost": "unit_cost"}
-    if costs is not None and PRODUCT in timelines:
+    if costs is not None and PRODUCT in timelines and not is_broadcast(timelines[PRODUCT].spans):
         costs = merged_timeline((costs, by_product), (timelines.pop(PRODUCT), PRODUCT.provides(columns)))
         by_product = {name: name for name in (*by_product, *PRODUCT.provides(columns))}
     sales = described_lines(source, assemble, columns, timelines).where(IS_SHIPPED)

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from tallyhouse.operators import star
 from tallyhouse.operators.costs import cost_timeline
 from tallyhouse.operators.dimensions import CUSTOMER, PRODUCT
 from tallyhouse.operators.images import latest_images
@@ -12,6 +13,7 @@ from tallyhouse.operators.joins import SPANS_PER_SLOT, Timeline, lookup
 from tallyhouse.plans import facts, forecasts, marts, reports
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.schemas import ORDER_DETAILS, PRODUCT_COSTS
+from tests.support.compare import assert_matches_sql
 
 
 def executed_plan(rows) -> str:
@@ -78,6 +80,18 @@ def test_lines_meet_product_versions_and_costs_in_one_shuffle(spark, sample_dir)
     assert plan.count("Exchange hashpartitioning(product_id") == 1
 
 
+def test_few_product_versions_are_neither_merged_nor_a_reason_to_shuffle(spark, sample_dir, monkeypatch):
+    monkeypatch.delattr(star, "merged_timeline")
+    plan = executed_plan(reports.product_performance(spark, sample_dir))
+    assert len(re.findall(r"BroadcastHashJoin \[product_id", plan)) == 2
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_merged_and_separate_timelines_give_the_same_report(spark, awkward_dir, monkeypatch, broadcast):
+    monkeypatch.setattr(star, "is_broadcast", lambda table: broadcast)
+    assert_matches_sql(reports.product_performance(spark, awkward_dir), awkward_dir, "product_performance")
+
+
 def test_the_awkward_extracts_take_the_paths_for_busy_keys(spark, awkward_dir):
     source = Source(spark, awkward_dir)
     timelines = (PRODUCT.timeline(source), CUSTOMER.timeline(source), cost_timeline(source.rows(PRODUCT_COSTS)))
