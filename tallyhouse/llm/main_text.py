@@ -7,6 +7,7 @@ because a cookie notice or a reader's comment is as dense as any article.
 """
 
 import math
+from bisect import bisect_left
 from itertools import groupby
 
 import pyarrow as pa
@@ -29,7 +30,8 @@ def extract_main_text(pages: DataFrame, *, html_col: str = "html", text_col: str
 
     Character references are decoded, and white space inside a block becomes one space. A null or empty page, or one
     with nothing but furniture, gives the empty text. Unclosed tags and any depth of nesting are tolerated, and of two
-    equally dense regions the first is the core. Every row is returned with its other columns, repeated ones alike.
+    equally dense regions an article or main element is the core, or else the first. Every row is returned with its
+    other columns, repeated ones alike.
     """
     return pages.withColumn(text_col, per_text(_main_texts, "string", html_col))
 
@@ -45,6 +47,8 @@ class Densities:
         self._page, self._elements = page, page.elements
         self._shown = [True] * len(page.elements)
         self._hide_furniture()
+        self._hide_replies()
+        self._with_text = [number for number, loose in enumerate(self._loose) if loose]
         self.density = [self._composite(number) for number in range(len(page.elements))]
         self.density_sum, self._prose = [0.0] * len(page.elements), self._loose.copy()
         for number, element in enumerate(page.elements[1:], 1):
@@ -56,68 +60,119 @@ class Densities:
                 self.density_sum[number] += self._formula(loose, 1, 0, 0)
 
     def main_text(self) -> str:
+        best = self._best_containers()
+        core = self._core(best[0])
+        headline = self._headline_of(core)
+        frames = self._frames(core, headline)
         chosen = [False] * len(self._elements)
-        for number in self._regions():
+        for number in self._regions(best, core, headline) + self._short_parts(best, core, headline, frames):
             chosen[number] = True
         for number, element in enumerate(self._elements):
             chosen[number] = (chosen[number] or chosen[element.parent]) and self._shown[number]
             chosen[number] = chosen[number] and not self._is_menu(number)
+        for number in frames.keys() - {0}:
+            chosen[number] = True
         lines = groupby((text for text in self._page.texts if chosen[text[0]]), key=lambda text: text[1])
         blocks = (" ".join("".join(text for _, _, text in line).split()) for _, line in lines)
         return "\n".join(filter(None, blocks))
 
-    def _regions(self) -> list[int]:
-        """The core with its headline, and the further parts of the story that lie behind dense elements only."""
-        best = self._best_containers()
-        core = self._core(best)
-        path = self._path(core)
-        top = next((number for number in path if is_landmark(self._elements[number])), 0)
+    def _regions(self, best: list[int | None], core: int, headline: list[int]) -> list[int]:
+        """The core with its headline, and the further parts that dense elements lead to from the body."""
+        path = set(self._path(core))
         threshold = min(self.density[number] for number in path)
-        headline = self._headline_of(core, top)
 
-        regions, number = [top if self._elements[top].tag == "article" else core, *headline], top
-        while number < self._elements[top].stop:
+        regions, number = [core, *headline], 0
+        while number < len(self._elements):
             if self.density[number] < threshold or best[number] is None:
                 number = self._elements[number].stop
                 continue
-            if self._elements[best[number]].stop > min(headline, default=0) and self._continues(best[number], core):
-                regions.append(best[number])
+            part, branches_off = best[number], self._elements[number].parent in path
+            if self._elements[part].stop > min(headline, default=0) and self._continues(part, core, branches_off):
+                regions.append(part)
             number += 1
         return regions
 
-    def _core(self, best: list[int | None]) -> int:
-        """The container with the highest density sum, inside an article or main element if the page has one.
+    def _core(self, densest: int) -> int:
+        """The container with the page's highest density sum.
 
-        An article with a headline and prose goes before all others. A mere wrapper of other containers, such as a list
-        of comments, gives way to the prose under the headline.
+        A mere wrapper of other containers, such as a list of comments, gives way to the prose under the headline,
+        unless one article holds both.
         """
         headlines = self._headlines()
-        marked = [n for n, element in enumerate(self._elements) if is_landmark(element) and self._chars[n]]
-        titled = [n for n in marked if self._elements[n].tag == "article" and self._page.holds(n, headlines)]
-        places = [n for n in titled if self._prose[best[n]]] or marked or [0]
-        core = max((best[n] for n in places), key=self.density_sum.__getitem__)
-        story = max((self._elements[n].parent for n in headlines), key=self._prose.__getitem__, default=core)
-        is_substantial = self._prose[story] >= min(STORY_CHARS, PART_SHARE * self._chars[core])
-        return story if is_substantial and self._prose[story] > self._prose[core] else core
-
-    def _continues(self, number: int, core: int) -> bool:
-        """Whether a container is another part of the core's story: of its class, or a sibling with as weighty prose."""
+        nearest = [n for n in headlines if n < self._elements[densest].stop][-1:] or headlines[:1]
+        articles = (n for n in self._path(densest) if self._elements[n].tag == "article")
+        if not nearest or self._is_prose(densest) or any(self._page.holds(n, nearest) for n in articles):
+            return densest
+        story = next(n for n in self._path(nearest[0]) if self._elements[n].tag in CONTAINERS)
+        is_substantial = self._prose[story] >= min(STORY_CHARS, PART_SHARE * self._chars[densest])
+        return story if is_substantial and self._prose[story] > self._prose[densest] else densest
+
+    def _continues(self, number: int, core: int, branches_off: bool) -> bool:
+        """Whether a dense container is another part of the story: of the core's class, or weighty prose beside it."""
         ours, theirs = self._elements[number], self._elements[core]
-        if ours.attributes.get("class") != theirs.attributes.get("class") or ours.tag != theirs.tag or not number:
-            return False
-        is_prose = self._prose[number] > PART_SHARE * self._chars[number]
-        weighty = is_prose and self.density_sum[number] >= PART_SHARE * self.density_sum[core]
-        return bool(ours.attributes.get("class") or (weighty and ours.parent == theirs.parent))
-
-    def _headline_of(self, core: int, top: int) -> list[int]:
-        """The last headline up to the core's end that does not name the site above its menu, or the heading before."""
+        alike = self._are_alike(number, core)
+        if alike and ours.attributes.get("class"):
+            return True
+        weighty = self._is_prose(number) and self.density_sum[number] >= PART_SHARE * self.density_sum[core]
+        beside = (alike and ours.parent == theirs.parent) or (branches_off and self._prose[number] >= STORY_CHARS)
+        return bool(number) and weighty and beside
+
+    def _frames(self, core: int, headline: list[int]) -> dict[int, int]:
+        """The core's ancestors up to the one with the headline, or else its parent, each with its child on the path."""
+        below = [number for number in self._path(core)[:-1] if not self._page.holds(number, headline)]
+        return {self._elements[number].parent: number for number in (below if headline else below[:1])}
+
+    def _short_parts(self, best: list[int | None], core: int, headline: list[int], frames: dict[int, int]) -> list[int]:
+        """Leads, closing words and brief sections beside the core. Density grows with length, so they lack it."""
+        parts, on_path = [], {self._elements[core].parent: core} | frames
+        for number, element in enumerate(self._elements[1:], 1):
+            if on_path.get(element.parent, number) == number or element.stop <= min(headline, default=0):
+                continue
+            is_section = element.tag == "section" or element.attributes.get("class")
+            if is_section and self._are_alike(number, on_path[element.parent]):
+                parts.append(number)
+            elif element.parent in frames and (element.parent or number < core) and element.tag != "article":
+                if best[number] is None:
+                    is_part = element.tag != "a" or self._loose[element.parent]
+                else:
+                    is_wordy = self._chars_per_tag(number) >= PART_SHARE * self._chars_per_tag(core)
+                    is_part = is_wordy and self._is_prose(best[number])
+                if is_part:
+                    parts.append(number)
+        return parts
+
+    def _are_alike(self, number: int, other: int) -> bool:
+        ours, theirs = self._elements[number], self._elements[other]
+        return ours.tag == theirs.tag and ours.attributes.get("class") == theirs.attributes.get("class")
+
+    def _is_prose(self, number: int) -> bool:
+        return self._prose[number] > PART_SHARE * self._chars[number]
+
+    def _chars_per_tag(self, number: int) -> float:
+        return (self._chars[number] - self._link_chars[number]) / max(self._tags[number], 1)
+
+    def _headline_of(self, core: int) -> list[int]:
+        """The last headline up to the core's end that does not name the site above its menu, or a lesser heading.
+
+        A landmark around the core that opens with a heading takes none from outside.
+        """
+        landmarks = (number for number in self._path(core) if is_landmark(self._elements[number]))
+        top = next((number for number in landmarks if self._opening_heading(number)), 0)
         for number in reversed(self._headlines()):
             parent = self._elements[number].parent
             beside_menu = self._links[parent] > 2 and 2 * self._link_chars[parent] > self._chars[parent]
             if top <= number < self._elements[core].stop and (self._page.holds(parent, [core]) or not beside_menu):
                 return [number]
-        siblings = [n for n in range(top + 1, core) if self._elements[n].parent == self._elements[core].parent]
-        return [number for number in siblings[-1:] if self._elements[number].tag in HEADINGS]
+        if top:
+            return self._opening_heading(top)
+        siblings = [n for n in range(1, core) if self._elements[n].parent == self._elements[core].parent]
+        return [n for n in siblings[-1:] if self._elements[n].tag in HEADINGS] or self._opening_heading(core)
+
+    def _opening_heading(self, number: int) -> list[int]:
+        """The heading inside an element that holds its first text, if any."""
+        at = bisect_left(self._with_text, number)
+        blocks = (self._elements[n].block for n in self._with_text[at : at + 1])
+        return [n for n in blocks if self._elements[n].tag in HEADINGS and self._page.holds(number, [n])]
 
     def _headlines(self) -> list[int]:
         return [n for n, element in enumerate(self._elements) if element.tag == "h1" and self.density[n]]
@@ -130,12 +185,13 @@ class Densities:
         return path
 
     def _best_containers(self) -> list[int | None]:
-        """For each element, the first container with the highest density sum in its subtree."""
-        best = [n if e.tag in CONTAINERS or is_landmark(e) else None for n, e in enumerate(self._elements)]
+        """For each element, the container with the highest density sum in its subtree; ties go to a landmark."""
+        marked = [is_landmark(element) for element in self._elements]
+        best = [n if e.tag in CONTAINERS or marked[n] else None for n, e in enumerate(self._elements)]
         for number in range(len(best) - 1, 0, -1):
             if best[number] is not None:
                 rivals = {best[number], best[parent := self._elements[number].parent]} - {None}
-                best[parent] = max(rivals, key=lambda rival: (self.density_sum[rival], -rival))
+                best[parent] = max(rivals, key=lambda rival: (self.density_sum[rival], marked[rival], -rival))
         return best
 
     def _count(self) -> None:
@@ -163,6 +219,17 @@ class Densities:
         if slight := {number for number in leading if not self._wraps_story(number)}:
             self._hide(slight)
 
+    def _hide_replies(self) -> None:
+        """Untitled articles are comments if they follow a sibling with the page's only headline and a whole story."""
+        headlines = [number for number in self._page.numbers_of("h1") if self._chars[number]]
+        articles, titles = self._page.numbers_of("article"), self._page.numbers_of("h1", "h2")
+        stories = [n for n in articles if self._page.holds(n, headlines) and self._chars[n] >= STORY_CHARS]
+        if len(headlines) == 1 and stories:
+            story = self._elements[stories[-1]]
+            later = (n for n in articles if n >= story.stop and self._elements[n].parent == story.parent)
+            if replies := {number for number in later if not self._page.holds(number, titles)}:
+                self._hide(replies)
+
     def _wraps_story(self, number: int) -> bool:
         """A page header is most of a page without a story, so it must also be as long as one."""
         least = STORY_CHARS if name_words(self._elements[number]) & HEADER_WORDS else 0

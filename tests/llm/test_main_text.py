@@ -61,6 +61,31 @@ def test_the_story_and_nothing_else(layout):
     assert main_text(LAYOUTS[layout]) == EXPECTED
 
 
+@pytest.mark.parametrize("title", ["", "<h1>Elsewhere</h1>", "<h2><a href=/next>Elsewhere</a></h2>"])
+@pytest.mark.parametrize("page", ["<div>{story}</div>{card}", "{card}<div>{story}</div>", "<div>{story}{card}</div>"])
+def test_a_teaser_article_does_not_displace_a_denser_story(page, title):
+    story, card = f"<h1>Harbour open</h1><div>{f'<p>{ONE}' * 20}</div>", f"<article>{title}<p>{CHATTER}</article>"
+    assert main_text(page.format(story=story, card=card)).split("\n") == ["Harbour open", *[ONE] * 20]
+
+
+def test_the_threshold_admits_dense_prose_outside_the_article():
+    html = f"{LINKS}<article><h1>Harbour open</h1>{f'<p>{ONE}' * 20}</article><div>{f'<p>{TWO}' * 15}</div>"
+    assert main_text(html).split("\n") == ["Harbour open", *[ONE] * 20, *[TWO] * 15]
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_sparse_parts_go_whatever_encloses_them(tag):
+    html = f"<{tag}><h1>Harbour open</h1><div>{f'<p>{ONE}' * 20}</div><div>{'<span>Vote</span>' * 9}</div></{tag}>"
+    assert main_text(html).split("\n") == ["Harbour open", *[ONE] * 20]
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("part", ["{}", "<p>{}</p>", "<div class=brief><p>{}</div>", "<section><p>{}</section>"])
+def test_a_long_story_keeps_its_lead_and_its_ending(tag, part):
+    html = f"<{tag}><h1>Harbour open</h1>{part.format(TWO)}<section>{f'<p>{ONE}' * 20}</section>{part.format(TWO)}"
+    assert main_text(html).split("\n") == ["Harbour open", TWO, *[ONE] * 20, TWO]
+
+
 def test_references_white_space_and_inline_markup():
     html = "<article><p><b>Fish &amp;\n\t chips<br>"
     html += "<p> caf&eacute; <a href=x>cr&#232;</a>me&nbsp;&#x1F600; 1 < 2 </article>"
