@@ -9,6 +9,7 @@ the other parts. A tight crowd of near copies is counted instead: the triangle i
 is linear. Searches pass on counts and one link per point, never all pairs, and no vector moves after them.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -21,13 +22,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import nested
 from tallyhouse.llm.components import connected_components, join_roots
-from tallyhouse.llm.frames import id_or_last, saved
+from tallyhouse.llm.frames import id_or_last, saved, saved_with
 from tallyhouse.llm.proximity_graph import adjacency, dot_pairs, medoid, pruned_edges, range_search
 from tallyhouse.llm.vector_shards import SINGLE_PRECISION, bounded_parts, directions, matrix, overlapping_shards
 from tallyhouse.operators.joins import lookup
 
 ATTEMPTS = 3
-AUDIT_ROWS_AT_ONCE = 2048
+# Beyond this many points, the audit grows with the root of their number.
+AUDIT_GROWS_FROM = 10_000
+# An audit that meets fewer linked points than this draws more, up to so many times its size.
+AUDIT_EVIDENCE = 100
+AUDIT_EXTENSION = 8
+AUDIT_QUERIES_AT_ONCE = 16_384
+AUDIT_PAIRS_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -61,8 +68,10 @@ def embedding_groups(
     """Link vectors of equal label and length whose cosine is at least ``threshold``, and never any below it.
 
     Returns for every row its id, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id that links
-    lead to), ``kept`` (whether that is its own) and ``audited_recall``: the share of true links that was found for
-    ``audit_size`` points. Below ``min_recall`` the index is built again, wider, and at last ``RecallTooLow`` is raised.
+    lead to), ``kept`` (whether that is its own) and ``audited_recall``: the share of true links that searches found for
+    a sample of ``audit_size`` points, or more in a large or sparse table. Links inside a crowd need no search and do
+    not count, and the recall is null if the sample has no others. Below ``min_recall`` the index is built again, wider,
+    and at last ``RecallTooLow`` is raised.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or holds a null or non-finite
     number. Repeated rows link like any identical vectors, and a missing id counts as the largest. No rows give no rows.
@@ -78,19 +87,20 @@ def embedding_groups(
     rows = rows.withColumn("digest", F.array(F.xxhash64("cell", "vector"), F.xxhash64(F.reverse("vector"), "cell")))
     copies = rows.where("cell IS NOT NULL").groupBy("digest", "cell", "vector")
     points = copies.agg(F.min(id_or_last("id")).alias("first_id"), F.count("*").alias("copies"))
-    points = saved(points.withColumn("node", F.xxhash64("first_id", "cell", "vector")), "vector-points")
+    points, size = saved_with(points.withColumn("node", F.xxhash64("first_id", "cell", "vector")), "vector-points")
 
     for _ in range(ATTEMPTS):
-        found = saved(_search(points, threshold, settings), "vector-links")
-        totals = found.groupBy("node").agg(F.sum("links").alias("links"))
-        recall = _audited_recall(points, totals, threshold, audit_size)
-        if recall >= min_recall:
+        found, seen = saved_with(_search(points, threshold, settings), "vector-links", crowded="count(counted)")
+        totals = found.groupBy("node").agg(F.sum("links").alias("links"), F.sum("counted").alias("counted"))
+        sizes = {False: size["rows"] - seen["crowded"], True: seen["crowded"]}
+        recall = _audited_recall(points, totals, sizes, threshold, audit_size)
+        if recall is None or recall >= min_recall:
             break
         settings = settings.widened()
     else:
         raise RecallTooLow(f"Found {recall:.3f} of the audited links; {min_recall} is required")
 
-    partners = points.drop("cell", "vector").join(totals, "node", "left").fillna(0, "links")
+    partners = points.drop("cell", "vector").join(totals.drop("counted"), "node", "left").fillna(0, "links")
     groups = _with_components(partners, found.where("parent < node").select("node", "parent"))
     linked = rows.where("cell IS NOT NULL").join(groups, "digest")
     linked = linked.selectExpr("id", "links + copies - 1 AS n_links", "component_id")
@@ -100,7 +110,7 @@ def embedding_groups(
         "n_links",
         "component_id",
         (id_or_last("id") == F.col("component_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -112,7 +122,10 @@ def _with_components(points: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _search(points: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Per search and linked point: ``node``, the number of rows it ``links`` with there, and its smallest relative."""
+    """Per search and linked point: ``node``, the number of rows it ``links`` with there, and its smallest relative.
+
+    A member of a crowd has one more row, whose links are also given as ``counted``.
+    """
     shards = overlapping_shards(points, settings.shard_size, settings.overlap, threshold)
     places = bounded_parts(shards, threshold, 2 * settings.shard_size)
     placed = saved(points.select("node", "vector", "copies").join(places, "node"), "vector-places")
@@ -130,7 +143,8 @@ def _search(points: DataFrame, threshold: float, settings: GraphSettings) -> Dat
     )
     crowded = placed.where("crowd IS NOT NULL").select("node", "copies", "crowd")
     crowds = crowded.groupBy("crowd").agg(F.sum("copies").alias("total"), F.min("node").alias("parent"))
-    return searched.union(lookup(crowded, crowds, ["crowd"]).selectExpr("node", "total - copies", "parent"))
+    counted = lookup(crowded, crowds, ["crowd"]).selectExpr("node", "total - copies AS links", "parent")
+    return searched.unionByName(counted.withColumn("counted", F.col("links")), allowMissingColumns=True)
 
 
 def _build_part(part: pa.Table, degree: int) -> pa.Table:
@@ -190,28 +204,53 @@ def _counted_elsewhere(meeting: pa.Table, a: np.ndarray, b: np.ndarray) -> np.nd
     return met[a, b] | same_crowd.fill_null(False).to_numpy()
 
 
-def _audited_recall(points: DataFrame, totals: DataFrame, threshold: float, size: int) -> float:
-    """Recall over links or averaged over points, whichever is lower; a few large groups cannot hide missed pairs."""
-    drawn = points.select("node", "cell", "vector").orderBy("node").limit(size)
-    sample = drawn.join(totals, "node", "left").fillna(0, "links").toArrow()
-    counted = points.mapInArrow(partial(_brute_force, sample, threshold), "query long, links long")
-    truth = counted.groupBy("query").agg(F.sum("links").alias("links")).toArrow()
-    if not len(truth):
-        return 1.0
-    found, wanted = sample["links"].to_numpy()[truth["query"].to_numpy()], truth["links"].to_numpy()
-    return round(float(min(found.sum() / wanted.sum(), (found / wanted).mean(), 1)), 6)
+def _audited_recall(
+    points: DataFrame, totals: DataFrame, sizes: dict[bool, int], threshold: float, audit_size: int
+) -> float | None:
+    """The lowest recall over links, points or groups, so that a few large groups cannot hide missed pairs.
+
+    ``sizes`` counts the points by whether they are in a crowd. Each kind is sampled and judged on its own.
+    """
+    recalls = []
+    for crowded, size in sizes.items():
+        found, wanted = _audited_links(points, totals, crowded, size, threshold, audit_size)
+        if len(wanted):
+            recalls += [np.average(found / wanted, weights=weights) for weights in (wanted, None, 1 / wanted)]
+    return round(float(min(*recalls, 1)), 6) if recalls else None
+
+
+def _audited_links(
+    points: DataFrame, totals: DataFrame, crowded: bool, size: int, threshold: float, audit_size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The links that searches found and had to find, for those sampled points of one kind that have any to find."""
+    queries = math.ceil(audit_size * math.sqrt(max(size / AUDIT_GROWS_FROM, 1)))
+    needed = math.ceil(queries / AUDIT_QUERIES_AT_ONCE)
+    portions = max(size * needed // queries, 1) if size and queries else 0
+    found = wanted = np.zeros(0, np.int64)
+    for portion in range(min(portions, AUDIT_EXTENSION * needed)):
+        if portion >= needed and len(wanted) >= AUDIT_EVIDENCE:
+            break
+        drawn = points.where(F.pmod(F.xxhash64("node"), portions) == portion).join(totals, "node", "left")
+        sample = drawn.where(F.col("counted").isNotNull() == crowded).fillna(0, ["links", "counted"]).toArrow()
+        compared = points.mapInArrow(partial(_brute_force, sample, threshold), "query long, links long")
+        truth = compared.groupBy("query").agg(F.sum("links").alias("links")).toArrow()
+        links, counted = (sample[name].to_numpy()[truth["query"].to_numpy()] for name in ("links", "counted"))
+        searchable = truth["links"].to_numpy() - counted
+        found = np.append(found, (links - counted)[searchable > 0])
+        wanted = np.append(wanted, searchable[searchable > 0])
+    return found, wanted
 
 
 def _brute_force(sample: pa.Table, threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each audited point, the rows in this partition that it truly links with, apart from its own copies."""
     links, cells = np.zeros(len(sample), np.int64), sample["cell"].to_numpy()
-    step = AUDIT_ROWS_AT_ONCE
-    blocks = (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step))
-    for block in blocks:
-        for cell in np.intersect1d(cells, block["cell"].to_numpy()):
-            ours, theirs = sample.filter(cells == cell), pa.table(block.filter(block["cell"].to_numpy() == cell))
-            left, right = matrix(ours["vector"]), matrix(theirs["vector"])
-            cosines = left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
-            linked = (cosines >= threshold) & (ours["node"].to_numpy()[:, None] != theirs["node"].to_numpy())
-            links[cells == cell] += linked @ theirs["copies"].to_numpy()
+    for batch in batches:
+        for cell in np.intersect1d(cells, batch["cell"].to_numpy()):
+            ours, rows = sample.filter(cells == cell), pa.table(batch.filter(batch["cell"].to_numpy() == cell))
+            left, step = matrix(ours["vector"]), max(AUDIT_PAIRS_AT_ONCE // len(ours), 1)
+            for theirs in (rows.slice(at, step) for at in range(0, len(rows), step)):
+                right = matrix(theirs["vector"])
+                cosines = left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
+                linked = (cosines >= threshold) & (ours["node"].to_numpy()[:, None] != theirs["node"].to_numpy())
+                links[cells == cell] += linked @ theirs["copies"].to_numpy()
     yield pa.record_batch({"query": np.flatnonzero(links), "links": links[links > 0]})

@@ -30,24 +30,25 @@ def directions(rows: np.ndarray) -> np.ndarray:
 def overlapping_shards(
     points: DataFrame, shard_size: int, overlap: int, threshold: float, max_clusters: int = MAX_CLUSTERS
 ) -> DataFrame:
-    """``node``, ``shard`` and ``fit`` (the cosine with its centroid, if any) for up to ``overlap`` shards per point.
+    """``node``, ``shard`` and ``fit`` (the cosine with its centroid, if any) for every shard of every point.
 
     ``points`` has node, vector and ``cell``; shards never span cells. A cell of more than ``shard_size`` points is
     clustered by k-means on a sample of about ``SAMPLE_PER_CLUSTER`` points per cluster. One that needs more than
-    ``max_clusters`` is clustered level by level, and a point keeps only its best clusters after each. Points with a
+    ``max_clusters`` is clustered level by level. A point joins ``overlap`` clusters of every shard that is split and
+    keeps them all, as close points would not agree on the best among clusters of different shards. Points with a
     cosine of ``threshold`` never seed two clusters, so a crowd of near copies stays together however large it is.
     """
     placed = points.select("node", "vector", F.col("cell").cast("long").alias("shard"), F.lit(-1.0).alias("fit"))
     largest = placed.groupBy("shard").count().agg(F.max("count")).first()[0] or 0
-    levels = math.ceil(math.log(overlap * largest / shard_size, max_clusters)) if largest > shard_size else 0
+    shrinkage = max(max_clusters / overlap, 2)
+    levels = math.ceil(math.log(largest / shard_size, shrinkage)) if largest > shard_size else 0
     for level in range(levels):
-        wanted = F.ceil(F.col("members") * (1 if level else overlap) / shard_size)
-        sizes = placed.groupBy("shard").agg(F.count("*").alias("members")).where(F.col("members") > shard_size)
+        # Splitting copies each point ``overlap`` times, which costs more than searching a slightly large shard whole.
+        limit = shard_size * (overlap if level else 1)
+        wanted = F.ceil(F.col("members") * overlap / shard_size)
+        sizes = placed.groupBy("shard").agg(F.count("*").alias("members")).where(F.col("members") > limit)
         large = saved(sizes.withColumn("clusters", F.least(wanted, F.lit(max_clusters))), "vector-sizes")
         placed = placed.join(large, "shard", "left_anti").unionByName(_split(placed, large, overlap, threshold))
-        if level:
-            place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("fit"), "shard"))
-            placed = placed.withColumn("place", place).where(F.col("place") <= overlap).drop("place")
         placed = saved(placed if level + 1 < levels else placed.drop("vector"), "vector-shards")
     return placed.select("node", "shard", "fit")
 

@@ -3,7 +3,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallyhouse.llm.embeddings import GraphSettings, embedding_groups
+from tallyhouse.llm import embeddings
+from tallyhouse.llm.embeddings import GraphSettings, RecallTooLow, embedding_groups
 from tallyhouse.llm.proximity_graph import adjacency, medoid, pruned_edges, range_search
 from tallyhouse.llm.vector_shards import bounded_parts, directions, overlapping_shards
 from tests.llm import plain
@@ -60,7 +61,7 @@ def test_large_cells_are_clustered_level_by_level(spark, rows):
     one_cell = [(number, vector, 0) for number, vector, _ in rows[:800]]
     points = spark.createDataFrame(one_cell, "node long, vector array<double>, cell long")
     shards = overlapping_shards(points, shard_size=50, overlap=2, threshold=0.93, max_clusters=8).collect()
-    assert set(Counter(row.node for row in shards).values()) == {2} and len(shards) == 1600
+    assert set(Counter(row.node for row in shards).values()) == {4} and len(shards) == 3200
     assert max(Counter(row.shard for row in shards).values()) < 150
 
 
@@ -79,6 +80,25 @@ def test_a_tight_crowd_is_counted_exactly_and_meets_only_the_other_points(spark)
     assert sum(place.meets for place in places) < 1.1 * len(places)
 
 
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    base = directions(rng.normal(size=(101, 32)))
+    vectors = np.vstack([base, at_cosine(rng, base[[1, 2] + [0] * 1500], np.full(1502, 0.999))])
+    vectors[101:103] = at_cosine(rng, base[1:3], np.full(2, 0.94))
+    table = spark.createDataFrame([(number, vector, 0) for number, vector in enumerate(vectors.tolist())], SCHEMA)
+    search = embeddings._search
+    monkeypatch.setattr(embeddings, "_search", lambda *arguments: search(*arguments).where("links > 1"))
+    monkeypatch.setattr(embeddings, "ATTEMPTS", 1)
+    with pytest.raises(RecallTooLow, match="Found 0.000"):
+        embedding_groups(table, settings=GraphSettings(shard_size=400), audit_size=50)
+
+
+def test_no_recall_is_claimed_without_links_to_audit(spark):
+    groups = embedding_groups(spark.createDataFrame([(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0)], SCHEMA))
+    assert [row.audited_recall for row in groups.collect()] == [None, None]
+    assert dict(groups.dtypes)["audited_recall"] == "double"
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
