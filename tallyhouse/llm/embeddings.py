@@ -160,16 +160,16 @@ def _search_part(meeting: pa.Table, threshold: float, beam: int) -> pa.Table:
     meeting = meeting.sort_by([("part", "ascending"), ("node", "ascending")])
     nodes, copies, exact = meeting["node"].to_numpy(), meeting["copies"].to_numpy(), matrix(meeting["vector"])
     a, b = _found_pairs(meeting, directions(exact), threshold - SINGLE_PRECISION, beam)
-    first_meeting = ~_counted_elsewhere(meeting, a, b)
-    a, b = a[first_meeting], b[first_meeting]
     norms = np.linalg.norm(exact, axis=1)
     verified = dot_pairs(exact, a, exact, b) / (norms[a] * norms[b]) >= threshold
     a, b = a[verified], b[verified]
 
-    links = (np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))).astype(np.int64)
     ordered, ranks = np.unique(nodes, return_inverse=True)
     parents = ordered[join_roots(np.arange(len(ordered)), ranks[a], ranks[b])[ranks]]
-    return pa.table({"node": nodes, "links": links, "parent": parents}).filter(links > 0)
+    first_meeting = ~_counted_elsewhere(meeting, a, b)
+    a, b = a[first_meeting], b[first_meeting]
+    links = (np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))).astype(np.int64)
+    return pa.table({"node": nodes, "links": links, "parent": parents}).filter((links > 0) | (parents < nodes))
 
 
 def _found_pairs(meeting: pa.Table, vectors: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import embeddings
@@ -99,6 +100,14 @@ def test_no_recall_is_claimed_without_links_to_audit(spark):
     assert dict(groups.dtypes)["audited_recall"] == "double"
 
 
+def test_a_pair_that_another_shard_counts_still_joins_its_component():
+    vectors = pa.array([[1.0, 0.0], [1.0, 0.1]])
+    alike = {"copies": 1, "shard": 7, "shards": [3, 7], "part": 0, "host": 0, "guest": 0}
+    own = {"node": [1, 2], "vector": vectors, "neighbours": [[2], [1]], "crowd": pa.nulls(2, pa.int64())}
+    meeting = pa.table(own | {name: [value] * 2 for name, value in alike.items()})
+    assert embeddings._search_part(meeting, 0.93, beam=2).to_pylist() == [{"node": 2, "links": 0, "parent": 1}]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
