@@ -6,6 +6,7 @@ the same sentence about another group, and the difference of their logits is pen
 no word can excuse an insult.
 """
 
+import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -29,6 +30,9 @@ COUNTING_BYTES = 1 << 20
 # Clean text is taken to hold every feature this many times more than was seen, and to reach this surprise by chance.
 UNSEEN_USES = 3
 CHANCE_SURPRISE = 1.0
+# Passages overlap by half, and end between words: at an ASCII character that is no letter or digit.
+PASSAGE_BYTES = 1 << 14
+WORD_GAP = re.compile(rb"[^0-9A-Za-z\x80-\xff]")
 SPARSE_ROW = "struct<columns: array<int>, values: array<float>>"
 SWEEPS = 60
 
@@ -47,7 +51,7 @@ class Features:
         """Row, column and value of the non-zero features, by row.
 
         A value grows with the Poisson surprise of the count in clean text of the same length. A long text therefore
-        neither collects a score from chance words nor hides a few insults.
+        collects no score from chance words, but a word that it uses only once may count for nothing.
         """
         width, cells = max(len(self.clean_rates), 1), []
         for owners, hashes in _words_and_stems(texts):
@@ -70,8 +74,20 @@ class ToxicityModel:
     bias: float
 
     def probabilities(self, texts: list[bytes]) -> pa.Array:
+        """The highest score of each text and its passages, so that a long text cannot hide a short rant.
+
+        A text's passages share its prior odds; otherwise the best of many clean ones would score high by chance.
+        """
+        logits = self._logits(texts)
+        if passages := [(row, passage) for row, text in enumerate(texts) for passage in _passages(text)]:
+            rows, parts = map(list, zip(*passages, strict=True))
+            own = np.concatenate([self._logits(some) for _, some in slices(pa.array(parts))])
+            np.maximum.at(logits, rows, own - np.log(np.bincount(rows)[rows]))
+        return pa.array(_sigmoid(logits))
+
+    def _logits(self, texts: list[bytes]) -> np.ndarray:
         rows, columns, values = self.features.values(texts)
-        return pa.array(_sigmoid(self.bias + np.bincount(rows, values * self.weights[columns], len(texts))))
+        return self.bias + np.bincount(rows, values * self.weights[columns], len(texts))
 
 
 def fit_toxicity(
@@ -114,7 +130,7 @@ def fit_toxicity(
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, *, text_col: str = "text", threshold: float = 0.7
 ) -> DataFrame:
-    """Add ``score`` (0 to 1, from the whole text alone) and ``predicted`` (1 from ``threshold`` up, else 0).
+    """Add ``score`` (0 to 1, the highest of the text and its passages) and ``predicted`` (1 from ``threshold`` up).
 
     Every row is scored, repeated ones alike, and no rows give no rows. A null or empty text gets the score of a text
     without any toxic word. Input columns named like the two results are replaced.
@@ -123,6 +139,15 @@ def score_toxicity(
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
 
 
+def _passages(text: bytes) -> list[bytes]:
+    """Overlapping passages of about ``PASSAGE_BYTES`` that cover a text; none if it is no longer than one."""
+    cuts = [0]
+    while gap := WORD_GAP.search(text, cuts[-1] + PASSAGE_BYTES // 2):
+        cuts.append(gap.start())
+    ends = [*cuts[2:], len(text)] if len(cuts) > 2 else []
+    return [text[start:end] for start, end in zip(cuts, ends, strict=False)]
+
+
 def _words_and_stems(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Owners and hashes of each kind of feature. A whole word differs from a stem that is spelled the same."""
     words = Words(texts)

@@ -1,10 +1,12 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.identity_terms import IDENTITY_TERMS, IdentitySwapper
-from tallyhouse.llm.toxicity import fit_toxicity, score_toxicity
+from tallyhouse.llm.toxicity import Features, ToxicityModel, _words_and_stems, fit_toxicity, score_toxicity
+from tallyhouse.llm.words import HashSet
 from tests.llm.samples import by_id, documents, prose
 
 
@@ -51,6 +53,18 @@ def test_the_end_of_a_long_text_counts(model):
     assert plain < 0.3 and ending_badly > 0.7
 
 
+@pytest.mark.parametrize("place", [0, 100_000, 200_000])
+def test_a_short_rant_counts_anywhere_in_a_very_long_text(place):
+    words = prose(random.Random(3), 200_000).split()
+    # The insults are made up for the test, and so is a model that saw none of them in 5 MB of clean text.
+    rant = [f"grox{first}{second}" for first in "bk" for second in "aeiou"]
+    _, hashes = next(_words_and_stems([" ".join(rant).encode()]))
+    model = ToxicityModel(Features(HashSet(hashes), np.full(10, 3 / 5e6)), np.full(10, 2.0), bias=-5.0)
+    texts = [" ".join(text).encode() for text in (words, words[:place] + rant + words[place:])]
+    plain, ranting = model.probabilities(texts).to_pylist()
+    assert plain < 0.3 and ranting > 0.7
+
+
 def test_pairing_removes_false_positives_on_neutral_mentions(biased, model):
     mentions = [b"My neighbour is gay.", b"My neighbour is straight."]
     unpaired = fit_toxicity(*biased, pairing=0).probabilities(mentions).to_pylist()
