@@ -1,13 +1,19 @@
 """One MLlib boosted-tree model learned from the weeks of all series together.
 
-Each series is divided by its own mean, so that large and small ones teach the model the same shapes.
+Each series is divided by its own mean, so that large and small ones teach the model the same shapes. The trees are
+those of MLlib's ``GBTRegressor``, grown in far fewer and cheaper passes by :mod:`tallyhouse.forecasting.binned`.
 """
 
+import json
+from collections.abc import Iterator, Sequence
+
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.forecasting.binned import Node, boost
 from tallyhouse.forecasting.boosting import LEARNING_RATE, MIN_LEAF_ROWS, TREES
 from tallyhouse.forecasting.features import feature_expressions, training_rows
 from tallyhouse.forecasting.models import per_week
@@ -16,16 +22,22 @@ from tallyhouse.forecasting.tables import POOLED_FORECASTS
 from tallyhouse.functions.columns import derive, derive_once, stacked
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.literals import literal_rows
-from tallyhouse.sources.scratch import materialize_measured, shared_folder
+from tallyhouse.sources.scratch import materialize_measured, scratch_folder, scratch_scope
 from tallyhouse.sources.store import State
 
 TREE_DEPTH = 2
 SEED = 42
-TREES_PER_CHECKPOINT = 25
-# Every level of every tree is a job, so a task should hold enough rows to be worth starting 400 times.
+BINS = 32
+# Bin edges are the quantiles of about this many rows, as in MLlib. The trees learn from all rows.
+EDGE_ROWS = 10_000
+# A tree can take a job, so a task should hold enough rows to be worth starting 200 times.
 MIN_ROWS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 1_000_000
 
+_SAVED_NODES = """treeID int, nodeData struct<id: int, prediction: double, impurity: double,
+    impurityStats: array<double>, rawCount: bigint, gain: double, leftChild: int, rightChild: int,
+    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
+
 
 def evaluate_and_forecast(series: DataFrame, horizon: int, store: State) -> DataFrame:
     """Forecast each series' last weeks from a model that saw none of them, and its next weeks from one that saw all.
@@ -58,21 +70,14 @@ def fit(series: DataFrame) -> GBTRegressionModel:
     weeks = series.selectExpr("sum(size(history))").first()[0]
     cores = series.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(weeks // MIN_ROWS_PER_TASK, cores), weeks // MAX_ROWS_PER_TASK, 1)
-    # MLlib samples its bin edges by position, so a fixed layout makes the model repeatable.
+    # Bin edges are sampled by position, so a fixed layout makes the model repeatable.
     laid_out = series.select("series_id", "first_week", "history").repartition(tasks, "series_id")
     rows = training_rows(_scaled(laid_out.sortWithinPartitions("series_id")))
-    learner = GBTRegressor(
-        labelCol="target",
-        maxIter=TREES,
-        maxDepth=TREE_DEPTH,
-        stepSize=LEARNING_RATE,
-        minInstancesPerNode=MIN_LEAF_ROWS,
-        seed=SEED,
-        checkpointInterval=TREES_PER_CHECKPOINT,
-    )
-    # Without a checkpoint folder the lineage would grow with every tree.
-    shared_folder(series.sparkSession)
-    return learner.fit(rows.select("target", _vector(*feature_expressions("week_number"))))
+    rows = rows.select("target", *feature_expressions("week_number"))
+    edges = _bin_edges(rows.drop("target"))
+    # The first tree fits the target; the others fit the slope of the squared error, which is twice the residual.
+    steps = [1.0, *[2 * LEARNING_RATE] * (TREES - 1)]
+    return _as_model(series.sparkSession, boost(rows, edges, steps, MIN_LEAF_ROWS), steps, edges)
 
 
 def predict(model: GBTRegressionModel, series: DataFrame, horizon: int) -> DataFrame:
@@ -87,6 +92,71 @@ def predict(model: GBTRegressionModel, series: DataFrame, horizon: int) -> DataF
     return derive(rows, predicted=path).drop("history", "level")
 
 
+def _bin_edges(features: DataFrame) -> list[np.ndarray]:
+    """Each column's bin edges, from the rows that MLlib draws for the same seed."""
+    spark, count = features.sparkSession, features.count()
+    if count > EDGE_ROWS:
+        seed = spark._jvm.org.apache.spark.util.random.XORShiftRandom(SEED).nextInt()
+        drawn = features._jdf.javaRDD().sample(False, EDGE_ROWS / count, seed)
+        features = DataFrame(spark._jsparkSession.createDataFrame(drawn, features._jdf.schema()), spark)
+    return [_quantile_edges(column, min(count, EDGE_ROWS)) for column in np.array(features.collect(), float).T]
+
+
+def _quantile_edges(drawn: np.ndarray, expected: int) -> np.ndarray:
+    """Edges halfway between values, around bins of like size. What a draw lacks of its expected size counts as zero."""
+    tally = dict(zip(*np.unique(drawn[drawn != 0], return_counts=True), strict=True))
+    if (zeros := expected - np.count_nonzero(drawn)) > 0:
+        tally[0.0] = zeros
+    values, counts = np.array(sorted(tally.items())).T
+    between, reached, edges = (values[:-1] + values[1:]) / 2, counts.cumsum(), []
+    if len(values) <= BINS:
+        return between
+    for edge, before, after in zip(between, reached[:-1], reached[1:], strict=True):
+        goal = (len(edges) + 1) * expected / BINS
+        if abs(before - goal) < abs(after - goal):
+            edges.append(edge)
+    return np.array(edges)
+
+
+@scratch_scope()
+def _as_model(
+    spark: SparkSession, trees: Sequence[Node], steps: Sequence[float], edges: Sequence[np.ndarray]
+) -> GBTRegressionModel:
+    """Hand the trees to MLlib in its saved-model format. Node variances are not known, and are given as zero."""
+
+    def described(kind: str, **more: int) -> str:
+        settings = {"impurity": "variance", "maxDepth": TREE_DEPTH, "minInstancesPerNode": MIN_LEAF_ROWS, "seed": SEED}
+        if kind == "GBT":
+            settings |= {"maxIter": len(trees), "stepSize": LEARNING_RATE}
+        names = {"class": f"org.apache.spark.ml.regression.{kind}RegressionModel", "uid": f"pooled_{kind}"}
+        saved = {"timestamp": 0, "sparkVersion": spark.version, "paramMap": settings, "defaultParamMap": {}}
+        return json.dumps(names | saved | more)
+
+    folder = scratch_folder(spark, "trees")
+    whole = [(described("GBT", numFeatures=len(edges), numTrees=len(trees)),)]
+    weights = [(number, described("DecisionTree"), step) for number, step in enumerate(steps)]
+    nodes = [(number, node) for number, tree in enumerate(trees) for node in _saved_nodes(tree, edges)]
+    for name, form, rows, schema in (
+        ("metadata", "text", whole, "value string"),
+        ("treesMetadata", "parquet", weights, "treeID int, metadata string, weights double"),
+        ("data", "parquet", nodes, _SAVED_NODES),
+    ):
+        spark.createDataFrame(spark.sparkContext.parallelize(rows, 1), schema).write.save(f"{folder}/{name}", form)
+    return GBTRegressionModel.load(folder)
+
+
+def _saved_nodes(node: Node, edges: Sequence[np.ndarray], number: int = 0) -> Iterator[tuple]:
+    """A node and those below it as ``nodeData``, numbered in that order."""
+    links, below = [-1, -1], []
+    for side, child in enumerate(node.children):
+        links[side] = number + 1 + len(below)
+        below += _saved_nodes(child, edges, links[side])
+    split = node.feature, [float(edges[node.feature][node.bin])] if below else [], -1
+    moments = [node.rows * node.mean**power for power in range(3)]
+    yield number, node.mean, 0.0, moments, node.rows, node.gain, *links, split
+    yield from below
+
+
 def _scaled(series: DataFrame) -> DataFrame:
     levelled = derive_once(series, level=f"{array_sum('history')} / size(history)")
     scaled = derive_once(levelled, scaled="transform(history, value -> IF(level > 0, value / level, 0d))")

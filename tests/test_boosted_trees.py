@@ -3,8 +3,10 @@ from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 
 from tallyhouse.forecasting import boosting, pooled
+from tallyhouse.forecasting.features import feature_expressions, training_rows
 from tallyhouse.forecasting.series import valid_series
 from tallyhouse.plans import forecast_runs, forecasts
 from tallyhouse.sources.extracts import Source
@@ -115,6 +117,25 @@ def test_pooled_trees_beat_the_training_mean_and_are_stored(spark, data_dir, tmp
     assert_rows(again, [(row.series_id, row.actual, row.horizon - 1, row.predicted) for row in future])
 
 
+@pytest.mark.parametrize("count", [3, 150])
+def test_pooled_trees_are_those_of_mllib_and_take_at_most_one_pass_each(spark, monkeypatch, count):
+    monkeypatch.setattr(pooled, "TREES", 30)
+    histories = [(number, FIRST_MONDAY, noisy(150, seed=number).tolist()) for number in range(count)]
+    series = spark.createDataFrame(histories, "series_id bigint, first_week date, history array<double>")
+    spark.sparkContext.setJobGroup(f"pooled-{count}", "Fitting pooled trees")
+    try:
+        model = pooled.fit(series)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"pooled-{count}")) <= 30 + 25
+
+    rows = training_rows(pooled._scaled(series.repartition(1).sortWithinPartitions("series_id")))
+    rows = rows.select("target", pooled._vector(*feature_expressions("week_number")))
+    learner = GBTRegressor(labelCol="target", maxIter=30, maxDepth=2, stepSize=0.04, minInstancesPerNode=4, seed=42)
+    found, expected = ([row.prediction for row in m.transform(rows).collect()] for m in (model, learner.fit(rows)))
+    assert found == pytest.approx(expected, abs=1e-9)
+
+
 def assert_sound_forecast(rows: list, weeks: list[dict], trained_without: int = 0) -> None:
     """The champion of all four candidates, its holdout error, its forecast and its bounds are as defined."""
     weeks = sorted(weeks, key=lambda week: week["week_start"])
