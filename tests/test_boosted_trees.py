@@ -63,6 +63,20 @@ def test_a_model_does_not_depend_on_the_other_series_of_its_stack():
         assert np.array_equal(boosting.fit([history], np.array([MONDAY]))[0], model)
 
 
+def test_a_series_with_few_sales_is_scored_only_where_it_can_be_cut(monkeypatch):
+    history, scored, best_split = np.zeros(200), set(), boosting._Rows.best_split
+    history[::29] = 5
+
+    def counting(rows, sums, counts):
+        scored.add(sums.size)
+        return best_split(rows, sums, counts)
+
+    monkeypatch.setattr(boosting._Rows, "best_split", counting)
+    boosting.fit([history], np.array([MONDAY]))
+    x = boosting.features(np.lib.stride_tricks.sliding_window_view(history[:-1], 52), MONDAY + 7 * np.arange(52, 200))
+    assert scored == {1 + sum(len(np.unique(feature)) - 1 for feature in x.T)}
+
+
 def test_each_step_is_forecast_from_the_predictions_before_it():
     history, origin = noisy(140, seed=4), np.array([MONDAY + 7 * 139])
     model = boosting.fit([history], np.array([MONDAY]))
