@@ -8,7 +8,7 @@ from tallyhouse.functions.columns import stacked
 from tallyhouse.operators.costs import with_costs
 from tallyhouse.operators.facts import merge_actions, removals
 from tallyhouse.operators.joins import Timeline, lookup
-from tallyhouse.operators.lines import checked, order_lines, with_amounts
+from tallyhouse.operators.lines import checked, order_lines
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.schemas import ORDER_DETAILS, ORDER_HEADERS, Table
@@ -45,7 +45,7 @@ def _apply(batch: MicroBatch, costs: Timeline) -> None:
     lines, gone = judged.where(_IS_STAGED), judged.where(f"NOT ({_IS_STAGED})")
 
     stored = batch.stored(FACT_LINES, judged.select("line_id"))
-    merged = merge_actions(stored, with_amounts(lines.where("reason = ''")), batch.batch_id)
+    merged = merge_actions(stored, lines.where("reason = ''"), batch.batch_id)
     removed = removals(stored, lines, gone, count=counts["rows"] - counts["rows_read"] + counts["rows_rejected"])
     facts, _ = in_parallel(
         draft.spark,
