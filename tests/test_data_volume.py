@@ -9,9 +9,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.operators.changes import ChangeWindow, changed_lines
+from tallyhouse.sources.extracts import Source
+from tallyhouse.sources.schemas import ORDER_DETAILS, PRODUCT_COSTS
 from tallyhouse.warehouse import steps
 from tallyhouse.warehouse.load import load_warehouse
-from tests.support.extracts import Extracts
+from tests.support.extracts import LONG_AGO, Extracts
 from tests.test_query_plans import configured
 
 
@@ -59,3 +62,10 @@ def test_a_load_shuffles_no_derived_column_and_stores_facts_densely(spark, best_
     assert not moved & {"hash_diff", "gross_sales", "discount_amount", "estimated_cost", "date_key"}
     file = next(Path(tmp_path, "tables", "fact_sales").rglob("*.parquet"))
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_the_lines_of_recosted_products_are_found_without_shuffling_any(spark, best_seller_dir):
+    source = Source(spark, best_seller_dir)
+    changed = changed_lines(source.read(ORDER_DETAILS), source.read(PRODUCT_COSTS), ChangeWindow(LONG_AGO, LONG_AGO))
+    assert not any("order_id" in columns for columns in shuffles(changed))
+    assert changed.where("by_cost").count() == 400
