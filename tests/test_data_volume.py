@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.operators.changes import ChangeWindow, changed_lines
+from tallyhouse.plans import facts
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.schemas import ORDER_DETAILS, PRODUCT_COSTS
 from tallyhouse.warehouse import steps
@@ -69,3 +70,9 @@ def test_the_lines_of_recosted_products_are_found_without_shuffling_any(spark, b
     changed = changed_lines(source.read(ORDER_DETAILS), source.read(PRODUCT_COSTS), ChangeWindow(LONG_AGO, LONG_AGO))
     assert not any("order_id" in columns for columns in shuffles(changed))
     assert changed.where("by_cost").count() == 400
+
+
+def test_a_merge_carries_no_source_column_that_facts_lack(spark, best_seller_dir, monkeypatch):
+    kept = recorded(monkeypatch, facts, "apply_actions", lambda _, table, rows: set(rows.columns) - set(table.columns))
+    assert facts.fact_merge_actions(spark, best_seller_dir).where("action = 'NOOP'").count() == 399
+    assert kept == [{"action"}]
