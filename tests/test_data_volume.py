@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.operators import joins
 from tallyhouse.operators.changes import ChangeWindow, changed_lines
 from tallyhouse.plans import facts
 from tallyhouse.sources.extracts import Source
@@ -20,7 +21,8 @@ from tests.test_query_plans import configured
 
 
 @pytest.fixture(autouse=True)
-def nothing_is_small(spark):
+def nothing_is_small(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SHARE", joins.DRAWS_PER_SHARE)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with configured(spark, settings):
         yield
@@ -43,6 +45,11 @@ def shuffles(rows) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", line)) for line in re.findall(r"\) Exchange\n(Input .*)", plan.getvalue())]
 
 
+def largest_task(rows) -> int:
+    """The most rows in one partition, with every column computed."""
+    return max(rows.rdd.glom().map(len).collect())
+
+
 def recorded(monkeypatch, module, name: str, describe) -> list:
     """A list that receives ``describe`` of the arguments whenever the module calls the function."""
     found, function = [], getattr(module, name)
@@ -76,3 +83,24 @@ def test_a_merge_carries_no_source_column_that_facts_lack(spark, best_seller_dir
     kept = recorded(monkeypatch, facts, "apply_actions", lambda _, table, rows: set(rows.columns) - set(table.columns))
     assert facts.fact_merge_actions(spark, best_seller_dir).where("action = 'NOOP'").count() == 399
     assert kept == [{"action"}]
+
+
+def test_a_load_deals_a_best_seller_over_many_tasks(spark, best_seller_dir, tmp_path, monkeypatch):
+    staged = recorded(monkeypatch, steps, "stage_lines", lambda draft, lines, *_: largest_task(lines))
+    merges = recorded(monkeypatch, steps, "apply_actions", lambda draft, table, merged, removed: shuffles(merged))
+    assert load_warehouse(spark, best_seller_dir, str(tmp_path), datetime(2025, 1, 1)).rows_inserted == 399
+    assert staged[0] < 200
+    for key in ("found_product_key", "found_customer_key"):
+        assert any({key, "_share"} <= columns for columns in merges[0])
+
+
+def test_the_many_spans_of_a_busy_best_seller_are_not_copied(spark):
+    hour = "TIMESTAMP_NTZ'2024-01-01 00:00:00' + make_dt_interval(0, {})".format
+    spans = spark.range(400).selectExpr(
+        "IF(id < 300, 1L, 2L) AS member", f"{hour('id')} AS valid_from", f"{hour('id + 1')} AS valid_to", "id AS span"
+    )
+    sales = spans.selectExpr("member", "valid_from AS at", "span AS order_id")
+    timeline = joins.Timeline.of(spans, ["member"]).spread(sales)
+    assert timeline.hot == {2: 5}
+    found = timeline.attach(sales, "at", span="span").collect()
+    assert sorted((row.order_id, row.span) for row in found) == [(number, number) for number in range(400)]
