@@ -14,7 +14,8 @@ from tallyhouse.operators.changes import ChangeWindow, changed_lines
 from tallyhouse.plans import facts
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.schemas import ORDER_DETAILS, PRODUCT_COSTS
-from tallyhouse.warehouse import steps
+from tallyhouse.sources.store import open_store
+from tallyhouse.warehouse import steps, views
 from tallyhouse.warehouse.load import load_warehouse
 from tests.support.extracts import LONG_AGO, Extracts
 from tests.test_query_plans import configured
@@ -93,6 +94,10 @@ def test_a_load_deals_a_best_seller_over_many_tasks(spark, best_seller_dir, tmp_
     for key in ("found_product_key", "found_customer_key"):
         assert any({key, "_share"} <= columns for columns in merges[0])
 
+    named = views.star(open_store(spark, str(tmp_path)), ["product_name"])
+    assert largest_task(named) < 200
+    assert [row.product_name for row in named.collect()] == ["Lamp"] * 399
+
 
 def test_the_many_spans_of_a_busy_best_seller_are_not_copied(spark):
     hour = "TIMESTAMP_NTZ'2024-01-01 00:00:00' + make_dt_interval(0, {})".format
