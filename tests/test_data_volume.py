@@ -15,7 +15,7 @@ from tallyhouse.plans import facts
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.schemas import ORDER_DETAILS, PRODUCT_COSTS
 from tallyhouse.sources.store import open_store
-from tallyhouse.warehouse import steps, views
+from tallyhouse.warehouse import profile, steps, views
 from tallyhouse.warehouse.load import load_warehouse
 from tests.support.extracts import LONG_AGO, Extracts
 from tests.test_query_plans import configured
@@ -97,6 +97,8 @@ def test_a_load_deals_a_best_seller_over_many_tasks(spark, best_seller_dir, tmp_
     named = views.star(open_store(spark, str(tmp_path)), ["product_name"])
     assert largest_task(named) < 200
     assert [row.product_name for row in named.collect()] == ["Lamp"] * 399
+    audit = profile.audit_constraints(open_store(spark, str(tmp_path)))
+    assert any({"has_product_key", "_share"} <= columns for columns in shuffles(audit))
 
 
 def test_the_many_spans_of_a_busy_best_seller_are_not_copied(spark):
