@@ -17,6 +17,7 @@ from tallyhouse.sources.schemas import ORDER_DETAILS, PRODUCT_COSTS
 from tallyhouse.sources.store import open_store
 from tallyhouse.warehouse import profile, steps, views
 from tallyhouse.warehouse.load import load_warehouse
+from tests.support.compare import assert_matches_sql
 from tests.support.extracts import LONG_AGO, Extracts
 from tests.test_query_plans import configured
 
@@ -111,3 +112,8 @@ def test_the_many_spans_of_a_busy_best_seller_are_not_copied(spark):
     assert timeline.hot == {2: 5}
     found = timeline.attach(sales, "at", span="span").collect()
     assert sorted((row.order_id, row.span) for row in found) == [(number, number) for number in range(400)]
+
+
+def test_the_facts_of_a_best_seller_are_written_by_many_tasks(spark, best_seller_dir, tmp_path):
+    assert_matches_sql(facts.fact_sales(spark, best_seller_dir, str(tmp_path)), best_seller_dir, "fact_sales")
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 200
