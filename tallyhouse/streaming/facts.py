@@ -12,7 +12,7 @@ from tallyhouse.operators.lines import checked, order_lines
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.schemas import ORDER_DETAILS, ORDER_HEADERS, Table
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.sources.scratch import DENSE, materialize_measured
 from tallyhouse.streaming.runner import MicroBatch, StreamJob
 from tallyhouse.warehouse.steps import apply_actions, update_quarantine
 from tallyhouse.warehouse.tables import FACT_LINES
@@ -41,7 +41,8 @@ def fact_load(costs: Timeline) -> StreamJob:
 
 def _apply(batch: MicroBatch, costs: Timeline) -> None:
     draft = batch.draft
-    judged, counts = materialize_measured(checked(with_costs(_affected_lines(batch), costs)), "lines", **_LINE_COUNTS)
+    judged = checked(with_costs(_affected_lines(batch), costs.spread(batch.arrived[ORDER_DETAILS])))
+    judged, counts = materialize_measured(judged.drop("seen_at", "line_total"), "lines", DENSE, **_LINE_COUNTS)
     lines, gone = judged.where(_IS_STAGED), judged.where(f"NOT ({_IS_STAGED})")
 
     stored = batch.stored(FACT_LINES, judged.select("line_id"))

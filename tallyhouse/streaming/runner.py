@@ -12,7 +12,7 @@ from tallyhouse.operators.images import latest_images
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.layout import marked_schema, refusing_marks
 from tallyhouse.sources.schemas import Table
-from tallyhouse.sources.scratch import scratch_folder, scratch_scope
+from tallyhouse.sources.scratch import DENSE, scratch_folder, scratch_scope
 from tallyhouse.sources.store import Draft, open_store
 
 # A stored table with no more rows than one range of ids is cheaper to join whole than to prune.
@@ -112,6 +112,7 @@ class StreamJob:
         spark = rows.sparkSession
         cases = " ".join(f"WHEN {table.name} IS NOT NULL THEN '{table.name}'" for table in self.tables)
         folder = scratch_folder(spark, "arrivals")
-        rows.selectExpr("*", f"CASE {cases} END AS origin").write.parquet(folder, "append", partitionBy="origin")
+        tagged = rows.selectExpr("*", f"CASE {cases} END AS origin")
+        tagged.write.options(**DENSE).parquet(folder, "append", partitionBy="origin")
         saved = spark.read.schema(f"{rows.schema.toDDL()}, origin string").parquet(folder)
         return {table: saved.where(f"origin = '{table.name}'").select(f"{table.name}.*") for table in self.tables}

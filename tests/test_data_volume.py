@@ -13,8 +13,11 @@ from tallyhouse.operators import joins
 from tallyhouse.operators.changes import ChangeWindow, changed_lines
 from tallyhouse.plans import facts
 from tallyhouse.sources.extracts import Source
-from tallyhouse.sources.schemas import ORDER_DETAILS, PRODUCT_COSTS
+from tallyhouse.sources.schemas import ORDER_DETAILS, ORDER_HEADERS, PRODUCT_COSTS
 from tallyhouse.sources.store import open_store
+from tallyhouse.streaming import facts as streamed_facts
+from tallyhouse.streaming.jobs import STREAM_JOBS
+from tallyhouse.streaming.runner import MicroBatch
 from tallyhouse.warehouse import profile, steps, views
 from tallyhouse.warehouse.load import load_warehouse
 from tests.support.compare import assert_matches_sql
@@ -117,3 +120,13 @@ def test_the_many_spans_of_a_busy_best_seller_are_not_copied(spark):
 def test_the_facts_of_a_best_seller_are_written_by_many_tasks(spark, best_seller_dir, tmp_path):
     assert_matches_sql(facts.fact_sales(spark, best_seller_dir, str(tmp_path)), best_seller_dir, "fact_sales")
     assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 200
+
+
+def test_a_micro_batch_spreads_a_best_seller_and_saves_no_spent_column(spark, best_seller_dir, tmp_path, monkeypatch):
+    source = Source(spark, best_seller_dir)
+    saved = recorded(monkeypatch, streamed_facts, "materialize_measured", lambda rows, *_: rows)
+    with open_store(spark, str(tmp_path)).publishing() as draft:
+        arrived = {table: source.read(table) for table in (ORDER_HEADERS, ORDER_DETAILS)}
+        STREAM_JOBS["facts"](source).apply(MicroBatch(1, arrived, draft))
+    assert not {"seen_at", "line_total"} & set(saved[0].columns)
+    assert largest_task(saved[0]) < 200
