@@ -40,7 +40,7 @@ def shipped_sales(source: Source, columns: Collection[str] = ()) -> DataFrame:
         by_product = {name: name for name in (*by_product, *PRODUCT.provides(columns))}
     sales = described_lines(source, assemble, columns, timelines).where(IS_SHIPPED)
     if costs is not None:
-        sales = with_amounts(costs.attach(sales, "order_date", **by_product))
+        sales = with_amounts(costs.spread(source.images(ORDER_DETAILS)).attach(sales, "order_date", **by_product))
     return with_calendar(sales, columns)
 
 
@@ -67,7 +67,8 @@ def described_lines(
             headers = timeline.attach(headers, "order_date", **dimension.provides(columns))
     lines = assemble(source.rows(ORDER_DETAILS), headers)
     if PRODUCT in timelines:
-        lines = timelines[PRODUCT].attach(lines, "order_date", **PRODUCT.provides(columns))
+        products = timelines[PRODUCT].spread(source.images(ORDER_DETAILS))
+        lines = products.attach(lines, "order_date", **PRODUCT.provides(columns))
     if "offer_description" in columns:
         offers = source.rows(SPECIAL_OFFERS).selectExpr("offer_id", "description AS offer_description")
         lines = lookup(lines, offers, ["offer_id"])

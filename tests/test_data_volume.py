@@ -11,7 +11,7 @@ import pytest
 
 from tallyhouse.operators import joins
 from tallyhouse.operators.changes import ChangeWindow, changed_lines
-from tallyhouse.plans import facts
+from tallyhouse.plans import facts, marts
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.schemas import ORDER_DETAILS, ORDER_HEADERS, PRODUCT_COSTS
 from tallyhouse.sources.store import open_store
@@ -130,3 +130,18 @@ def test_a_micro_batch_spreads_a_best_seller_and_saves_no_spent_column(spark, be
         STREAM_JOBS["facts"](source).apply(MicroBatch(1, arrived, draft))
     assert not {"seen_at", "line_total"} & set(saved[0].columns)
     assert largest_task(saved[0]) < 200
+
+
+def test_the_sales_of_a_best_seller_are_described_by_many_tasks(spark, best_seller_dir):
+    sales = marts.sales_star(spark, best_seller_dir)
+    assert any({"product_name", "_share"} <= columns for columns in shuffles(sales))
+    assert_matches_sql(sales, best_seller_dir, "sales_star")
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "16m"), ("64m", "64m")])
+def test_extracts_are_read_in_small_shares_unless_the_session_says_otherwise(spark, best_seller_dir, chosen, used):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.files.maxPartitionBytes", chosen)
+    Source(session, best_seller_dir).read(ORDER_DETAILS)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == used
