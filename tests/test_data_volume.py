@@ -11,7 +11,7 @@ import pytest
 
 from tallyhouse.operators import joins
 from tallyhouse.operators.changes import ChangeWindow, changed_lines
-from tallyhouse.plans import facts, marts
+from tallyhouse.plans import facts, marts, reports
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.schemas import ORDER_DETAILS, ORDER_HEADERS, PRODUCT_COSTS
 from tallyhouse.sources.store import open_store
@@ -145,3 +145,9 @@ def test_extracts_are_read_in_small_shares_unless_the_session_says_otherwise(spa
         session.conf.set("spark.sql.files.maxPartitionBytes", chosen)
     Source(session, best_seller_dir).read(ORDER_DETAILS)
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == used
+
+
+def test_the_sales_of_a_best_seller_are_costed_by_many_tasks(spark, best_seller_dir):
+    measures = reports.executive_kpis(spark, best_seller_dir)
+    assert any({"unit_cost", "_share"} <= columns for columns in shuffles(measures))
+    assert_matches_sql(measures, best_seller_dir, "executive_kpis")
