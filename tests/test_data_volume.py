@@ -151,3 +151,9 @@ def test_the_sales_of_a_best_seller_are_costed_by_many_tasks(spark, best_seller_
     measures = reports.executive_kpis(spark, best_seller_dir)
     assert any({"unit_cost", "_share"} <= columns for columns in shuffles(measures))
     assert_matches_sql(measures, best_seller_dir, "executive_kpis")
+
+
+def test_lines_that_were_always_valid_are_not_joined_for_the_quarantine(spark, best_seller_dir, monkeypatch):
+    joined = recorded(monkeypatch, facts, "checked", lambda lines: lines.count())
+    assert_matches_sql(facts.quarantine_lifecycle(spark, best_seller_dir), best_seller_dir, "quarantine_lifecycle")
+    assert joined == [1, 1, 1]
