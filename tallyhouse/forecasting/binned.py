@@ -20,6 +20,8 @@ ROWS_PER_BLOCK = 1 << 18
 MAX_DIRECT_RESULTS = 64
 # Counts of about 1 MB each are kept for later trees; beyond this many they are dropped and counted again when needed.
 MAX_KEPT_COUNTS = 96
+# Of splits whose gains differ only by rounding, the first is taken.
+TIE_TOLERANCE = 1e-10
 
 # The rows that meet conditions of a feature, a bin and whether the row lies above that bin.
 Region = tuple[tuple[int, int, bool], ...]
@@ -147,7 +149,7 @@ def _split(sums: np.ndarray, counts: np.ndarray, min_leaf_rows: int) -> Node:
     low_sums, low_rows = sums.cumsum(axis=1), counts.cumsum(axis=1)
     allowed = np.minimum(low_rows, rows - low_rows) >= min_leaf_rows
     gains = allowed * (low_sums - low_rows * total / rows) ** 2 / np.maximum(low_rows * (rows - low_rows), 1)
-    best = divmod(int(gains.argmax()), gains.shape[1])
+    best = divmod(int(np.argmax(gains >= gains.max() * (1 - TIE_TOLERANCE))), gains.shape[1])
     if not gains[best]:
         return Node(total / rows, rows)
     low, below = float(low_sums[best]), int(low_rows[best])

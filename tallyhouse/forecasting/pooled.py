@@ -2,6 +2,7 @@
 
 Each series is divided by its own mean, so that large and small ones teach the model the same shapes. The trees are
 those of MLlib's ``GBTRegressor``, grown in far fewer and cheaper passes by :mod:`tallyhouse.forecasting.binned`.
+Only between equally good splits, where rounding decides for MLlib, may another one be taken.
 """
 
 import json
