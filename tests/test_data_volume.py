@@ -9,17 +9,19 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.operators import joins
+from tallyhouse.operators import images, joins
 from tallyhouse.operators.changes import ChangeWindow, changed_lines
-from tallyhouse.plans import facts, marts, reports
+from tallyhouse.operators.id_ranges import IdFilter
+from tallyhouse.plans import facts, loads, marts, reports
 from tallyhouse.sources.extracts import Source
-from tallyhouse.sources.schemas import ORDER_DETAILS, ORDER_HEADERS, PRODUCT_COSTS
+from tallyhouse.sources.schemas import ORDER_DETAILS, ORDER_HEADERS, PRODUCT_COSTS, Table
 from tallyhouse.sources.store import open_store
 from tallyhouse.streaming import facts as streamed_facts
 from tallyhouse.streaming.jobs import STREAM_JOBS
 from tallyhouse.streaming.runner import MicroBatch
-from tallyhouse.warehouse import profile, steps, views
+from tallyhouse.warehouse import forecasts, pages, profile, steps, views
 from tallyhouse.warehouse.load import load_warehouse
+from tallyhouse.warehouse.tables import FACT_SALES, QUARANTINE
 from tests.support.compare import assert_matches_sql
 from tests.support.extracts import LONG_AGO, Extracts
 from tests.test_query_plans import configured
@@ -157,3 +159,27 @@ def test_lines_that_were_always_valid_are_not_joined_for_the_quarantine(spark, b
     joined = recorded(monkeypatch, facts, "checked", lambda lines: lines.count())
     assert_matches_sql(facts.quarantine_lifecycle(spark, best_seller_dir), best_seller_dir, "quarantine_lifecycle")
     assert joined == [1, 1, 1]
+
+
+@pytest.fixture(scope="module")
+def best_seller_warehouse(spark, best_seller_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("warehouse"))
+    load_warehouse(spark, best_seller_dir, folder, datetime(2025, 1, 1))
+    return open_store(spark, folder)
+
+
+def test_more_ids_than_may_be_broadcast_are_looked_up_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 20)
+    ids = [-(2**63), *range(-200, 201), 2**63 - 1, None]
+    rows = spark.createDataFrame([(value,) for value in ids], "id long")
+    only = IdFilter.of(spark.createDataFrame([(value,) for value in [*ids[::3], *ids[::6], None]], "id long"))
+    assert not shuffles(only(rows))
+    assert only.count == len(ids[::3])
+    assert sorted(row.id for row in only(rows).collect()) == ids[::3]
+    assert {row.id for row in only.others(rows).collect()} == set(ids) - set(ids[::3])
+
+
+def test_report_pages_shuffle_no_sale_once_per_visual(best_seller_warehouse):
+    visuals = pages.report_pages(best_seller_warehouse, years=[2023])
+    assert not any({"visual", "order_id"} <= columns for columns in shuffles(visuals))
+    assert {row.visual: row.total_orders for row in visuals.collect()} == dict.fromkeys(pages.VISUALS, 399)
