@@ -183,3 +183,24 @@ def test_report_pages_shuffle_no_sale_once_per_visual(best_seller_warehouse):
     visuals = pages.report_pages(best_seller_warehouse, years=[2023])
     assert not any({"visual", "order_id"} <= columns for columns in shuffles(visuals))
     assert {row.visual: row.total_orders for row in visuals.collect()} == dict.fromkeys(pages.VISUALS, 399)
+
+
+def test_a_reconcile_merges_and_compares_only_the_lines_that_differ(spark, tmp_path, monkeypatch):
+    extracts, late = Extracts.with_members(), {"seen_at": datetime(2024, 3, 1), "modified_date": LONG_AGO}
+    extracts.header(1)
+    for number in range(1, 101):
+        extracts.line(number, order_qty=0 if number == 5 else 2)
+    store_dir, times = str(tmp_path / "warehouse"), [datetime(2025, 1, 1)]
+    extracts.line(1, order_qty=3, **late)
+    extracts.line(2, order_qty=0, **late)
+    extracts.line(3, order_id=9, **late)
+    extracts.line(4, **late | {"modified_date": datetime(2021, 1, 1)})
+    extracts.line(5, **late)
+    source_dir = extracts.write(tmp_path / "source")
+    load_warehouse(spark, source_dir, store_dir, datetime(2024, 1, 1))
+    merged = recorded(monkeypatch, steps, "merge_facts", lambda _, stored, lines, *__: (stored.count(), lines.count()))
+    compared = recorded(monkeypatch, views, "fact_changes", lambda before, after, _: (before.count(), after.count()))
+    healed = loads.warehouse_nightly_reconcile(spark, source_dir, times, store_dir).select("line_id", "action")
+    assert dict(healed.collect()) == {1: "UPDATE", 2: "DELETE", 3: "DELETE", 4: "TOUCH", 5: "INSERT"}
+    assert (merged[-1], compared) == ((4, 4), [(4, 3)])
+    assert [row.line_id for row in open_store(spark, store_dir).read(QUARANTINE).collect()] == [2]
