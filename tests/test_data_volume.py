@@ -204,3 +204,15 @@ def test_a_reconcile_merges_and_compares_only_the_lines_that_differ(spark, tmp_p
     assert dict(healed.collect()) == {1: "UPDATE", 2: "DELETE", 3: "DELETE", 4: "TOUCH", 5: "INSERT"}
     assert (merged[-1], compared) == ((4, 4), [(4, 3)])
     assert [row.line_id for row in open_store(spark, store_dir).read(QUARANTINE).collect()] == [2]
+
+
+def test_a_table_with_many_upserts_is_read_without_shuffling_its_values(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 20)
+    table = Table("amounts", "id bigint, amount int", key=("id",), ranged_by="id")
+    with open_store(spark, str(tmp_path)).publishing() as draft:
+        for step in (1, 2, 3):
+            draft.add(table, spark.range(0, 300, step).selectExpr("id", f"{step} AS amount"))
+        draft.remove(table, spark.range(0, 300, 5))
+    assert not any("amount" in columns for columns in shuffles(draft.read(table)))
+    newest = [(key, max(step for step in (1, 2, 3) if key % step == 0)) for key in range(300) if key % 5]
+    assert sorted(draft.read(table).collect()) == newest
