@@ -216,3 +216,14 @@ def test_a_table_with_many_upserts_is_read_without_shuffling_its_values(spark, t
     assert not any("amount" in columns for columns in shuffles(draft.read(table)))
     newest = [(key, max(step for step in (1, 2, 3) if key % step == 0)) for key in range(300) if key % 5]
     assert sorted(draft.read(table).collect()) == newest
+
+
+@pytest.mark.parametrize(("limit", "ranked_images"), [(20, 8), (0, 10)])
+def test_only_images_with_a_rival_are_ranked(spark, monkeypatch, limit, ranked_images):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", limit)
+    kept = [(1, 1, False), (2, 2, False), (3, 1, False), (None, 2, False)]
+    others = [(2, 1, False), (3, 1, False), (4, 1, False), (4, 2, True), (5, 1, True), (None, 1, False)]
+    delivered = spark.createDataFrame(kept + others, "line_id long, seen_at int, is_deleted boolean")
+    ranked = recorded(monkeypatch, images, "latest_images", lambda rows, key: rows.count())
+    assert sorted(images.settled_rows(delivered, "line_id").collect(), key=lambda row: row.line_id or 9) == kept
+    assert ranked == [ranked_images]
