@@ -227,3 +227,10 @@ def test_only_images_with_a_rival_are_ranked(spark, monkeypatch, limit, ranked_i
     ranked = recorded(monkeypatch, images, "latest_images", lambda rows, key: rows.count())
     assert sorted(images.settled_rows(delivered, "line_id").collect(), key=lambda row: row.line_id or 9) == kept
     assert ranked == [ranked_images]
+
+
+def test_a_drift_check_ranks_no_line_with_a_single_image(spark, best_seller_dir, best_seller_warehouse, monkeypatch):
+    ranked = recorded(monkeypatch, images, "latest_images", lambda rows, key: (*key, rows.count()))
+    totals = profile.reconcile_warehouse(Source(spark, best_seller_dir), best_seller_warehouse).first()
+    assert (totals.source_lines, totals.fact_lines, totals.quarantined_lines) == (400, 399, 1)
+    assert dict(ranked)["line_id"] == 0
