@@ -234,3 +234,16 @@ def test_a_drift_check_ranks_no_line_with_a_single_image(spark, best_seller_dir,
     totals = profile.reconcile_warehouse(Source(spark, best_seller_dir), best_seller_warehouse).first()
     assert (totals.source_lines, totals.fact_lines, totals.quarantined_lines) == (400, 399, 1)
     assert dict(ranked)["line_id"] == 0
+
+
+def test_the_weeks_to_forecast_are_summed_without_shuffling_orders(spark, best_seller_warehouse):
+    with redirect_stdout(io.StringIO()) as plan:
+        forecasts.complete_weeks(best_seller_warehouse.read(FACT_SALES)).explain("formatted")
+    assert "order_id" not in re.search("ReadSchema: .*", plan.getvalue()).group()
+
+    hourly = "TIMESTAMP_NTZ'2024-01-01 00:00:00' + make_dt_interval(0, id) AS order_date"
+    sales = spark.range(16 * 24).selectExpr(
+        "id AS order_id", hourly, "5 + id % 2 AS status", "1 AS order_qty", "1.5BD AS net_sales"
+    )
+    weeks = forecasts.complete_weeks(sales).collect()
+    assert sorted((row.week_start.day, row.net_sales) for row in weeks) == [(1, 126), (8, 126)]
