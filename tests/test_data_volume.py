@@ -247,3 +247,22 @@ def test_the_weeks_to_forecast_are_summed_without_shuffling_orders(spark, best_s
     )
     weeks = forecasts.complete_weeks(sales).collect()
     assert sorted((row.week_start.day, row.net_sales) for row in weeks) == [(1, 126), (8, 126)]
+
+
+@pytest.fixture
+def narrow_session(spark, best_seller_dir, monkeypatch):
+    """A session with one shuffle partition, in which the best seller's lines are as large as eight tasks' shares."""
+    size = Path(best_seller_dir, "order_details.parquet").stat().st_size
+    monkeypatch.setattr("tallyhouse.session.BYTES_PER_SHUFFLE_TASK", size // 8)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
+    return session
+
+
+def test_a_load_uses_more_tasks_for_larger_extracts(narrow_session, best_seller_dir, tmp_path):
+    assert load_warehouse(narrow_session, best_seller_dir, str(tmp_path), datetime(2025, 1, 1)).rows_inserted == 399
+    files = Path(tmp_path, "tables", "staged_lines").rglob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 200
