@@ -266,3 +266,10 @@ def test_a_load_uses_more_tasks_for_larger_extracts(narrow_session, best_seller_
     assert load_warehouse(narrow_session, best_seller_dir, str(tmp_path), datetime(2025, 1, 1)).rows_inserted == 399
     files = Path(tmp_path, "tables", "staged_lines").rglob("*.parquet")
     assert max(pq.read_metadata(file).num_rows for file in files) < 200
+
+
+def test_a_profile_ranks_no_line_with_a_single_image(spark, best_seller_dir, best_seller_warehouse, monkeypatch):
+    ranked = recorded(monkeypatch, images, "latest_images", lambda rows, key: (*key, rows.count()))
+    report = profile.profile_warehouse(Source(spark, best_seller_dir), best_seller_warehouse)
+    assert report.where("section = 'source_shipped_valid'").first().lines == 399
+    assert dict(ranked)["line_id"] == 0
