@@ -273,3 +273,9 @@ def test_a_profile_ranks_no_line_with_a_single_image(spark, best_seller_dir, bes
     report = profile.profile_warehouse(Source(spark, best_seller_dir), best_seller_warehouse)
     assert report.where("section = 'source_shipped_valid'").first().lines == 399
     assert dict(ranked)["line_id"] == 0
+
+
+def test_executive_measures_use_more_tasks_for_larger_extracts(narrow_session, best_seller_dir, monkeypatch):
+    largest = recorded(monkeypatch, reports.reports, "by_year_and_overall", lambda sales, *_: largest_task(sales))
+    assert_matches_sql(reports.executive_kpis(narrow_session, best_seller_dir), best_seller_dir, "executive_kpis")
+    assert largest[0] < 200
