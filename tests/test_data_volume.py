@@ -279,3 +279,41 @@ def test_executive_measures_use_more_tasks_for_larger_extracts(narrow_session, b
     largest = recorded(monkeypatch, reports.reports, "by_year_and_overall", lambda sales, *_: largest_task(sales))
     assert_matches_sql(reports.executive_kpis(narrow_session, best_seller_dir), best_seller_dir, "executive_kpis")
     assert largest[0] < 200
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, str(8 << 20)), ("32m", "32m")])
+def test_shuffles_are_merged_into_small_tasks_unless_the_session_says_otherwise(spark, best_seller_dir, chosen, used):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", chosen)
+    Source(session, best_seller_dir).read(ORDER_DETAILS)
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == used
+
+
+def test_small_loads_join_only_the_versions_they_name_and_are_listed_one_by_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.warehouse.scope.FEW_VERSIONS", 10)
+    extracts, times = Extracts.with_members(), [datetime(2024, month, 1) for month in (1, 2)]
+    for number in range(1, 101):
+        extracts.add("customer_accounts", number)
+        extracts.header(number, customer_id=number)
+        extracts.line(number, order_id=number)
+    extracts.add("customer_accounts", 7, times[1], store_id=1)
+    extracts.line(7, times[1], order_id=7, order_qty=3)
+    extracts.header(101, times[1], customer_id=7, order_date=times[1])
+    extracts.line(101, times[1], order_id=101)
+    extracts.line(8, times[1], order_id=8, is_deleted=True)
+    keyed = recorded(monkeypatch, joins.Timeline, "attach", lambda found, *_: (*found.key, found.spans.count()))
+    listed = recorded(monkeypatch, views, "lookup", lambda rows, versions, key: (*key, versions.count()))
+    lines = loads.warehouse_five_minute_load(spark, extracts.write(tmp_path), times)
+    assert sorted(lines.select("line_id", "action", "customer_valid_from").collect()) == [
+        (7, "UPDATE", datetime(1900, 1, 1)), (8, "DELETE", None), (101, "INSERT", times[1]),
+    ]
+    assert (dict(keyed)["customer_id"], dict(listed)["customer_key"], len(shuffles(lines))) == (2, 2, 0)
+
+
+def test_versions_whose_joined_columns_are_broadcast_get_no_shares(spark, best_seller_dir, tmp_path, monkeypatch):
+    hot = recorded(monkeypatch, joins.Timeline, "attach", lambda timeline, *_: (*timeline.key, timeline.hot))
+    # More than the key and time columns of the customer dimension take, and less than all its columns do.
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
+        assert load_warehouse(spark, best_seller_dir, str(tmp_path), datetime(2025, 1, 1)).rows_inserted == 399
+    assert dict(hot)["customer_id"] == {}
