@@ -317,3 +317,11 @@ def test_versions_whose_joined_columns_are_broadcast_get_no_shares(spark, best_s
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
         assert load_warehouse(spark, best_seller_dir, str(tmp_path), datetime(2025, 1, 1)).rows_inserted == 399
     assert dict(hot)["customer_id"] == {}
+
+
+def test_the_tasks_of_executive_measures_are_not_merged_again(narrow_session, best_seller_dir, monkeypatch):
+    narrow_session.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    narrow_session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    largest = recorded(monkeypatch, reports.reports, "by_year_and_overall", lambda sales, *_: largest_task(sales))
+    assert_matches_sql(reports.executive_kpis(narrow_session, best_seller_dir), best_seller_dir, "executive_kpis")
+    assert largest[0] < 200
