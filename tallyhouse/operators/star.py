@@ -11,7 +11,7 @@ from tallyhouse.functions.rules import IS_SHIPPED
 from tallyhouse.operators.costs import cost_timeline
 from tallyhouse.operators.dimensions import DIMENSIONS, PRODUCT, Dimension
 from tallyhouse.operators.history import merged_timeline
-from tallyhouse.operators.joins import Timeline, is_broadcast, lookup
+from tallyhouse.operators.joins import Timeline, even_tasks, is_broadcast, lookup
 from tallyhouse.operators.lines import valid_lines, valid_orders, with_amounts, with_unknown_members
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.extracts import Source
@@ -26,21 +26,24 @@ def shipped_sales(source: Source, columns: Collection[str] = ()) -> DataFrame:
     Calendar and dimension attributes, ``offer_description`` and ``estimated_cost`` may be named, and only the tables
     behind those are read. If none of them varies within an order, the result has one row per order instead of per line.
     Product versions that are too many to broadcast are merged with the costs, so lines are shuffled by product once.
+    The lines of a large extract are ranked and joined in a number of tasks that follows its size.
     """
+    images = source.images(ORDER_DETAILS)
     per_line = LINE_COLUMNS.intersection(columns) or PRODUCT.provides(columns)
-    assemble = valid_lines if per_line else valid_orders
-    timelines, costs = in_parallel(
+    timelines, costs, tasks = in_parallel(
         source.spark,
         lambda: timelines_for(source, columns),
         lambda: cost_timeline(source.rows(PRODUCT_COSTS)) if "estimated_cost" in columns else None,
+        lambda: even_tasks(images, "order_id") if per_line and not is_broadcast(source.images(ORDER_HEADERS)) else None,
     )
+    assemble = partial(valid_lines, tasks=tasks) if per_line else valid_orders
     by_product = {"unit_cost": "unit_cost"}
     if costs is not None and PRODUCT in timelines and not is_broadcast(timelines[PRODUCT].spans):
         costs = merged_timeline((costs, by_product), (timelines.pop(PRODUCT), PRODUCT.provides(columns)))
         by_product = {name: name for name in (*by_product, *PRODUCT.provides(columns))}
     sales = described_lines(source, assemble, columns, timelines).where(IS_SHIPPED)
     if costs is not None:
-        sales = with_amounts(costs.spread(source.images(ORDER_DETAILS)).attach(sales, "order_date", **by_product))
+        sales = with_amounts(costs.sized_for(images).attach(sales, "order_date", **by_product))
     return with_calendar(sales, columns)
 
 
@@ -65,9 +68,10 @@ def described_lines(
     for dimension, timeline in timelines.items():
         if dimension is not PRODUCT:
             headers = timeline.attach(headers, "order_date", **dimension.provides(columns))
-    lines = assemble(source.rows(ORDER_DETAILS), headers)
+    images = source.images(ORDER_DETAILS)
+    lines = assemble(source.rows(ORDER_DETAILS, even_tasks(images, "line_id")), headers)
     if PRODUCT in timelines:
-        products = timelines[PRODUCT].spread(source.images(ORDER_DETAILS))
+        products = timelines[PRODUCT].sized_for(images)
         lines = products.attach(lines, "order_date", **PRODUCT.provides(columns))
     if "offer_description" in columns:
         offers = source.rows(SPECIAL_OFFERS).selectExpr("offer_id", "description AS offer_description")

@@ -24,7 +24,7 @@ from tallyhouse.warehouse.load import load_warehouse
 from tallyhouse.warehouse.tables import FACT_SALES, QUARANTINE
 from tests.support.compare import assert_matches_sql
 from tests.support.extracts import LONG_AGO, Extracts
-from tests.test_query_plans import configured
+from tests.test_query_plans import configured, executed_plan
 
 
 @pytest.fixture(autouse=True)
@@ -325,3 +325,50 @@ def test_the_tasks_of_executive_measures_are_not_merged_again(narrow_session, be
     largest = recorded(monkeypatch, reports.reports, "by_year_and_overall", lambda sales, *_: largest_task(sales))
     assert_matches_sql(reports.executive_kpis(narrow_session, best_seller_dir), best_seller_dir, "executive_kpis")
     assert largest[0] < 200
+
+
+@pytest.fixture
+def merging_session(spark):
+    """A session that has chosen large tasks, so that it merges every shuffle of these tests into one."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    return session
+
+
+def outgrow_the_cores(spark, source_dir: str, monkeypatch) -> None:
+    """Shrink a task's share until the lines need more tasks than there are cores."""
+    size = Path(source_dir, "order_details.parquet").stat().st_size
+    tasks = spark.sparkContext.defaultParallelism + 8
+    monkeypatch.setattr("tallyhouse.session.BYTES_PER_SHUFFLE_TASK", size // tasks)
+
+
+@pytest.mark.parametrize("partitions", [1, 200])
+def test_sales_keep_small_tasks_in_a_session_with_large_ones(merging_session, best_seller_dir, monkeypatch, partitions):
+    merging_session.conf.set("spark.sql.shuffle.partitions", partitions)
+    outgrow_the_cores(merging_session, best_seller_dir, monkeypatch)
+    largest = recorded(monkeypatch, reports.reports, "by_year_and_overall", lambda sales, *_: largest_task(sales))
+    measures = reports.executive_kpis(merging_session, best_seller_dir)
+    assert_matches_sql(measures, best_seller_dir, "executive_kpis")
+    assert largest[0] < 200
+    plan = executed_plan(measures)
+    unmerged = re.findall(r"Exchange hashpartitioning\((\w+)#.*REPARTITION_BY_NUM", plan)
+    assert unmerged == ["product_id", "order_id", "line_id"]
+    assert plan.count("Sort [line_id") == 1
+
+
+@pytest.mark.parametrize("query", [reports.executive_kpis, reports.slicer_measures, reports.territory_sales])
+def test_dirty_extracts_give_the_same_reports_in_small_tasks(merging_session, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(joins, "SHARES_PER_TASK", 1_000_000)
+    outgrow_the_cores(merging_session, awkward_dir, monkeypatch)
+    assert_matches_sql(query(merging_session, awkward_dir), awkward_dir, query.__name__)
+
+
+def test_an_id_that_would_crowd_a_task_is_left_to_adaptive_execution(spark, best_seller_dir, monkeypatch):
+    lines = Source(spark, best_seller_dir).images(ORDER_DETAILS)
+    assert joins.even_tasks(lines, "order_id") is None
+    outgrow_the_cores(spark, best_seller_dir, monkeypatch)
+    assert joins.even_tasks(lines, "product_id") is None
+    assert joins.even_tasks(lines, "product_id", spread=[1]) == joins.even_tasks(lines, "order_id") > 8
